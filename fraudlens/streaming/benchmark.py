@@ -1,0 +1,80 @@
+"""Run the publisher and the stream scorer together at rising loads, to see where a backlog would form."""
+
+import math
+import time
+from collections.abc import Sequence
+from datetime import timedelta
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudlens.operators.messages import encode_transactions
+from fraudlens.operators.throughput import summarise_runs
+from fraudlens.schemas import TABLES
+from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.tables import literal_rows, read_transactions, write_parquet
+from fraudlens.sources.topics import FolderTopic
+from fraudlens.sources.workspace import new_workspace
+from fraudlens.stores.registry import DEFAULT_MODEL
+from fraudlens.streaming.running import ProgressLog, Schedule
+from fraudlens.streaming.scorer import scoring_writer
+
+# The offered loads, in messages per second.
+LOADS = (50, 100, 200, 400)
+
+
+def run_benchmark(
+    spark: SparkSession,
+    source: str,
+    registry_path: str,
+    model_name: str = DEFAULT_MODEL,
+    loads: Sequence[int] = LOADS,
+    bursts: int | None = None,
+    real_time: bool = True,
+) -> DataFrame:
+    """Send a whole transaction table through a running scorer, and return one row of rates per load.
+
+    The rows are shared among the loads so that all last equally long. A load is sent in ``bursts``, by
+    default one per trigger interval. Without ``real_time`` the next burst goes out as soon as the scorer
+    is idle, which skips the waiting but not the work. The input rate is a load's rows over its scheduled
+    length, and the processing rate is measured. Larger bursts (``burst_seconds``) dilute the fixed cost
+    of a batch, so compare only runs in which they are alike.
+    """
+    transactions = read_transactions(spark, source)
+    load_seconds = transactions.count() / sum(loads)
+    bursts = bursts or max(1, math.ceil(load_seconds / Schedule().trigger_interval.total_seconds()))
+    burst_seconds = load_seconds / bursts
+
+    home = new_workspace(spark, "benchmark")
+    waiting = write_parquet(_with_turns(transactions, loads, bursts), f"{home}/waiting", partition_by=["load", "burst"])
+    topic = FolderTopic(Folder(spark, f"{home}/transactions").create().path)
+    messages = topic.subscribe(spark, f"{home}/checkpoint", "earliest")
+    writer = scoring_writer(messages, FolderTopic(f"{home}/predictions"), registry_path, model_name)
+    scorer = Schedule(duration=timedelta.max, trigger_interval=timedelta(0)).start(writer, f"{home}/checkpoint")
+
+    progress, records = ProgressLog(scorer), []
+    try:
+        for number, load in enumerate(loads):
+            batches, began = [], time.monotonic()
+            for burst in range(bursts):
+                topic.publish(encode_transactions(waiting.where((F.col("load") == number) & (F.col("burst") == burst))))
+                if real_time:
+                    time.sleep(max(0.0, began + (burst + 1) * burst_seconds - time.monotonic()))
+                if not real_time or burst == bursts - 1:
+                    scorer.processAllAvailable()
+                batches += progress.new_batches()
+            sent = sum(batch["num_input"] for batch in batches)
+            records += [b | {"stream_id": number, "offered_rps": load, "input_rps": sent / load_seconds} for b in batches]
+    finally:
+        scorer.stop()
+    summary = summarise_runs(literal_rows(spark, records, TABLES["stream_progress"]))
+    return summary.drop("stream_id", "max_input_rps").withColumn("burst_seconds", F.lit(burst_seconds))
+
+
+def _with_turns(rows: DataFrame, loads: Sequence[int], bursts: int) -> DataFrame:
+    """Deal the rows to the bursts in turn, and to the loads in proportion to their rates."""
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    slot = F.expr(f"_place div {bursts}") % sum(loads)
+    load = F.size(F.filter(F.lit(list(accumulate(loads))), lambda end: end <= slot))
+    return numbered.withColumns({"load": load, "burst": F.col("_place") % bursts}).drop("_place")
