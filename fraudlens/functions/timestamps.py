@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import as_column
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 
 
 def timestamp(moment: datetime) -> Column:
@@ -21,17 +22,17 @@ def timestamp(moment: datetime) -> Column:
 
 def micros(duration: timedelta) -> int:
     """Length of a duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def epoch_micros(moment: Column | str) -> Column:
     """Microseconds since the epoch."""
-    return ((as_column(moment) - timestamp(EPOCH)).cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", as_column(moment) - timestamp(EPOCH), F.lit(MICROSECOND))
 
 
 def from_epoch_micros(count: Column | str) -> Column:
     """The ``timestamp_ntz`` that many microseconds after the epoch."""
-    return timestamp(EPOCH) + F.lit(timedelta(microseconds=1)) * as_column(count)
+    return timestamp(EPOCH) + F.lit(MICROSECOND) * as_column(count)
 
 
 def floor_to(count: Column | str, width: int) -> Column:

@@ -58,7 +58,7 @@ def sync_mirror(spark: SparkSession, source: str, mirror: str, prefix: str = "")
 
 
 def _table(spark: SparkSession, mirror: str) -> IncrementalTable:
-    return IncrementalTable(spark, mirror, _MIRRORED_FILE, keep_latest(["path"], deleted="deleted"))
+    return IncrementalTable(spark, mirror, _MIRRORED_FILE, keep_latest(["path"]))
 
 
 def _fingerprinted(files: DataFrame) -> DataFrame:

@@ -7,16 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import all_of, any_of
+from fraudlens.functions.numeric import all_of, any_of, holds
 from fraudlens.functions.timestamps import period_start
-from fraudlens.operators.joins import union_all
-from fraudlens.operators.series import Grid, Selector, counter_rates, episodes, gauge_values
+from fraudlens.operators.series import Grid, Selector, episodes, in_stretches, readings
 
 # The Kubernetes metrics that the rules read, and the labels that name a container's series.
 CPU_USAGE_METRIC = "container_cpu_usage_seconds_total"
 RESOURCE_REQUEST_METRIC = "kube_pod_container_resource_requests"
 REPLICAS_METRIC = "kube_deployment_status_replicas"
 CONTAINER_LABELS = ("cluster_name", "namespace", "pod", "container")
+POD_LABELS = ("cluster_name", "pod")
 
 DIGEST_PERIOD = timedelta(minutes=5)
 
@@ -29,6 +29,11 @@ class Service:
     cpu_request: Selector
     replicas: Selector
 
+    def __post_init__(self) -> None:
+        for selector in (self.cpu_usage, self.cpu_request):
+            if not {"namespace", "container"} <= selector.equals.keys():
+                raise ValueError(f"the selector of {selector.metric} must name one namespace and one container")
+
     @classmethod
     def deployed_as(cls, namespace: str, name: str) -> "Service":
         """A deployment whose container has its name and whose pods' names start with it."""
@@ -40,6 +45,14 @@ class Service:
             replicas=Selector(REPLICAS_METRIC, {"namespace": namespace, "deployment": name}),
         )
 
+    def select(self, samples: DataFrame, with_replicas: bool = False) -> DataFrame:
+        """Each pod's CPU counter and request gauge and, if asked, each cluster's replica gauge under a null pod."""
+        is_counter = self.cpu_usage.condition()
+        is_of_pod = (is_counter | self.cpu_request.condition()) & F.col("pod").isNotNull()
+        selected = samples.where(is_of_pod | self.replicas.condition() if with_replicas else is_of_pod)
+        pod = F.when(is_of_pod, F.col("pod")).alias("pod")
+        return selected.select("cluster_name", pod, "ts", "value", holds(is_counter).alias("is_counter"))
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -82,24 +95,17 @@ SATURATED = AlertRule(
 RULES = (POD_HIGH_CPU, AT_MAX_REPLICAS, SATURATED)
 
 
-def cpu_share(cpu_rate: Column, requested_cores: Column) -> Column:
-    """CPU used as a share of CPU requested; null unless both are known and something is requested."""
-    return F.when(requested_cores > 0, cpu_rate / requested_cores)
+def cpu_share() -> Column:
+    """In a pod's ``readings``: CPU used as a share of CPU requested; null unless something is requested."""
+    return F.when(F.col("gauge") > 0, F.col("rate") / F.col("gauge"))
 
 
 def pod_utilisation(samples: DataFrame, service: Service = SCORING_SERVICE, grid: Grid = Grid()) -> DataFrame:
-    """Each pod's CPU rate as a share of the CPU that it requests, at every tick."""
-    rates = counter_rates(service.cpu_usage.select(samples, CONTAINER_LABELS), CONTAINER_LABELS, grid)
-    requests = gauge_values(service.cpu_request.select(samples, CONTAINER_LABELS), CONTAINER_LABELS, grid)
-    both = rates.join(requests.where(F.col("value") > 0), [*CONTAINER_LABELS, "tick"])
-    return both.select(
-        "cluster_name",
-        "pod",
-        "tick",
-        F.col("rate").alias("cpu_rate"),
-        F.col("value").alias("requested_cores"),
-        cpu_share(F.col("rate"), F.col("value")).alias("utilisation"),
-    )
+    """Each pod's CPU rate as a share of the CPU that it requests, at every tick that knows both."""
+    ticks = readings(in_stretches(service.select(samples), grid), POD_LABELS, grid)
+    measures = [F.col("rate").alias("cpu_rate"), F.col("gauge").alias("requested_cores")]
+    shares = ticks.select(*POD_LABELS, "tick", *measures, cpu_share().alias("utilisation"))
+    return shares.where(F.col("utilisation").isNotNull())
 
 
 def firing_time(hold: Column) -> Column:
@@ -113,19 +119,15 @@ def alert_episodes(
 ) -> DataFrame:
     """Every pending and fired episode of every rule. ``pod`` is empty for rules on a whole cluster.
 
-    Utilisation and replicas are computed once for all rules, and only ticks that meet some condition go on.
+    The samples are read once for all rules, and only ticks that meet some condition go on.
     """
-    utilisation = pod_utilisation(samples, service, grid)
-    own_and_cluster = F.explode(F.array("pod", F.lit(None))).alias("pod")
-    replicas = gauge_values(service.replicas.select(samples, ["cluster_name"]), ["cluster_name"], grid)
-    readings = union_all(
-        [
-            utilisation.select("cluster_name", own_and_cluster, "tick", "utilisation"),
-            replicas.withColumnRenamed("value", "replicas"),
-        ]
-    )
+    ticks = readings(in_stretches(service.select(samples, with_replicas=True), grid), POD_LABELS, grid)
+    is_cluster = F.col("pod").isNull()
+    own_and_cluster = F.when(is_cluster, F.array("pod")).otherwise(F.array("pod", F.lit(None)))
+    measured = ticks.withColumns({"utilisation": cpu_share(), "replicas": F.when(is_cluster, F.col("gauge"))})
     signals = (
-        readings.where(any_of(test for rule in rules for test in rule.conditions()))
+        measured.where(any_of(test for rule in rules for test in rule.conditions()))
+        .withColumn("pod", F.explode(own_and_cluster))
         .groupBy("cluster_name", "pod", "tick")
         .agg(F.max("utilisation").alias("utilisation"), F.max("replicas").alias("replicas"))
     )

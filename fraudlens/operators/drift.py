@@ -2,50 +2,68 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import is_finite
 from fraudlens.operators.joins import union_all
-from fraudlens.operators.ordering import Ranges, sum_so_far, with_running
-from fraudlens.sources.workspace import materialise
+from fraudlens.operators.ordering import RANGE, Ranges
 
 
 def ks_distances(baseline: DataFrame, current: DataFrame, features: Sequence[str], period: str) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov ``distance`` per ``period`` of ``current`` and feature.
 
     Only finite values count. The two distribution functions are furthest apart at, or just below, one of
-    the current values. So the baseline is swept once, however many periods there are, to learn its share
-    at those values; a second sweep over the current values alone gives each period's own share.
+    the current values. So all values are sorted together, range by range, and the baseline is swept once
+    however many periods there are. Both inputs are also read to choose the ranges, and should come from
+    stored tables.
     """
-    past = _finite_values(baseline, features, []).withColumn("is_past", F.lit(True))
-    present = _finite_values(current, features, [period]).groupBy(period, "feature", "value").count()
-    present = materialise(present)
-    position = ["feature", "value"]
-    both = union_all([past, present.select(*position, F.struct(period, "count").alias("seen"))])
-    range_index = Ranges.sampled_from(both, position).index(position)
-
-    # A value's list holds at most one entry for each period.
-    points = both.groupBy(*position).agg(F.count("is_past").alias("past"), F.collect_list("seen").alias("seen"))
-    swept = with_running(points, F.sum, ["past"], by=["feature"], order=["value"], range_index=range_index)
-    placed = materialise(swept.select("*", F.inline("seen")).drop("seen"))
-    swept = with_running(placed, F.sum, ["count"], by=[period, "feature"], order=["value"], range_index=range_index)
-
-    def gap(count: Column, past_count: Column) -> Column:
-        return F.abs(count / F.col("count_overall") - past_count / F.col("past_overall"))
-
-    at_value = gap(sum_so_far("count"), sum_so_far("past"))
-    just_below = gap(sum_so_far("count") - F.col("count"), sum_so_far("past") - F.col("past"))
-    return (
-        swept.where(F.col("past_overall") > 0)
-        .groupBy(period, "feature")
-        .agg(
-            F.max("past_overall").alias("baseline_count"),
-            F.max("count_overall").alias("current_count"),
-            F.max(F.greatest(at_value, just_below)).alias("distance"),
-        )
+    dated = current.where(F.col(period).isNotNull()).select(period, *features)
+    both = union_all([dated, baseline.select(*features)])
+    values = both.select(period, F.posexplode(F.array(*features)).alias("feature", "value")).where(is_finite("value"))
+    # Rows without a period are the baseline's.
+    points = Ranges.sampled_from(values, ["feature", "value"]).assign(values.groupBy(*values.columns).count())
+    swept = _within_ranges(points, period).join(_before_ranges(points, period), ["feature", RANGE, "_period"])
+
+    def gap(side: str) -> Column:
+        own, past = ((F.col(f"{name}_before") + F.col(f"{name}_{side}")) / F.col(name) for name in ("own", "past"))
+        return F.abs(own - past)
+
+    distances = swept.groupBy("_period", "feature").agg(
+        F.max("past").alias("baseline_count"),
+        F.max("own").alias("current_count"),
+        F.max(F.greatest(gap("below"), gap("up_to"))).alias("distance"),
+    )
+    name = F.get(F.lit(list(features)), "feature").alias("feature")
+    return distances.select("_period.*", name, "baseline_count", "current_count", "distance")
+
+
+def _past_count(period: str) -> Column:
+    return F.when(F.col(period).isNull(), F.col("count")).otherwise(0)
+
+
+def _within_ranges(points: DataFrame, period: str) -> DataFrame:
+    """Per current value: how many of its own period's and of the past values in its range lie below and up to it."""
+    in_range = Window.partitionBy("feature", RANGE)
+    past_last = in_range.orderBy("value", F.col(period).asc_nulls_last())
+    placed = points.withColumns(
+        {
+            "past_below": F.sum(_past_count(period)).over(past_last),
+            "past_up_to": F.sum(_past_count(period)).over(in_range.orderBy("value")),
+        }
     )
+    own_up_to = F.sum("count").over(Window.partitionBy("feature", RANGE, period).orderBy("value"))
+    counts = {"own_up_to": own_up_to, "own_below": own_up_to - F.col("count"), "_period": F.struct(period)}
+    return placed.where(F.col(period).isNotNull()).withColumns(counts)
 
 
-def _finite_values(rows: DataFrame, features: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    return rows.unpivot(list(kept), list(features), "feature", "value").where(is_finite("value"))
+def _before_ranges(points: DataFrame, period: str) -> DataFrame:
+    """Per period and range: its ``own`` and the ``past`` values overall, and how many lie in earlier ranges."""
+    cells = points.groupBy("feature", RANGE, period).agg(F.sum("count").alias("count"))
+    sides = {"own": (F.col("count"), ["feature", period]), "past": (_past_count(period), ["feature"])}
+    for name, (count, group) in sides.items():
+        ranges = Window.partitionBy(*group).orderBy(RANGE)
+        overall = F.sum(count).over(ranges.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        before = F.sum(count).over(ranges.rangeBetween(Window.unboundedPreceding, -1))
+        cells = cells.withColumns({name: overall, f"{name}_before": F.coalesce(before, F.lit(0))})
+    return cells.where(F.col("past") > 0).withColumn("_period", F.struct(period)).drop(period, "count")

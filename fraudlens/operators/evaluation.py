@@ -100,9 +100,8 @@ def score_summary(
     half (``half_wins`` is twice that number of pairs); it is null if a class is absent. ``ranges`` cut
     the order ``(*by, SCORE)``. Pass ones sampled from a cheaper frame if ``scored`` is costly to compute.
     """
-    position = [*by, SCORE]
-    ranges = ranges or Ranges.sampled_from(scored, position)
-    per_score = _tied_cells(scored, by, label, F.col(SCORE)).withColumn(RANGE, ranges.index(position))
+    ranges = ranges or Ranges.sampled_from(scored, [*by, SCORE])
+    per_score = ranges.assign(_tied_cells(scored, by, label, F.col(SCORE)))
     return _with_auc(_merge_cells(_merge_cells(per_score, [*by, RANGE], SCORE), by, RANGE))
 
 
@@ -124,14 +123,11 @@ def cut_for_recall(
 
     A cut flags the scores at or above it. ``ranges`` are as for ``score_summary``.
     """
-    position = [*by, SCORE]
-    ranges = ranges or Ranges.sampled_from(scored, position)
-    per_score = scored.groupBy(*position).agg(
+    ranges = ranges or Ranges.sampled_from(scored, [*by, SCORE])
+    per_score = scored.groupBy(*by, SCORE).agg(
         F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
     )
-    swept = with_running(
-        per_score, F.sum, ["positives", "negatives"], by=by, order=[SCORE], range_index=ranges.index(position)
-    )
+    swept = with_running(ranges.assign(per_score), F.sum, ["positives", "negatives"], by=by, order=[SCORE])
     missed, cleared = (F.coalesce(f"{name}_before", F.lit(0)) for name in ("positives", "negatives"))
     positives, negatives = F.col("positives_overall"), F.col("negatives_overall")
 

@@ -12,9 +12,9 @@ from fraudlens.operators.ordering import RANGE, Ranges
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 << 20
 
-# Orders rows of one key and time: history first, then lookups by the input partition they came from.
+# Spreads the rows of one key and time by the input partition they came from. History lanes are negative,
+# so that history sorts before the lookups of its own time.
 _LANE = "_lane"
-_HISTORY_LANE = -1
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def as_of_join(lookups: DataFrame, histories: Mapping[str, DataFrame], keys: Sequence[str], time: str) -> DataFrame:
+def as_of_join(
+    lookups: DataFrame,
+    histories: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    time: str,
+    spread_like: DataFrame | None = None,
+) -> DataFrame:
     """Give each lookup, per history, the greatest value that its key had at or before its time.
 
     The history called ``name`` has the ``keys``, the ``time`` and an orderable column ``name``, which is
@@ -42,40 +48,40 @@ def as_of_join(lookups: DataFrame, histories: Mapping[str, DataFrame], keys: Seq
     match, a null key or a null time gives null. Every lookup row comes out exactly once.
 
     Lookups and histories are laid on one timeline, which is cut into equal ranges by key and time. A hot
-    key spans many ranges, and even copies of one lookup are spread. The lookups are shuffled once,
-    however many histories there are. All inputs are also scanned to choose the ranges.
+    key spans many ranges, and even copies of one row are spread. Every row is shuffled once, however many
+    histories there are. The ranges are sampled from the inputs. If those are costly to compute, pass a
+    cheaper frame with similar keys and times as ``spread_like``.
     """
-    position = [*keys, time, _LANE]
-    history_lane = F.lit(_HISTORY_LANE).alias(_LANE)
-    requests = lookups.withColumn(_LANE, F.spark_partition_id())
+    lane, position = F.spark_partition_id(), [*keys, time, _LANE]
     is_placed = all_of(F.col(name).isNotNull() for name in (*keys, time))
-    placed = {name: rows.where(is_placed).select(*keys, time, history_lane, name) for name, rows in histories.items()}
-    ranges = Ranges.sampled_from(union_all([requests, *placed.values()]), position)
-    range_index = ranges.index(position)
-
-    timeline = [requests.withColumn(RANGE, range_index)]
-    for name, rows in placed.items():
-        changes = rows.groupBy(*position).agg(F.max(name).alias(name)).withColumn(RANGE, range_index)
-        timeline += [changes, _carried_in(changes, name, keys, ranges.count).select("*", history_lane)]
+    history = union_all(
+        [rows.select(*keys, time, name, F.lit(n).alias("_source")) for n, (name, rows) in enumerate(histories.items())]
+    ).where(is_placed)
+    timeline = union_all([lookups.withColumn(_LANE, lane), history.drop("_source").withColumn(_LANE, -1 - lane)])
+    ranges = Ranges.sampled_from(timeline if spread_like is None else spread_like.withColumn(_LANE, lane), position)
 
+    openings = _carried_in(history, keys, list(histories), ranges)
     so_far = Window.partitionBy(*keys, RANGE).orderBy(time, _LANE).rowsBetween(Window.unboundedPreceding, 0)
-    matched = union_all(timeline).withColumns({name: F.max(name).over(so_far) for name in histories})
-    return matched.where(F.col(_LANE) != _HISTORY_LANE).select(*lookups.columns, *histories)
+    latest = {name: F.max(name).over(so_far) for name in histories}
+    matched = union_all([ranges.assign(timeline), openings]).withColumns(latest)
+    return matched.where(F.col(_LANE) >= 0).select(*lookups.columns, *histories)
 
 
-def _carried_in(changes: DataFrame, name: str, keys: Sequence[str], range_count: int) -> DataFrame:
-    """Per range, the value so far of the last key before it: the only key that can continue into it.
+def _carried_in(history: DataFrame, keys: Sequence[str], values: Sequence[str], ranges: Ranges) -> DataFrame:
+    """Per history and range, the value so far of the last key before it: the only key that can continue into it.
 
-    The windows here run over one row per range.
+    A null lane puts a row into the first range that holds its key and time, whichever lane it has on the
+    timeline. The windows here run over one row per range.
     """
-    closing = changes.groupBy(RANGE).agg(F.max(F.struct(*keys, name)).alias("state"))
-    in_order = Window.orderBy(RANGE)
+    earliest = ranges.assign(history.withColumn(_LANE, F.lit(None).cast("int")))
+    closing = earliest.groupBy(RANGE, "_source").agg(F.max(F.struct(*keys, *values)).alias("state"))
+    in_order = Window.partitionBy("_source").orderBy(RANGE)
     reach = closing.select(
         F.max("state").over(in_order).alias("state"),
         (F.col(RANGE) + 1).alias("first"),
-        F.lead(RANGE, 1, range_count).over(in_order).alias("last"),
+        F.lead(RANGE, 1, ranges.count).over(in_order).alias("last"),
     )
-    return reach.select("state.*", F.explode(F.sequence("first", "last")).alias(RANGE))
+    return reach.select("state.*", F.explode(F.sequence("first", "last")).alias(RANGE), F.lit(-1).alias(_LANE))
 
 
 def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fraudlens.functions.numeric import as_column
+from fraudlens.functions.numeric import as_column, flag
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
+MIN_RANGES = 32
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
@@ -25,62 +26,59 @@ Position = Sequence[Column | str]
 
 @dataclass(frozen=True, eq=False)
 class Ranges:
-    """Cut points that divide an ascending sort order (nulls first) into at most ``count`` ranges.
+    """Cut points that divide the ascending order (nulls first) of a ``position`` into ``count`` ranges.
 
-    The cuts are a literal in the plan, so a row falls into the same range however often it is computed.
-    They affect only the balance of the work, never a result.
+    ``levels`` holds them as a search tree: the median, then both quartiles, and so on. They are literals
+    in the plan, so a row falls into the same range however often it is computed. They affect only the
+    balance of the work, never a result.
     """
 
-    cuts: Column
-    count: int
+    position: Column
+    levels: Sequence[Column]
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, position: Position) -> "Ranges":
-        """Choose cuts from a bounded sample. This reads the position columns of ``rows`` twice."""
-        positions = rows.select(_as_struct(position).alias("position"))
-        total = positions.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = min(max(math.ceil(total / ROWS_PER_RANGE), cores, 2), MAX_RANGES)
-        sample = positions.sample(fraction=min(1.0, count * SAMPLES_PER_RANGE / max(total, 1)), seed=0)
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(count - 1)),
-            lambda n: F.get("sample", (F.size("sample") * (n / count)).cast("int")),
-        )
-        ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        cuts = ordered.select(F.to_json(F.array_compact(evenly_spaced))).first()[0]
-        return cls(F.from_json(F.lit(cuts), ArrayType(positions.schema["position"].dataType)), count)
-
-    def index(self, position: Position) -> Column:
-        """Number, from 0, of the range that holds a row, found by binary search of the cuts."""
-        row = _as_struct(position)
-        strides = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda passed, stride: passed + F.when(F.get(self.cuts, passed + stride - 1) <= row, stride).otherwise(0),
-        )
+        """Choose cuts from about ``SAMPLES_PER_RANGE`` positions per range, after counting the rows."""
+        total = rows.count()
+        depth = math.ceil(math.log2(min(max(total / ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)))
+        positions = rows.select(*_parts(position))
+        sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / max(total, 1)), seed=0)
+        drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()
+        ordered = drawn.sort_by([(name, "ascending") for name in positions.columns], null_placement="at_start")
+        texts = ordered["json"].to_pylist() or ["null"]
+
+        def level(cuts: int) -> Column:
+            chosen = (texts[len(texts) * (2 * n + 1) // (2 * cuts)] for n in range(cuts))
+            return F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(positions.schema))
+
+        return cls(F.struct(*_parts(position)), [level(1 << n) for n in range(depth)])
+
+    @property
+    def count(self) -> int:
+        return 1 << len(self.levels)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``RANGE``, the number from 0 of the range that holds each row, by one comparison per level."""
+        rows = rows.withColumns({"_position": self.position, RANGE: F.lit(0)})
+        for cuts in self.levels:
+            rows = rows.withColumn(RANGE, 2 * F.col(RANGE) + flag(F.get(cuts, RANGE) <= F.col("_position")))
+        return rows.drop("_position")
 
 
 def with_running(
-    rows: DataFrame,
+    ranged: DataFrame,
     combine: Callable[[str], Column],
     measures: Sequence[str],
     *,
     by: Sequence[str] = (),
     order: Position,
-    range_index: Column | None = None,
 ) -> DataFrame:
     """Add ``<measure>_before`` and ``<measure>_overall`` for each measure, within the groups ``by``.
 
     ``combine`` is ``F.sum``, ``F.max`` or ``F.min``. *Before* covers the rows earlier in ascending
-    ``order`` and is null on a group's first row; *overall* covers the whole group. ``range_index`` is any
-    expression that never falls along the order within a group. By default it is sampled from the rows,
-    which should then be cheap to read again.
+    ``order`` and is null on a group's first row; *overall* covers the whole group. The rows need a column
+    ``RANGE`` that never falls along the order within a group, from ``Ranges.assign`` or a calendar.
     """
-    if range_index is None:
-        range_index = Ranges.sampled_from(rows, [*by, *order]).index([*by, *order])
-    ranged = rows.withColumns({RANGE: range_index, "_is_row": F.lit(True)})
-
     group = Window.partitionBy(*by).orderBy(RANGE)
     earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,7 +94,7 @@ def with_running(
     earlier_rows = Window.partitionBy(*by, RANGE).orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, -1)
     before = {f"{name}_before": combine(name).over(earlier_rows) for name in measures}
     overall = {f"{name}_overall": F.first(f"{name}_overall").over(earlier_rows) for name in measures}
-    opened = ranged.unionByName(openings, allowMissingColumns=True)
+    opened = ranged.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
     return opened.withColumns(before | overall).where("_is_row").drop(RANGE, "_is_row")
 
 
@@ -106,17 +104,20 @@ def sum_so_far(measure: str) -> Column:
 
 
 def with_rank(rows: DataFrame, name: str, order: Position) -> DataFrame:
-    """Number all rows from 1 in ascending ``order``. Negate a number to rank it largest first."""
-    counted = with_running(rows.withColumn("_one", F.lit(1).cast("bigint")), F.sum, ["_one"], order=order)
-    return counted.select(*rows.columns, sum_so_far("_one").alias(name))
+    """Number all rows from 1 in ascending ``order``. Negate a number to rank it largest first.
+
+    The rows are read several times and should come from a stored table.
+    """
+    ranged = Ranges.sampled_from(rows, order).assign(rows).withColumn("_one", F.lit(1).cast("bigint"))
+    return with_running(ranged, F.sum, ["_one"], order=order).select(*rows.columns, sum_so_far("_one").alias(name))
 
 
 def top_rows(rows: DataFrame, count: int, name: str, order: Position) -> DataFrame:
     """The first ``count`` rows in ascending ``order``, numbered from 1. Each task keeps only that many."""
-    entry = F.struct(_as_struct(order).alias("position"), F.struct(*rows.columns).alias("row"))
+    entry = F.struct(*_parts(order), F.struct(*rows.columns).alias("row"))
     leaders = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
     return leaders.select(F.posexplode("leaders")).select((F.col("pos") + 1).alias(name), "col.row.*")
 
 
-def _as_struct(position: Position) -> Column:
-    return F.struct(*(as_column(part).alias(f"p{n}") for n, part in enumerate(position)))
+def _parts(position: Position) -> list[Column]:
+    return [as_column(part).alias(f"p{n}") for n, part in enumerate(position)]

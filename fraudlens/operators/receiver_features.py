@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import finite_or_zero
 from fraudlens.operators.joins import as_of_join
-from fraudlens.sources.workspace import materialise
 
 TTL_STEPS = 48
 
@@ -24,9 +23,10 @@ def with_prior_activity(transactions: DataFrame, ttl_steps: int = TTL_STEPS) ->
     The transactions are read several times and should come from a stored table.
     """
     step = F.col("step").cast("bigint")
-    activity = materialise(hourly_activity(transactions))
-    history = activity.select("namedest", (step + 1).alias("_at"), F.struct("step", "count", "amount").alias("_prior"))
-    matched = as_of_join(transactions.withColumn("_at", step), {"_prior": history}, ["namedest"], "_at")
+    payments = transactions.withColumn("_at", step)
+    hour = F.struct("step", "count", "amount").alias("_prior")
+    history = hourly_activity(transactions).select("namedest", (step + 1).alias("_at"), hour)
+    matched = as_of_join(payments, {"_prior": history}, ["namedest"], "_at", spread_like=payments)
     prior = F.when(F.col("_prior.step") >= step - ttl_steps, F.col("_prior"))
     features = [prior[name].alias(f"prior_{name}") for name in ("step", "count", "amount")]
     return matched.select(*transactions.columns, *features)

@@ -1,7 +1,7 @@
 """Monitoring samples (``metric``, label columns, ``ts``, ``value``) evaluated on a grid of ticks.
 
-Windows are partitioned by series and a stretch of time, never by series alone, so a long or busy series
-is spread over many tasks.
+Time is cut into stretches, and each series is evaluated one stretch at a time. So a long series is spread
+over many tasks, and a stream need only work out again the stretches that new samples fall into.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,11 +34,6 @@ class Selector:
             & is_finite("value")
         )
 
-    def select(self, samples: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """``labels``, ``ts`` and ``value`` of the selected samples that have all of those labels."""
-        has_labels = all_of(F.col(label).isNotNull() for label in labels)
-        return samples.where(self.condition() & has_labels).select(*labels, "ts", "value")
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -52,71 +47,69 @@ class Grid:
         if not timedelta(0) < self.step <= min(self.rate_window, self.gauge_lookback):
             raise ValueError("the step must be positive and no longer than the rate window and the gauge lookback")
 
-    def ticks_seeing(self, at: Column, span: timedelta) -> Column:
-        """The ticks t whose window (t - span, t] holds a sample, all in epoch microseconds."""
-        return F.sequence(ceil_to(at, micros(self.step)), at + (micros(span) - 1), F.lit(micros(self.step)))
+    @property
+    def stretch_length(self) -> int:
+        """Length of a stretch in microseconds."""
+        return micros(self.step) * TICKS_PER_STRETCH
 
+    def last_seen(self) -> Column:
+        """The last microsecond at which a tick still looks back to the sample taken ``at``."""
+        span = F.when(F.col("is_counter"), micros(self.rate_window)).otherwise(micros(self.gauge_lookback))
+        return F.col("at") + span - 1
 
-def counter_growth(earlier: Column, later: Column) -> Column:
-    """What a counter gained between two samples. A drop means that it restarted from 0."""
-    return F.when(later < earlier, later).otherwise(later - earlier)
 
+def in_stretches(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Replace ``ts`` by ``at`` and add the start of the ``stretch``, both in epoch microseconds.
 
-def per_second(increase: Column, first_at: Column, last_at: Column) -> Column:
-    """An increase over the time between two samples, without extrapolation; null if they are one sample."""
-    return F.try_divide(increase, (last_at - first_at) / 1e6)
+    Samples need a column ``is_counter``, which is false for gauges. The few that ticks of two stretches
+    can see are given to both.
+    """
+    length = grid.stretch_length
+    stretches = F.sequence(floor_to("at", length), grid.last_seen(), F.lit(length))
+    return samples.withColumn("at", epoch_micros("ts")).withColumn("stretch", F.explode(stretches)).drop("ts")
 
 
-def counter_rates(samples: DataFrame, labels: Sequence[str], grid: Grid = Grid()) -> DataFrame:
-    """Per series and ``tick`` with two or more samples in its window: ``sample_count``, ``increase`` and ``rate``.
+def readings(stretches: DataFrame, labels: Sequence[str], grid: Grid = Grid()) -> DataFrame:
+    """From ``in_stretches``: what each ``tick`` sees of the one counter and the one gauge with those labels.
 
-    Samples of one time count once, with the greatest value. The few samples that ticks of two stretches
-    can see are given to both, so each stretch is evaluated on its own.
+    ``sample_count``, ``increase`` and ``rate`` describe the counter within the rate window. A drop means
+    that it restarted from 0, and the rate is not extrapolated, so it is null with fewer than two samples.
+    ``gauge`` is the latest value within the lookback. Samples of one time count once, with the greatest
+    value. Reading both kinds in one pass spares a join between them.
     """
-    at, stretch_length = F.col("at"), micros(grid.step) * TICKS_PER_STRETCH
-    points = samples.groupBy(*labels, "ts").agg(F.max("value").alias("value")).withColumn("at", epoch_micros("ts"))
-    first, last = (floor_to(moment, stretch_length) for moment in (at, at + (micros(grid.rate_window) - 1)))
-    stretches = F.explode(F.sequence(first, last, F.lit(stretch_length))).alias("stretch")
-
-    in_order = Window.partitionBy(*labels, "stretch").orderBy(at)
-    steps = points.select(*labels, at, "value", stretches).withColumns(
-        {"previous_at": F.lag(at).over(in_order), "growth": counter_growth(F.lag("value").over(in_order), F.col("value"))}
-    )
-    seen = steps.withColumn("tick", F.explode(grid.ticks_seeing(at, grid.rate_window)))
-    starts_in_window = F.col("previous_at") > F.col("tick") - micros(grid.rate_window)
-    increase = F.sum(F.when(starts_in_window, F.col("growth")))
-    windows = (
-        seen.where(floor_to("tick", stretch_length) == F.col("stretch"))
-        .groupBy(*labels, "stretch", "tick")
-        .agg(
-            F.count("*").alias("sample_count"),
-            increase.alias("increase"),
-            per_second(increase, F.min(at), F.max(at)).alias("rate"),
-        )
+    at, value, is_counter, stretch = map(F.col, ("at", "value", "is_counter", "stretch"))
+    points = stretches.groupBy(*labels, stretch, is_counter, at).agg(F.max(value).alias("value"))
+    in_order = Window.partitionBy(*labels, stretch, is_counter).orderBy(at)
+    earlier = F.lag(value).over(in_order)
+    steps = points.repartition(*labels, stretch).withColumns(
+        {
+            "growth": F.when(value < earlier, value).otherwise(value - earlier),
+            "previous_at": F.lag(at).over(in_order),
+            "replaced_at": F.when(~is_counter, F.lead(at).over(in_order)),
+        }
     )
-    return windows.where(F.col("sample_count") >= 2).drop("stretch").withColumn("tick", from_epoch_micros("tick"))
 
-
-def rate_of_samples(samples: Column) -> Column:
-    """The rate of ``counter_rates`` for one window, from an array of its ``(at, value)`` samples in any order."""
-    ordered = F.sort_array(samples)
-    points = F.filter(ordered, lambda point, n: ~point["at"].eqNullSafe(F.get(ordered, n + 1)["at"]))
-
-    def advance(so_far: Column, point: Column) -> Column:
-        increase = so_far["increase"] + F.coalesce(counter_growth(so_far["value"], point["value"]), F.lit(0.0))
-        return F.struct(increase.alias("increase"), point["value"].alias("value"))
-
-    start = F.struct(F.lit(0.0).alias("increase"), F.lit(None).cast("double").alias("value"))
-    increase = F.aggregate(points, start, advance)["increase"]
-    return per_second(increase, F.array_min(samples)["at"], F.array_max(samples)["at"])
+    first = F.greatest(ceil_to(at, micros(grid.step)), stretch)
+    last = F.least(grid.last_seen(), F.col("replaced_at") - 1, stretch + (grid.stretch_length - 1))
+    seen = steps.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(micros(grid.step))))))
+
+    counted_at = F.when(is_counter, at)
+    grew_in_window = is_counter & (F.col("previous_at") > F.col("tick") - micros(grid.rate_window))
+    increase = F.sum(F.when(grew_in_window, F.col("growth")))
+    ticks = seen.groupBy(*labels, stretch, "tick").agg(
+        F.count(counted_at).alias("sample_count"),
+        increase.alias("increase"),
+        F.try_divide(increase, (F.max(counted_at) - F.min(counted_at)) / 1e6).alias("rate"),
+        F.max(F.when(~is_counter, value)).alias("gauge"),
+    )
+    return ticks.withColumn("tick", from_epoch_micros("tick"))
 
 
-def gauge_values(samples: DataFrame, labels: Sequence[str], grid: Grid = Grid()) -> DataFrame:
-    """Per series and ``tick``: the latest ``value`` within the lookback; of several at one time the greatest."""
-    seen = samples.withColumn("at", epoch_micros("ts"))
-    seen = seen.withColumn("tick", F.explode(grid.ticks_seeing(F.col("at"), grid.gauge_lookback)))
-    latest = seen.groupBy(*labels, "tick").agg(F.max(F.struct("at", "value"))["value"].alias("value"))
-    return latest.withColumn("tick", from_epoch_micros("tick"))
+def counter_rates(samples: DataFrame, counter: Selector, labels: Sequence[str], grid: Grid = Grid()) -> DataFrame:
+    """``readings`` of the selected series that have all the labels, at the ticks where they have a rate."""
+    selected = samples.where(counter.condition()).dropna(subset=list(labels)).withColumn("is_counter", F.lit(True))
+    rates = readings(in_stretches(selected, grid), labels, grid).where(F.col("sample_count") >= 2)
+    return rates.drop("stretch", "gauge")
 
 
 def episodes(ticks: DataFrame, keys: Sequence[str], level: Column, grid: Grid = Grid()) -> DataFrame:

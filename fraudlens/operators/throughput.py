@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import finite_or_zero, holds
 from fraudlens.functions.timestamps import period_start, whole_seconds_between
-from fraudlens.operators.ordering import sum_so_far, with_running
+from fraudlens.operators.ordering import RANGE, sum_so_far, with_running
 
 # A backlog grows when input outruns processing by more than this factor.
 BACKLOG_SLACK = 1.05
@@ -72,14 +72,8 @@ def ok_per_second(interval: timedelta = INTERVAL) -> Column:
 
 def session_progress(log: DataFrame, interval: timedelta = INTERVAL) -> DataFrame:
     """Each session's outcome counts per interval, with its running totals."""
-    intervals = with_running(
-        _session_intervals(log, interval),
-        F.sum,
-        OUTCOME_COUNTS,
-        by=["session_id"],
-        order=["interval_start"],
-        range_index=F.col("interval_start").cast("date"),
-    )
+    by_day = _session_intervals(log, interval).withColumn(RANGE, F.col("interval_start").cast("date"))
+    intervals = with_running(by_day, F.sum, OUTCOME_COUNTS, by=["session_id"], order=["interval_start"])
     totals = (sum_so_far(f"{outcome}_count").alias(f"{outcome}_total") for outcome in REQUEST_OUTCOMES)
     rate = ok_per_second(interval).alias("ok_per_second")
     return intervals.select("session_id", "interval_start", *OUTCOME_COUNTS, *totals, rate)

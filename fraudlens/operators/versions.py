@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import nan_to_null
-from fraudlens.operators.ordering import with_running
+from fraudlens.operators.ordering import Ranges, with_running
 
 # The stages of a version: newly registered, serving, retired.
 CANDIDATE = "None"
@@ -48,7 +48,8 @@ def replay_promotions(versions: DataFrame, metric: str = "recall") -> DataFrame:
     """
     standing = F.struct(logged_metric(metric).alias("value"), (-F.col("version")).alias("seniority"))
     entrants = versions.select("model_name", "version", standing.alias("best"))
-    replayed = with_running(entrants, F.max, ["best"], by=["model_name"], order=["version"])
+    ranges = Ranges.sampled_from(versions, ["model_name", "version"])
+    replayed = with_running(ranges.assign(entrants), F.max, ["best"], by=["model_name"], order=["version"])
     return replayed.select(
         "model_name",
         "version",
@@ -64,19 +65,19 @@ def log_entries(runs: DataFrame) -> DataFrame:
     """Runs' parameters and metrics as one row per run, kind and name. Of a repeated name the last counts."""
 
     def entries(kind: str, source: str) -> Column:
-        def widen(entry: Column) -> Column:
-            text = entry["value"] if kind == "param" else F.lit(None).cast("string")
-            number = entry["value"] if kind == "metric" else F.lit(None).cast("double")
-            values = F.struct(text.alias("text_value"), number.alias("number_value"))
-            return F.struct(F.lit(kind).alias("kind"), entry["name"].alias("name"), values.alias("values"))
-
-        return F.coalesce(F.transform(source, widen), F.array())
-
-    logged = F.concat(entries("param", "params"), entries("metric", "metrics"))
-    listed = runs.select("run_id", "model_name", "version", F.posexplode(logged)).select("*", "col.*")
-    keys = ["run_id", "kind", "name", "model_name", "version"]
-    last = listed.where(F.col("name").isNotNull()).groupBy(*keys).agg(F.max_by("values", "pos").alias("values"))
-    return last.select(*keys, "values.*")
+        names, values = F.reverse(F.col(source)["name"]), F.col(source)["value"]
+
+        def last_entry(name: Column) -> Column:
+            value = F.element_at(values, -F.array_position(names, name).cast("int"))
+            text = value if kind == "param" else F.lit(None).cast("string")
+            number = value if kind == "metric" else F.lit(None).cast("double")
+            fields = {"kind": F.lit(kind), "name": name, "text_value": text, "number_value": number}
+            return F.struct(*(field.alias(column) for column, field in fields.items()))
+
+        return F.coalesce(F.transform(F.array_compact(F.array_distinct(names)), last_entry), F.array())
+
+    listed = runs.select("*", F.inline(F.concat(entries("param", "params"), entries("metric", "metrics"))))
+    return listed.select("run_id", "kind", "name", "model_name", "version", "text_value", "number_value")
 
 
 def stage_changes(versions: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fraudlens.operators.messages import decode_transactions, lag_quantiles, par
 from fraudlens.schemas import MONEY_COLUMNS
 from fraudlens.sources.tables import load_table, table_path
 from fraudlens.sources.topics import FolderTopic
-from fraudlens.sources.workspace import new_workspace
+from fraudlens.sources.workspace import materialise, new_workspace
 from fraudlens.streaming.scorer import publish_table
 
 
@@ -47,7 +47,7 @@ def approx_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's arriving money features have drifted from the historical transactions."""
     arriving = decode_transactions(load_table(spark, data_dir, "txn_messages"), ["arrived_at"])
-    dated = arriving.withColumn("arrival_date", F.col("arrived_at").cast("date"))
+    dated = materialise(arriving.select(F.col("arrived_at").cast("date").alias("arrival_date"), *MONEY_COLUMNS))
     return ks_distances(load_table(spark, data_dir, "transactions"), dated, MONEY_COLUMNS, "arrival_date")
 
 

@@ -21,8 +21,8 @@ def _seen_samples_sql(condition: str, minutes: int) -> str:
 
 def cpu_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every container's CPU use per second over a sliding two-minute window, allowing for counter resets."""
-    usage = Selector(alerts.CPU_USAGE_METRIC).select(load_table(spark, data_dir, "metric_samples"), alerts.CONTAINER_LABELS)
-    return counter_rates(usage, alerts.CONTAINER_LABELS)
+    samples = load_table(spark, data_dir, "metric_samples")
+    return counter_rates(samples, Selector(alerts.CPU_USAGE_METRIC), alerts.CONTAINER_LABELS)
 
 
 CPU_COUNTER_RATE_SQL = f"""

@@ -19,23 +19,22 @@ from fraudlens.sources.filesystem import Folder
 from fraudlens.sources.tables import literal_rows
 
 BATCH_NUMBER = "_batch"
+DELETED = "deleted"
 BATCHES_PER_GENERATION = 24
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def keep_latest(keys: Sequence[str], order: Sequence[str] = (), deleted: str | None = None) -> Fold:
+def keep_latest(keys: Sequence[str], order: Sequence[str] = ()) -> Fold:
     """Upsert: per key, the whole row that is last by ``order``, then by batch.
 
-    A batch must hold each key at most once. A key is dropped if its row is true in the boolean column
-    ``deleted``. Columns are picked one by one, so that a reader scans only those it uses.
+    Columns are picked one by one, so that a reader scans only those it uses.
     """
 
     def fold(changes: DataFrame) -> DataFrame:
         recency = F.struct(*order, BATCH_NUMBER) if order else F.col(BATCH_NUMBER)
         latest = (F.max_by(name, recency).alias(name) for name in changes.columns if name not in keys)
-        rows = changes.groupBy(*keys).agg(*latest)
-        return rows.where(~F.col(deleted)) if deleted else rows
+        return changes.groupBy(*keys).agg(*latest)
 
     return fold
 
@@ -46,7 +45,11 @@ def add_up(keys: Sequence[str], counts: Sequence[str]) -> Fold:
 
 
 class IncrementalTable:
-    """A table whose rows are ``fold`` of the batches written so far, or just their union without one."""
+    """A table whose rows are ``fold`` of the batches written so far, or just their union without one.
+
+    With a fold, a batch must hold each key at most once, so a table of one batch is read without a
+    shuffle. If the schema has a boolean column ``DELETED``, a key whose row is true there is dropped.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, fold: Fold | None = None):
         self.spark = spark
@@ -56,7 +59,9 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        return self._folded(self._scan(self._generation()[1]))
+        _, batches = self._generation()
+        changes = self._scan(batches)
+        return self._live(self._fold(changes) if len(batches) > 1 else changes)
 
     def last_label(self) -> str | None:
         """Label of the latest finished batch; None for a table that was never written."""
@@ -73,7 +78,7 @@ class IncrementalTable:
             self._write(changes, generation, _next_number(generation), label)
         else:
             numbered = self._numbered(changes, _next_number(generation))
-            self.replace(self._folded(self._scan(batches).unionByName(numbered)), label)
+            self.replace(self._live(self._fold(self._scan(batches).unionByName(numbered))), label)
         return True
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -95,8 +100,9 @@ class IncrementalTable:
             return literal_rows(self.spark, [], stored)
         return self.spark.read.schema(stored).parquet(*(batch.path for batch in batches))
 
-    def _folded(self, changes: DataFrame) -> DataFrame:
-        return self._fold(changes).select(*self.schema.fieldNames())
+    def _live(self, rows: DataFrame) -> DataFrame:
+        columns = self.schema.fieldNames()
+        return (rows.where(~F.col(DELETED)) if DELETED in columns else rows).select(columns)
 
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.schema.fieldNames(), F.lit(number).alias(BATCH_NUMBER))

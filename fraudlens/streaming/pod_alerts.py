@@ -1,28 +1,39 @@
 """Raise a per-pod CPU alert from the live metric stream, with the same episodes as the batch rules.
 
-A late sample can lengthen, split or withdraw an episode, so nothing is final. The stream's state is kept
-per pod and tick, and holds only the few samples that the tick can see. Ticks that a batch changes are
-upserted into a table of breaches, and the alerts of just those pods are then worked out again.
+A late sample can lengthen, split or withdraw an episode, so nothing is final. The stream's state holds
+the distinct samples of each pod and half-hour stretch. The stretches that a batch touches are evaluated
+again and upserted into a table of breaches, and the alerts of just those pods are then brought up to date.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import holds
-from fraudlens.functions.timestamps import epoch_micros, from_epoch_micros
-from fraudlens.operators.alerts import POD_HIGH_CPU, SCORING_SERVICE, AlertRule, Service, cpu_share, firing_time
+from fraudlens.functions.numeric import all_of
+from fraudlens.operators.alerts import (
+    POD_HIGH_CPU,
+    POD_LABELS,
+    SCORING_SERVICE,
+    AlertRule,
+    Service,
+    cpu_share,
+    firing_time,
+)
 from fraudlens.operators.joins import table_diff
-from fraudlens.operators.series import Grid, episodes, rate_of_samples
-from fraudlens.sources.incremental import IncrementalTable, keep_latest
+from fraudlens.operators.series import Grid, episodes, in_stretches, readings
+from fraudlens.sources.incremental import DELETED, IncrementalTable, keep_latest
 from fraudlens.sources.workspace import cached
 from fraudlens.streaming.running import Schedule, run_stream, store_updates
 
-_POD = ["cluster_name", "pod"]
+_POD = list(POD_LABELS)
+_STRETCH_KEY = [*_POD, "stretch"]
 _ALERT_KEY = [*_POD, "started_at"]
-_BREACH = "cluster_name string, pod string, tick timestamp_ntz, utilisation double, deleted boolean"
+_BREACHES = (
+    "cluster_name string, pod string, stretch bigint, "
+    f"ticks array<struct<tick timestamp_ntz, utilisation double>>, {DELETED} boolean"
+)
 _ALERT = (
     "cluster_name string, pod string, started_at timestamp_ntz, fired_at timestamp_ntz, ended_at timestamp_ntz, "
-    "peak_utilisation double, deleted boolean"
+    f"peak_utilisation double, {DELETED} boolean"
 )
 
 
@@ -39,44 +50,38 @@ def monitor_pod_cpu(
     if not rule.per_pod:
         raise ValueError(f"rule {rule.name} does not watch single pods")
     spark = samples.sparkSession
-    breaches = IncrementalTable(spark, f"{target}/breaches", _BREACH, keep_latest([*_POD, "tick"], deleted="deleted"))
-    alerts = IncrementalTable(spark, f"{target}/alerts", _ALERT, keep_latest(_ALERT_KEY, deleted="deleted"))
+    breaches = IncrementalTable(spark, f"{target}/breaches", _BREACHES, keep_latest(_STRETCH_KEY))
+    alerts = IncrementalTable(spark, f"{target}/alerts", _ALERT, keep_latest(_ALERT_KEY))
 
-    def store(changed_ticks: DataFrame, batch_id: int) -> bool:
-        with cached(changed_ticks) as ticks:
-            is_new = breaches.append(ticks, str(batch_id))
-            pods = ticks.select(_POD).distinct()
+    def store(touched: DataFrame, batch_id: int) -> bool:
+        with cached(_breaches(touched, rule, grid)) as evaluated:
+            is_new = breaches.append(evaluated, str(batch_id))
+            pods = evaluated.select(_POD).distinct()
             current = _fired(breaches.read().join(pods, _POD, "left_semi"), rule, grid)
-            stored = alerts.read().join(pods, _POD, "left_semi")
-            differences = table_diff(stored, current, _ALERT_KEY, ["ended_at", "peak_utilisation"])
-            deleted = F.col("new").isNull().alias("deleted")
-            changes = differences.where(F.col("change") != "keep").select(*_ALERT_KEY, "new.*", deleted)
-            alerts.append(changes, str(batch_id))
+            alerts.append(_changes(alerts.read().join(pods, _POD, "left_semi"), current), str(batch_id))
         return is_new
 
-    (is_breach,) = rule.conditions()
-    updates = _utilisation(samples, service, grid).withColumn("deleted", ~holds(is_breach))
-    run_stream(store_updates(updates, store), checkpoint, schedule)
-    return alerts.read().drop("deleted")
+    held = F.collect_set(F.struct("is_counter", "at", "value")).alias("samples")
+    stretches = in_stretches(service.select(samples), grid).groupBy(_STRETCH_KEY).agg(held)
+    run_stream(store_updates(stretches, store), checkpoint, schedule)
+    return alerts.read().drop(DELETED)
 
 
-def _utilisation(samples: DataFrame, service: Service, grid: Grid) -> DataFrame:
-    """Utilisation per pod and tick as a single streaming aggregation; null while it cannot be measured."""
-    is_usage, is_request = service.cpu_usage.condition(), service.cpu_request.condition()
-    points = samples.where(is_usage | is_request).select(
-        *_POD, is_usage.alias("is_usage"), F.struct(epoch_micros("ts").alias("at"), "value").alias("point")
-    )
-    at = F.col("point.at")
-    ticks = F.when(F.col("is_usage"), grid.ticks_seeing(at, grid.rate_window))
-    seen = points.withColumn("tick", F.explode(ticks.otherwise(grid.ticks_seeing(at, grid.gauge_lookback))))
-    state = seen.groupBy(*_POD, "tick").agg(
-        F.collect_set(F.when(F.col("is_usage"), F.col("point"))).alias("usage"),
-        F.max(F.when(~F.col("is_usage"), F.col("point"))).alias("request"),
-    )
-    utilisation = cpu_share(rate_of_samples(F.col("usage")), F.col("request.value"))
-    return state.select(*_POD, from_epoch_micros("tick").alias("tick"), utilisation.alias("utilisation"))
+def _breaches(stretches: DataFrame, rule: AlertRule, grid: Grid) -> DataFrame:
+    """Per stretch, the ticks at which the rule's condition holds. A stretch without any is marked deleted."""
+    ticks = readings(stretches.select(*_STRETCH_KEY, F.inline("samples")), _POD, grid)
+    breached = F.collect_list(F.when(all_of(rule.conditions()), F.struct("tick", "utilisation")))
+    per_stretch = ticks.withColumn("utilisation", cpu_share()).groupBy(_STRETCH_KEY)
+    return per_stretch.agg(breached.alias("ticks"), (F.size(breached) == 0).alias(DELETED))
 
 
 def _fired(breaches: DataFrame, rule: AlertRule, grid: Grid) -> DataFrame:
-    runs = episodes(breaches, _POD, F.col("utilisation"), grid).withColumnRenamed("peak", "peak_utilisation")
-    return runs.withColumn("fired_at", firing_time(F.lit(rule.hold))).where(F.col("fired_at").isNotNull())
+    runs = episodes(breaches.select(*_POD, F.inline("ticks")), _POD, F.col("utilisation"), grid)
+    timed = runs.withColumnRenamed("peak", "peak_utilisation").withColumn("fired_at", firing_time(F.lit(rule.hold)))
+    return timed.where(F.col("fired_at").isNotNull())
+
+
+def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:
+    differences = table_diff(stored, current, _ALERT_KEY, ["ended_at", "peak_utilisation"])
+    changed = differences.where(F.col("change") != "keep")
+    return changed.select(*_ALERT_KEY, "new.*", F.col("new").isNull().alias(DELETED))
