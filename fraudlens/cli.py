@@ -24,7 +24,7 @@ from fraudlens.sources.topics import START_POSITIONS, RecordedTopic, Sink, Sourc
 from fraudlens.stores.feature_store import FeatureStore
 from fraudlens.stores.registry import DEFAULT_MODEL, await_validation, promote_if_better
 from fraudlens.stores.run_log import RunLog
-from fraudlens.streaming import benchmark, loaders, monitors, pod_alerts, scorer
+from fraudlens.streaming import alerts, benchmark, loaders, monitors, scorer
 from fraudlens.streaming.replay import stream_parquet
 from fraudlens.streaming.running import Schedule
 
@@ -43,7 +43,7 @@ TABLE_STREAMS = {
     TRIP_STATS.name: partial(loaders.load_current_features, view=TRIP_STATS),
     "model_predictions": monitors.monitor_model_quality,
     "scoring_requests": monitors.monitor_request_outcomes,
-    "metric_samples": pod_alerts.monitor_pod_cpu,
+    "metric_samples": alerts.monitor_alerts,
 }
 
 # Every option of every command. One without a default is required.
@@ -54,7 +54,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "registry": {"help": "folder of the model registry"},
     "checkpoint": {"help": "folder in which the stream keeps its position and state"},
     "home": {"help": "folder for the cleaned table, the registry and the checkpoint"},
-    "format": {"choices": INPUT_FORMATS, "default": "auto", "help": "auto means Parquet if the path contains that word"},
+    "format": {"choices": INPUT_FORMATS, "default": "auto", "help": "auto means Parquet if the path has that word"},
     "mode": {"choices": WRITE_MODES, "default": "overwrite", "help": "what to do if the output exists"},
     "prefix": {"default": "", "help": "mirror only the archived paths that start with this, and cut it off"},
     "delivery": {"type": int, "help": "number of the delivery"},
@@ -291,7 +291,8 @@ def _benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("follow-files", "input", "output", "checkpoint", "intake", *_SCHEDULE)
 def _follow_files(spark: SparkSession, args: Namespace) -> None:
     """Load raw CSV files as they land."""
-    loaders.load_new_files(spark, args.input, args.output, args.checkpoint, _schedule(args), files_per_batch=args.intake)
+    schedule = _schedule(args)
+    loaders.load_new_files(spark, args.input, args.output, args.checkpoint, schedule, files_per_batch=args.intake)
 
 
 @_command("follow-topic", "job", *_TOPIC_INPUT, "output", "checkpoint", "start", "intake", *_SCHEDULE)
@@ -303,7 +304,7 @@ def _follow_topic(spark: SparkSession, args: Namespace) -> None:
 
 @_command("follow-table", "table", "input", "output", "checkpoint", *_SCHEDULE)
 def _follow_table(spark: SparkSession, args: Namespace) -> None:
-    """Keep features, model quality, request outcomes or pod alerts up to date from arriving Parquet files."""
+    """Keep features, model quality, request outcomes or alerts up to date from arriving Parquet files."""
     rows = stream_parquet(spark, args.input, TABLES[args.table])
     TABLE_STREAMS[args.table](rows, args.output, args.checkpoint, _schedule(args))
 

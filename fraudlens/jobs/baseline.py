@@ -15,8 +15,8 @@ from fraudlens.operators.models import fit_logistic, logistic_features, score, s
 from fraudlens.operators.requests import parse_feature_lists
 from fraudlens.operators.splits import STRATIFIED_SHARE, with_stratified_split
 from fraudlens.session import run_together
-from fraudlens.sources.tables import read_any_table, require_input
-from fraudlens.sources.workspace import cached
+from fraudlens.sources.tables import read_inferred_csv, require_input, resolve_format
+from fraudlens.sources.workspace import cached, materialise
 from fraudlens.stores.registry import ModelRegistry, promote_always
 from fraudlens.stores.run_log import Run, run_id_for
 
@@ -34,9 +34,13 @@ class NumericTable:
     key: str = "transaction_id"
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, list[str]]:
-        """The rows with finite features and a 0/1 label, and the names of the features."""
+        """The rows with finite features and a 0/1 label, and the names of the features.
+
+        The jobs make several passes, so CSV is parsed only once, into Parquet.
+        """
         require_input(spark, self.path, "the prepared table")
-        rows = read_any_table(spark, self.path)
+        is_parquet = resolve_format(self.path) == "parquet"
+        rows = spark.read.parquet(self.path) if is_parquet else materialise(read_inferred_csv(spark, self.path))
         features = [name for name in rows.columns if name not in (self.label, self.key)]
         return rows.where(is_finite(*features) & is_labelled(self.label)), features
 

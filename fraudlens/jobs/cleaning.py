@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fraudlens.operators.cleaning import funnel_counts, judge, kept_rows, rejected_rows
 from fraudlens.schemas import TRANSACTION, TRANSACTION_COLUMNS
+from fraudlens.sources.raw_csv import many_small_files
 from fraudlens.sources.tables import add_partition, check_locations, read_transactions, write_parquet
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,9 @@ def clean_table(
     The logged counts of lost rows are taken while writing, so the input is read once.
     """
     check_locations(spark, source, target)
-    cleaned, funnel = _clean_and_count(read_transactions(spark, source, input_format))
-    table = write_parquet(cleaned, target, mode)
+    with many_small_files(spark):
+        cleaned, funnel = _clean_and_count(read_transactions(spark, source, input_format))
+        table = write_parquet(cleaned, target, mode)
     log.info(_FUNNEL_MESSAGE, funnel.get)
     return table
 
@@ -33,14 +35,17 @@ def clean_table(
 def quarantine(spark: SparkSession, source: str, target: str, input_format: str = "auto") -> DataFrame:
     """Write every row that cleaning removes, with the reason, to a Parquet table, and return that table."""
     check_locations(spark, source, target)
-    return write_parquet(rejected_rows(read_transactions(spark, source, input_format)), target)
+    with many_small_files(spark):
+        return write_parquet(rejected_rows(read_transactions(spark, source, input_format)), target)
 
 
 def append_delivery(spark: SparkSession, source: str, target: str, delivery: int, input_format: str = "auto") -> None:
     """Clean one delivery on its own and add it to the table. A delivery that is there already is skipped."""
     check_locations(spark, source, target)
-    cleaned, funnel = _clean_and_count(read_transactions(spark, source, input_format))
-    if add_partition(cleaned, target, "delivery", delivery):
+    with many_small_files(spark):
+        cleaned, funnel = _clean_and_count(read_transactions(spark, source, input_format))
+        is_new = add_partition(cleaned, target, "delivery", delivery)
+    if is_new:
         log.info("delivery %(delivery)d: " + _FUNNEL_MESSAGE, {"delivery": delivery, **funnel.get})
     else:
         log.info("delivery %d is in %s already", delivery, target)
@@ -48,7 +53,8 @@ def append_delivery(spark: SparkSession, source: str, target: str, delivery: int
 
 def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """The table that ``append_delivery`` builds, with each row's ``delivery``."""
-    return spark.read.schema(f"{TRANSACTION.toDDL()}, delivery int").parquet(target).select("delivery", *TRANSACTION_COLUMNS)
+    table = spark.read.schema(f"{TRANSACTION.toDDL()}, delivery int").parquet(target)
+    return table.select("delivery", *TRANSACTION_COLUMNS)
 
 
 def _clean_and_count(raw: DataFrame) -> tuple[DataFrame, Observation]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.cleaning import complete_rows
 from fraudlens.schemas import TRANSACTION
-from fraudlens.sources.raw_csv import read_typed_csv, relative_path
+from fraudlens.sources.raw_csv import many_small_files, read_typed_csv, relative_path
 from fraudlens.sources.tables import check_locations, read_inferred_csv, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,9 @@ def land_files(spark: SparkSession, source: str, target: str, origin: Column | N
     check_locations(spark, source, target)
     origin = relative_path(spark, source) if origin is None else origin
     written = Observation()
-    rows = read_typed_csv(spark, source, TRANSACTION, origin).observe(written, F.count("*").alias("rows"))
-    table = write_parquet(rows, target)
+    with many_small_files(spark):
+        rows = read_typed_csv(spark, source, TRANSACTION, origin).observe(written, F.count("*").alias("rows"))
+        table = write_parquet(rows, target)
     log.info("landed %d rows from %s in %s", written.get["rows"], source, target)
     return table
 
@@ -31,6 +32,7 @@ def prepare_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy header CSV of any layout to ``target`` without its incomplete rows, and return that copy."""
     check_locations(spark, source, target)
     written = Observation()
-    table = write_csv(complete_rows(read_inferred_csv(spark, source)).observe(written, F.count("*").alias("rows")), target)
+    rows = complete_rows(read_inferred_csv(spark, source)).observe(written, F.count("*").alias("rows"))
+    table = write_csv(rows, target)
     log.info("wrote %d rows of %d columns to %s", written.get["rows"], len(table.columns), target)
     return table

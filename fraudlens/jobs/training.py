@@ -106,7 +106,8 @@ def search_forest_sizes(
     split = _holdout(read_examples(spark, source))
     models = fit_forests(split.train, sizes)
     measured = run_together(spark, [partial(measure, model, split.test) for model in models])
-    runs = [Run(run_id_for(None), model_name, None, _params(size, split), found) for size, found in zip(sizes, measured)]
+    trials = zip(sizes, measured)
+    runs = [Run(run_id_for(None), model_name, None, _params(size, split), metrics) for size, metrics in trials]
 
     def shortfall(run: Run) -> tuple[float, ...]:
         return -run.metrics["fraud_recall"], run.metrics["fp"], run.params["num_trees"], run.params["max_depth"]

@@ -132,7 +132,8 @@ def _compare(
     verdict = comparison.with_verdict(comparison.pair_counts(pairs), resamples, alpha)
     measures = verdict.select("decision", rows_test, *both_sides, *tests).first().asDict()
     decision = measures.pop("decision")
-    measures |= {f"diff_{name}": measures[f"challenger_{name}"] - measures[f"champion_{name}"] for name in COMPARED_METRICS}
+    for name in COMPARED_METRICS:
+        measures[f"diff_{name}"] = measures[f"challenger_{name}"] - measures[f"champion_{name}"]
 
     params = {
         "champion_version": champion.version,

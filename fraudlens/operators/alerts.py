@@ -21,39 +21,6 @@ POD_LABELS = ("cluster_name", "pod")
 DIGEST_PERIOD = timedelta(minutes=5)
 
 
-@dataclass(frozen=True)
-class Service:
-    """The series that describe a monitored service. They must pick one container of each pod."""
-
-    cpu_usage: Selector
-    cpu_request: Selector
-    replicas: Selector
-
-    def __post_init__(self) -> None:
-        for selector in (self.cpu_usage, self.cpu_request):
-            if not {"namespace", "container"} <= selector.equals.keys():
-                raise ValueError(f"the selector of {selector.metric} must name one namespace and one container")
-
-    @classmethod
-    def deployed_as(cls, namespace: str, name: str) -> "Service":
-        """A deployment whose container has its name and whose pods' names start with it."""
-        container = {"namespace": namespace, "container": name}
-        pods = {"pod": f"{name}-.*"}
-        return cls(
-            cpu_usage=Selector(CPU_USAGE_METRIC, container, pods),
-            cpu_request=Selector(RESOURCE_REQUEST_METRIC, {**container, "resource": "cpu"}, pods),
-            replicas=Selector(REPLICAS_METRIC, {"namespace": namespace, "deployment": name}),
-        )
-
-    def select(self, samples: DataFrame, with_replicas: bool = False) -> DataFrame:
-        """Each pod's CPU counter and request gauge and, if asked, each cluster's replica gauge under a null pod."""
-        is_counter = self.cpu_usage.condition()
-        is_of_pod = (is_counter | self.cpu_request.condition()) & F.col("pod").isNotNull()
-        selected = samples.where(is_of_pod | self.replicas.condition() if with_replicas else is_of_pod)
-        pod = F.when(is_of_pod, F.col("pod")).alias("pod")
-        return selected.select("cluster_name", pod, "ts", "value", holds(is_counter).alias("is_counter"))
-
-
 @dataclass(frozen=True)
 class AlertRule:
     """Fires once all of its conditions have held for ``hold``.
@@ -85,6 +52,40 @@ class AlertRule:
         return tests
 
 
+@dataclass(frozen=True)
+class Service:
+    """The series that describe a monitored service. They must pick one container of each pod."""
+
+    cpu_usage: Selector
+    cpu_request: Selector
+    replicas: Selector
+
+    def __post_init__(self) -> None:
+        for selector in (self.cpu_usage, self.cpu_request):
+            if not {"namespace", "container"} <= selector.equals.keys():
+                raise ValueError(f"the selector of {selector.metric} must name one namespace and one container")
+
+    @classmethod
+    def deployed_as(cls, namespace: str, name: str) -> "Service":
+        """A deployment whose container has its name and whose pods' names start with it."""
+        container = {"namespace": namespace, "container": name}
+        pods = {"pod": f"{name}-.*"}
+        return cls(
+            cpu_usage=Selector(CPU_USAGE_METRIC, container, pods),
+            cpu_request=Selector(RESOURCE_REQUEST_METRIC, {**container, "resource": "cpu"}, pods),
+            replicas=Selector(REPLICAS_METRIC, {"namespace": namespace, "deployment": name}),
+        )
+
+    def select(self, samples: DataFrame, rules: Sequence[AlertRule] = ()) -> DataFrame:
+        """Each pod's CPU counter and request gauge and, if a rule reads it, the replica gauge under a null pod."""
+        is_counter = self.cpu_usage.condition()
+        is_of_pod = (is_counter | self.cpu_request.condition()) & F.col("pod").isNotNull()
+        needs_replicas = any(rule.replicas_equal is not None for rule in rules)
+        selected = samples.where(is_of_pod | self.replicas.condition() if needs_replicas else is_of_pod)
+        pod = F.when(is_of_pod, F.col("pod")).alias("pod")
+        return selected.select("cluster_name", pod, "ts", "value", holds(is_counter).alias("is_counter"))
+
+
 # The scoring service, which scales up to six replicas, and its three rules.
 SCORING_SERVICE = Service.deployed_as(namespace="fraud", name="fraud-api")
 POD_HIGH_CPU = AlertRule("pod_high_cpu", "warning", timedelta(minutes=5), utilisation_above=0.8, per_pod=True)
@@ -95,63 +96,67 @@ SATURATED = AlertRule(
 RULES = (POD_HIGH_CPU, AT_MAX_REPLICAS, SATURATED)
 
 
-def cpu_share() -> Column:
-    """In a pod's ``readings``: CPU used as a share of CPU requested; null unless something is requested."""
-    return F.when(F.col("gauge") > 0, F.col("rate") / F.col("gauge"))
+def signals(stretches: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """``readings`` of a service's series, with what rules test: a pod's ``utilisation`` or a cluster's ``replicas``.
+
+    Utilisation is CPU used as a share of CPU requested, and null unless something is requested.
+    """
+    gauge = F.col("gauge")
+    return readings(stretches, POD_LABELS, grid).withColumns(
+        {"utilisation": F.when(gauge > 0, F.col("rate") / gauge), "replicas": F.when(F.col("pod").isNull(), gauge)}
+    )
 
 
 def pod_utilisation(samples: DataFrame, service: Service = SCORING_SERVICE, grid: Grid = Grid()) -> DataFrame:
     """Each pod's CPU rate as a share of the CPU that it requests, at every tick that knows both."""
-    ticks = readings(in_stretches(service.select(samples), grid), POD_LABELS, grid)
-    measures = [F.col("rate").alias("cpu_rate"), F.col("gauge").alias("requested_cores")]
-    shares = ticks.select(*POD_LABELS, "tick", *measures, cpu_share().alias("utilisation"))
-    return shares.where(F.col("utilisation").isNotNull())
+    ticks = signals(in_stretches(service.select(samples), grid), grid).where(F.col("utilisation").isNotNull())
+    measures = [F.col("rate").alias("cpu_rate"), F.col("gauge").alias("requested_cores"), "utilisation"]
+    return ticks.select(*POD_LABELS, "tick", *measures)
 
 
-def firing_time(hold: Column) -> Column:
-    """When an episode has lasted for the hold; null if it ends before that."""
-    fired_at = F.col("started_at") + hold
-    return F.when(fired_at <= F.col("ended_at"), fired_at)
+def meets_a_condition(rules: Sequence[AlertRule]) -> Column:
+    """True for the ``signals`` that can matter to any of the rules."""
+    return any_of(test for rule in rules for test in rule.conditions())
 
 
-def alert_episodes(
-    samples: DataFrame, rules: Sequence[AlertRule] = RULES, service: Service = SCORING_SERVICE, grid: Grid = Grid()
-) -> DataFrame:
-    """Every pending and fired episode of every rule. ``pod`` is empty for rules on a whole cluster.
+def rule_episodes(ticks: DataFrame, rules: Sequence[AlertRule], grid: Grid = Grid()) -> DataFrame:
+    """From ``signals``: each maximal run of ticks in which all of a rule's conditions hold.
 
-    The samples are read once for all rules, and only ticks that meet some condition go on.
+    ``fired_at`` is null if the run ends before the rule's hold is over. ``pod`` is empty for rules on a
+    whole cluster.
     """
-    ticks = readings(in_stretches(service.select(samples, with_replicas=True), grid), POD_LABELS, grid)
-    is_cluster = F.col("pod").isNull()
-    own_and_cluster = F.when(is_cluster, F.array("pod")).otherwise(F.array("pod", F.lit(None)))
-    measured = ticks.withColumns({"utilisation": cpu_share(), "replicas": F.when(is_cluster, F.col("gauge"))})
-    signals = (
-        measured.where(any_of(test for rule in rules for test in rule.conditions()))
-        .withColumn("pod", F.explode(own_and_cluster))
-        .groupBy("cluster_name", "pod", "tick")
-        .agg(F.max("utilisation").alias("utilisation"), F.max("replicas").alias("replicas"))
-    )
-
+    if not all(rule.per_pod for rule in rules):
+        ticks = _with_busiest_pod(ticks)
     breached = (
         F.when((F.col("pod").isNotNull() == rule.per_pod) & all_of(rule.conditions()), number)
         for number, rule in enumerate(rules)
     )
-    breaches = signals.withColumn("rule", F.explode(F.array(*breached))).where(F.col("rule").isNotNull())
+    breaches = ticks.withColumn("rule", F.explode(F.array(*breached))).where(F.col("rule").isNotNull())
 
     def setting(name: str) -> Column:
         return F.get(F.array(*(F.lit(getattr(rule, name)) for rule in rules)), "rule")
 
+    fired_at = F.col("started_at") + setting("hold")
     return episodes(breaches, ["cluster_name", "rule", "pod"], F.col("utilisation"), grid).select(
         "cluster_name",
         setting("name").alias("alert_name"),
         F.coalesce("pod", F.lit("")).alias("pod"),
         setting("severity").alias("severity"),
         "started_at",
-        firing_time(setting("hold")).alias("fired_at"),
+        F.when(fired_at <= F.col("ended_at"), fired_at).alias("fired_at"),
         "ended_at",
+        F.when(setting("utilisation_above").isNotNull(), F.col("peak")).alias("peak_utilisation"),
     )
 
 
+def alert_episodes(
+    samples: DataFrame, rules: Sequence[AlertRule] = RULES, service: Service = SCORING_SERVICE, grid: Grid = Grid()
+) -> DataFrame:
+    """Every pending and fired episode of every rule. The samples are read once for all rules."""
+    ticks = signals(in_stretches(service.select(samples, rules), grid), grid)
+    return rule_episodes(ticks.where(meets_a_condition(rules)), rules, grid)
+
+
 def digest(alerts: DataFrame, period: timedelta = DIGEST_PERIOD) -> DataFrame:
     """Fired episodes per period and alert, with the clusters that they came from."""
     return (
@@ -163,3 +168,10 @@ def digest(alerts: DataFrame, period: timedelta = DIGEST_PERIOD) -> DataFrame:
             F.sort_array(F.collect_set("cluster_name")).alias("clusters"),
         )
     )
+
+
+def _with_busiest_pod(ticks: DataFrame) -> DataFrame:
+    """Give each cluster's own row, which has a null pod, the utilisation of its busiest pod."""
+    own_and_cluster = F.when(F.col("pod").isNull(), F.array("pod")).otherwise(F.array("pod", F.lit(None)))
+    per_tick = ticks.withColumn("pod", F.explode(own_and_cluster)).groupBy(*POD_LABELS, "tick")
+    return per_tick.agg(F.max("utilisation").alias("utilisation"), F.max("replicas").alias("replicas"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import transactions as rules
 from fraudlens.functions.numeric import finite_or_zero, holds, sum_where
+from fraudlens.operators.partitioning import repeat_rows
 from fraudlens.schemas import TEXT_COLUMNS, TRANSACTION_COLUMNS
 
 # Each outcome of cleaning, with the name of its count in the funnel.
@@ -26,7 +27,6 @@ OUTCOMES = {
     "balance_mismatch": "lost_balance",
     "kept": "kept_rows",
 }
-COPIES_PER_TASK = 10_000
 
 
 def trim_text(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -91,7 +91,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         if outcome != "kept"
     ]
     affected = judge(raw).where((F.col("outcome") != "kept") | (F.col("copies") > 1))
-    return _repeat(affected.select(*TRANSACTION_COLUMNS, F.inline(F.array(*reasons))), "times")
+    return repeat_rows(affected.select(*TRANSACTION_COLUMNS, F.inline(F.array(*reasons))), "times")
 
 
 def frauds_by_outcome(raw: DataFrame) -> DataFrame:
@@ -124,15 +124,3 @@ def _rows_with(outcome: str) -> Column:
 
 def _total(count: Column) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row ``times`` times, sharing a row with very many copies among the tasks."""
-    columns = [name for name in rows.columns if name != times]
-    spark = rows.sparkSession
-    # The shuffled rows are few and small, so adaptive execution must not size this step by their bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(COPIES_PER_TASK)))
-    shares = rows.where(F.col(times) > 0).withColumn("_start", starts).repartition(tasks, *columns, "_start")
-    share = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_TASK - 1, F.col(times)))
-    return shares.withColumn("_copy", F.explode(share)).select(*columns)

@@ -18,6 +18,7 @@ from fraudlens.functions.numeric import ratio_or_zero
 from fraudlens.functions.statistics import chi_square_tail, mcnemar_statistic
 from fraudlens.operators.evaluation import LABEL, SCORE, usable_predictions
 from fraudlens.operators.models import score
+from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.operators.splits import SEED
 from fraudlens.operators.versions import ARCHIVE, PROMOTE, SKIP, contenders, newest_per_stage
 
@@ -34,7 +35,8 @@ def pair_stored_predictions(predictions: DataFrame, versions: DataFrame) -> Data
     One aggregation on model and example both drops repeated rows and pairs the two sides.
     """
     roles = newest_per_stage(versions).where(F.col("model_role").isNotNull())
-    scored = usable_predictions(predictions).join(roles.select("run_id", "model_name", "model_role"), "run_id")
+    runs = broadcast_if_small(roles.select("run_id", "model_name", "model_role"))
+    scored = usable_predictions(predictions).join(runs, "run_id")
 
     def of(role: str, value: Column) -> Column:
         return F.max(F.when(F.col("model_role") == role, value))
@@ -47,7 +49,9 @@ def pair_stored_predictions(predictions: DataFrame, versions: DataFrame) -> Data
     return sides.dropna(subset=["champion_class", "challenger_class"])
 
 
-def pair_model_predictions(rows: DataFrame, label: str, champion: PipelineModel, challenger: PipelineModel) -> DataFrame:
+def pair_model_predictions(
+    rows: DataFrame, label: str, champion: PipelineModel, challenger: PipelineModel
+) -> DataFrame:
     """Let both models classify each row in one pass, which pairs them without an id or a join."""
     first = score(champion, rows).withColumnRenamed("prediction", "champion_class").drop(SCORE)
     both = score(challenger, first)

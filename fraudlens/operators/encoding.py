@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import is_finite
-from fraudlens.operators.joins import broadcast_if_small
 from fraudlens.operators.ordering import with_rank
+from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.sources.workspace import materialise
 
 
@@ -32,7 +32,7 @@ class CategoryIndex:
 
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the index as ``output``. Null and unseen values share the spare index ``size``."""
-        indexed = rows.join(self.table, self.column, "left")
+        indexed = rows.join(broadcast_if_small(self.table), self.column, "left")
         return indexed.select(*rows.columns, F.coalesce("_index", F.lit(self.size)).alias(output))
 
 

@@ -164,4 +164,5 @@ def _with_auc(totals: DataFrame) -> DataFrame:
     counts = Confusion.from_columns()
     positives, negatives = counts.support, counts.negative_class.support
     auc = F.try_divide(F.col("half_wins").cast("double"), 2.0 * positives * negatives)
-    return totals.fillna(0, list(COUNT_COLUMNS)).withColumns({"positives": positives, "negatives": negatives, "auc": auc})
+    measures = {"positives": positives, "negatives": negatives, "auc": auc}
+    return totals.fillna(0, list(COUNT_COLUMNS)).withColumns(measures)

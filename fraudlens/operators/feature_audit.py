@@ -43,7 +43,8 @@ def late_matches(lookups: DataFrame, history: DataFrame, view: FeatureView, time
     """
     since = {"used": F.col(view.event_time), "known": F.greatest(view.event_time, view.created_time)}
     records = {
-        name: history.select(*view.keys, view.record(()).alias(name), start.alias(time)) for name, start in since.items()
+        name: history.select(*view.keys, view.record(()).alias(name), start.alias(time))
+        for name, start in since.items()
     }
     matched = as_of_join(lookups.select(*view.keys, time).dropna(), records, view.keys, time)
     times = [

@@ -9,26 +9,11 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import all_of
 from fraudlens.operators.ordering import RANGE, Ranges
 
-BROADCAST_ROWS = 50_000
-BROADCAST_BYTES = 16 << 20
-
 # Spreads the rows of one key and time by the input partition they came from. History lanes are negative,
 # so that history sorts before the lookups of its own time.
 _LANE = "_lane"
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A broadcast copy of narrow rows that prove to be few; otherwise the rows as they are.
-
-    Spark takes an aggregate of a large table to be large, and would shuffle the other side of the join
-    on a handful of keys. Beyond the bounds that shuffle does happen, and adaptive execution splits it.
-    """
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, filling the columns that one lacks with null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -54,9 +39,9 @@ def as_of_join(
     """
     lane, position = F.spark_partition_id(), [*keys, time, _LANE]
     is_placed = all_of(F.col(name).isNotNull() for name in (*keys, time))
-    history = union_all(
-        [rows.select(*keys, time, name, F.lit(n).alias("_source")) for n, (name, rows) in enumerate(histories.items())]
-    ).where(is_placed)
+    sources = enumerate(histories.items())
+    history = union_all([rows.select(*keys, time, name, F.lit(n).alias("_source")) for n, (name, rows) in sources])
+    history = history.where(is_placed)
     timeline = union_all([lookups.withColumn(_LANE, lane), history.drop("_source").withColumn(_LANE, -1 - lane)])
     ranges = Ranges.sampled_from(timeline if spread_like is None else spread_like.withColumn(_LANE, lane), position)
 

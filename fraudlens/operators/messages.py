@@ -75,7 +75,8 @@ def event_second() -> Column:
 def lag_quantiles(log: DataFrame) -> DataFrame:
     """Delay from sending to arrival per topic partition and day: sketched quantiles and the exact maximum."""
     timed = decode_transactions(log, ["topic_partition", "arrived_at"]).where(has_sending_time())
-    lags = timed.withColumn("lag", F.round((epoch_micros("arrived_at") - F.col("event_ts") * 1e6) / 1000).cast("bigint"))
+    lag_micros = epoch_micros("arrived_at") - F.col("event_ts") * 1e6
+    lags = timed.withColumn("lag", F.round(lag_micros / 1000).cast("bigint"))
     levels = {"p50_lag_ms": 0.5, "p95_lag_ms": 0.95, "p99_lag_ms": 0.99}
     quantiles = F.percentile_approx("lag", list(levels.values()), QUANTILE_ACCURACY)
     return lags.groupBy("topic_partition", F.col("arrived_at").cast("date").alias("arrival_date")).agg(

@@ -11,17 +11,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.classification import DEFAULT_CUT, predicted_class
 from fraudlens.functions.transactions import TYPES
 from fraudlens.operators.encoding import feature_scales, fixed_index_sql
+from fraudlens.operators.partitioning import repeat_rows
 from fraudlens.operators.splits import SEED
 from fraudlens.schemas import MONEY_COLUMNS
 from fraudlens.session import run_together
@@ -114,7 +114,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Pipel
             tol=LOGISTIC_TOLERANCE,
             **_CLASSIFIER_COLUMNS,
         )
-        return PipelineModel([*encoders, _without_summary(regression.fit(weighted))])
+        return PipelineModel([*encoders, _for_scoring(regression.fit(weighted))])
 
 
 def logistic_features(model: PipelineModel) -> list[str]:
@@ -155,10 +155,12 @@ def _laid_out(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows in partitions and an order that follow from their values alone.
 
     A forest draws its bootstrap samples by row position. With a fixed layout the same rows give the
-    same model, whatever the input files, the cluster or the executors lost on the way.
+    same model, whatever the input files, the cluster or the executors lost on the way. Equal rows are
+    counted and then repeated, so that the copies of a very common one do not share a task.
     """
     tasks = max(MIN_TRAINING_TASKS, math.ceil(rows.count() / TRAINING_ROWS_PER_TASK))
-    with cached(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)) as stable:
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    with cached(repeat_rows(counted, "_copies", tasks).sortWithinPartitions(*rows.columns)) as stable:
         yield stable
 
 
@@ -170,13 +172,14 @@ def _fit_forest(
         "_features", F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES)
     )
     forest = RandomForestClassifier(numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, **_CLASSIFIER_COLUMNS)
-    return PipelineModel([encoder, assembler, _without_summary(forest.fit(examples))])
+    return PipelineModel([encoder, assembler, _for_scoring(forest.fit(examples))])
 
 
-def _without_summary(model: JavaModel) -> JavaModel:
-    """Drop the training summary, which would be shipped to every scoring task.
+def _for_scoring(model: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:
+    """Leave the model only its probabilities to compute, and drop its training summary.
 
-    It refers to the session, and Spark 4.1 cannot serialise a session that has observed a metric.
+    The summary would be shipped to every scoring task. It refers to the session, and Spark 4.1 cannot
+    serialise a session that has observed a metric.
     """
     model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return model
+    return model.setRawPredictionCol("").setPredictionCol("")

@@ -17,6 +17,8 @@ from fraudlens.functions.numeric import as_column, flag
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
+# Fewer rows than this are not worth sampling, and form one range.
+MIN_ROWS_TO_CUT = 10_000
 MIN_RANGES = 32
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
@@ -40,9 +42,11 @@ class Ranges:
     def sampled_from(cls, rows: DataFrame, position: Position) -> "Ranges":
         """Choose cuts from about ``SAMPLES_PER_RANGE`` positions per range, after counting the rows."""
         total = rows.count()
+        if total < MIN_ROWS_TO_CUT:
+            return cls(F.struct(*_parts(position)), [])
         depth = math.ceil(math.log2(min(max(total / ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)))
         positions = rows.select(*_parts(position))
-        sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / max(total, 1)), seed=0)
+        sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / total), seed=0)
         drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()
         ordered = drawn.sort_by([(name, "ascending") for name in positions.columns], null_placement="at_start")
         texts = ordered["json"].to_pylist() or ["null"]

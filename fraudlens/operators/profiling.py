@@ -1,10 +1,14 @@
 """Reports on the quality and the shape of a transaction table."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import transactions as rules
-from fraudlens.functions.numeric import any_of, finite_or_null, finite_or_zero, is_finite, sum_where
+from fraudlens.functions.numeric import any_of, finite_or_null, finite_or_zero, holds, is_finite, sum_where
+from fraudlens.operators.cleaning import judge
 from fraudlens.operators.ordering import top_rows, with_rank
 from fraudlens.schemas import TRANSACTION_COLUMNS
 from fraudlens.sources.workspace import materialise
@@ -13,6 +17,12 @@ from fraudlens.sources.workspace import materialise
 QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 15
 
+# The business limits: frauds per payment, and currency units lost to fraud in a month.
+MAX_FRAUD_RATE = 0.02
+MAX_MONTHLY_LOSS = 500_000.0
+STEPS_PER_DAY = 24
+DAYS_PER_MONTH = 30
+
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """One row per check with the rows that it flags, as a count and a percentage. Checks may overlap.
@@ -88,6 +98,37 @@ def receiver_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_day(
+    raw: DataFrame, max_fraud_rate: float = MAX_FRAUD_RATE, max_monthly_loss: float = MAX_MONTHLY_LOSS
+) -> DataFrame:
+    """Per ``day`` of the log: its fraud rate, its losses, those of its month so far, and whether both are in limits.
+
+    Every distinct payment counts, also one that cleaning rejects: fraud often leaves balances that do not add up.
+    """
+    payments = judge(raw).where(F.col("outcome") != "missing_key")
+    is_loss = (F.col("isfraud") == 1) & is_finite("amount") & (F.col("amount") > 0)
+    days = payments.groupBy(F.ceil(F.col("step") / STEPS_PER_DAY).alias("day")).agg(
+        *label_counts(), sum_where(is_loss, "amount").alias("fraud_amount")
+    )
+    lost = F.sum("fraud_amount").over(Window.partitionBy(F.ceil(F.col("day") / DAYS_PER_MONTH)).orderBy("day"))
+    is_too_frequent = holds(F.col("fraud_rate") > max_fraud_rate)
+    within_limits = ~is_too_frequent & (F.col("month_to_date_amount") <= max_monthly_loss)
+    return days.withColumn("month_to_date_amount", lost).withColumn("within_limits", within_limits)
+
+
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's ``correlation`` of every two of the finite columns, from one aggregation. Null if one is constant."""
+    lines = [
+        F.struct(
+            F.lit(first).alias("first_column"),
+            F.lit(second).alias("second_column"),
+            F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)).alias("correlation"),
+        )
+        for first, second in combinations(columns, 2)
+    ]
+    return rows.agg(F.when(F.count("*") > 0, F.array(*lines)).alias("lines")).select(F.inline("lines"))
+
+
 def sketched_profile(raw: DataFrame) -> DataFrame:
     """Per type: exact row counts, estimated distinct accounts and amount quantiles. Only sketches are shuffled."""
 

@@ -1,16 +1,16 @@
 """Validate the JSON bodies of scoring requests, a whole table at a time.
 
-Members are parsed as variants, which keep their JSON type, so ``7``, ``"7"`` and ``[7]`` can be told
-apart without leaving the JVM.
+Each body is parsed once, inside the JVM. Numeric members are read as their text, since ``7`` and ``"7"``
+both pass. Other members are read as variants, which keep their JSON type.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
-from fraudlens.functions.numeric import DECIMAL_NUMBER, finite_or_null
+from fraudlens.functions.numeric import DECIMAL_NUMBER, is_finite
 from fraudlens.schemas import WIRE_TRANSACTION
 
 TRANSACTION_ROUTE = "transaction"
@@ -34,11 +34,8 @@ def parse_transaction_requests(requests: DataFrame, fields: Sequence[StructField
     ``errors`` lists ``field:problem`` pairs, joined by commas, and is empty for a valid request. The
     problems are ``missing``, ``wrong_type`` and ``negative``. Numbers may be sent as strings.
     """
-    members = _with_members(requests, [field.name for field in fields])
-    values = {
-        field.name.lower(): (_text if isinstance(field.dataType, StringType) else _number)(_member(field.name))
-        for field in fields
-    }
+    members = _with_members(requests, {field.name: "variant" if _is_text(field) else "string" for field in fields})
+    values = {field.name.lower(): (_text if _is_text(field) else _number)(_member(field.name)) for field in fields}
     problems = [F.concat(F.lit(f"{field.name}:"), _problem(field)) for field in fields]
     errors = F.when(_is_malformed(), MALFORMED).otherwise(F.concat_ws(",", *problems))
     return members.withColumns(values).withColumn("errors", errors).drop("_members")
@@ -46,12 +43,12 @@ def parse_transaction_requests(requests: DataFrame, fields: Sequence[StructField
 
 def parse_feature_lists(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace a ``body`` like ``{"features": [1.5, 2]}`` by one double column per feature and ``errors``."""
-    items = F.try_variant_get(_member("features"), "$", "array<variant>")
-    members = _with_members(requests, ["features"]).withColumn("_numbers", F.transform(items, _number))
+    items = F.try_variant_get(_member("features"), "$", "array<string>")
+    members = _with_members(requests, {"features": "variant"}).withColumn("_numbers", F.transform(items, _number))
     errors = (
         F.when(_is_malformed(), MALFORMED)
         .when(_is_missing(_member("features")), "features:missing")
-        .when(F.col("_numbers").isNull() | F.exists("_numbers", F.isnull), "features:wrong_type")
+        .when(F.col("_numbers").isNull() | F.exists("_numbers", lambda item: ~is_finite(item)), "features:wrong_type")
         .when(F.size("_numbers") != len(features), "features:wrong_length")
         .otherwise("")
     )
@@ -59,8 +56,8 @@ def parse_feature_lists(requests: DataFrame, features: Sequence[str]) -> DataFra
     return members.withColumns({**values, "errors": errors}).drop("_members", "_numbers")
 
 
-def _with_members(requests: DataFrame, names: Sequence[str]) -> DataFrame:
-    schema = ", ".join([*(f"`{name}` variant" for name in names), f"{_UNPARSED} string"])
+def _with_members(requests: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _UNPARSED: "string"}.items())
     options = {"columnNameOfCorruptRecord": _UNPARSED, "allowSingleQuotes": "false"}
     return requests.withColumn("_members", F.from_json("body", schema, options)).drop("body")
 
@@ -69,30 +66,33 @@ def _member(name: str) -> Column:
     return F.col("_members")[name]
 
 
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)
+
+
 def _is_malformed() -> Column:
     return F.col("_members").isNull() | _member(_UNPARSED).isNotNull()
 
 
-def _is_missing(member: Column) -> Column:
-    return member.isNull() | F.is_variant_null(member)
+def _is_missing(variant: Column) -> Column:
+    return variant.isNull() | F.is_variant_null(variant)
 
 
-def _text(member: Column) -> Column:
+def _text(variant: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
 
 
-def _number(member: Column) -> Column:
-    """The value of a finite JSON number, or of a string that holds just one; otherwise null."""
-    text = member.try_cast("string")
-    return F.when(text.rlike(rf"^{DECIMAL_NUMBER}\z"), finite_or_null(member.try_cast("double")))
+def _number(text: Column) -> Column:
+    """The value of a text that is just a decimal number; otherwise null."""
+    return F.when(text.rlike(rf"^{DECIMAL_NUMBER}\z"), text.try_cast("double"))
 
 
 def _problem(field: StructField) -> Column:
-    value = F.col(field.name.lower())
-    problem = F.when(_is_missing(_member(field.name)), "missing").when(value.isNull(), "wrong_type")
-    if isinstance(field.dataType, StringType):
-        return problem
+    member, value = _member(field.name), F.col(field.name.lower())
+    if _is_text(field):
+        return F.when(_is_missing(member), "missing").when(value.isNull(), "wrong_type")
+    is_right_kind = is_finite(value)
     if isinstance(field.dataType, IntegralType):
-        problem = problem.when(value != F.rint(value), "wrong_type")
-    return problem.when(value < 0, "negative")
+        is_right_kind &= value == F.rint(value)
+    return F.when(member.isNull(), "missing").when(~is_right_kind, "wrong_type").when(value < 0, "negative")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.joins import broadcast_if_small
+from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.schemas import TRANSACTION_COLUMNS
 
 SEED = 42

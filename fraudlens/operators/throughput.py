@@ -46,7 +46,7 @@ def summarise_runs(progress: DataFrame, slack: float = BACKLOG_SLACK) -> DataFra
 
 
 def summarise_loads(progress: DataFrame, slack: float = BACKLOG_SLACK) -> DataFrame:
-    """One row per offered load, over its runs. ``is_ceiling`` marks the highest load that is kept up with."""
+    """One row per offered load, with the mean rates of its runs and ``is_ceiling``."""
     runs = summarise_runs(progress, slack).where(F.col("offered_rps").isNotNull())
     loads = runs.groupBy("offered_rps").agg(
         F.count("*").alias("run_count"),
@@ -54,6 +54,11 @@ def summarise_loads(progress: DataFrame, slack: float = BACKLOG_SLACK) -> DataFr
         F.avg("avg_input_rps").alias("avg_input_rps"),
         F.avg("avg_processed_rps").alias("avg_processed_rps"),
     )
+    return with_ceiling(loads, slack)
+
+
+def with_ceiling(loads: DataFrame, slack: float = BACKLOG_SLACK) -> DataFrame:
+    """Add ``is_ceiling``, which marks the highest offered load that is kept up with."""
     ceiling = loads.where(~has_backlog(slack)).agg(F.max("offered_rps")).scalar()
     return loads.withColumn("is_ceiling", holds(F.col("offered_rps") == ceiling))
 

@@ -29,7 +29,8 @@ def newest_per_stage(versions: DataFrame) -> DataFrame:
 def contenders(versions: DataFrame) -> DataFrame:
     """One row per model with ``champion_version`` and ``challenger_version``, each null if there is none."""
     highest = (
-        F.max(F.when(F.col("stage") == stage, F.col("version"))).alias(f"{role}_version") for role, stage in ROLES.items()
+        F.max(F.when(F.col("stage") == stage, F.col("version"))).alias(f"{role}_version")
+        for role, stage in ROLES.items()
     )
     return versions.groupBy("model_name").agg(*highest)
 

@@ -68,7 +68,9 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(spark, table_path(data_dir, "transactions"), f"{new_workspace(spark, 'cleaning')}/quarantine")
 
 
-REJECTED_TRANSACTIONS_SQL = f"SELECT * RENAME (outcome AS reason) FROM ({TRANSACTION_OUTCOMES_SQL}) WHERE outcome <> 'kept'"
+REJECTED_TRANSACTIONS_SQL = f"""
+SELECT * RENAME (outcome AS reason) FROM ({TRANSACTION_OUTCOMES_SQL}) WHERE outcome <> 'kept'
+"""
 
 
 def fraud_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

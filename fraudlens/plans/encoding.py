@@ -31,9 +31,11 @@ def index_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INDEX_TRANSACTION_TYPES_SQL = f"""
 WITH learned AS (
-    SELECT type, row_number() OVER (ORDER BY count(*) DESC, type) - 1 AS code FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY type
+    SELECT type, row_number() OVER (ORDER BY count(*) DESC, type) - 1 AS code
+    FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY type
 )
-SELECT type, coalesce(code, (SELECT count(*) FROM learned))::INTEGER AS type_idx, code IS NOT NULL AS is_known, row_count
+SELECT type, coalesce(code, (SELECT count(*) FROM learned))::INTEGER AS type_idx,
+    code IS NOT NULL AS is_known, row_count
 FROM (SELECT type, count(*) AS row_count FROM transactions GROUP BY type) LEFT JOIN learned USING (type)
 """
 
@@ -71,7 +73,8 @@ SCALE_FEATURES_SQL = """
 SELECT transaction_id,
     amount / if(count(DISTINCT amount) OVER () > 1, stddev_pop(amount) OVER (), 1) AS amount_scaled,
     hour / if(count(DISTINCT hour) OVER () > 1, stddev_pop(hour) OVER (), 1) AS hour_scaled,
-    country_risk / if(count(DISTINCT country_risk) OVER () > 1, stddev_pop(country_risk) OVER (), 1) AS country_risk_scaled
+    country_risk / if(count(DISTINCT country_risk) OVER () > 1, stddev_pop(country_risk) OVER (), 1)
+        AS country_risk_scaled
 FROM labelled_payments WHERE isfinite(amount) AND hour IS NOT NULL AND isfinite(country_risk)
 """
 

@@ -10,6 +10,7 @@ from fraudlens.functions.classification import Confusion, predicted_class
 from fraudlens.operators import evaluation
 from fraudlens.operators.evaluation import SCORE, distinct_predictions
 from fraudlens.operators.ordering import Ranges
+from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.operators.versions import PRODUCTION, newest_per_stage
 from fraudlens.sources.tables import load_table
 
@@ -18,7 +19,8 @@ BY_RUN = ["run_id"]
 USABLE_PREDICTIONS_SQL = """(
     SELECT DISTINCT *, (probability > 0.5)::INTEGER AS predicted
     FROM model_predictions WHERE is_fraud IN (0, 1) AND probability BETWEEN 0 AND 1 AND NOT isnan(probability))"""
-CONFUSION_SQL = """count(*) FILTER (is_fraud = 1 AND predicted = 1) AS tp, count(*) FILTER (is_fraud = 0 AND predicted = 1) AS fp,
+CONFUSION_SQL = """
+    count(*) FILTER (is_fraud = 1 AND predicted = 1) AS tp, count(*) FILTER (is_fraud = 0 AND predicted = 1) AS fp,
     count(*) FILTER (is_fraud = 1 AND predicted = 0) AS fn, count(*) FILTER (is_fraud = 0 AND predicted = 0) AS tn"""
 CLASS_SCORES_SQL = f"""(
     SELECT run_id, class, count(*) FILTER (is_fraud = class) AS support,
@@ -62,7 +64,8 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BINARY_METRICS_SQL = f"""
 SELECT run_id, {CONFUSION_SQL}, (tp + tn) / count(*) AS accuracy,
-    tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1,
+    tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
+    2 * tp / greatest(2 * tp + fp + fn, 1) AS f1,
     if(count(DISTINCT is_fraud) = 2, (recall + tn / (tn + fp)) / 2, 0) AS hard_auc
 FROM {USABLE_PREDICTIONS_SQL} GROUP BY run_id
 """
@@ -91,7 +94,8 @@ CLASS_REPORT_SQL = f"""
 WITH classes AS {CLASS_SCORES_SQL}
 SELECT run_id, 'class_' || class AS report_line, precision, recall, f1, support FROM classes
 UNION ALL
-SELECT run_id, 'accuracy', sum(hits) / sum(support) AS share, share, share, sum(support)::BIGINT FROM classes GROUP BY run_id
+SELECT run_id, 'accuracy', sum(hits) / sum(support) AS share, share, share, sum(support)::BIGINT
+FROM classes GROUP BY run_id
 UNION ALL
 SELECT run_id, 'macro_avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY run_id
 UNION ALL
@@ -141,7 +145,7 @@ def model_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Production model meets the targets for recall, false-positive rate and ROC AUC."""
     champions = newest_per_stage(load_table(spark, data_dir, "model_versions")).where(F.col("stage") == PRODUCTION)
     predictions = load_table(spark, data_dir, "model_predictions")
-    theirs = distinct_predictions(predictions.join(champions, BY_RUN, "left_semi"))
+    theirs = distinct_predictions(predictions.join(broadcast_if_small(champions.select(BY_RUN)), BY_RUN, "left_semi"))
     summary = evaluation.score_summary(theirs, BY_RUN, ranges=_score_ranges(predictions))
     counts = Confusion.from_columns()
     return champions.join(summary, BY_RUN, "left").select(
@@ -158,8 +162,8 @@ def model_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_TARGET_CHECK_SQL = f"""
 SELECT model_name, version, coalesce(positives + negatives, 0) AS row_count, tp / nullif(positives, 0) AS recall,
     fp / nullif(negatives, 0) AS false_positive_rate, auc,
-    auc IS NOT NULL AND 10 * tp >= 9 * positives AND 20 * fp <= negatives AND 10 * half_wins >= 19 * positives * negatives
-        AS meets_targets
+    auc IS NOT NULL AND 10 * tp >= 9 * positives AND 20 * fp <= negatives
+        AND 10 * half_wins >= 19 * positives * negatives AS meets_targets
 FROM (FROM model_versions WHERE stage = 'Production' QUALIFY version = max(version) OVER (PARTITION BY model_name))
 LEFT JOIN {RANK_SUMS_SQL} USING (run_id)
 """

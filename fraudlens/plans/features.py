@@ -15,7 +15,7 @@ from fraudlens.operators.features import (
     snapshot,
     with_records_in_force,
 )
-from fraudlens.operators.joins import table_diff
+from fraudlens.operators.joins import table_diff, union_all
 from fraudlens.operators.ordering import with_rank
 from fraudlens.operators.receiver_features import with_prior_activity
 from fraudlens.operators.taxi_features import EFFICIENCY, HOURLY_STATS, STORED_VIEWS, TRIP_STATS, VIEWS
@@ -98,7 +98,8 @@ def backfill_efficiency_features(spark: SparkSession, data_dir: str) -> DataFram
     histories = _histories(spark, data_dir)
     hours = materialise(corrected_history(histories[TRIP_STATS.name], TRIP_STATS))
     rates = FeatureRequest(VIEWS, [name for name in EFFICIENCY.inputs if name in all_features(HOURLY_STATS)])
-    return EFFICIENCY.apply(rates.historical(hours, histories)).select("driver_id", "event_timestamp", *EFFICIENCY.features)
+    derived = EFFICIENCY.apply(rates.historical(hours, histories))
+    return derived.select("driver_id", "event_timestamp", *EFFICIENCY.features)
 
 
 BACKFILL_EFFICIENCY_FEATURES_SQL = f"""
@@ -122,9 +123,7 @@ LATEST_FEATURE_SNAPSHOT_SQL = f"FROM {TRIP_SNAPSHOT_SQL}"
 
 def refresh_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store after three incremental loads, with both views side by side."""
-    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, _histories(spark, data_dir))
-    for end in LOAD_ENDS:
-        store.refresh(end)
+    store = _refreshed_store(spark, data_dir)
     hourly, trips = (
         store.read(view).select(*view.keys, F.col(view.event_time).alias(name), *view.features)
         for view, name in ((HOURLY_STATS, "hourly_timestamp"), (TRIP_STATS, "trip_timestamp"))
@@ -135,11 +134,32 @@ def refresh_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 LOADED_ROWS_SQL = """(event_timestamp BETWEEN '{first_start}' AND '2024-03-08' AND created <= '2024-03-08')
     OR (event_timestamp BETWEEN '2024-03-08' AND '2024-03-11' AND created <= '2024-03-11')
     OR (event_timestamp BETWEEN '2024-03-11' AND '2024-03-15' AND created <= '2024-03-15')"""
+HOURLY_STORE_SQL = _newest_sql("driver_hourly_stats", LOADED_ROWS_SQL.format(first_start="2024-03-06"))
+TRIP_STORE_SQL = _newest_sql("driver_trip_stats", LOADED_ROWS_SQL.format(first_start="2024-03-01"))
 REFRESH_FEATURE_SNAPSHOT_SQL = f"""
 SELECT driver_id, hourly.event_timestamp AS hourly_timestamp, conv_rate, acc_rate, avg_daily_trips,
     trips.event_timestamp AS trip_timestamp, total_trips, total_distance_km, total_revenue, avg_rating
-FROM {_newest_sql("driver_hourly_stats", LOADED_ROWS_SQL.format(first_start="2024-03-06"))} AS hourly
-FULL JOIN {_newest_sql("driver_trip_stats", LOADED_ROWS_SQL.format(first_start="2024-03-01"))} AS trips USING (driver_id)
+FROM {HOURLY_STORE_SQL} AS hourly FULL JOIN {TRIP_STORE_SQL} AS trips USING (driver_id)
+"""
+
+
+def feature_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the incrementally loaded store would serve other features than training sees for the same time."""
+    store = _refreshed_store(spark, data_dir)
+    return union_all([store.audit(view).select(F.lit(view.name).alias("view_name"), "*") for view in STORED_VIEWS])
+
+
+STORE_PROBLEMS_SQL = """
+SELECT '{view}' AS view_name, driver_id,
+    CASE WHEN kept.created IS NULL THEN 'missing' WHEN due.created IS NULL THEN 'expired' ELSE 'stale' END AS problem,
+    kept.event_timestamp AS stored_timestamp, due.event_timestamp AS due_timestamp
+FROM {store} AS kept FULL JOIN {snapshot} AS due USING (driver_id)
+WHERE kept.event_timestamp IS DISTINCT FROM due.event_timestamp OR kept.created IS DISTINCT FROM due.created
+"""
+FEATURE_STORE_AUDIT_SQL = f"""
+{STORE_PROBLEMS_SQL.format(view="driver_hourly_stats", store=HOURLY_STORE_SQL, snapshot=HOURLY_SNAPSHOT_SQL)}
+UNION ALL
+{STORE_PROBLEMS_SQL.format(view="driver_trip_stats", store=TRIP_STORE_SQL, snapshot=TRIP_SNAPSHOT_SQL)}
 """
 
 
@@ -168,7 +188,8 @@ def rank_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANK_DRIVERS_SQL = f"""
-SELECT driver_id, row_number() OVER (ORDER BY effective_conv_score DESC, driver_id) AS driver_rank, * EXCLUDE (driver_id)
+SELECT driver_id, row_number() OVER (ORDER BY effective_conv_score DESC, driver_id) AS driver_rank,
+    * EXCLUDE (driver_id)
 FROM (SELECT driver_id, {EFFICIENCY_SQL} FROM {HOURLY_SNAPSHOT_SQL} FULL JOIN {TRIP_SNAPSHOT_SQL} USING (driver_id))
 """
 
@@ -207,7 +228,8 @@ def feature_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_FRESHNESS_REPORT_SQL = """
 WITH lookups AS (FROM driver_lookups WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL),
 matched AS (
-    SELECT 'driver_hourly_stats' AS view_name, INTERVAL 2 DAY AS ttl, event_timestamp AS wanted, history.event_timestamp AS found
+    SELECT 'driver_hourly_stats' AS view_name, INTERVAL 2 DAY AS ttl,
+        event_timestamp AS wanted, history.event_timestamp AS found
     FROM lookups ASOF LEFT JOIN driver_hourly_stats AS history USING (driver_id, event_timestamp)
     UNION ALL
     SELECT 'driver_trip_stats', INTERVAL 7 DAY, event_timestamp, history.event_timestamp
@@ -257,5 +279,12 @@ FROM cleaned JOIN priors USING (namedest, step)
 """
 
 
+def _refreshed_store(spark: SparkSession, data_dir: str) -> FeatureStore:
+    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, _histories(spark, data_dir))
+    for end in LOAD_ENDS:
+        store.refresh(end)
+    return store
+
+
 def _histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {view.name: load_table(spark, data_dir, view.name) for view in STORED_VIEWS}

@@ -1,6 +1,5 @@
 """Jobs on files: the ``raw_files`` archive, whose source files are unpacked into a folder first, and CSV tables."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,8 @@ SOURCE_BUCKET = "source/"
 MIRROR_BUCKET = "mirror/"
 # Uploads from each of these times on belong to the next delivery.
 DELIVERY_STARTS = (datetime(2024, 3, 11), datetime(2024, 3, 21))
+# The order in which deliveries are handed in; the last is a retry.
+SUBMISSIONS = (1, 2, 3, 2)
 
 
 def unpack_source_files(spark: SparkSession, data_dir: str) -> str:
@@ -86,12 +87,12 @@ def clean_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_RAW_FILES_SQL = f"WITH raw AS (SELECT {TRANSACTION_COLUMNS_SQL} FROM ({LAND_RAW_FILES_SQL})) {KEPT_ROWS_SQL}"
 
 
-def append_cleaned_deliveries(spark: SparkSession, data_dir: str, submissions: Sequence[int] = (1, 2, 3, 2)) -> DataFrame:
+def append_cleaned_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean three deliveries of files one by one into a table. Submitting the second again adds nothing."""
     home = Folder(spark, new_workspace(spark, "deliveries"))
     delivery = 1 + sum((F.col("modified_at") >= timestamp(start)).cast("int") for start in DELIVERY_STARTS)
     unpack(_source_files(spark, data_dir).withColumn("delivery", delivery), (home / "inbox").path, ["delivery"])
-    for number in submissions:
+    for number in SUBMISSIONS:
         files = (home / "inbox" / f"delivery={number}").create()
         append_delivery(spark, files.path, (home / "cleaned").path, number, input_format="csv")
     return read_deliveries(spark, (home / "cleaned").path)

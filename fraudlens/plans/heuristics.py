@@ -68,7 +68,8 @@ def payment_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 PAYMENT_RISK_SCORE_SQL = """
 WITH scored AS (
     SELECT transaction_id,
-        0.5 * amount / nullif(max(amount) OVER (), 0) + 0.4 * country_risk + if(hour BETWEEN 0 AND 6, 0.1, 0) AS raw_score
+        0.5 * amount / nullif(max(amount) OVER (), 0) + 0.4 * country_risk + if(hour BETWEEN 0 AND 6, 0.1, 0)
+            AS raw_score
     FROM labelled_payments WHERE isfinite(amount) AND hour IS NOT NULL AND isfinite(country_risk)
 ), normalised AS (
     SELECT *, (raw_score - min(raw_score) OVER ()) / nullif(max(raw_score) OVER () - min(raw_score) OVER (), 0) AS unit

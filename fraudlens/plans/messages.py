@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.drift import ks_distances
 from fraudlens.operators.messages import decode_transactions, lag_quantiles, parse_transactions
+from fraudlens.operators.partitioning import over_all_cores
 from fraudlens.schemas import MONEY_COLUMNS
 from fraudlens.sources.tables import load_table, table_path
 from fraudlens.sources.topics import FolderTopic
@@ -41,12 +42,12 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_message_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail delay between sending and arrival, per topic partition and day."""
-    return lag_quantiles(load_table(spark, data_dir, "txn_messages"))
+    return lag_quantiles(_messages(spark, data_dir))
 
 
 def message_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's arriving money features have drifted from the historical transactions."""
-    arriving = decode_transactions(load_table(spark, data_dir, "txn_messages"), ["arrived_at"])
+    arriving = decode_transactions(_messages(spark, data_dir), ["arrived_at"])
     dated = materialise(arriving.select(F.col("arrived_at").cast("date").alias("arrival_date"), *MONEY_COLUMNS))
     return ks_distances(load_table(spark, data_dir, "transactions"), dated, MONEY_COLUMNS, "arrival_date")
 
@@ -70,3 +71,7 @@ SELECT arrival_date, feature, sum(is_past)::BIGINT AS baseline_count, sum(1 - is
     max(abs(past_share - current_share)) AS distance
 FROM shares GROUP BY arrival_date, feature HAVING baseline_count > 0
 """
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(load_table(spark, data_dir, "txn_messages"))

@@ -56,7 +56,7 @@ WHERE namespace = 'fraud' AND container = 'fraud-api' AND regexp_full_match(pod,
 
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pending and fired episode of the scoring service's three alert rules."""
-    return alerts.alert_episodes(load_table(spark, data_dir, "metric_samples"))
+    return alerts.alert_episodes(load_table(spark, data_dir, "metric_samples")).drop("peak_utilisation")
 
 
 REPLICA_SAMPLES_SQL = "metric = 'kube_deployment_status_replicas' AND namespace = 'fraud' AND deployment = 'fraud-api'"
@@ -68,14 +68,16 @@ at_limit AS (
 ), breaches(cluster_name, alert_name, pod, severity, hold, tick, utilisation) AS (
     SELECT cluster_name, 'pod_high_cpu', pod, 'warning', INTERVAL 5 MINUTE, tick, utilisation FROM busy
     UNION ALL SELECT cluster_name, 'at_max_replicas', '', 'info', INTERVAL 2 MINUTE, tick, NULL FROM at_limit
-    UNION ALL SELECT cluster_name, 'saturated_at_max_replicas', '', 'critical', INTERVAL 5 MINUTE, tick, NULL
-    FROM at_limit SEMI JOIN busy USING (cluster_name, tick)
+    UNION ALL SELECT cluster_name, 'saturated_at_max_replicas', '', 'critical', INTERVAL 5 MINUTE, tick,
+        max(utilisation)
+    FROM at_limit JOIN busy USING (cluster_name, tick) GROUP BY cluster_name, tick
 )
 SELECT cluster_name, alert_name, pod, severity, min(tick) AS started_at,
     if(min(tick) + hold <= max(tick), min(tick) + hold, NULL) AS fired_at, max(tick) AS ended_at,
     max(utilisation) AS peak_utilisation
 FROM (
-    SELECT *, tick - INTERVAL 30 SECOND * row_number() OVER (PARTITION BY cluster_name, alert_name, pod ORDER BY tick) AS run
+    SELECT *,
+        tick - INTERVAL 30 SECOND * row_number() OVER (PARTITION BY cluster_name, alert_name, pod ORDER BY tick) AS run
     FROM breaches
 )
 GROUP BY cluster_name, alert_name, pod, severity, hold, run
@@ -103,11 +105,13 @@ def throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_RATES_SQL = """
 SELECT stream_id, max(offered_rps) AS offered_rps, count(*) AS batch_count,
     avg(arriving) AS avg_input_rps, avg(processed) AS avg_processed_rps,
-    max(arriving) AS max_input_rps, max(processed) AS max_processed_rps, sum(coalesce(num_input, 0))::BIGINT AS total_rows,
+    max(arriving) AS max_input_rps, max(processed) AS max_processed_rps,
+    sum(coalesce(num_input, 0))::BIGINT AS total_rows,
     avg_input_rps > 1.05 * avg_processed_rps AS has_backlog,
     if(has_backlog, 100 * (avg_input_rps - avg_processed_rps) / nullif(avg_processed_rps, 0), NULL) AS excess_percent
 FROM (
-    SELECT *, if(isfinite(input_rps), input_rps, 0) AS arriving, if(isfinite(processed_rps), processed_rps, 0) AS processed
+    SELECT *, if(isfinite(input_rps), input_rps, 0) AS arriving,
+        if(isfinite(processed_rps), processed_rps, 0) AS processed
     FROM stream_progress QUALIFY row_number() OVER (PARTITION BY stream_id, batch_id ORDER BY polled_at DESC) = 1
 )
 GROUP BY stream_id

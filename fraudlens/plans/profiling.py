@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.functions.transactions import is_labelled, is_scorable
 from fraudlens.operators import profiling
 from fraudlens.operators.cleaning import clean
-from fraudlens.plans.cleaning import BALANCE_GAP_SQL, CLEAN_TRANSACTIONS_SQL, KNOWN_TYPES_SQL
+from fraudlens.plans.cleaning import BALANCE_GAP_SQL, CLEAN_TRANSACTIONS_SQL, KNOWN_TYPES_SQL, TRANSACTION_OUTCOMES_SQL
+from fraudlens.schemas import MONEY_COLUMNS
 from fraudlens.sources.tables import load_table
 
-LABEL_COUNTS_SQL = """count(*) FILTER (isfraud IN (0, 1)) AS labelled_count, count(*) FILTER (isfraud = 1) AS fraud_count,
-    fraud_count / nullif(labelled_count, 0) AS fraud_rate"""
+LABEL_COUNTS_SQL = """count(*) FILTER (isfraud IN (0, 1)) AS labelled_count,
+    count(*) FILTER (isfraud = 1) AS fraud_count, fraud_count / nullif(labelled_count, 0) AS fraud_rate"""
 
 
 def balance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +87,44 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY namedest
 """
 
 
+def daily_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fraud rate and the month's losses so far, held against the business limits."""
+    return profiling.losses_by_day(load_table(spark, data_dir, "transactions"))
+
+
+DAILY_FRAUD_LOSSES_SQL = f"""
+SELECT *, sum(fraud_amount) OVER (PARTITION BY ceil(day / 30) ORDER BY day) AS month_to_date_amount,
+    coalesce(fraud_rate, 0) <= 0.02 AND month_to_date_amount <= 500000 AS within_limits
+FROM (
+    SELECT ceil(step / 24)::BIGINT AS day, {LABEL_COUNTS_SQL},
+        coalesce(sum(amount) FILTER (isfraud = 1 AND isfinite(amount) AND amount > 0), 0) AS fraud_amount
+    FROM ({TRANSACTION_OUTCOMES_SQL}) WHERE outcome NOT IN ('missing_key', 'duplicate') GROUP BY day
+)
+"""
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the forest's numeric inputs go with each other and with the label, on the rows that it trains on."""
+    examples = clean(load_table(spark, data_dir, "transactions")).where(is_labelled() & is_scorable())
+    return profiling.correlations(examples, ["step", *MONEY_COLUMNS, "isfraud"])
+
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH examples AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS example FROM ({CLEAN_TRANSACTIONS_SQL})
+    WHERE isfraud IN (0, 1) AND isfinite(COLUMNS('amount|balance'))
+), cells AS (
+    SELECT example, unnest(range(7)) AS place,
+        unnest(['step', 'amount', 'oldbalanceorg', 'newbalanceorig', 'oldbalancedest', 'newbalancedest', 'isfraud'])
+            AS name,
+        unnest([step, amount, oldbalanceorg, newbalanceorig, oldbalancedest, newbalancedest, isfraud]) AS value
+    FROM examples
+)
+SELECT x.name AS first_column, y.name AS second_column, nullif(corr(x.value, y.value), 'NaN') AS correlation
+FROM cells AS x JOIN cells AS y USING (example) WHERE x.place < y.place GROUP BY ALL
+"""
+
+
 def approx_transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass sketch of the raw transactions: distinct accounts and amount quantiles per type."""
     return profiling.sketched_profile(load_table(spark, data_dir, "transactions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.timestamps import timestamp
+from fraudlens.operators.partitioning import over_all_cores
 from fraudlens.operators.versions import newest_per_stage, replay_promotions
 from fraudlens.sources.tables import load_table
 from fraudlens.sources.workspace import new_workspace
@@ -39,7 +40,8 @@ WITH recalls AS (
     FROM model_versions
 ), judged AS (
     SELECT *, coalesce(recall > max(recall) OVER earlier, true) AS promoted
-    FROM recalls WINDOW earlier AS (PARTITION BY model_name ORDER BY version ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+    FROM recalls
+    WINDOW earlier AS (PARTITION BY model_name ORDER BY version ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
 )
 SELECT model_name, version, recall,
     max(version) FILTER (promoted) OVER earlier AS incumbent_version,
@@ -51,7 +53,7 @@ FROM judged WINDOW earlier AS (PARTITION BY model_name ORDER BY version ROWS UNB
 
 def record_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs' parameters and metrics, logged in two batches. Submitting the second again adds nothing."""
-    runs = load_table(spark, data_dir, "model_versions")
+    runs = over_all_cores(load_table(spark, data_dir, "model_versions"))
     is_early = F.col("created_at") < timestamp(SECOND_BATCH_START)
     run_log = RunLog(spark, new_workspace(spark, "runs"))
     for batch in (is_early, ~is_early, ~is_early):

@@ -52,7 +52,8 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_workspace(spark, "platform")
     sink = FolderTopic(f"{home}/predictions")
     (inbox,) = replay_rows(load_table(spark, data_dir, "txn_messages"), arrivals=1)
-    trained = clean_train_and_score(spark, unpack_source_files(spark, data_dir), RecordedTopic(inbox), sink, home, "first")
+    raw_folder = unpack_source_files(spark, data_dir)
+    trained = clean_train_and_score(spark, raw_folder, RecordedTopic(inbox), sink, home, run_key="first")
     rows_total = F.lit(trained.params["rows_total"]).cast("bigint").alias("rows_total")
     predictions = _predictions(spark, sink)
     return predictions.select("message_id", "isfraud", "probability", "prediction", "model_version", rows_total)

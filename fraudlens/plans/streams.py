@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.operators.alerts import POD_HIGH_CPU
 from fraudlens.operators.taxi_features import HOURLY_STATS
 from fraudlens.plans.cleaning import KEPT_ROWS_SQL, KNOWN_TYPES_SQL, TRANSACTION_COLUMNS_SQL
 from fraudlens.plans.evaluation import CONFUSION_SQL, USABLE_PREDICTIONS_SQL
@@ -17,9 +18,12 @@ from fraudlens.plans.serving import INTERVAL_COUNTS_SQL
 from fraudlens.sources.tables import load_table
 from fraudlens.sources.workspace import new_workspace
 from fraudlens.streaming import loaders, monitors
-from fraudlens.streaming.pod_alerts import monitor_pod_cpu
+from fraudlens.streaming.alerts import monitor_alerts
 from fraudlens.streaming.replay import replay_rows, stream_parquet
 
+# Takes a stream, a target and a checkpoint, and returns the target's table.
+StreamJob = Callable[[DataFrame, str, str], DataFrame]
+
 
 def decode_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that have an amount, as typed rows."""
@@ -34,7 +38,9 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, "txn_messages", loaders.load_cleaned_messages)
 
 
-STREAM_CLEAN_TRANSACTIONS_SQL = f"WITH raw AS (SELECT {TRANSACTION_COLUMNS_SQL} FROM {DECODED_MESSAGES_SQL}) {KEPT_ROWS_SQL}"
+STREAM_CLEAN_TRANSACTIONS_SQL = f"""
+WITH raw AS (SELECT {TRANSACTION_COLUMNS_SQL} FROM {DECODED_MESSAGES_SQL}) {KEPT_ROWS_SQL}
+"""
 
 
 def stream_hourly_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,8 @@ def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FEATURE_UPSERT_SQL = """
-FROM driver_hourly_stats QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created DESC) = 1
+FROM driver_hourly_stats
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created DESC) = 1
 """
 
 
@@ -83,19 +90,27 @@ SELECT {INTERVAL_COUNTS_SQL}, ok_count / 5 AS ok_per_second FROM scoring_request
 """
 
 
+def stream_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fired episodes of all three of the scoring service's alert rules, found on the metric stream."""
+    return _replay(spark, data_dir, "metric_samples", monitor_alerts)
+
+
+STREAM_ALERT_RULES_SQL = f"FROM ({EPISODES_WITH_PEAKS_SQL}) WHERE fired_at IS NOT NULL"
+
+
 def stream_pod_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring pods that stayed above 80% CPU for five minutes, found on the metric stream."""
-    return _replay(spark, data_dir, "metric_samples", monitor_pod_cpu)
+    alerts = _replay(spark, data_dir, "metric_samples", partial(monitor_alerts, rules=[POD_HIGH_CPU]))
+    return alerts.drop("alert_name", "severity")
 
 
 STREAM_POD_CPU_ALERTS_SQL = f"""
-SELECT * EXCLUDE (alert_name, severity) FROM ({EPISODES_WITH_PEAKS_SQL})
-WHERE alert_name = 'pod_high_cpu' AND fired_at IS NOT NULL
+SELECT * EXCLUDE (alert_name, severity) FROM ({STREAM_ALERT_RULES_SQL}) WHERE alert_name = 'pod_high_cpu'
 """
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
-    """Run a job of (stream, target, checkpoint) once for each arrival, and return its final table."""
+def _replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> DataFrame:
+    """Run a job once for each arrival, and return its final table."""
     rows, home = load_table(spark, data_dir, table), new_workspace(spark, "stream")
     for inbox in replay_rows(rows):
         result = job(stream_parquet(spark, inbox, rows.schema), f"{home}/output", f"{home}/checkpoint")

@@ -1,7 +1,8 @@
-"""The Spark session that the command-line jobs run under, and concurrent use of a session."""
+"""The Spark session that the command-line jobs run under, and helpers for sharing a session."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -27,6 +30,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the SQL settings that the session has not set itself."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark work side by side, so that it shares the executors, and return the results."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_ACTIONS) as pool:

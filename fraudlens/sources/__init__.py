@@ -1 +1 @@
-"""Reading and writing: tables, raw files, message topics and the model registry."""
+"""Reading and writing: tables, raw files, archives, message topics and the shared workspace."""

@@ -4,16 +4,32 @@ Fields bind by position, whatever the header says. Missing, empty and unparsable
 their row stays, so a bad line never fails a job. Text is not trimmed.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from fraudlens.functions.numeric import DECIMAL_NUMBER
+from fraudlens.session import default_settings
 from fraudlens.sources.filesystem import Folder
 
 _OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"', "recursiveFileLookup": True}
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that scans a bucket of daily exports.
+
+    By default Spark lists each folder in a task of its own and gives a scan task at most 32 files, which
+    would also leave a tiny output file for every 32 inputs.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    return default_settings(spark, settings)
+
+
 def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, origin: Column | None = None) -> DataFrame:
     """Read every file under the folder.
 

@@ -57,13 +57,6 @@ def read_transactions(spark: SparkSession, path: str, input_format: str = "parqu
     return read_typed_csv(spark, path, TRANSACTION)
 
 
-def read_any_table(spark: SparkSession, path: str, input_format: str = "auto") -> DataFrame:
-    """Read a table whose layout is not known in advance."""
-    if resolve_format(path, input_format) == "parquet":
-        return spark.read.parquet(path)
-    return read_inferred_csv(spark, path)
-
-
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV of unknown layout. Inferring the types costs one more pass over the files."""
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')

@@ -48,8 +48,9 @@ class KafkaTopic:
         return {**own, **self.options}
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: str, intake: int | None = None) -> DataFrame:
-        """Stream the topic, at most ``intake`` messages a batch. Spark keeps the position in the checkpoint."""
-        return kafka_messages(spark.readStream.format("kafka").options(**self.source_options(start, intake)).load())
+        """Stream the topic, at most ``intake`` messages a batch, on all cores however few partitions it has."""
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return kafka_messages(reader.options(**self.source_options(start, intake)).load())
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self.sink_options()).save()

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from fraudlens.functions.timestamps import timestamp
 from fraudlens.operators.features import DerivedView, FeatureRequest, FeatureView, snapshot
+from fraudlens.operators.joins import table_diff
 from fraudlens.session import run_together
 from fraudlens.sources.incremental import IncrementalTable, keep_latest
 
@@ -73,6 +74,25 @@ class FeatureStore:
         request = FeatureRequest(self._views, features)
         return request.current(entities, {view.name: self.read(view) for view in request.stored})
 
+    def audit(self, view: FeatureView) -> DataFrame:
+        """The keys whose stored row is not the one in force at the end of the last load, and the ``problem``.
+
+        Late or back-dated history leaves a row ``missing`` or ``stale``, and an ``expired`` one has outlived
+        the TTL. A ``rebuild`` mends all three.
+        """
+        end = self.loaded_until(view)
+        if end is None:
+            raise LookupError(f"{view.name} has never been loaded")
+        due = snapshot(self._histories[view.name], view, end)
+        differences = table_diff(self.read(view), due, view.keys, (view.event_time, view.created_time))
+        problem = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "expired").otherwise("stale")
+        return differences.where(F.col("change") != "keep").select(
+            *view.keys,
+            problem.alias("problem"),
+            F.col("old")[view.event_time].alias("stored_timestamp"),
+            F.col("new")[view.event_time].alias("due_timestamp"),
+        )
+
     def _rebuild(self, view: FeatureView, end: datetime) -> None:
         self._tables[view].replace(snapshot(self._histories[view.name], view, end), end.isoformat())
         log.info("rebuilt %s as of %s", view.name, end)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.messages import encode_transactions
-from fraudlens.operators.throughput import summarise_runs
+from fraudlens.operators.throughput import summarise_runs, with_ceiling
 from fraudlens.schemas import TABLES
 from fraudlens.sources.filesystem import Folder
 from fraudlens.sources.tables import literal_rows, read_transactions, write_parquet
@@ -65,10 +65,11 @@ def run_benchmark(
                     scorer.processAllAvailable()
                 batches += progress.new_batches()
             sent = sum(batch["num_input"] for batch in batches)
-            records += [b | {"stream_id": number, "offered_rps": load, "input_rps": sent / load_seconds} for b in batches]
+            offered = {"stream_id": number, "offered_rps": load}
+            records += [batch | offered | {"input_rps": sent / load_seconds} for batch in batches]
     finally:
         scorer.stop()
-    summary = summarise_runs(literal_rows(spark, records, TABLES["stream_progress"]))
+    summary = with_ceiling(summarise_runs(literal_rows(spark, records, TABLES["stream_progress"])))
     return summary.drop("stream_id", "max_input_rps").withColumn("burst_seconds", F.lit(burst_seconds))
 
 

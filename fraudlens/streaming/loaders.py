@@ -7,7 +7,7 @@ from fraudlens.operators.features import FeatureView, newest_rows
 from fraudlens.operators.messages import decode_transactions
 from fraudlens.schemas import TRANSACTION, TRANSACTION_COLUMNS
 from fraudlens.sources.filesystem import Folder
-from fraudlens.sources.raw_csv import relative_path, stream_typed_csv
+from fraudlens.sources.raw_csv import many_small_files, relative_path, stream_typed_csv
 from fraudlens.sources.tables import add_partition
 from fraudlens.stores.feature_store import current_rows_table
 from fraudlens.streaming.running import Schedule, first_arrivals, run_stream, store_updates
@@ -24,21 +24,26 @@ def load_new_files(
 ) -> DataFrame:
     """Append the CSV files that land anywhere under ``source`` to a table like that of ``jobs.ingest.land_files``."""
     origin = relative_path(spark, source) if origin is None else origin
-    return _append(stream_typed_csv(spark, source, TRANSACTION, origin, files_per_batch), target, checkpoint, schedule)
+    with many_small_files(spark):
+        rows = stream_typed_csv(spark, source, TRANSACTION, origin, files_per_batch)
+        return _append(rows, target, checkpoint, schedule)
 
 
-def load_decoded_messages(messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
+def load_decoded_messages(
+    messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Append each message that has an amount to a table, as typed columns."""
     return _append(decode_transactions(messages), target, checkpoint, schedule)
 
 
-def load_cleaned_messages(messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
+def load_cleaned_messages(
+    messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Append the transactions that pass the cleaning rules to a table. A resent one is dropped, however late."""
     spark = messages.sparkSession
     Folder(spark, target).create()
     cleaned = first_arrivals(acceptable_rows(decode_transactions(messages, kept=())), TRANSACTION_COLUMNS)
-    writer = store_updates(cleaned, lambda batch, batch_id: add_partition(batch, target, "batch", batch_id))
-    run_stream(writer, checkpoint, schedule)
+    store_updates(cleaned, lambda batch, number: add_partition(batch, target, "batch", number), checkpoint, schedule)
     return spark.read.schema(TRANSACTION).parquet(target).select(*TRANSACTION_COLUMNS)
 
 
@@ -47,8 +52,11 @@ def load_current_features(
 ) -> DataFrame:
     """Upsert a view's rows into a table of each key's newest. Corrections win, and late old rows do not."""
     table = current_rows_table(updates.sparkSession, target, view, updates.schema)
-    writer = store_updates(updates, lambda batch, batch_id: table.append(newest_rows(batch, view), str(batch_id)))
-    run_stream(writer, checkpoint, schedule)
+
+    def upsert(batch: DataFrame, number: int) -> bool:
+        return table.append(newest_rows(batch, view), str(number))
+
+    store_updates(updates, upsert, checkpoint, schedule)
     return table.read()
 
 

@@ -6,6 +6,7 @@ the periods that it touches. Each function returns its table so far.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from fraudlens.sources.incremental import IncrementalTable, add_up, keep_latest
 from fraudlens.streaming.running import Schedule, first_arrivals, run_stream, store_updates
 
 
-def monitor_hourly_fraud(messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()) -> DataFrame:
+def monitor_hourly_fraud(
+    messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Messages, labelled frauds and money per hour of sending and transaction type."""
     hour = period_start(event_second(), timedelta(hours=1)).alias("hour_start")
     totals = (
@@ -34,7 +37,7 @@ def monitor_hourly_fraud(messages: DataFrame, target: str, checkpoint: str, sche
         )
     )
     table = IncrementalTable(messages.sparkSession, target, totals.schema, keep_latest(["hour_start", "type_group"]))
-    run_stream(store_updates(totals, lambda batch, batch_id: table.append(batch, str(batch_id))), checkpoint, schedule)
+    store_updates(totals, lambda batch, number: table.append(batch, str(number)), checkpoint, schedule)
     return table.read()
 
 
@@ -44,9 +47,8 @@ def monitor_model_quality(
     """Confusion counts, recall and false-positive rate per run and day. A repeated prediction counts once."""
     dated = usable_predictions(predictions).withColumn("score_date", F.col("scored_at").cast("date"))
     distinct = first_arrivals(dated, ["run_id", "example_id", "score_date", LABEL, SCORE])
-    days = _keep_counts(
-        distinct, lambda rows: confusion_counts(rows, ["run_id", "score_date"]), COUNT_COLUMNS, target, checkpoint, schedule
-    )
+    count = partial(confusion_counts, by=["run_id", "score_date"])
+    days = _keep_counts(distinct, count, COUNT_COLUMNS, target, checkpoint, schedule)
     counts = Confusion.from_columns()
     return days.select("*", counts.true_positive_rate.alias("recall"), *counts.columns("false_positive_rate"))
 
@@ -72,6 +74,5 @@ def _keep_counts(
     schema = count(rows).schema
     keys = [name for name in schema.fieldNames() if name not in counters]
     table = IncrementalTable(rows.sparkSession, target, schema, add_up(keys, counters))
-    writer = store_updates(rows, lambda batch, batch_id: table.append(count(batch), str(batch_id)))
-    run_stream(writer, checkpoint, schedule)
+    store_updates(rows, lambda batch, number: table.append(count(batch), str(number)), checkpoint, schedule)
     return table.read()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudlens.operators.partitioning import over_all_cores
 from fraudlens.sources.archive import unpack
 from fraudlens.sources.filesystem import Folder
 from fraudlens.sources.workspace import new_workspace
@@ -21,7 +22,7 @@ def replay_rows(rows: DataFrame, arrivals: int = ARRIVALS, arrival: Column | Non
     """Deliver a table as Parquet files. Rows are dealt in turn, unless ``arrival`` numbers them from 0."""
     home = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "replay"))
     number = F.pmod(F.monotonically_increasing_id() if arrival is None else F.coalesce(arrival, F.lit(0)), arrivals)
-    rows.withColumn("arrival", number).write.partitionBy("arrival").parquet((home / "waiting").path)
+    over_all_cores(rows).withColumn("arrival", number).write.partitionBy("arrival").parquet((home / "waiting").path)
     return _deliver(home, arrivals)
 
 

@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fraudlens.session import default_settings
+
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5.0
+# No row is too late to count, so state keeps growing and must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -27,7 +37,8 @@ class Schedule:
         writer = writer.option("checkpointLocation", checkpoint)
         if self.duration is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.trigger_interval // timedelta(milliseconds=1)} milliseconds").start()
+        milliseconds = self.trigger_interval // timedelta(milliseconds=1)
+        return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
 
 
 class ProgressLog:
@@ -74,15 +85,23 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, schedule: Schedule = S
     return batches + progress.new_batches()
 
 
-def store_updates(updates: DataFrame, store: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
-    """Hand each batch's new and changed rows to ``store``, which returns false if it had that batch already."""
+def store_updates(
+    updates: DataFrame, store: Callable[[DataFrame, int], bool], checkpoint: str, schedule: Schedule = Schedule()
+) -> None:
+    """Hand each batch's new and changed rows to ``store``, which returns false if it had that batch already.
+
+    Unless the session says otherwise, a new checkpoint gets one RocksDB state store per core.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not store(batch, batch_id):
             # The batch must still run, because that is what commits the query's state.
             batch.write.format("noop").mode("append").save()
 
-    return updates.writeStream.outputMode("update").foreachBatch(handle)
+    spark = updates.sparkSession
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_ON_DISK | one_per_core):
+        run_stream(updates.writeStream.outputMode("update").foreachBatch(handle), checkpoint, schedule)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -27,7 +27,9 @@ def publish_table(spark: SparkSession, source: str, topic: Sink) -> int:
     return sent.get["messages"]
 
 
-def scoring_writer(messages: DataFrame, sink: Sink, registry_path: str, model_name: str = DEFAULT_MODEL) -> DataStreamWriter:
+def scoring_writer(
+    messages: DataFrame, sink: Sink, registry_path: str, model_name: str = DEFAULT_MODEL
+) -> DataStreamWriter:
     """Decode, score and encode, without state or shuffle. The Production model is loaded once, now."""
     registry = ModelRegistry(messages.sparkSession, registry_path)
     scored = score_with_version(decode_transactions(messages), registry, registry.resolve(model_name))
