@@ -1,7 +1,6 @@
 """Command-line entry points for a scheduler. The exit status is 0 on success and 1 on failure."""
 
 import argparse
-import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -14,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.jobs import baseline, cleaning, end_to_end, ingest, mirror, scoring, training, validation
 from fraudlens.operators.comparison import ALPHA, RESAMPLES
+from fraudlens.operators.features import FeatureRequest, all_features
 from fraudlens.operators.models import ForestSize
 from fraudlens.operators.requests import FEATURES_ROUTE, TRANSACTION_ROUTE, requests_on
-from fraudlens.operators.taxi_features import HOURLY_STATS, STORED_VIEWS, TRIP_STATS, VIEWS
+from fraudlens.operators.taxi_features import HOURLY_STATS, TRIP_STATS, VIEWS
+from fraudlens.plans.catalogue import ready_made_queries
+from fraudlens.plans.features import load_histories
 from fraudlens.schemas import TABLES
 from fraudlens.session import build_session
-from fraudlens.sources.tables import INPUT_FORMATS, WRITE_MODES, load_table, write_parquet
+from fraudlens.sources.tables import INPUT_FORMATS, WRITE_MODES, check_locations, write_parquet
 from fraudlens.sources.topics import START_POSITIONS, RecordedTopic, Sink, Source, topic_at
 from fraudlens.stores.feature_store import FeatureStore
 from fraudlens.stores.registry import DEFAULT_MODEL, await_validation, promote_if_better
@@ -51,6 +53,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "input": {"help": "location to read"},
     "output": {"help": "location to write"},
     "data": {"help": "folder that holds the platform's tables as NAME.parquet"},
+    "store": {"help": "folder of the store of current features"},
+    "features": {"nargs": "+", "default": all_features(*VIEWS), "help": "features as VIEW:FEATURE; by default all"},
     "registry": {"help": "folder of the model registry"},
     "checkpoint": {"help": "folder in which the stream keeps its position and state"},
     "home": {"help": "folder for the cleaned table, the registry and the checkpoint"},
@@ -84,7 +88,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "loads": {"type": int, "nargs": "+", "default": benchmark.LOADS, "help": "messages per second to offer"},
     "job": {"choices": tuple(TOPIC_STREAMS), "help": "what to do with the messages"},
     "table": {"choices": tuple(TABLE_STREAMS), "help": "which table the arriving files belong to"},
-    "name": {"help": "MODULE.FUNCTION within fraudlens.plans, such as cleaning.cleaning_funnel"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "save": {"default": None, "help": "write the result to this new Parquet table instead of showing its start"},
 }
 _TOPIC_INPUT = ("source", "recorded", "kafka-options")
@@ -162,14 +166,27 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     ingest.prepare_table(spark, args.input, args.output)
 
 
-@_command("load-features", "data", "output", "end", "rebuild")
+@_command("training-set", "data", "input", "output", "features")
+def _training_set(spark: SparkSession, args: Namespace) -> None:
+    """Add features to a table of keys and times, as they stood at each time."""
+    request, histories = FeatureRequest(VIEWS, args.features), load_histories(spark, args.data)
+    _transform(spark, args, lambda lookups: request.historical(lookups, histories))
+
+
+@_command("load-features", "data", "store", "end", "rebuild")
 def _load_features(spark: SparkSession, args: Namespace) -> None:
     """Bring the store of current features up to a time."""
-    histories = {view.name: load_table(spark, args.data, view.name) for view in STORED_VIEWS}
-    store = FeatureStore(spark, args.output, VIEWS, histories)
+    store = FeatureStore(spark, args.store, VIEWS, load_histories(spark, args.data))
     (store.rebuild if args.rebuild else store.refresh)(args.end)
 
 
+@_command("lookup-features", "data", "store", "input", "output", "features")
+def _lookup_features(spark: SparkSession, args: Namespace) -> None:
+    """Add the store's current features to a table of keys."""
+    store = FeatureStore(spark, args.store, VIEWS, load_histories(spark, args.data))
+    _transform(spark, args, lambda keys: store.lookup(keys, args.features))
+
+
 @_command("train-baseline", "input", "registry", "label", "key")
 def _train_baseline(spark: SparkSession, args: Namespace) -> None:
     """Train, report on and save the logistic baseline."""
@@ -249,15 +266,22 @@ def _train_serving(spark: SparkSession, args: Namespace) -> None:
 @_command("score-requests", "input", "output", "registry", "training-input")
 def _score_requests(spark: SparkSession, args: Namespace) -> None:
     """Validate and score the transaction requests of a request log."""
-    requests = requests_on(spark.read.parquet(args.input), TRANSACTION_ROUTE)
-    write_parquet(scoring.score_transaction_requests(requests, args.registry, args.training_input), args.output)
+
+    def answer(calls: DataFrame) -> DataFrame:
+        requests = requests_on(calls, TRANSACTION_ROUTE)
+        return scoring.score_transaction_requests(requests, args.registry, args.training_input)
+
+    _transform(spark, args, answer)
 
 
 @_command("score-feature-lists", "input", "output", "registry")
 def _score_feature_lists(spark: SparkSession, args: Namespace) -> None:
     """Score the feature-list requests of a request log with the saved baseline."""
-    requests = requests_on(spark.read.parquet(args.input), FEATURES_ROUTE)
-    write_parquet(baseline.score_feature_requests(requests, args.registry), args.output)
+
+    def answer(calls: DataFrame) -> DataFrame:
+        return baseline.score_feature_requests(requests_on(calls, FEATURES_ROUTE), args.registry)
+
+    _transform(spark, args, answer)
 
 
 @_command("publish", "input", "sink", "kafka-options")
@@ -319,14 +343,18 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
 @_command("query", "name", "data", "save")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query on a folder of tables."""
-    module, _, function = args.name.partition(".")
-    result = getattr(importlib.import_module(f"fraudlens.plans.{module}"), function)(spark, args.data)
+    result = ready_made_queries()[args.name](spark, args.data)
     if args.save is None:
         return result
     write_parquet(result, args.save, "errorifexists")
     return None
 
 
+def _transform(spark: SparkSession, args: Namespace, transform: Callable[[DataFrame], DataFrame]) -> None:
+    check_locations(spark, args.input, args.output)
+    write_parquet(transform(spark.read.parquet(args.input)), args.output)
+
+
 def _topic(location: str, args: Namespace) -> Sink:
     lines = args.kafka_options.read_text().splitlines() if args.kafka_options else []
     return topic_at(location, dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#")))

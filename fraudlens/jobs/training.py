@@ -71,11 +71,13 @@ def train_forest(
     row_cap: int = 0,
     last_step: int | None = None,
     run_key: str | None = None,
+    number: int | None = None,
 ) -> ModelVersion:
     """Fit a forest on 80% of the examples, measure it on the rest, and register it in the stage that ``policy`` picks.
 
     ``row_cap`` limits the examples for a trial run; 0 means all. A retry with the same ``run_key``, such
-    as the scheduled time, returns the version that was registered already and adds no other.
+    as the scheduled time, returns the version that was registered already and adds no other. The version
+    gets the given ``number``, or else the next free one.
     """
     registry = ModelRegistry(spark, registry_path)
     run_id = run_id_for("training", model_name, run_key)
@@ -86,7 +88,7 @@ def train_forest(
         model = fit_forest(split.train, size)
         artifact, metrics = run_together(spark, [partial(registry.save, model), partial(measure, model, split.test)])
         log.info("measured the forest on %d held-out rows: %s", split.rows_test, metrics)
-        version = registry.register(Run(run_id, model_name, None, _params(size, split), metrics), artifact, policy)
+        version = registry.register(Run(run_id, model_name, number, _params(size, split), metrics), artifact, policy)
     registry.run_log.record([version])
     return version
 

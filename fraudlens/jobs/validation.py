@@ -81,6 +81,7 @@ def retrain(
     model_name: str = DEFAULT_MODEL,
     size: ForestSize = ForestSize(),
     last_step: int | None = None,
+    number: int | None = None,
 ) -> tuple[ModelVersion, Validation]:
     """One scheduled cycle: register a new challenger and, only if that succeeded, validate it.
 
@@ -88,7 +89,9 @@ def retrain(
     ``run_key`` goes on where the cycle left off.
     """
     shared = {"model_name": model_name, "last_step": last_step}
-    challenger = train_forest(spark, source, registry_path, size, await_validation, run_key=run_key, **shared)
+    challenger = train_forest(
+        spark, source, registry_path, size, await_validation, run_key=run_key, number=number, **shared
+    )
     return challenger, validate(spark, source, registry_path, **shared)
 
 

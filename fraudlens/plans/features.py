@@ -57,10 +57,15 @@ HOURLY_SNAPSHOT_SQL = _newest_sql("driver_hourly_stats", "event_timestamp BETWEE
 TRIP_SNAPSHOT_SQL = _newest_sql("driver_trip_stats", "event_timestamp BETWEEN '2024-03-08' AND '2024-03-15'")
 
 
+def load_histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The history table of each stored view, by view name."""
+    return {view.name: load_table(spark, data_dir, view.name) for view in STORED_VIEWS}
+
+
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored and derived features as they stood at each requested time."""
     request = FeatureRequest(VIEWS, all_features(*VIEWS))
-    return request.historical(load_table(spark, data_dir, "driver_lookups"), _histories(spark, data_dir))
+    return request.historical(load_table(spark, data_dir, "driver_lookups"), load_histories(spark, data_dir))
 
 
 BUILD_TRAINING_SET_SQL = f"""
@@ -76,7 +81,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = load_table(spark, data_dir, "driver_lookups")
     wanted = {HOURLY_STATS: HOURLY_STATS.features}
     match = F.col(HOURLY_STATS.name)
-    return with_records_in_force(lookups, _histories(spark, data_dir), wanted, "event_timestamp").select(
+    return with_records_in_force(lookups, load_histories(spark, data_dir), wanted, "event_timestamp").select(
         *lookups.columns,
         match["event_timestamp"].alias("feature_timestamp"),
         match["created"].alias("feature_created"),
@@ -95,7 +100,7 @@ FROM driver_lookups AS lookup LEFT JOIN {_in_force_sql("driver_hourly_stats", 2)
 
 def backfill_efficiency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The efficiency features for every hour in the trip history."""
-    histories = _histories(spark, data_dir)
+    histories = load_histories(spark, data_dir)
     hours = materialise(corrected_history(histories[TRIP_STATS.name], TRIP_STATS))
     rates = FeatureRequest(VIEWS, [name for name in EFFICIENCY.inputs if name in all_features(HOURLY_STATS)])
     derived = EFFICIENCY.apply(rates.historical(hours, histories))
@@ -113,7 +118,7 @@ LEFT JOIN {_in_force_sql("driver_hourly_stats", 2)} ON true
 
 def latest_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot of the newest trip features, rebuilt from scratch."""
-    store = FeatureStore(spark, new_workspace(spark, "features"), [TRIP_STATS], _histories(spark, data_dir))
+    store = FeatureStore(spark, new_workspace(spark, "features"), [TRIP_STATS], load_histories(spark, data_dir))
     store.rebuild(CURRENT_END)
     return store.read(TRIP_STATS)
 
@@ -165,7 +170,7 @@ UNION ALL
 
 def lookup_current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stored and derived features of every requested key, answered from the stored snapshots."""
-    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, _histories(spark, data_dir))
+    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, load_histories(spark, data_dir))
     store.rebuild(CURRENT_END)
     keys = load_table(spark, data_dir, "driver_lookups").select("driver_id").dropna().distinct()
     return store.lookup(keys, all_features(*VIEWS))
@@ -180,7 +185,7 @@ LEFT JOIN {HOURLY_SNAPSHOT_SQL} USING (driver_id) LEFT JOIN {TRIP_SNAPSHOT_SQL}
 
 def rank_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current taxi drivers, ranked by their effective conversion score."""
-    histories = _histories(spark, data_dir)
+    histories = load_histories(spark, data_dir)
     snapshots = {view.name: snapshot(histories[view.name], view, CURRENT_END) for view in STORED_VIEWS}
     scores = materialise(FeatureRequest(VIEWS, all_features(EFFICIENCY)).current_for_all(snapshots))
     ranked = with_rank(scores, "driver_rank", [-F.col("effective_conv_score"), "driver_id"])
@@ -222,7 +227,7 @@ WHERE change_type <> 'update' OR old.total_trips IS DISTINCT FROM new.total_trip
 def feature_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view and day, how many lookups find a fresh row, an expired one or none."""
     lookups = load_table(spark, data_dir, "driver_lookups")
-    return feature_audit.freshness_report(lookups, _histories(spark, data_dir), STORED_VIEWS)
+    return feature_audit.freshness_report(lookups, load_histories(spark, data_dir), STORED_VIEWS)
 
 
 FEATURE_FRESHNESS_REPORT_SQL = """
@@ -280,11 +285,7 @@ FROM cleaned JOIN priors USING (namedest, step)
 
 
 def _refreshed_store(spark: SparkSession, data_dir: str) -> FeatureStore:
-    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, _histories(spark, data_dir))
+    store = FeatureStore(spark, new_workspace(spark, "features"), VIEWS, load_histories(spark, data_dir))
     for end in LOAD_ENDS:
         store.refresh(end)
     return store
-
-
-def _histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {view.name: load_table(spark, data_dir, view.name) for view in STORED_VIEWS}

@@ -63,7 +63,9 @@ def retrain_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     cycles, serving = [], None
     for number, last_step in enumerate(CYCLE_ENDS, start=1):
         try:
-            trained, outcome = validation.retrain(spark, cleaned, registry, f"cycle {number}", last_step=last_step)
+            trained, outcome = validation.retrain(
+                spark, cleaned, registry, run_key=f"cycle {number}", last_step=last_step, number=number
+            )
         except TrainingDataError:
             cycle = {"rows_total": training.read_examples(spark, cleaned, last_step).count(), "decision": SKIP}
         else:

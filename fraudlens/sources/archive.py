@@ -36,7 +36,7 @@ def unpack(archive: DataFrame, folder: str, group_by: Sequence[str] = ()) -> Non
     levels = [*group_by, "folder", "name"]
     escaped = over_all_cores(archive).withColumns({"folder": _escape(parent), "name": _escape(name)})
     files = escaped.select(*levels, "content")
-    if target.uri().startswith("file:"):
+    if target.is_mounted():
         _write_to_mount(files, levels, target.create().absolute_path())
     else:
         files.write.partitionBy(levels).text(folder)

@@ -37,6 +37,10 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toString().rstrip("/")
 
+    def is_mounted(self) -> bool:
+        """Whether the location is an ordinary path, such as a network mount, that needs no Hadoop connector."""
+        return self.uri().startswith("file:")
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         system, path = self._resolve()

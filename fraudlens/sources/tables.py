@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,9 +53,14 @@ def resolve_format(path: str, input_format: str = "auto") -> str:
 
 def read_transactions(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """Read transactions from header CSV, by position, or from Parquet, by name in any letter case."""
-    if resolve_format(path, input_format) == "parquet":
+    if resolve_format(path, input_format) == "csv":
+        return read_typed_csv(spark, path, TRANSACTION)
+    try:
         return spark.read.parquet(path).to(TRANSACTION)
-    return read_typed_csv(spark, path, TRANSACTION)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"there is no Parquet file in {path}") from error
+        raise
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

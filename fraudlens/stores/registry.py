@@ -106,9 +106,16 @@ class ModelRegistry:
         return artifact
 
     def register(self, run: Run, artifact: str, policy: StagePolicy = await_validation) -> ModelVersion:
-        """Make a run and its saved pipeline the model's next version. Promoting it archives the incumbent."""
+        """Make a run and its saved pipeline the model's newest version. Promoting it archives the incumbent.
+
+        A run without a version number of its own gets the next free one.
+        """
         newest = self.newest_by_stage(run.model_name)
-        run = replace(run, version=max((found.version for found in newest.values()), default=0) + 1)
+        highest = max((found.version for found in newest.values()), default=0)
+        if run.version is None:
+            run = replace(run, version=highest + 1)
+        elif run.version <= highest:
+            raise ValueError(f"{run.model_name} is at version {highest} already, so {run.version} cannot be new")
         stage = policy(run, newest.get(PRODUCTION))
 
         now = datetime.now(UTC).replace(tzinfo=None)
