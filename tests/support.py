@@ -1,17 +1,24 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fraudlens.schemas import TABLES
+from fraudlens.schemas import TABLES, WIRE_TRANSACTION
 
 NAN = math.nan
+INF = math.inf
+CSV_HEADER = ",".join(WIRE_TRANSACTION.fieldNames())
 
 
 def data_folder(name: str) -> str:
@@ -19,6 +26,57 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def transaction(**changes) -> tuple:
+    """A made-up transaction that passes every cleaning rule, with the given columns changed."""
+    columns = {
+        "step": 1,
+        "type": "PAYMENT",
+        "amount": 10.0,
+        "nameorig": "C1",
+        "oldbalanceorg": 100.0,
+        "newbalanceorig": 90.0,
+        "namedest": "M1",
+        "oldbalancedest": 0.0,
+        "newbalancedest": 0.0,
+        "isfraud": 0,
+        "isflaggedfraud": 0,
+    }
+    return tuple((columns | changes).values())
+
+
+def as_json(row: tuple, **members) -> str:
+    """A transaction as a message or request body, with members added or replaced."""
+    return json.dumps(dict(zip(WIRE_TRANSACTION.fieldNames(), row)) | members)
+
+
+def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
+    """Rows under a DDL schema, or under that of the platform's table of that name."""
+    layout = TABLES.get(schema, schema)
+    layout = StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    return pa.Table.from_pylist([dict(zip(layout.fieldNames(), row)) for row in rows], to_arrow_schema(layout))
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), TABLES.get(schema, schema))
+
+
+def write_table(folder: Path, name: str, rows: Sequence[tuple]) -> str:
+    """Write one of the platform's tables into a data folder, and return its location."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, name), folder / f"{name}.parquet")
+    return str(folder / f"{name}.parquet")
+
+
+def pairwise_auc(labels: Iterable, scores: Iterable[float]) -> float:
+    """ROC AUC by its definition, comparing every positive with every negative."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[None, labels == 0]) + 1) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table that the folder has."""
     connection = duckdb.connect()
