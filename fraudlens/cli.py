@@ -85,6 +85,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "intake": {"type": int, "default": None, "help": "most messages (Kafka) or files (folder) per batch"},
     "duration": {"type": float, "default": 180.0, "help": "seconds to run; 0 works off what is there and stops"},
     "trigger": {"type": float, "default": 5.0, "help": "seconds between batches"},
+    "forget-after": {"type": float, "default": None, "help": "hours of delay to keep state for; by default any"},
     "loads": {"type": int, "nargs": "+", "default": benchmark.LOADS, "help": "messages per second to offer"},
     "job": {"choices": tuple(TOPIC_STREAMS), "help": "what to do with the messages"},
     "table": {"choices": tuple(TABLE_STREAMS), "help": "which table the arriving files belong to"},
@@ -319,18 +320,18 @@ def _follow_files(spark: SparkSession, args: Namespace) -> None:
     loaders.load_new_files(spark, args.input, args.output, args.checkpoint, schedule, files_per_batch=args.intake)
 
 
-@_command("follow-topic", "job", *_TOPIC_INPUT, "output", "checkpoint", "start", "intake", *_SCHEDULE)
+@_command("follow-topic", "job", *_TOPIC_INPUT, "output", "checkpoint", "start", "intake", "forget-after", *_SCHEDULE)
 def _follow_topic(spark: SparkSession, args: Namespace) -> None:
     """Decode, clean or count the transaction messages of a topic."""
     messages = _source(args).subscribe(spark, args.checkpoint, args.start, args.intake)
-    TOPIC_STREAMS[args.job](messages, args.output, args.checkpoint, _schedule(args))
+    TOPIC_STREAMS[args.job](messages, args.output, args.checkpoint, _schedule(args, args.forget_after))
 
 
-@_command("follow-table", "table", "input", "output", "checkpoint", *_SCHEDULE)
+@_command("follow-table", "table", "input", "output", "checkpoint", "forget-after", *_SCHEDULE)
 def _follow_table(spark: SparkSession, args: Namespace) -> None:
     """Keep features, model quality, request outcomes or alerts up to date from arriving Parquet files."""
     rows = stream_parquet(spark, args.input, TABLES[args.table])
-    TABLE_STREAMS[args.table](rows, args.output, args.checkpoint, _schedule(args))
+    TABLE_STREAMS[args.table](rows, args.output, args.checkpoint, _schedule(args, args.forget_after))
 
 
 @_command("end-to-end", "input", *_TOPIC_INPUT, "sink", "home", "run-key", *_SCHEDULE)
@@ -364,5 +365,9 @@ def _source(args: Namespace) -> Source:
     return RecordedTopic(args.source) if args.recorded else _topic(args.source, args)
 
 
-def _schedule(args: Namespace) -> Schedule:
-    return Schedule(timedelta(seconds=args.duration) if args.duration else None, timedelta(seconds=args.trigger))
+def _schedule(args: Namespace, remembered_hours: float | None = None) -> Schedule:
+    return Schedule(
+        duration=timedelta(seconds=args.duration) if args.duration else None,
+        trigger_interval=timedelta(seconds=args.trigger),
+        forget_after=timedelta(hours=remembered_hours) if remembered_hours else None,
+    )

@@ -19,6 +19,7 @@ from fraudlens.stores.run_log import Run, run_id_for
 
 log = logging.getLogger(__name__)
 
+# The scoring service's name in the registry, and the version that it states in its answers.
 SERVING_MODEL = "serving_forest"
 API_VERSION = "1.0.0"
 

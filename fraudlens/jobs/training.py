@@ -25,6 +25,7 @@ from fraudlens.stores.run_log import Run, run_id_for
 log = logging.getLogger(__name__)
 
 LABEL = "isfraud"
+# Training refuses fewer usable rows than this.
 MIN_ROWS = 100
 SEARCHED_SIZES = tuple(ForestSize(trees, depth) for trees, depth in product((30, 50), (4, 8)))
 WEEKLY_CUTS = (168, 336, 504)
@@ -93,6 +94,17 @@ def train_forest(
     return version
 
 
+def run_trials(
+    spark: SparkSession, source: str, sizes: Sequence[ForestSize], model_name: str = DEFAULT_MODEL
+) -> tuple[list[PipelineModel], list[Run]]:
+    """Fit and measure a forest of each size, side by side and on the same split. Nothing is registered."""
+    split = _holdout(read_examples(spark, source))
+    models = fit_forests(split.train, sizes)
+    measured = run_together(spark, [partial(measure, model, split.test) for model in models])
+    trials = zip(sizes, measured)
+    return models, [Run(run_id_for(None), model_name, None, _params(size, split), metrics) for size, metrics in trials]
+
+
 def search_forest_sizes(
     spark: SparkSession,
     source: str,
@@ -105,11 +117,7 @@ def search_forest_sizes(
     The best has the highest fraud recall, then the fewest false alarms, fewest trees and least depth.
     Returns one row per trial.
     """
-    split = _holdout(read_examples(spark, source))
-    models = fit_forests(split.train, sizes)
-    measured = run_together(spark, [partial(measure, model, split.test) for model in models])
-    trials = zip(sizes, measured)
-    runs = [Run(run_id_for(None), model_name, None, _params(size, split), metrics) for size, metrics in trials]
+    models, runs = run_trials(spark, source, sizes, model_name)
 
     def shortfall(run: Run) -> tuple[float, ...]:
         return -run.metrics["fraud_recall"], run.metrics["fp"], run.params["num_trees"], run.params["max_depth"]

@@ -22,8 +22,10 @@ from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.operators.splits import SEED
 from fraudlens.operators.versions import ARCHIVE, PROMOTE, SKIP, contenders, newest_per_stage
 
+# Bootstrap resamples, and the significance level of McNemar's test.
 RESAMPLES = 1_000
 ALPHA = 0.05
+
 AGREEMENT_COLUMNS = ("both_right", "only_challenger_right", "only_champion_right", "both_wrong")
 # Each compared metric, with the measure of ``Confusion`` that computes it.
 COMPARED_METRICS = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1": "f1", "auc": "hard_auc"}

@@ -1,4 +1,7 @@
-"""How far the values arriving now have moved from the values seen in the past."""
+"""How far the values arriving now have moved from the values seen in the past.
+
+Both sides are stacked into one table of ``feature`` and ``value``. Rows without a period are the past ones.
+"""
 
 from collections.abc import Sequence
 
@@ -8,34 +11,66 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numeric import is_finite
 from fraudlens.operators.joins import union_all
 from fraudlens.operators.ordering import RANGE, Ranges
+from fraudlens.operators.partitioning import broadcast_if_small
+from fraudlens.sources.workspace import materialise
+
+# Histogram bins for each factor of e, so that a bin spans about 0.4% of its values.
+BINS_PER_LOG_UNIT = 256
+
+_ORDER = ("bin", "value")
 
 
 def ks_distances(baseline: DataFrame, current: DataFrame, features: Sequence[str], period: str) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov ``distance`` per ``period`` of ``current`` and feature.
 
-    Only finite values count. The two distribution functions are furthest apart at, or just below, one of
-    the current values. So all values are sorted together, range by range, and the baseline is swept once
-    however many periods there are. Both inputs are also read to choose the ranges, and should come from
-    stored tables.
+    Only finite values count. A histogram shows in which bins the distribution functions can be furthest
+    apart, and every other bin is merged into one point before the shuffle. The points are then sorted
+    range by range, and the baseline is swept once however many periods there are. Both inputs are read
+    several times and should come from stored tables.
     """
     dated = current.where(F.col(period).isNotNull()).select(period, *features)
     both = union_all([dated, baseline.select(*features)])
     values = both.select(period, F.posexplode(F.array(*features)).alias("feature", "value")).where(is_finite("value"))
-    # Rows without a period are the baseline's.
-    points = Ranges.sampled_from(values, ["feature", "value"]).assign(values.groupBy(*values.columns).count())
-    swept = _within_ranges(points, period).join(_before_ranges(points, period), ["feature", RANGE, "_period"])
+    binned = values.withColumn("bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * BINS_PER_LOG_UNIT))
 
-    def gap(side: str) -> Column:
-        own, past = ((F.col(f"{name}_before") + F.col(f"{name}_{side}")) / F.col(name) for name in ("own", "past"))
+    marked = binned.join(broadcast_if_small(_open_bins(binned, period)), ["feature", "bin"], "left")
+    merged = marked.select(period, "feature", "bin", F.when(F.col("is_open"), F.col("value")).alias("value"))
+    points = materialise(merged.groupBy(*merged.columns).count())
+    distances = _sweep(Ranges.sampled_from(points, ["feature", *_ORDER]).assign(points), period)
+    return distances.withColumn("feature", F.get(F.lit(list(features)), "feature"))
+
+
+def _open_bins(binned: DataFrame, period: str) -> DataFrame:
+    """The bins within which some period's gap could exceed its greatest gap at any bin's edge."""
+    cells = _cumulate(binned.groupBy("feature", "bin", period).count(), "bin", period)
+    own_low, own_high, past_low, past_high = (
+        F.col(f"{side}_{edge}") / F.col(side) for side in ("own", "past") for edge in ("before", "through")
+    )
+    at_edges = F.greatest(F.abs(own_low - past_low), F.abs(own_high - past_high))
+    at_most = F.greatest(own_high - past_low, past_high - own_low)
+    is_open = at_most > F.max(at_edges).over(Window.partitionBy("feature", period))
+    return cells.select("feature", "bin", is_open.alias("is_open")).where("is_open").distinct()
+
+
+def _sweep(points: DataFrame, period: str) -> DataFrame:
+    """The greatest gap, which lies at or just below one of the period's own points."""
+    cell = ["feature", RANGE, period]
+    ranges = _cumulate(points.groupBy(cell).agg(F.sum("count").alias("count")), RANGE, period)
+
+    def gap(edge: str) -> Column:
+        own, past = ((F.col(f"{side}_before") + F.col(f"{side}_{edge}")) / F.col(side) for side in ("own", "past"))
         return F.abs(own - past)
 
-    distances = swept.groupBy("_period", "feature").agg(
-        F.max("past").alias("baseline_count"),
-        F.max("own").alias("current_count"),
-        F.max(F.greatest(gap("below"), gap("up_to"))).alias("distance"),
+    return (
+        _within_ranges(points, period)
+        .join(ranges, cell)
+        .groupBy(period, "feature")
+        .agg(
+            F.max("past").alias("baseline_count"),
+            F.max("own").alias("current_count"),
+            F.max(F.greatest(gap("below"), gap("up_to"))).alias("distance"),
+        )
     )
-    name = F.get(F.lit(list(features)), "feature").alias("feature")
-    return distances.select("_period.*", name, "baseline_count", "current_count", "distance")
 
 
 def _past_count(period: str) -> Column:
@@ -43,27 +78,28 @@ def _past_count(period: str) -> Column:
 
 
 def _within_ranges(points: DataFrame, period: str) -> DataFrame:
-    """Per current value: how many of its own period's and of the past values in its range lie below and up to it."""
+    """Per point: how many of its own period's and of the past values in its range lie below it and up to it."""
     in_range = Window.partitionBy("feature", RANGE)
-    past_last = in_range.orderBy("value", F.col(period).asc_nulls_last())
-    placed = points.withColumns(
+    own_up_to = F.sum("count").over(Window.partitionBy("feature", RANGE, period).orderBy(*_ORDER))
+    return points.withColumns(
         {
-            "past_below": F.sum(_past_count(period)).over(past_last),
-            "past_up_to": F.sum(_past_count(period)).over(in_range.orderBy("value")),
+            "past_below": F.sum(_past_count(period)).over(in_range.orderBy(*_ORDER, F.asc_nulls_last(period))),
+            "past_up_to": F.sum(_past_count(period)).over(in_range.orderBy(*_ORDER)),
+            "own_up_to": own_up_to,
+            "own_below": own_up_to - F.col("count"),
         }
     )
-    own_up_to = F.sum("count").over(Window.partitionBy("feature", RANGE, period).orderBy("value"))
-    counts = {"own_up_to": own_up_to, "own_below": own_up_to - F.col("count"), "_period": F.struct(period)}
-    return placed.where(F.col(period).isNotNull()).withColumns(counts)
-
-
-def _before_ranges(points: DataFrame, period: str) -> DataFrame:
-    """Per period and range: its ``own`` and the ``past`` values overall, and how many lie in earlier ranges."""
-    cells = points.groupBy("feature", RANGE, period).agg(F.sum("count").alias("count"))
-    sides = {"own": (F.col("count"), ["feature", period]), "past": (_past_count(period), ["feature"])}
-    for name, (count, group) in sides.items():
-        ranges = Window.partitionBy(*group).orderBy(RANGE)
-        overall = F.sum(count).over(ranges.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        before = F.sum(count).over(ranges.rangeBetween(Window.unboundedPreceding, -1))
-        cells = cells.withColumns({name: overall, f"{name}_before": F.coalesce(before, F.lit(0))})
-    return cells.where(F.col("past") > 0).withColumn("_period", F.struct(period)).drop(period, "count")
+
+
+def _cumulate(cells: DataFrame, order: str, period: str) -> DataFrame:
+    """Per cell of a period: its ``own`` and the ``past`` values overall, ``_before`` the cell and ``_through`` it."""
+    sides = {"past": (_past_count(period), ["feature"]), "own": (F.col("count"), ["feature", period])}
+    ends = {"": Window.unboundedFollowing, "_before": -1, "_through": Window.currentRow}
+    sums = {
+        side + suffix: F.sum(count).over(
+            Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, end)
+        )
+        for side, (count, group) in sides.items()
+        for suffix, end in ends.items()
+    }
+    return cells.withColumns(sums).fillna(0, list(sums)).where(F.col(period).isNotNull() & (F.col("past") > 0))

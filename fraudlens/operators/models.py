@@ -32,10 +32,11 @@ TYPE_INDEX = "_type_idx"
 FOREST_FEATURES = ("step", *MONEY_COLUMNS, TYPE_INDEX)
 SERVING_FEATURES = ("step", TYPE_INDEX, *MONEY_COLUMNS)
 
-# The logistic baseline: inverse strength of the L2 penalty, iteration limit, convergence tolerance.
+# The logistic baseline: inverse strength of the L2 penalty, and iteration limit.
 LOGISTIC_C = 1.0
 LOGISTIC_ITERATIONS = 200
-LOGISTIC_TOLERANCE = 1e-12
+# Gives probabilities to about six digits. Asking for more can triple the passes over the rows.
+LOGISTIC_TOLERANCE = 1e-7
 
 MIN_TRAINING_TASKS = 8
 TRAINING_ROWS_PER_TASK = 1_000_000
@@ -57,6 +58,8 @@ class TrainingDataError(ValueError):
 
 @dataclass(frozen=True)
 class ForestSize:
+    """By default, the size of the forest that the scheduled training job fits."""
+
     num_trees: int = 50
     max_depth: int = 8
 
@@ -87,7 +90,9 @@ def fit_serving_forest(train: DataFrame, label: str, size: ForestSize = SERVING_
         return _fit_forest(rows, encoder, SERVING_FEATURES, label, size)
 
 
-def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+def fit_logistic(
+    train: DataFrame, features: Sequence[str], label: str, tolerance: float = LOGISTIC_TOLERANCE
+) -> PipelineModel:
     """Fit a logistic regression with balanced class weights on features scaled to unit spread.
 
     It minimises C times the weighted sum of log losses plus half the squared coefficients. Spark ML
@@ -111,7 +116,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Pipel
             regParam=1 / (LOGISTIC_C * total),
             standardization=False,
             maxIter=LOGISTIC_ITERATIONS,
-            tol=LOGISTIC_TOLERANCE,
+            tol=tolerance,
             **_CLASSIFIER_COLUMNS,
         )
         return PipelineModel([*encoders, _for_scoring(regression.fit(weighted))])

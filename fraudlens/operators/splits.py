@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.schemas import TRANSACTION_COLUMNS
 
+# The seed of all random choices, and the test shares of the forests and of the baseline.
 SEED = 42
 HOLDOUT_SHARE = 0.2
 STRATIFIED_SHARE = 0.25

@@ -9,13 +9,16 @@ from fraudlens.operators.requests import FEATURES_ROUTE, requests_on
 from fraudlens.sources.tables import literal_rows, load_table, table_path
 from fraudlens.sources.workspace import new_workspace
 
+# A tolerance at which the solver stops only when doubles allow no further progress.
+FULL_PRECISION = 1e-12
+
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scales and coefficients of the baseline fitted on all payments. No rows unless both classes occur."""
     table = _payments(data_dir)
     rows, features = table.read(spark)
     try:
-        terms = logistic_terms(fit_logistic(rows, features, table.label))
+        terms = logistic_terms(fit_logistic(rows, features, table.label, FULL_PRECISION))
     except TrainingDataError:
         terms = []
     return literal_rows(spark, terms, "term string, feature_scale double, coefficient double")

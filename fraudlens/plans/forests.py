@@ -1,5 +1,7 @@
 """Training, validating and applying the fraud forest on ``transactions``. Each query has its own registry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.jobs import training, validation
@@ -7,9 +9,10 @@ from fraudlens.jobs.scoring import score_table
 from fraudlens.operators.models import ForestSize, TrainingDataError
 from fraudlens.operators.versions import SKIP
 from fraudlens.plans.cleaning import write_cleaned_table
+from fraudlens.session import run_together
 from fraudlens.sources.tables import literal_rows, table_path
 from fraudlens.sources.workspace import new_workspace
-from fraudlens.stores.registry import ModelVersion, await_validation
+from fraudlens.stores.registry import ModelRegistry, ModelVersion, await_validation, promote_always
 
 FIRST_CHAMPION = ForestSize(num_trees=10, max_depth=2)
 # The last step that each retraining cycle sees; the final one sees all.
@@ -24,9 +27,12 @@ def register_production_forest(spark: SparkSession, data_dir: str) -> tuple[str,
 
 def register_rivals(spark: SparkSession, cleaned: str) -> tuple[str, ModelVersion]:
     """Fill a new registry with a small champion and a full-size challenger. Returns its location and the latter."""
-    registry = new_workspace(spark, "registry")
-    training.train_forest(spark, cleaned, registry, FIRST_CHAMPION)
-    return registry, training.train_forest(spark, cleaned, registry, policy=await_validation)
+    registry = ModelRegistry(spark, new_workspace(spark, "registry"))
+    models, runs = training.run_trials(spark, cleaned, [FIRST_CHAMPION, ForestSize()])
+    artifacts = run_together(spark, [partial(registry.save, model) for model in models])
+    champion, challenger = map(registry.register, runs, artifacts, (promote_always, await_validation))
+    registry.run_log.record([champion, challenger])
+    return registry.path, challenger
 
 
 def train_and_register_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,10 @@ class IncrementalTable:
         changes = self._scan(batches)
         return self._live(self._fold(changes) if len(batches) > 1 else changes)
 
+    def last_batch(self) -> DataFrame:
+        """The rows that the latest finished batch wrote. If it began a generation, those are all rows."""
+        return self._scan(self._generation()[1][-1:]).drop(BATCH_NUMBER)
+
     def last_label(self) -> str | None:
         """Label of the latest finished batch; None for a table that was never written."""
         return _last_label(self._generation()[1])

@@ -16,6 +16,7 @@ from fraudlens.functions.timestamps import from_epoch_micros
 from fraudlens.schemas import MESSAGE_LOG
 from fraudlens.sources.filesystem import Folder
 
+# Where a new subscriber may begin, and the most Kafka messages that a batch takes by default.
 START_POSITIONS = ("earliest", "latest")
 MESSAGES_PER_BATCH = 5_000
 # A Kafka message's id is its partition in the high bits and its offset in this many low bits.

@@ -21,16 +21,16 @@ from fraudlens.operators.alerts import (
     signals,
 )
 from fraudlens.operators.joins import table_diff
+from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.operators.series import Grid, in_stretches
 from fraudlens.sources.incremental import DELETED, IncrementalTable, keep_latest
-from fraudlens.sources.workspace import cached
 from fraudlens.streaming.running import Schedule, store_updates
 
 _STRETCH_KEY = [*POD_LABELS, "stretch"]
 _ALERT_KEY = ["cluster_name", "alert_name", "pod", "started_at"]
 _SIGNALS = (
     "cluster_name string, pod string, stretch bigint, "
-    f"ticks array<struct<tick timestamp_ntz, utilisation double, replicas double>>, {DELETED} boolean"
+    "ticks array<struct<tick timestamp_ntz, utilisation double, replicas double>>"
 )
 _ALERT = (
     "cluster_name string, alert_name string, pod string, severity string, started_at timestamp_ntz, "
@@ -53,28 +53,29 @@ def monitor_alerts(
     alerts = IncrementalTable(spark, f"{target}/alerts", _ALERT, keep_latest(_ALERT_KEY))
 
     def store(touched: DataFrame, batch_id: int) -> bool:
-        with cached(_evaluate(touched, rules, grid)) as evaluated:
-            is_new = stored_signals.append(evaluated, str(batch_id))
-            clusters = evaluated.select("cluster_name").distinct()
-            known, raised = (table.read().join(clusters, "cluster_name", "semi") for table in (stored_signals, alerts))
-            episodes = rule_episodes(known.select(*POD_LABELS, F.inline("ticks")), rules, grid)
-            alerts.append(_changes(raised, episodes.where(F.col("fired_at").isNotNull())), str(batch_id))
+        is_new = stored_signals.append(_evaluate(touched, rules, grid), str(batch_id))
+        clusters = broadcast_if_small(stored_signals.last_batch().select("cluster_name").distinct())
+        known, raised = (table.read().join(clusters, "cluster_name", "semi") for table in (stored_signals, alerts))
+        episodes = rule_episodes(known.select(*POD_LABELS, F.inline("ticks")), rules, grid)
+        alerts.append(_changes(raised, episodes.where(F.col("fired_at").isNotNull())), str(batch_id))
         return is_new
 
     held = F.collect_set(F.struct("is_counter", "at", "value")).alias("samples")
-    stretches = in_stretches(service.select(samples, rules), grid).groupBy(_STRETCH_KEY).agg(held)
+    ends_at = F.timestamp_micros(F.col("stretch") + grid.stretch_length)
+    placed = in_stretches(service.select(samples, rules), grid).withColumn("ends_at", ends_at)
+    stretches = schedule.with_watermark(placed, "ends_at").groupBy(*_STRETCH_KEY, "ends_at").agg(held)
     store_updates(stretches, store, checkpoint, schedule)
     return alerts.read().drop(DELETED)
 
 
 def _evaluate(stretches: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
-    """Per stretch, the ticks that meet some rule's condition. A stretch without any is marked deleted.
+    """Per stretch, the ticks that meet some rule's condition. An empty list withdraws earlier ones.
 
     Stretches are shuffled while still packed. Every later step keeps that partitioning.
     """
     samples = stretches.repartition(*_STRETCH_KEY).select(*_STRETCH_KEY, F.inline("samples"))
     ticks = F.collect_list(F.when(meets_a_condition(rules), F.struct("tick", "utilisation", "replicas")))
-    return signals(samples, grid).groupBy(_STRETCH_KEY).agg(ticks.alias("ticks"), (F.size(ticks) == 0).alias(DELETED))
+    return signals(samples, grid).groupBy(_STRETCH_KEY).agg(ticks.alias("ticks"))
 
 
 def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:

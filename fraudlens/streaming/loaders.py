@@ -42,7 +42,7 @@ def load_cleaned_messages(
     """Append the transactions that pass the cleaning rules to a table. A resent one is dropped, however late."""
     spark = messages.sparkSession
     Folder(spark, target).create()
-    cleaned = first_arrivals(acceptable_rows(decode_transactions(messages, kept=())), TRANSACTION_COLUMNS)
+    cleaned = first_arrivals(acceptable_rows(decode_transactions(messages, kept=())), TRANSACTION_COLUMNS, schedule)
     store_updates(cleaned, lambda batch, number: add_partition(batch, target, "batch", number), checkpoint, schedule)
     return spark.read.schema(TRANSACTION).parquet(target).select(*TRANSACTION_COLUMNS)
 

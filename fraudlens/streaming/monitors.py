@@ -1,7 +1,7 @@
 """Streams that keep tables of counts up to date, by event time.
 
-A row counts in its own period however late it arrives, so there are no watermarks. A batch writes only
-the periods that it touches. Each function returns its table so far.
+A row counts in its own period however late it arrives. A batch writes only the periods that it touches.
+Each function returns its table so far.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,7 +46,7 @@ def monitor_model_quality(
 ) -> DataFrame:
     """Confusion counts, recall and false-positive rate per run and day. A repeated prediction counts once."""
     dated = usable_predictions(predictions).withColumn("score_date", F.col("scored_at").cast("date"))
-    distinct = first_arrivals(dated, ["run_id", "example_id", "score_date", LABEL, SCORE])
+    distinct = first_arrivals(dated, ["run_id", "example_id", "score_date", LABEL, SCORE], schedule)
     count = partial(confusion_counts, by=["run_id", "score_date"])
     days = _keep_counts(distinct, count, COUNT_COLUMNS, target, checkpoint, schedule)
     counts = Confusion.from_columns()
@@ -57,7 +57,7 @@ def monitor_request_outcomes(
     requests: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Answered, failed and dropped requests per interval, over all callers. A repeated request counts once."""
-    distinct = first_arrivals(requests, ["request_id", "sent_at", "outcome"])
+    distinct = first_arrivals(requests, ["request_id", "sent_at", "outcome"], schedule)
     intervals = _keep_counts(distinct, count_outcomes, OUTCOME_COUNTS, target, checkpoint, schedule)
     return intervals.withColumn("ok_per_second", ok_per_second())
 

@@ -28,17 +28,26 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Schedule:
-    """Run a batch every ``trigger_interval`` for ``duration``; without one, work off what is there and stop."""
+    """Run a batch every ``trigger_interval`` for ``duration``; without one, work off what is there and stop.
+
+    By default a stream remembers every distinct row, so its results are exact however late a row or its
+    copy arrives. ``forget_after`` bounds that state, and the results stay exact for delays within it. It
+    cannot be switched on or off for an existing checkpoint.
+    """
 
     duration: timedelta | None = None
     trigger_interval: timedelta = timedelta(seconds=5)
+    forget_after: timedelta | None = None
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", checkpoint)
         if self.duration is None:
             return writer.trigger(availableNow=True).start()
-        milliseconds = self.trigger_interval // timedelta(milliseconds=1)
-        return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
+        return writer.trigger(processingTime=_interval(self.trigger_interval)).start()
+
+    def with_watermark(self, stream: DataFrame, column: str) -> DataFrame:
+        """Let state expire by a timestamp column, if ``forget_after`` is set."""
+        return stream if self.forget_after is None else stream.withWatermark(column, _interval(self.forget_after))
 
 
 class ProgressLog:
@@ -104,13 +113,20 @@ def store_updates(
         run_stream(updates.writeStream.outputMode("update").foreachBatch(handle), checkpoint, schedule)
 
 
-def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, columns: Sequence[str], schedule: Schedule = Schedule()) -> DataFrame:
     """For ``store_updates``: each distinct row once, in the batch that first brings it, however late.
 
     ``dropDuplicates`` would shuffle all copies of a row to one task. As an aggregation, copies are merged
-    before the shuffle. A row comes out whenever a batch touches it, and is new if no other batch has.
-    There is no watermark, so the state grows with the distinct rows.
+    before the shuffle. A row comes out whenever a batch touches it, and is new if no other batch has. A
+    schedule that forgets goes by arrival time, so it may let a very late copy pass but never loses a row.
     """
     stamped = stream.select(*columns, F.current_timestamp().alias("_batch_time"))
+    if schedule.forget_after is not None:
+        recent = schedule.with_watermark(stamped, "_batch_time")
+        return recent.dropDuplicatesWithinWatermark(list(columns)).drop("_batch_time")
     seen = stamped.groupBy(*columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{duration // timedelta(milliseconds=1)} milliseconds"

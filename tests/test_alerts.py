@@ -8,6 +8,7 @@ from fraudlens.operators.series import Selector, counter_rates
 from fraudlens.schemas import TABLES
 from fraudlens.streaming.alerts import monitor_alerts
 from fraudlens.streaming.replay import stream_parquet
+from fraudlens.streaming.running import Schedule
 from tests.support import assert_same_rows, frame, physical_plan, write_table
 
 
@@ -78,7 +79,9 @@ def test_all_rules_share_one_scan_and_need_no_join(spark, tmp_path):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
-def test_a_hold_survives_a_restart_and_a_late_sample_can_withdraw_the_alert(spark, tmp_path):
+@pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
+def test_a_hold_survives_a_restart_and_a_late_sample_can_withdraw_the_alert(spark, tmp_path, forget_after):
+    schedule = Schedule(forget_after=forget_after)
     samples = busy(0, 10)
     arrivals = [
         ([row for row in samples if row[-2] <= tick(7)], []),
@@ -88,5 +91,5 @@ def test_a_hold_survives_a_restart_and_a_late_sample_can_withdraw_the_alert(spar
     for number, (rows, expected) in enumerate(arrivals):
         write_table(tmp_path / "inbox" / str(number), "metric_samples", rows)
         stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["metric_samples"])
-        raised = monitor_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+        raised = monitor_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), schedule)
         assert_same_rows(raised.select("started_at", "ended_at"), expected)

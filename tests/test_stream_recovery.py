@@ -1,6 +1,6 @@
 """A stream that dies around a write must resume without losing or doubling anything."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -11,6 +11,7 @@ from fraudlens.schemas import TABLES
 from fraudlens.sources.incremental import IncrementalTable
 from fraudlens.streaming import loaders, monitors
 from fraudlens.streaming.replay import stream_parquet
+from fraudlens.streaming.running import Schedule
 from tests.support import as_json, assert_same_rows, transaction, write_table
 
 NOW, LONG_AGO = datetime(2024, 3, 30, 12), datetime(1970, 1, 1)
@@ -80,3 +81,14 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch, job, table,
         patch.setattr(loaders, "add_partition", dying(loaders.add_partition))
         run()
     assert_same_rows(run(), expected)
+
+
+@pytest.mark.parametrize(("forget_after", "counted"), [(timedelta(hours=1), 1), (timedelta(milliseconds=1), 2)])
+def test_a_stream_that_forgets_loses_no_row_but_may_count_an_old_copy(spark, tmp_path, forget_after, counted):
+    arrivals = [request(1, NOW, "ok"), request(2, LONG_AGO, "ok"), request(1, NOW, "ok")]
+    locations, schedule = (str(tmp_path / "output"), str(tmp_path / "checkpoint")), Schedule(forget_after=forget_after)
+    for number, row in enumerate(arrivals):
+        write_table(tmp_path / "inbox" / str(number), "scoring_requests", [row, row])
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["scoring_requests"])
+        intervals = monitors.monitor_request_outcomes(stream, *locations, schedule)
+    assert_same_rows(intervals.select("interval_start", "ok_count"), [(NOW, counted), (LONG_AGO, 1)])
