@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fraudlens.functions.numeric import as_column, flag
+from fraudlens.operators.partitioning import shuffle_width
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
 # Fewer rows than this are not worth sampling, and form one range.
 MIN_ROWS_TO_CUT = 10_000
-MIN_RANGES = 32
+# Ranges reach their tasks by hash, so a task needs several of them to get an even share.
+RANGES_PER_TASK = 8
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
@@ -44,7 +46,8 @@ class Ranges:
         total = rows.count()
         if total < MIN_ROWS_TO_CUT:
             return cls(F.struct(*_parts(position)), [])
-        depth = math.ceil(math.log2(min(max(total / ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)))
+        wanted = max(total / ROWS_PER_RANGE, RANGES_PER_TASK * shuffle_width(rows.sparkSession))
+        depth = math.ceil(math.log2(min(wanted, MAX_RANGES)))
         positions = rows.select(*_parts(position))
         sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / total), seed=0)
         drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()

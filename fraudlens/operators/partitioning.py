@@ -1,6 +1,6 @@
 """Keep work evenly shared among tasks, whether a table is small, hot in a few keys or full of copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
@@ -8,6 +8,11 @@ BROADCAST_BYTES = 16 << 20
 COPIES_PER_SHARE = 10_000
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A broadcast copy of narrow rows that prove to be few; otherwise the rows as they are.
 
@@ -36,7 +41,7 @@ def repeat_rows(counted: DataFrame, times: str, tasks: int | None = None) -> Dat
     session's shuffle width, because adaptive execution would size the step by its bytes before repeating.
     """
     columns = [name for name in counted.columns if name != times]
-    tasks = tasks or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or shuffle_width(counted.sparkSession)
     starts = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(COPIES_PER_SHARE)))
     shares = counted.where(F.col(times) > 0).withColumn("_start", starts).repartition(tasks, *columns, "_start")
     share = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_SHARE - 1, F.col(times)))

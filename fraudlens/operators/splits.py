@@ -12,8 +12,6 @@ from fraudlens.schemas import TRANSACTION_COLUMNS
 SEED = 42
 HOLDOUT_SHARE = 0.2
 STRATIFIED_SHARE = 0.25
-# A stratified split sorts one in 2 ** BUCKET_BITS rows of each class.
-BUCKET_BITS = 16
 
 
 def in_holdout(columns: Sequence[str] = TRANSACTION_COLUMNS, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
@@ -35,12 +33,13 @@ def with_stratified_split(
     """Add ``split`` to the labelled rows, so that exactly floor(share * n + 0.5) of each class of n are ``test``.
 
     Each row draws a hash of its unique ``key``, and a class's lowest draws are test. A histogram of the
-    draws shows which bucket holds the last test row; only that bucket is sorted, to find its draw. The
-    table is scanned three times but neither shuffled nor sorted, however large a class is.
+    draws shows which bucket holds the last test row; only that bucket is sorted, to find its draw. Both
+    hold about the square root of the rows, so the table is scanned but never shuffled or sorted.
     """
+    bucket_bits = max(1, rows.count().bit_length() // 2)
     draw = F.xxhash64(F.lit(seed), key)
     drawn = rows.where(F.col(label).isNotNull()).withColumns(
-        {"_draw": F.struct(draw.alias("hash"), key), "_bucket": F.shiftright(draw, 64 - BUCKET_BITS)}
+        {"_draw": F.struct(draw.alias("hash"), key), "_bucket": F.shiftright(draw, 64 - bucket_bits)}
     )
 
     whole_class = Window.partitionBy(label)

@@ -1,7 +1,6 @@
 import math
 from collections import Counter
 
-import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
@@ -31,9 +30,7 @@ def test_equal_values_with_different_bits_share_a_side(spark):
     assert splits.with_holdout_split(frame(spark, rows, "transactions")).distinct().count() == 100
 
 
-@pytest.mark.parametrize("bucket_bits", [2, splits.BUCKET_BITS])
-def test_the_stratified_split_takes_each_class_s_lowest_draws(spark, tmp_path, monkeypatch, bucket_bits):
-    monkeypatch.setattr(splits, "BUCKET_BITS", bucket_bits)
+def test_the_stratified_split_takes_each_class_s_lowest_draws(spark, tmp_path):
     labels = [0] * 1001 + [1] * 10 + [2] * 2 + [3] + [None] * 5
     write_table(tmp_path, "labelled_payments", [(key, NAN, None, 0.5, label) for key, label in enumerate(labels)])
     rows = stratified_split(spark, str(tmp_path)).orderBy(F.xxhash64(F.lit(splits.SEED), "transaction_id")).collect()
