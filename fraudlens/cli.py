@@ -87,6 +87,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "trigger": {"type": float, "default": 5.0, "help": "seconds between batches"},
     "forget-after": {"type": float, "default": None, "help": "hours of delay to keep state for; by default any"},
     "loads": {"type": int, "nargs": "+", "default": benchmark.LOADS, "help": "messages per second to offer"},
+    "load-seconds": {"type": float, "default": benchmark.LOAD_SECONDS, "help": "how long to offer each load"},
     "job": {"choices": tuple(TOPIC_STREAMS), "help": "what to do with the messages"},
     "table": {"choices": tuple(TABLE_STREAMS), "help": "which table the arriving files belong to"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -307,10 +308,10 @@ def _score_stream(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("benchmark", "input", "registry", "model-name", "loads")
+@_command("benchmark", "input", "registry", "model-name", "loads", "load-seconds")
 def _benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send a table through the stream scorer in real time, at rising loads."""
-    return benchmark.run_benchmark(spark, args.input, args.registry, args.model_name, args.loads)
+    return benchmark.run_benchmark(spark, args.input, args.registry, args.model_name, args.loads, args.load_seconds)
 
 
 @_command("follow-files", "input", "output", "checkpoint", "intake", *_SCHEDULE)

@@ -176,7 +176,9 @@ def _fit_forest(
     examples = assembler.transform(encoder.transform(rows)).select(
         "_features", F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES)
     )
-    forest = RandomForestClassifier(numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, **_CLASSIFIER_COLUMNS)
+    forest = RandomForestClassifier(
+        numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=True, **_CLASSIFIER_COLUMNS
+    )
     return PipelineModel([encoder, assembler, _for_scoring(forest.fit(examples))])
 
 

@@ -21,7 +21,7 @@ from fraudlens.streaming.replay import replay_rows
 from fraudlens.streaming.scorer import score_stream
 
 ROLLOVER_TIME = datetime(2024, 3, 31)
-BURSTS_PER_LOAD = 2
+SECONDS_PER_LOAD = 4.0
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,10 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_benchmark_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions sent through the running scorer at four loads, without the idle time between bursts."""
+    """The scorer's rates at four loads of a few seconds each, and then with all other transactions at once."""
     registry, _ = register_production_forest(spark, data_dir)
-    return run_benchmark(spark, table_path(data_dir, "transactions"), registry, bursts=BURSTS_PER_LOAD, real_time=False)
+    source = table_path(data_dir, "transactions")
+    return run_benchmark(spark, source, registry, load_seconds=SECONDS_PER_LOAD, burst_seconds=SECONDS_PER_LOAD / 2)
 
 
 def _predictions(spark: SparkSession, sink: FolderTopic) -> DataFrame:

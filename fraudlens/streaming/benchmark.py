@@ -1,4 +1,4 @@
-"""Run the publisher and the stream scorer together at rising loads, to see where a backlog would form."""
+"""Run the publisher and the stream scorer together at rising loads, to see where a backlog forms."""
 
 import math
 import time
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.messages import encode_transactions
+from fraudlens.operators.splits import SEED
 from fraudlens.operators.throughput import summarise_runs, with_ceiling
 from fraudlens.schemas import TABLES
 from fraudlens.sources.filesystem import Folder
@@ -20,8 +21,10 @@ from fraudlens.stores.registry import DEFAULT_MODEL
 from fraudlens.streaming.running import ProgressLog, Schedule
 from fraudlens.streaming.scorer import scoring_writer
 
-# The offered loads, in messages per second.
+# The offered loads in messages per second, how long each lasts, and the time between two bursts.
 LOADS = (50, 100, 200, 400)
+LOAD_SECONDS = 120.0
+BURST_SECONDS = 5.0
 
 
 def run_benchmark(
@@ -30,24 +33,23 @@ def run_benchmark(
     registry_path: str,
     model_name: str = DEFAULT_MODEL,
     loads: Sequence[int] = LOADS,
-    bursts: int | None = None,
-    real_time: bool = True,
+    load_seconds: float = LOAD_SECONDS,
+    burst_seconds: float = BURST_SECONDS,
 ) -> DataFrame:
-    """Send a whole transaction table through a running scorer, and return one row of rates per load.
+    """Send a whole transaction table through a running scorer, and return the measured rates per load.
 
-    The rows are shared among the loads so that all last equally long. A load is sent in ``bursts``, by
-    default one per trigger interval. Without ``real_time`` the next burst goes out as soon as the scorer
-    is idle, which skips the waiting but not the work. The input rate is a load's rows over its scheduled
-    length, and the processing rate is measured. Larger bursts (``burst_seconds``) dilute the fixed cost
-    of a batch, so compare only runs in which they are alike.
+    Each load is offered in real time for ``load_seconds``, or less if the table is too small for that. The
+    rows left over are then sent as fast as possible. That last run has a null ``offered_rps``, and its
+    processing rate is the load above which a backlog must form.
     """
     transactions = read_transactions(spark, source)
-    load_seconds = transactions.count() / sum(loads)
-    bursts = bursts or max(1, math.ceil(load_seconds / Schedule().trigger_interval.total_seconds()))
-    burst_seconds = load_seconds / bursts
+    row_count = transactions.count()
+    load_seconds = min(load_seconds, row_count / sum(loads))
+    bursts = max(1, math.ceil(load_seconds / burst_seconds))
 
     home = new_workspace(spark, "benchmark")
-    waiting = write_parquet(_with_turns(transactions, loads, bursts), f"{home}/waiting", partition_by=["load", "burst"])
+    turns = _with_turns(transactions, row_count, [load * load_seconds for load in loads], bursts)
+    waiting = write_parquet(turns, f"{home}/waiting", partition_by=["run", "burst"])
     topic = FolderTopic(Folder(spark, f"{home}/transactions").create().path)
     messages = topic.subscribe(spark, f"{home}/checkpoint", "earliest")
     writer = scoring_writer(messages, FolderTopic(f"{home}/predictions"), registry_path, model_name)
@@ -55,27 +57,27 @@ def run_benchmark(
 
     progress, records = ProgressLog(scorer), []
     try:
-        for number, load in enumerate(loads):
+        for run, load in enumerate([*loads, None]):
             batches, began = [], time.monotonic()
-            for burst in range(bursts):
-                topic.publish(encode_transactions(waiting.where((F.col("load") == number) & (F.col("burst") == burst))))
-                if real_time:
-                    time.sleep(max(0.0, began + (burst + 1) * burst_seconds - time.monotonic()))
-                if not real_time or burst == bursts - 1:
-                    scorer.processAllAvailable()
+            for burst in range(bursts if load else 1):
+                topic.publish(encode_transactions(waiting.where((F.col("run") == run) & (F.col("burst") == burst))))
+                if load:
+                    time.sleep(max(0.0, began + load_seconds * (burst + 1) / bursts - time.monotonic()))
                 batches += progress.new_batches()
-            sent = sum(batch["num_input"] for batch in batches)
-            offered = {"stream_id": number, "offered_rps": load}
-            records += [batch | offered | {"input_rps": sent / load_seconds} for batch in batches]
+            sending_seconds = time.monotonic() - began
+            scorer.processAllAvailable()
+            batches += progress.new_batches()
+            input_rps = sum(batch["num_input"] for batch in batches) / sending_seconds
+            records += [batch | {"stream_id": run, "offered_rps": load, "input_rps": input_rps} for batch in batches]
     finally:
         scorer.stop()
     summary = with_ceiling(summarise_runs(literal_rows(spark, records, TABLES["stream_progress"])))
-    return summary.drop("stream_id", "max_input_rps").withColumn("burst_seconds", F.lit(burst_seconds))
+    return summary.orderBy("stream_id").drop("stream_id", "max_input_rps")
 
 
-def _with_turns(rows: DataFrame, loads: Sequence[int], bursts: int) -> DataFrame:
-    """Deal the rows to the bursts in turn, and to the loads in proportion to their rates."""
-    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
-    slot = F.expr(f"_place div {bursts}") % sum(loads)
-    load = F.size(F.filter(F.lit(list(accumulate(loads))), lambda end: end <= slot))
-    return numbered.withColumns({"load": load, "burst": F.col("_place") % bursts}).drop("_place")
+def _with_turns(rows: DataFrame, row_count: int, run_sizes: Sequence[float], bursts: int) -> DataFrame:
+    """Deal the rows at random to runs of about those sizes and to their bursts. The rest are one last run."""
+    placed = rows.withColumns({"_place": F.rand(SEED) * row_count, "_moment": F.rand(SEED << 32)})
+    run = F.size(F.filter(F.lit(list(accumulate(run_sizes))), lambda end: end <= F.col("_place")))
+    burst = F.when(run < len(run_sizes), F.floor(F.col("_moment") * bursts)).otherwise(0)
+    return placed.select(*rows.columns, run.alias("run"), burst.alias("burst"))

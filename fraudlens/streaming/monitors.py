@@ -19,7 +19,7 @@ from fraudlens.operators.evaluation import LABEL, SCORE, confusion_counts, usabl
 from fraudlens.operators.messages import decode_transactions, event_second
 from fraudlens.operators.throughput import OUTCOME_COUNTS, count_outcomes, ok_per_second
 from fraudlens.sources.incremental import IncrementalTable, add_up, keep_latest
-from fraudlens.streaming.running import Schedule, first_arrivals, run_stream, store_updates
+from fraudlens.streaming.running import Schedule, first_arrivals, store_updates
 
 
 def monitor_hourly_fraud(

@@ -1,7 +1,5 @@
 import json
 
-import pytest
-
 from fraudlens.jobs.scoring import score_transaction_requests
 from fraudlens.operators.requests import parse_transaction_requests
 from fraudlens.plans import serving

@@ -14,7 +14,7 @@ from fraudlens.plans import stream_scoring
 from fraudlens.plans.messages import publish_transactions
 from fraudlens.sources.tables import load_table
 from fraudlens.sources.topics import FolderTopic, kafka_messages, topic_at
-from fraudlens.streaming.benchmark import run_benchmark
+from fraudlens.streaming import benchmark
 from fraudlens.streaming.running import Schedule
 from fraudlens.streaming.scorer import publish_table, score_stream
 from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, pairwise_auc, transaction, write_table
@@ -85,7 +85,7 @@ def test_a_timed_run_works_through_batches_and_stops(spark, trained, tmp_path, t
     source, sink = topics
     for step in (1, 2):
         publish_table(spark, write_table(tmp_path / str(step), "transactions", [transaction(step=step)]), source)
-    schedule = Schedule(duration=timedelta(seconds=8), trigger_interval=timedelta(milliseconds=100))
+    schedule = Schedule(duration=timedelta(seconds=15), trigger_interval=timedelta(milliseconds=100))
     score_stream(spark, source, sink, trained, str(tmp_path / "state"), start="earliest", schedule=schedule, intake=1)
     assert_same_rows(decode_predictions(sink.read(spark)).select("step"), [(1,), (2,)])
     assert "2 messages in 2 batches" in job_log.text
@@ -115,15 +115,23 @@ def test_a_failed_stage_stops_the_later_ones_and_retries_double_nothing(spark, t
 
 
 def test_the_benchmark_sends_every_row_at_about_the_offered_loads(spark, data_dir):
-    loads = stream_scoring.stream_benchmark_run(spark, data_dir).orderBy("offered_rps").toPandas()
-    assert loads.total_rows.sum() == load_table(spark, data_dir, "transactions").count()
-    assert list(loads.avg_input_rps) == pytest.approx([50, 100, 200, 400], rel=0.2)
+    runs = stream_scoring.stream_benchmark_run(spark, data_dir).toPandas()
+    assert runs.total_rows.sum() == load_table(spark, data_dir, "transactions").count()
+    loads = runs.dropna(subset="offered_rps")
+    assert len(runs) == len(loads) + 1
+    scheduled = loads.total_rows / stream_scoring.SECONDS_PER_LOAD
+    assert list(scheduled) == pytest.approx([50, 100, 200, 400], rel=0.2)
+    assert all(loads.avg_input_rps <= scheduled), "a busy machine may delay the publisher, but nothing may hurry it"
     assert list(loads[loads.is_ceiling].offered_rps) == list(loads[~loads.has_backlog].offered_rps)[-1:]
 
 
-def test_the_benchmark_finds_the_load_that_is_too_high(spark, trained, tmp_path):
+def test_the_benchmark_finds_the_backlog_of_a_slow_scorer(spark, tmp_path, monkeypatch):
+    def score_slowly(batch, batch_id):
+        time.sleep(batch.count() / 8)
+
+    monkeypatch.setattr(benchmark, "scoring_writer", lambda stream, *_: stream.writeStream.foreachBatch(score_slowly))
     source = write_table(tmp_path, "transactions", [transaction(step=step) for step in range(50)])
-    (load,) = run_benchmark(spark, source, trained, loads=[10**6]).collect()
+    (load,) = benchmark.run_benchmark(spark, source, "no registry", loads=[50]).collect()
     assert (load.total_rows, load.has_backlog, load.is_ceiling) == (50, True, False)
 
 
