@@ -18,8 +18,7 @@ from fraudlens.operators.partitioning import shuffle_width
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
-# Fewer rows than this are not worth sampling, and form one range.
-MIN_ROWS_TO_CUT = 10_000
+MIN_ROWS_PER_RANGE = 2_000
 # Ranges reach their tasks by hash, so a task needs several of them to get an even share.
 RANGES_PER_TASK = 8
 MAX_RANGES = 32_768
@@ -44,10 +43,11 @@ class Ranges:
     def sampled_from(cls, rows: DataFrame, position: Position) -> "Ranges":
         """Choose cuts from about ``SAMPLES_PER_RANGE`` positions per range, after counting the rows."""
         total = rows.count()
-        if total < MIN_ROWS_TO_CUT:
-            return cls(F.struct(*_parts(position)), [])
         wanted = max(total / ROWS_PER_RANGE, RANGES_PER_TASK * shuffle_width(rows.sparkSession))
-        depth = math.ceil(math.log2(min(wanted, MAX_RANGES)))
+        count = min(wanted, total // MIN_ROWS_PER_RANGE, MAX_RANGES)
+        if count < 2:
+            return cls(F.struct(*_parts(position)), [])
+        depth = math.ceil(math.log2(count))
         positions = rows.select(*_parts(position))
         sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / total), seed=0)
         drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()

@@ -82,13 +82,20 @@ class ProgressLog:
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, schedule: Schedule = Schedule()) -> list[dict[str, Any]]:
-    """Run a query to the end of its schedule and return its batches' progress. A failure is raised here."""
+    """Run a query to the end of its schedule and return its batches' progress. A failure is raised here.
+
+    A batch under way at the end may finish. Otherwise one that outlasts the duration would never commit.
+    """
     query = schedule.start(writer, checkpoint)
     deadline = time.monotonic() + (schedule.duration or timedelta.max).total_seconds()
     progress, batches = ProgressLog(query), []
     try:
         while (left := deadline - time.monotonic()) > 0.001 and not query.awaitTermination(min(left, POLL_SECONDS)):
             batches += progress.new_batches()
+        batches += progress.new_batches()
+        finished = len(batches)
+        while len(batches) == finished and query.status["isTriggerActive"] and not query.awaitTermination(0.1):
+            batches += progress.new_batches()
     finally:
         query.stop()
     return batches + progress.new_batches()

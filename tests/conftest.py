@@ -63,7 +63,7 @@ def forest(spark, trained):
 @pytest.fixture
 def many_ranges(monkeypatch):
     """Cut even a few rows into ranges, as happens to a large table."""
-    monkeypatch.setattr(ordering, "MIN_ROWS_TO_CUT", 1)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ import pytest
 
 from fraudlens import cli
 from fraudlens.jobs.mirror import read_mirror
+from fraudlens.sources.tables import load_table
 from fraudlens.sources.topics import FolderTopic
 from fraudlens.stores.registry import ModelRegistry
 from tests.support import CSV_HEADER, assert_same_rows, transaction, write_table
@@ -86,6 +87,16 @@ def test_baseline_commands(spark, run, read, tmp_path, capsys):
     assert ModelRegistry(spark, str(tmp_path / "registry")).versions().count() == 1
 
 
+def test_commands_on_stored_runs_and_predictions(spark, run, odd_dir, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.import_versions(load_table(spark, odd_dir, "model_versions"))
+    waiting = registry.versions().where("stage = 'None'").count()
+    assert run("gate --input {odd}/model_predictions.parquet --registry {tmp}/registry --gate-run 1") == 0
+    assert run("log-runs --input {odd}/model_versions.parquet --output {tmp}/registry/runs") == 0
+    assert registry.versions().where("stage = 'None'").count() < waiting
+    assert not registry.run_log.read().isEmpty()
+
+
 def test_any_ready_made_query_can_be_saved(run, read):
     assert run("query --name data_quality_report --data {odd} --save {tmp}/report") == 0
     assert read("report").count() == 18

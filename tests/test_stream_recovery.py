@@ -1,5 +1,6 @@
 """A stream that dies around a write must resume without losing or doubling anything."""
 
+import time
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,7 +12,7 @@ from fraudlens.schemas import TABLES
 from fraudlens.sources.incremental import IncrementalTable
 from fraudlens.streaming import loaders, monitors
 from fraudlens.streaming.replay import stream_parquet
-from fraudlens.streaming.running import Schedule
+from fraudlens.streaming.running import Schedule, run_stream
 from tests.support import as_json, assert_same_rows, transaction, write_table
 
 NOW, LONG_AGO = datetime(2024, 3, 30, 12), datetime(1970, 1, 1)
@@ -92,3 +93,11 @@ def test_a_stream_that_forgets_loses_no_row_but_may_count_an_old_copy(spark, tmp
         stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["scoring_requests"])
         intervals = monitors.monitor_request_outcomes(stream, *locations, schedule)
     assert_same_rows(intervals.select("interval_start", "ok_count"), [(NOW, counted), (LONG_AGO, 1)])
+
+
+def test_a_batch_that_outlasts_the_duration_still_commits(spark, tmp_path):
+    write_table(tmp_path / "inbox", "transactions", [transaction()])
+    stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["transactions"])
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: time.sleep(5 * batch.count()))
+    batches = run_stream(writer, str(tmp_path / "checkpoint"), Schedule(duration=timedelta(seconds=3)))
+    assert [batch["num_input"] for batch in batches] == [1]
