@@ -62,7 +62,8 @@ def train_serving_model(spark: SparkSession, source: str, registry_path: str) ->
     registry = ModelRegistry(spark, registry_path)
     params = {**asdict(SERVING_FOREST_SIZE), "rows_total": row_count, "label": "rule_label"}
     run = Run(run_id_for(None), SERVING_MODEL, None, params, {"positive_share": positive_share})
-    return registry.register(run, registry.save(fit_serving_forest(examples, "rule_label")), promote_always)
+    model = fit_serving_forest(examples, "rule_label", row_count=row_count)
+    return registry.register(run, registry.save(model), promote_always)
 
 
 def load_serving_model(spark: SparkSession, registry_path: str, training_source: str) -> PipelineModel:

@@ -86,7 +86,7 @@ def train_forest(
     if version is None:
         examples = read_examples(spark, source, last_step)
         split = _holdout(materialise(examples.limit(row_cap)) if row_cap > 0 else examples)
-        model = fit_forest(split.train, size)
+        model = fit_forest(split.train, size, LABEL, split.rows_train)
         artifact, metrics = run_together(spark, [partial(registry.save, model), partial(measure, model, split.test)])
         log.info("measured the forest on %d held-out rows: %s", split.rows_test, metrics)
         version = registry.register(Run(run_id, model_name, number, _params(size, split), metrics), artifact, policy)
@@ -99,7 +99,7 @@ def run_trials(
 ) -> tuple[list[PipelineModel], list[Run]]:
     """Fit and measure a forest of each size, side by side and on the same split. Nothing is registered."""
     split = _holdout(read_examples(spark, source))
-    models = fit_forests(split.train, sizes)
+    models = fit_forests(split.train, sizes, LABEL, split.rows_train)
     measured = run_together(spark, [partial(measure, model, split.test) for model in models])
     trials = zip(sizes, measured)
     return models, [Run(run_id_for(None), model_name, None, _params(size, split), metrics) for size, metrics in trials]
@@ -146,7 +146,9 @@ def backtest(
     def replay(cut: int, next_cut: int | None) -> dict[str, Any]:
         known = examples if next_cut is None else examples.where(F.col("step") <= next_cut)
         split = Split.of(known, F.col("step") > cut)
-        metrics = measure(fit_forest(split.train, size), split.test) if split.rows_train >= MIN_ROWS else {}
+        metrics = {}
+        if split.rows_train >= MIN_ROWS:
+            metrics = measure(fit_forest(split.train, size, LABEL, split.rows_train), split.test)
         return {"cut_step": cut, **split.sizes, **metrics, "recall": metrics.get("fraud_recall")}
 
     in_order = sorted(cuts)

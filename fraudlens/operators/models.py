@@ -67,26 +67,32 @@ class ForestSize:
 SERVING_FOREST_SIZE = ForestSize(num_trees=30)
 
 
-def fit_forests(train: DataFrame, sizes: Sequence[ForestSize], label: str = "isfraud") -> list[PipelineModel]:
-    """Fit an unweighted fraud forest of each size on the same rows.
+def fit_forests(
+    train: DataFrame, sizes: Sequence[ForestSize], label: str = "isfraud", row_count: int | None = None
+) -> list[PipelineModel]:
+    """Fit an unweighted fraud forest of each size on the same rows. Giving their ``row_count`` saves a scan.
 
     Types are indexed by falling frequency, with a spare index for null and unseen ones.
     """
-    with _laid_out(train.select("step", "type", *MONEY_COLUMNS, label)) as rows:
+    with _laid_out(train, label, row_count) as rows:
         encoder = StringIndexer(inputCol="type", outputCol=TYPE_INDEX, handleInvalid="keep").fit(rows)
         fit = partial(_fit_forest, rows, encoder, FOREST_FEATURES, label)
         return run_together(train.sparkSession, [partial(fit, size) for size in sizes])
 
 
-def fit_forest(train: DataFrame, size: ForestSize = ForestSize(), label: str = "isfraud") -> PipelineModel:
+def fit_forest(
+    train: DataFrame, size: ForestSize = ForestSize(), label: str = "isfraud", row_count: int | None = None
+) -> PipelineModel:
     """Fit one fraud forest."""
-    return fit_forests(train, [size], label)[0]
+    return fit_forests(train, [size], label, row_count)[0]
 
 
-def fit_serving_forest(train: DataFrame, label: str, size: ForestSize = SERVING_FOREST_SIZE) -> PipelineModel:
+def fit_serving_forest(
+    train: DataFrame, label: str, size: ForestSize = SERVING_FOREST_SIZE, row_count: int | None = None
+) -> PipelineModel:
     """Fit the scoring service's compact forest. Types have fixed codes, and an unknown one counts as the first."""
     encoder = SQLTransformer(statement=f"SELECT *, {fixed_index_sql('type', TYPES)} AS {TYPE_INDEX} FROM __THIS__")
-    with _laid_out(train.select("step", "type", *MONEY_COLUMNS, label)) as rows:
+    with _laid_out(train, label, row_count) as rows:
         return _fit_forest(rows, encoder, SERVING_FEATURES, label, size)
 
 
@@ -156,14 +162,15 @@ def score_valid(model: PipelineModel, parsed: DataFrame, numbers: Sequence[str],
 
 
 @contextmanager
-def _laid_out(rows: DataFrame) -> Iterator[DataFrame]:
+def _laid_out(train: DataFrame, label: str, row_count: int | None) -> Iterator[DataFrame]:
     """Cache the rows in partitions and an order that follow from their values alone.
 
     A forest draws its bootstrap samples by row position. With a fixed layout the same rows give the
     same model, whatever the input files, the cluster or the executors lost on the way. Equal rows are
     counted and then repeated, so that the copies of a very common one do not share a task.
     """
-    tasks = max(MIN_TRAINING_TASKS, math.ceil(rows.count() / TRAINING_ROWS_PER_TASK))
+    rows = train.select("step", "type", *MONEY_COLUMNS, label)
+    tasks = max(MIN_TRAINING_TASKS, math.ceil((row_count or rows.count()) / TRAINING_ROWS_PER_TASK))
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     with cached(repeat_rows(counted, "_copies", tasks).sortWithinPartitions(*rows.columns)) as stable:
         yield stable

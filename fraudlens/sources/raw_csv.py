@@ -23,9 +23,11 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     By default Spark lists each folder in a task of its own and gives a scan task at most 32 files, which
     would also leave a tiny output file for every 32 inputs.
     """
+    two_per_core = str(2 * spark.sparkContext.defaultParallelism)
     settings = {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.minPartitionNum": two_per_core,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": two_per_core,
     }
     return default_settings(spark, settings)
 

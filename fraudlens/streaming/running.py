@@ -94,7 +94,7 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, schedule: Schedule = S
             batches += progress.new_batches()
         batches += progress.new_batches()
         finished = len(batches)
-        while len(batches) == finished and query.status["isTriggerActive"] and not query.awaitTermination(0.1):
+        while len(batches) == finished and _is_busy(query) and not query.awaitTermination(0.1):
             batches += progress.new_batches()
     finally:
         query.stop()
@@ -135,5 +135,10 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str], schedule: Schedule
     return seen.where("_is_new").drop("_is_new")
 
 
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["isTriggerActive"] or status["message"].startswith("Initializing")
+
+
 def _interval(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
