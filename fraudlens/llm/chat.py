@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import as_column
-from fraudlens.llm.frames import lookup
+from fraudlens.operators.lookups import lookup
 from fraudlens.operators.ordering import Ranges, with_running
 from fraudlens.sources.workspace import materialise
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.frames import lookup
+from fraudlens.operators.lookups import lookup
 from fraudlens.sources.workspace import materialise
 
 LINKS_PER_TASK = 500_000

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.llm.frames import digest, lookup, spare_names
+from fraudlens.llm.frames import digest
+from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.operators.partitioning import COPIES_PER_SHARE, shuffle_width
 from fraudlens.sources.workspace import materialise
 

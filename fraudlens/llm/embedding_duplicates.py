@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import mix, spread
 from fraudlens.llm.components import connected_components, merge_labels
-from fraudlens.llm.frames import broadcast_model, digest, lookup, spare_names
+from fraudlens.llm.frames import broadcast_model, digest
+from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
 

@@ -1,38 +1,16 @@
-"""Joins and broadcasts that stay bounded, on tables whose other columns may have any name and type."""
+"""Digests that stand for rows in a shuffle, and models that reach every task."""
 
-import itertools
 import pickle
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fraudlens.functions.numeric import as_column
-from fraudlens.operators.partitioning import shuffle_width
-
-BROADCAST_TABLE_BYTES = 32 << 20
 BROADCAST_MODEL_BYTES = 256 << 20
-HOT_KEYS = 4096
-ROWS_PER_SALT = 1000
 
 Model = TypeVar("Model")
-_serials = itertools.count()
-
-
-def spare_names(rows: DataFrame, count: int) -> list[str]:
-    """Names for working columns that were not handed out before and that the rows do not use in any case."""
-    taken = {name.lower() for name in rows.columns}
-    return list(itertools.islice((name for n in _serials if (name := f"_work{n}") not in taken), count))
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    (name,) = spare_names(rows, 1)
-    rows = rows.withColumn(name, struct)
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
 def digest(*values: Column | str) -> Column:
@@ -47,58 +25,3 @@ def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
         raise ValueError(f"a model of {len(payload):,} bytes is too large to broadcast")
     variable = spark.sparkContext.broadcast(payload)
     return lambda: pickle.loads(variable.value)
-
-
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored table on the executors, before any of it is collected."""
-    size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0]
-    return (size or 0) <= BROADCAST_TABLE_BYTES
-
-
-def _bytes_of(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
-    content = F.lit(0).cast("bigint")
-    if isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
-    elif isinstance(kind, (T.StringType, T.BinaryType)):
-        content = content + F.octet_length(value)
-    return 8 + F.coalesce(content, F.lit(0))
-
-
-def lookup(rows: DataFrame, key: Column | str, stored: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
-    """Join rows by ``key`` to the first column of a stored table, and add its other columns.
-
-    A table that proves small is broadcast. Otherwise both sides are shuffled, and the rows of the hottest
-    keys are salted over many tasks. ``skewed=False`` saves the search for those where keys do not repeat.
-    """
-    key_name, found, salt = spare_names(rows, 3)
-    rows = rows.withColumn(key_name, as_column(key))
-    table = stored.select(F.col(stored.columns[0]).alias(key_name), F.struct(*stored.columns[1:]).alias(found))
-    if fits_broadcast(stored):
-        joined = rows.join(F.broadcast(table), key_name, how)
-    elif skewed:
-        joined = _salted_join(rows, table, key_name, salt, how)
-    else:
-        joined = rows.join(table, key_name, how)
-    return with_fields(joined, F.col(found)).drop(key_name, found, salt)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt: str, how: str) -> DataFrame:
-    spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > ROWS_PER_SALT)
-    hottest = counts.orderBy(F.desc("count"), "hash").limit(HOT_KEYS).collect()
-    if not hottest:
-        return rows.join(table, key, how)
-
-    # Shares are powers of four, so that a few set lookups tell a key's share.
-    salts = F.lit(1)
-    for share in (4**n for n in range(1, 10)):
-        hashes = [row["hash"] for row in hottest if share // 4 < row["count"] / ROWS_PER_SALT]
-        if hashes:
-            is_listed = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
-            salts = F.when(is_listed, min(share, 4 * shuffle_width(spark))).otherwise(salts)
-    # The partition number spreads even identical rows, and a retried task gives each row the same salt.
-    numbers = [rows[n] for n, field in enumerate(rows.schema) if isinstance(field.dataType, T.IntegralType)]
-    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
-    return salted.join(table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [key, salt], how)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import run_bounds
-from fraudlens.llm.frames import broadcast_model, with_fields
+from fraudlens.llm.frames import broadcast_model
 from fraudlens.llm.text import GAP, Alphabet, Sequences, characters, folding, per_text, text_groups, utf8
+from fraudlens.operators.lookups import with_fields
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import as_column
 from fraudlens.llm.copies import seeded_draw, stand_ins, with_decisions
-from fraudlens.llm.frames import lookup, spare_names, with_fields
+from fraudlens.operators.lookups import lookup, spare_names, with_fields
 from fraudlens.operators.ordering import Ranges, with_rank, with_running
 from fraudlens.sources.workspace import materialise
 

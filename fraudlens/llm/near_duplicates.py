@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.copies import has_repeats, one_row_per
-from fraudlens.llm.frames import digest, lookup, spare_names, with_fields
+from fraudlens.llm.frames import digest
 from fraudlens.llm.order_minhash import OrderMinHash
 from fraudlens.llm.text import WordReader, per_text, shingles, text_groups, utf8
+from fraudlens.operators.lookups import lookup, spare_names, with_fields
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import mix
-from fraudlens.llm.frames import broadcast_model, with_fields
+from fraudlens.llm.frames import broadcast_model
 from fraudlens.llm.text import Alphabet, WordReader, characters, per_text, utf8
+from fraudlens.operators.lookups import with_fields
 from fraudlens.sources.workspace import materialise
 
 TERM_BITS = 22

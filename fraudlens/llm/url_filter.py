@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm.frames import fits_broadcast, lookup, spare_names
+from fraudlens.operators.lookups import fits_broadcast, lookup, spare_names
 from fraudlens.sources.workspace import materialise
 
 ALLOW, BLOCK = "allow", "block"
