@@ -192,9 +192,10 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
             similar = list(map(method.are_similar, kmers(batch["text_a"]), kmers(batch["text_b"])))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    # Pairs are a few bytes each, so adaptive execution would leave the alignments to one task.
-    pairs = materialise(pairs.distinct()).repartition(shuffle_width(pairs.sparkSession), "a", "b")
+    pairs = materialise(pairs.distinct())
+    involved = materialise(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count())
+    needed = lookup(texts, "node", involved, skewed=False).drop("count")
     for side in "ab":
-        pairs = lookup(pairs, side, texts.toDF("node", f"text_{side}", f"sketches_{side}"))
+        pairs = lookup(pairs, side, needed.toDF("node", f"text_{side}", f"sketches_{side}"), may_broadcast=False)
     candidates = pairs.where(F.arrays_overlap("sketches_a", "sketches_b")).select("a", "b", "text_a", "text_b")
     return materialise(candidates.mapInArrow(align, "a bigint, b bigint"))
