@@ -22,6 +22,11 @@ def spare_names(rows: DataFrame, count: int) -> list[str]:
     return list(itertools.islice((name for n in _serials if (name := f"_work{n}") not in taken), count))
 
 
+def column_of(field: T.StructField) -> Column:
+    """A field's column, also if its name has dots or backticks."""
+    return F.col(f"`{field.name.replace('`', '``')}`")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     (name,) = spare_names(rows, 1)
@@ -87,6 +92,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt: str, how: st
             is_listed = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
             salts = F.when(is_listed, min(share, 4 * shuffle_width(spark))).otherwise(salts)
     # The partition number spreads even identical rows, and a retried task gives each row the same salt.
-    numbers = [rows[n] for n, field in enumerate(rows.schema) if isinstance(field.dataType, T.IntegralType)]
+    numbers = [column_of(field) for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
     salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
     return salted.join(table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [key, salt], how)
