@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlens.llm.frames import digest
-from fraudlens.operators.lookups import lookup, spare_names
+from fraudlens.operators.lookups import column_of, lookup, spare_names
 from fraudlens.operators.partitioning import COPIES_PER_SHARE, shuffle_width
 from fraudlens.sources.workspace import materialise
 
@@ -16,8 +16,8 @@ _EXACT_JSON = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-
 def row_digest(rows: DataFrame) -> Column:
     """A digest that two rows share only if they are equal in every column."""
     values = [
-        F.to_json(F.struct(rows[n]), _EXACT_JSON) if isinstance(field.dataType, _NESTED) else rows[n]
-        for n, field in enumerate(rows.schema)
+        F.to_json(F.struct(column_of(field)), _EXACT_JSON) if isinstance(field.dataType, _NESTED) else column_of(field)
+        for field in rows.schema
     ]
     return digest(*values, *(value.isNull() for value in values))
 
