@@ -1,11 +1,13 @@
 """The JSON messages of the stream scorer. The same functions serve batch and streaming frames."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from fraudlens.functions.json_objects import is_quoted, parse_object
 from fraudlens.functions.timestamps import epoch_micros, from_epoch_micros
 from fraudlens.operators.profiling import QUANTILE_ACCURACY
 from fraudlens.schemas import WIRE_TRANSACTION
@@ -92,10 +94,20 @@ def _column_name(member: StructField) -> str:
 
 def _encode(rows: DataFrame, message: StructType) -> DataFrame:
     members = (F.col(_column_name(member)).cast(member.dataType).alias(member.name) for member in message)
-    return rows.select(F.to_json(F.struct(*members), {"ignoreNullFields": "true"}).alias("value"))
+    text = F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+    # Spark writes an infinity as a string, which is no number to a reader. A number beyond all doubles is one.
+    doubles = "|".join(member.name for member in message if isinstance(member.dataType, DoubleType))
+    return rows.select(F.regexp_replace(text, f'"({doubles})":"(-?)Infinity"', r'"$1":$2\1e999').alias("value"))
 
 
 def _decode(messages: DataFrame, message: StructType, kept: Sequence[str]) -> DataFrame:
-    parsed = F.from_json("value", message, {"allowSingleQuotes": "false"})
+    def column(member: StructField) -> Column:
+        value = F.col("_members")[member.name]
+        if isinstance(member.dataType, DoubleType):
+            # Spark also reads the strings "Infinity" and "+INF" as numbers.
+            value = F.when(F.when(F.abs(value) == math.inf, is_quoted("value", member.name)), None).otherwise(value)
+        return value.alias(_column_name(member))
+
     # Filters are not pushed through a generator. Through a projection, each would parse the JSON again.
-    return messages.select(*kept, F.inline(F.array(parsed)).alias(*map(_column_name, message)))
+    parsed = messages.withColumn("_members", F.explode(F.array(parse_object("value", message))))
+    return parsed.select(*kept, *map(column, message))

@@ -1,15 +1,16 @@
 """Validate the JSON bodies of scoring requests, a whole table at a time.
 
-Each body is parsed once, inside the JVM. Numeric members are read as their text, since ``7`` and ``"7"``
-both pass. Other members are read as variants, which keep their JSON type.
+A body is parsed once, inside the JVM, and its members are read as their text, since ``7`` and ``"7"`` both pass
+for a number. Only a text member that looks like some other JSON value is parsed again, to tell which it is.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from fraudlens.functions.json_objects import is_quoted, parse_object
 from fraudlens.functions.numeric import DECIMAL_NUMBER, is_finite
 from fraudlens.schemas import WIRE_TRANSACTION
 
@@ -20,7 +21,7 @@ MALFORMED = "body:malformed"
 # A transaction request has every member of a transaction but the two labels.
 REQUEST_FIELDS = tuple(field for field in WIRE_TRANSACTION if field.name not in ("isFraud", "isFlaggedFraud"))
 
-_UNPARSED = "_unparsed"
+_LIKE_ANOTHER_VALUE = r"^(?:[-+\d\[{]|(?:true|false|NaN|Infinity)\z)"
 
 
 def requests_on(log: DataFrame, route: str) -> DataFrame:
@@ -34,11 +35,11 @@ def parse_transaction_requests(requests: DataFrame, fields: Sequence[StructField
     ``errors`` lists ``field:problem`` pairs, joined by commas, and is empty for a valid request. The
     problems are ``missing``, ``wrong_type`` and ``negative``. Numbers may be sent as strings.
     """
-    members = _with_members(requests, {field.name: "variant" if _is_text(field) else "string" for field in fields})
-    values = {field.name.lower(): (_text if _is_text(field) else _number)(_member(field.name)) for field in fields}
+    members = _with_members(requests, {field.name: "string" for field in fields})
+    values = {field.name.lower(): _value(field) for field in fields}
     problems = [F.concat(F.lit(f"{field.name}:"), _problem(field)) for field in fields]
     errors = F.when(_is_malformed(), MALFORMED).otherwise(F.concat_ws(",", *problems))
-    return members.withColumns(values).withColumn("errors", errors).drop("_members")
+    return members.withColumns(values).withColumn("errors", errors).drop("body", "_members")
 
 
 def parse_feature_lists(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -53,13 +54,12 @@ def parse_feature_lists(requests: DataFrame, features: Sequence[str]) -> DataFra
         .otherwise("")
     )
     values = {name: F.get("_numbers", place) for place, name in enumerate(features)}
-    return members.withColumns({**values, "errors": errors}).drop("_members", "_numbers")
+    return members.withColumns({**values, "errors": errors}).drop("body", "_members", "_numbers")
 
 
 def _with_members(requests: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _UNPARSED: "string"}.items())
-    options = {"columnNameOfCorruptRecord": _UNPARSED, "allowSingleQuotes": "false"}
-    return requests.withColumn("_members", F.from_json("body", schema, options)).drop("body")
+    members = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    return requests.withColumn("_members", parse_object("body", members, strict=True))
 
 
 def _member(name: str) -> Column:
@@ -71,16 +71,19 @@ def _is_text(field: StructField) -> bool:
 
 
 def _is_malformed() -> Column:
-    return F.col("_members").isNull() | _member(_UNPARSED).isNotNull()
+    return F.col("_members").isNull()
 
 
 def _is_missing(variant: Column) -> Column:
     return variant.isNull() | F.is_variant_null(variant)
 
 
-def _text(variant: Column) -> Column:
-    """The content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
+def _value(field: StructField) -> Column:
+    """A member as a number, or for a text field the content of a JSON string; null for any other value."""
+    text = _member(field.name)
+    if not _is_text(field):
+        return _number(text)
+    return F.when(~text.rlike(_LIKE_ANOTHER_VALUE), text).when(is_quoted("body", field.name), text)
 
 
 def _number(text: Column) -> Column:
@@ -91,7 +94,7 @@ def _number(text: Column) -> Column:
 def _problem(field: StructField) -> Column:
     member, value = _member(field.name), F.col(field.name.lower())
     if _is_text(field):
-        return F.when(_is_missing(member), "missing").when(value.isNull(), "wrong_type")
+        return F.when(member.isNull(), "missing").when(value.isNull(), "wrong_type")
     is_right_kind = is_finite(value)
     if isinstance(field.dataType, IntegralType):
         is_right_kind &= value == F.rint(value)
