@@ -132,15 +132,25 @@ class FeatureRequest:
 
 
 def with_latest_records(
-    lookups: DataFrame, histories: Mapping[str, DataFrame], wanted: Mapping[FeatureView, Sequence[str]], time: str
+    lookups: DataFrame,
+    histories: Mapping[str, DataFrame],
+    wanted: Mapping[FeatureView, Sequence[str]],
+    time: str,
+    needs_expired: bool = True,
 ) -> DataFrame:
-    """Add, under each view's name, its latest record at or before the lookup's time, however old."""
-    records = {
-        view.name: histories[view.name].select(
-            *view.keys, view.record(features).alias(view.name), F.col(view.event_time).alias(time)
-        )
-        for view, features in wanted.items()
-    }
+    """Add, under each view's name, its latest record at or before the lookup's time, however old.
+
+    The span of the lookups' times is pushed into the histories' scans, so nothing after the last lookup is
+    read. Unless the caller ``needs_expired`` records, neither is anything that expired before the first.
+    """
+    first, last = lookups.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    earliest, latest = (F.lit(bound).cast(lookups.schema[time].dataType) for bound in (first, last))
+    records = {}
+    for view, features in wanted.items():
+        moment = F.col(view.event_time)
+        is_needed = moment <= latest if needs_expired else moment.between(earliest - F.lit(view.ttl), latest)
+        needed = histories[view.name].where(is_needed)
+        records[view.name] = needed.select(*view.keys, view.record(features).alias(view.name), moment.alias(time))
     return as_of_join(lookups, records, _shared_keys(list(wanted)), time)
 
 
@@ -149,7 +159,7 @@ def with_records_in_force(
 ) -> DataFrame:
     """Like ``with_latest_records``, but a record that has outlived its view's TTL is null."""
     in_force = {view.name: unexpired(F.col(view.name), view, time) for view in wanted}
-    return with_latest_records(lookups, histories, wanted, time).withColumns(in_force)
+    return with_latest_records(lookups, histories, wanted, time, needs_expired=False).withColumns(in_force)
 
 
 def unexpired(record: Column, view: FeatureView, time: str) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fraudlens.operators.feature_audit import late_matches
 from fraudlens.operators.features import DerivedView, FeatureRequest, FeatureView, snapshot
 from fraudlens.operators.taxi_features import EFFICIENCY, STORED_VIEWS, TRIP_STATS, VIEWS
+from fraudlens.session import default_settings
 from fraudlens.sources.tables import load_table
 from fraudlens.stores.feature_store import FeatureStore
-from tests.support import NAN, as_tuples, assert_same_rows, frame, physical_plan
+from tests.support import NAN, as_tuples, assert_same_rows, frame, physical_plan, write_table
 
 TICK = timedelta(microseconds=1)
 HISTORY = "id int, event_timestamp timestamp_ntz, created timestamp_ntz, x int"
@@ -115,3 +116,15 @@ def test_only_the_requested_features_and_times_are_read(spark, data_dir):
     assert "conv_rate" in plan and "acc_rate" not in plan and "total_trips" not in plan
     plan = physical_plan(snapshot(histories[TRIP_STATS.name], TRIP_STATS, day(15)))
     assert "GreaterThanOrEqual(event_timestamp" in plan
+
+
+def test_the_span_of_the_lookups_is_pushed_into_the_scan_of_the_history(spark, tmp_path):
+    history = spark.read.parquet(write_table(tmp_path, TRIP_STATS.name, [(1, day(3), day(3), 5, 1.0, 1.0, 4.0)]))
+    lookups = frame(spark, [(1, day(10)), (1, day(11)), (1, None)], "driver_lookups")
+    request = FeatureRequest(VIEWS, ["driver_trip_stats:total_trips"])
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = request.historical(lookups, {TRIP_STATS.name: history})
+        scans = [line.partition("PushedFilters")[2] for line in physical_plan(found).splitlines() if "FileScan" in line]
+    bounds = "GreaterThanOrEqual(event_timestamp,2024-03-03T00:00)", "LessThanOrEqual(event_timestamp,2024-03-11T00:00)"
+    assert scans and all(bound in scan for bound in bounds for scan in scans)
+    assert_same_rows(found, [(1, day(10), 5), (1, day(11), None), (1, None, None)])
