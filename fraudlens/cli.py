@@ -4,15 +4,18 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from fractions import Fraction
 from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.jobs import baseline, cleaning, end_to_end, ingest, mirror, scoring, training, validation
+from fraudlens.jobs import balancing, baseline, cleaning, end_to_end, ingest, mirror, scoring, training, tuning, validation
 from fraudlens.operators.comparison import ALPHA, RESAMPLES
+from fraudlens.operators.evaluation import Targets
 from fraudlens.operators.features import FeatureRequest, all_features
 from fraudlens.operators.models import ForestSize
 from fraudlens.operators.requests import FEATURES_ROUTE, TRANSACTION_ROUTE, requests_on
@@ -26,7 +29,7 @@ from fraudlens.sources.topics import START_POSITIONS, RecordedTopic, Sink, Sourc
 from fraudlens.stores.feature_store import FeatureStore
 from fraudlens.stores.registry import DEFAULT_MODEL, await_validation, promote_if_better
 from fraudlens.stores.run_log import RunLog
-from fraudlens.streaming import alerts, benchmark, loaders, monitors, scorer
+from fraudlens.streaming import alerts, loaders, monitors, scorer
 from fraudlens.streaming.replay import stream_parquet
 from fraudlens.streaming.running import Schedule
 
@@ -60,7 +63,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "home": {"help": "folder for the cleaned table, the registry and the checkpoint"},
     "format": {"choices": INPUT_FORMATS, "default": "auto", "help": "auto means Parquet if the path has that word"},
     "mode": {"choices": WRITE_MODES, "default": "overwrite", "help": "what to do if the output exists"},
-    "prefix": {"default": "", "help": "mirror only the archived paths that start with this, and cut it off"},
+    "mirror": {"help": "location of the mirror of raw files"},
+    "prefix": {"default": "", "help": "mirror only the paths that start with this, and cut it off"},
     "delivery": {"type": int, "help": "number of the delivery"},
     "end": {"type": datetime.fromisoformat, "help": "end time of the load, in UTC"},
     "rebuild": {"action": "store_true", "default": False, "help": "replace the snapshots instead of upserting"},
@@ -72,6 +76,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "depth": {"type": int, "default": ForestSize.max_depth, "help": "greatest depth of a tree"},
     "row-cap": {"type": int, "default": 0, "help": "use at most this many rows; 0 means all"},
     "as-challenger": {"action": "store_true", "default": False, "help": "leave the decision to the validation job"},
+    "target-recall": {"type": Fraction, "default": Targets.min_recall, "help": "share of frauds to catch"},
+    "key-file": {"type": Path, "help": "file that holds the secret key of the account tokens"},
     "run-key": {"default": None, "help": "names the run, so that a retry registers no second version"},
     "gate-run": {"type": int, "help": "number of the run, so that a retry applies the same decisions"},
     "resamples": {"type": int, "default": RESAMPLES, "help": "number of bootstrap resamples"},
@@ -86,8 +92,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "duration": {"type": float, "default": 180.0, "help": "seconds to run; 0 works off what is there and stops"},
     "trigger": {"type": float, "default": 5.0, "help": "seconds between batches"},
     "forget-after": {"type": float, "default": None, "help": "hours of delay to keep state for; by default any"},
-    "loads": {"type": int, "nargs": "+", "default": benchmark.LOADS, "help": "messages per second to offer"},
-    "load-seconds": {"type": float, "default": benchmark.LOAD_SECONDS, "help": "how long to offer each load"},
+    "state-partitions": {"type": int, "default": None, "help": "parts of a new stream's state; else the shuffle width"},
     "job": {"choices": tuple(TOPIC_STREAMS), "help": "what to do with the messages"},
     "table": {"choices": tuple(TABLE_STREAMS), "help": "which table the arriving files belong to"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -95,6 +100,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 _TOPIC_INPUT = ("source", "recorded", "kafka-options")
 _SCHEDULE = ("duration", "trigger")
+_STATE = ("forget-after", "state-partitions")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -132,10 +138,28 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command("mirror", "input", "output", "prefix")
+@_command("mirror", "input", "output", "prefix", "format")
 def _mirror(spark: SparkSession, args: Namespace) -> None:
-    """Bring a mirror in line with a file archive."""
-    mirror.sync_mirror(spark, args.input, args.output, args.prefix)
+    """Bring a mirror in line with a folder of CSV files or a Parquet archive of them."""
+    mirror.sync_mirror(spark, args.input, args.output, args.prefix, args.format)
+
+
+@_command("land-mirror", "mirror", "output")
+def _land_mirror(spark: SparkSession, args: Namespace) -> None:
+    """Bring a typed table up to date from the days that have changed in a mirror."""
+    ingest.land_mirror(spark, args.mirror, args.output)
+
+
+@_command("ingest", "input", "mirror", "output", "prefix", "format")
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Sync a mirror with its source, then bring the typed table up to date from it."""
+    ingest.mirror_and_land(spark, args.input, args.mirror, args.output, args.prefix, args.format)
+
+
+@_command("quarantine-lines", "input", "output")
+def _quarantine_lines(spark: SparkSession, args: Namespace) -> None:
+    """Write the raw CSV lines that do not fit the schema, with their file and faults."""
+    ingest.quarantine_lines(spark, args.input, args.output)
 
 
 @_command("land", "input", "output")
@@ -150,6 +174,13 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     cleaning.clean_table(spark, args.input, args.output, args.format, args.mode)
 
 
+@_command("pseudonymise", "input", "output", "key-file", "format")
+def _pseudonymise(spark: SparkSession, args: Namespace) -> None:
+    """Clean raw transactions into a table that has keyed tokens for account names."""
+    key = args.key_file.read_bytes().rstrip(b"\r\n")
+    cleaning.pseudonymise_table(spark, args.input, args.output, key, args.format)
+
+
 @_command("quarantine", "input", "output", "format")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Write the rows that cleaning removes, with the reason."""
@@ -192,13 +223,31 @@ def _lookup_features(spark: SparkSession, args: Namespace) -> None:
 @_command("train-baseline", "input", "registry", "label", "key")
 def _train_baseline(spark: SparkSession, args: Namespace) -> None:
     """Train, report on and save the logistic baseline."""
-    baseline.train_baseline(spark, baseline.NumericTable(args.input, args.label, args.key), args.registry)
+    baseline.train_baseline(spark, _numeric_table(args), args.registry)
 
 
 @_command("evaluate-baseline", "input", "registry", "label", "key")
 def _evaluate_baseline(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the saved baseline on a whole table."""
-    return baseline.evaluate_baseline(spark, baseline.NumericTable(args.input, args.label, args.key), args.registry)
+    return baseline.evaluate_baseline(spark, _numeric_table(args), args.registry)
+
+
+@_command("undersample", "input", "output", "label", "key")
+def _undersample(spark: SparkSession, args: Namespace) -> None:
+    """Write the rare class of a numeric table with an equally large sample of the other."""
+    balancing.undersample_table(spark, _numeric_table(args), args.output)
+
+
+@_command("oversample", "input", "output", "label", "key")
+def _oversample(spark: SparkSession, args: Namespace) -> None:
+    """Write a numeric table together with the synthetic frauds that balance it."""
+    balancing.oversample_table(spark, _numeric_table(args), args.output)
+
+
+@_command("compare-balancing", "input", "registry", "label", "key")
+def _compare_balancing(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Try four ways of balancing for the baseline and register the best as a challenger."""
+    return balancing.compare_strategies(spark, _numeric_table(args), args.registry)
 
 
 @_command("train", "input", "registry", "model-name", "trees", "depth", "row-cap", "as-challenger", "run-key")
@@ -235,6 +284,19 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.search_forest_sizes(spark, args.input, args.registry, model_name=args.model_name)
 
 
+@_command("compare-families", "input", "registry", "model-name")
+def _compare_families(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Try logistic regression, the forest and boosted trees, and register the best as a challenger."""
+    return tuning.compare_families(spark, args.input, args.registry, args.model_name)
+
+
+@_command("tune-cut", "input", "registry", "target-recall", "model-name", "trees", "depth")
+def _tune_cut(spark: SparkSession, args: Namespace) -> None:
+    """Train the fraud forest and register it as a challenger, with a cut that reaches a recall."""
+    size = ForestSize(args.trees, args.depth)
+    tuning.train_with_tuned_cut(spark, args.input, args.registry, args.target_recall, size, model_name=args.model_name)
+
+
 @_command("backtest", "input", "trees", "depth")
 def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay weekly retraining on cleaned transactions."""
@@ -308,12 +370,6 @@ def _score_stream(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("benchmark", "input", "registry", "model-name", "loads", "load-seconds")
-def _benchmark(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Send a table through the stream scorer in real time, at rising loads."""
-    return benchmark.run_benchmark(spark, args.input, args.registry, args.model_name, args.loads, args.load_seconds)
-
-
 @_command("follow-files", "input", "output", "checkpoint", "intake", *_SCHEDULE)
 def _follow_files(spark: SparkSession, args: Namespace) -> None:
     """Load raw CSV files as they land."""
@@ -321,18 +377,18 @@ def _follow_files(spark: SparkSession, args: Namespace) -> None:
     loaders.load_new_files(spark, args.input, args.output, args.checkpoint, schedule, files_per_batch=args.intake)
 
 
-@_command("follow-topic", "job", *_TOPIC_INPUT, "output", "checkpoint", "start", "intake", "forget-after", *_SCHEDULE)
+@_command("follow-topic", "job", *_TOPIC_INPUT, "output", "checkpoint", "start", "intake", *_STATE, *_SCHEDULE)
 def _follow_topic(spark: SparkSession, args: Namespace) -> None:
     """Decode, clean or count the transaction messages of a topic."""
     messages = _source(args).subscribe(spark, args.checkpoint, args.start, args.intake)
-    TOPIC_STREAMS[args.job](messages, args.output, args.checkpoint, _schedule(args, args.forget_after))
+    TOPIC_STREAMS[args.job](messages, args.output, args.checkpoint, _stateful_schedule(args))
 
 
-@_command("follow-table", "table", "input", "output", "checkpoint", "forget-after", *_SCHEDULE)
+@_command("follow-table", "table", "input", "output", "checkpoint", *_STATE, *_SCHEDULE)
 def _follow_table(spark: SparkSession, args: Namespace) -> None:
     """Keep features, model quality, request outcomes or alerts up to date from arriving Parquet files."""
     rows = stream_parquet(spark, args.input, TABLES[args.table])
-    TABLE_STREAMS[args.table](rows, args.output, args.checkpoint, _schedule(args, args.forget_after))
+    TABLE_STREAMS[args.table](rows, args.output, args.checkpoint, _stateful_schedule(args))
 
 
 @_command("end-to-end", "input", *_TOPIC_INPUT, "sink", "home", "run-key", *_SCHEDULE)
@@ -357,6 +413,10 @@ def _transform(spark: SparkSession, args: Namespace, transform: Callable[[DataFr
     write_parquet(transform(spark.read.parquet(args.input)), args.output)
 
 
+def _numeric_table(args: Namespace) -> baseline.NumericTable:
+    return baseline.NumericTable(args.input, args.label, args.key)
+
+
 def _topic(location: str, args: Namespace) -> Sink:
     lines = args.kafka_options.read_text().splitlines() if args.kafka_options else []
     return topic_at(location, dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#")))
@@ -366,9 +426,11 @@ def _source(args: Namespace) -> Source:
     return RecordedTopic(args.source) if args.recorded else _topic(args.source, args)
 
 
-def _schedule(args: Namespace, remembered_hours: float | None = None) -> Schedule:
-    return Schedule(
-        duration=timedelta(seconds=args.duration) if args.duration else None,
-        trigger_interval=timedelta(seconds=args.trigger),
-        forget_after=timedelta(hours=remembered_hours) if remembered_hours else None,
-    )
+def _schedule(args: Namespace) -> Schedule:
+    duration = timedelta(seconds=args.duration) if args.duration else None
+    return Schedule(duration, trigger_interval=timedelta(seconds=args.trigger))
+
+
+def _stateful_schedule(args: Namespace) -> Schedule:
+    forget_after = timedelta(hours=args.forget_after) if args.forget_after else None
+    return replace(_schedule(args), forget_after=forget_after, state_partitions=args.state_partitions)

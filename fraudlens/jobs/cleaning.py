@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fraudlens.operators.cleaning import funnel_counts, judge, kept_rows, rejected_rows
+from fraudlens.operators.pseudonyms import with_account_tokens
 from fraudlens.schemas import TRANSACTION, TRANSACTION_COLUMNS
 from fraudlens.sources.raw_csv import many_small_files
 from fraudlens.sources.tables import add_partition, check_locations, read_transactions, write_parquet
@@ -32,6 +33,18 @@ def clean_table(
     return table
 
 
+def pseudonymise_table(
+    spark: SparkSession, source: str, target: str, key: bytes, input_format: str = "auto"
+) -> DataFrame:
+    """``clean_table``, with each account name replaced by its token under the key. Replaces the target."""
+    check_locations(spark, source, target)
+    with many_small_files(spark):
+        cleaned, funnel = _clean_and_count(read_transactions(spark, source, input_format))
+        table = write_parquet(with_account_tokens(cleaned, key), target)
+    log.info(_FUNNEL_MESSAGE, funnel.get)
+    return table
+
+
 def quarantine(spark: SparkSession, source: str, target: str, input_format: str = "auto") -> DataFrame:
     """Write every row that cleaning removes, with the reason, to a Parquet table, and return that table."""
     check_locations(spark, source, target)

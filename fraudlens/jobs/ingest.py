@@ -2,32 +2,88 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.jobs.mirror import day_of_file, list_mirror, read_mirror, sync_mirror
 from fraudlens.operators.cleaning import complete_rows
-from fraudlens.schemas import TRANSACTION
-from fraudlens.sources.raw_csv import many_small_files, read_typed_csv, relative_path
+from fraudlens.operators.joins import table_diff
+from fraudlens.schemas import LANDED_TRANSACTION, TRANSACTION
+from fraudlens.sources.folders import TextFolder
+from fraudlens.sources.incremental import DELETED, IncrementalTable, keep_latest
+from fraudlens.sources.raw_csv import archived_lines, corrupt_lines, folder_lines, many_small_files, typed_rows
 from fraudlens.sources.tables import check_locations, read_inferred_csv, write_csv, write_parquet
+from fraudlens.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 
-def land_files(spark: SparkSession, source: str, target: str, origin: Column | None = None) -> DataFrame:
+def land_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load every CSV file under ``source`` into one Parquet table, which it replaces, and return that table.
 
-    Each row records its file as ``origin``, by default the path below ``source``, and that file's date.
+    Each row records its file's path below ``source``, and that file's date.
     """
     check_locations(spark, source, target)
-    origin = relative_path(spark, source) if origin is None else origin
     written = Observation()
     with many_small_files(spark):
-        rows = read_typed_csv(spark, source, TRANSACTION, origin).observe(written, F.count("*").alias("rows"))
-        table = write_parquet(rows, target)
+        rows = typed_rows(folder_lines(TextFolder(spark, source)), TRANSACTION)
+        table = write_parquet(rows.observe(written, F.count("*").alias("rows")), target)
     log.info("landed %d rows from %s in %s", written.get["rows"], source, target)
     return table
 
 
+def land_mirror(spark: SparkSession, mirror: str, target: str) -> DataFrame:
+    """Bring a table like that of ``land_files``, partitioned by ``day``, up to date from a mirror, and return it.
+
+    Only the days are parsed and replaced on which a file was added, changed or deleted. Those files are marked
+    before the write and recorded after it, so a rerun after a stop does the same days again.
+    """
+    check_locations(spark, mirror, target)
+    loaded = IncrementalTable(
+        spark, f"{target}/_loaded", f"path string, digest string, {DELETED} boolean", keep_latest(["path"])
+    )
+    differences = table_diff(loaded.read(), list_mirror(spark, mirror), ["path"], ["digest"]).where("change != 'keep'")
+    changed = materialise(differences.select("path", "new.digest", F.col("new").isNull().alias(DELETED)))
+    days = [name for (name,) in changed.select(day_of_file()).distinct().collect()]
+    loaded.append(changed.withColumns({"digest": F.lit("being loaded"), DELETED: F.lit(False)}))
+
+    if days:
+        written = Observation()
+        rows = typed_rows(archived_lines(read_mirror(spark, mirror, days)), TRANSACTION)
+        dated = rows.withColumn("day", day_of_file()).observe(written, F.collect_set("day").alias("days"))
+        dated.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy="day")
+        for emptied in set(days).difference(written.get["days"]):
+            write_parquet(rows.limit(0), f"{target}/day={emptied}")
+        loaded.append(changed)
+    log.info("loaded %d changed days from %s into %s", len(days), mirror, target)
+    return read_landed(spark, target)
+
+
+def read_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a landed table, which may have none yet."""
+    return spark.read.schema(LANDED_TRANSACTION).parquet(table).select(LANDED_TRANSACTION.fieldNames())
+
+
+def mirror_and_land(
+    spark: SparkSession, source: str, mirror: str, target: str, prefix: str = "", input_format: str = "auto"
+) -> DataFrame:
+    """Sync the mirror and, only if that succeeded, update the landed table from it. Returns the sync's report."""
+    report = sync_mirror(spark, source, mirror, prefix, input_format)
+    land_mirror(spark, mirror, target)
+    return report
+
+
+def quarantine_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write the original text of each CSV line that does not fit the schema to a table, and return that table."""
+    check_locations(spark, source, target)
+    written = Observation()
+    with many_small_files(spark):
+        lines = corrupt_lines(folder_lines(TextFolder(spark, source)), TRANSACTION)
+        table = write_parquet(lines.observe(written, F.count("*").alias("lines")), target)
+    log.info("quarantined %d corrupt lines of %s in %s", written.get["lines"], source, target)
+    return table
+
+
 def prepare_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy header CSV of any layout to ``target`` without its incomplete rows, and return that copy."""
     check_locations(spark, source, target)

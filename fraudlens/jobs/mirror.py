@@ -1,18 +1,22 @@
-"""Keep a mirror of a file archive in line with its source.
+"""Keep a mirror of a folder of raw files in line with its source.
 
-The mirror is a table of files. A sync writes only the files that differ, plus a deletion mark for each
-file that the source has lost, as one batch. So it is either complete or has not happened.
+The mirror is a table of files, bucketed by their dates. A sync writes the files that differ, plus a deletion
+mark for each file that the source has lost, as one batch. So it is either complete or has not happened.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.joins import table_diff, union_all
 from fraudlens.schemas import FILE_ARCHIVE
 from fraudlens.sources.archive import subfolder
+from fraudlens.sources.folders import TextFolder
 from fraudlens.sources.incremental import IncrementalTable, keep_latest
+from fraudlens.sources.raw_csv import file_date
+from fraudlens.sources.tables import check_locations, resolve_format
 from fraudlens.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
@@ -21,9 +25,19 @@ ACTIONS = ("add", "update", "delete", "keep")
 _MIRRORED_FILE = f"{FILE_ARCHIVE}, bytes bigint, digest string, deleted boolean"
 
 
-def read_mirror(spark: SparkSession, mirror: str) -> DataFrame:
-    """The mirror's files, as an archive."""
-    return _table(spark, mirror).read().select("path", "modified_at", "content")
+def day_of_file() -> Column:
+    """The ISO date in the name of the file at ``path``, or ``undated``."""
+    return F.coalesce(file_date(F.col("path")).cast("string"), F.lit("undated"))
+
+
+def read_mirror(spark: SparkSession, mirror: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The mirror's files as an archive, or only those with one of the given ``day_of_file``."""
+    return _table(spark, mirror).read(days).select("path", "modified_at", "content")
+
+
+def list_mirror(spark: SparkSession, mirror: str) -> DataFrame:
+    """The ``path``, ``bytes`` and ``digest`` of the mirror's files, without reading their contents."""
+    return _table(spark, mirror).read().select("path", "bytes", "digest")
 
 
 def copy_to_mirror(files: DataFrame, mirror: str) -> None:
@@ -31,23 +45,35 @@ def copy_to_mirror(files: DataFrame, mirror: str) -> None:
     _table(files.sparkSession, mirror).append(_fingerprinted(files))
 
 
-def sync_mirror(spark: SparkSession, source: str, mirror: str, prefix: str = "") -> DataFrame:
-    """Make the mirror hold exactly the files under ``prefix`` of the archive at ``source``.
+def sync_mirror(
+    spark: SparkSession, source: str, mirror: str, prefix: str = "", input_format: str = "auto"
+) -> DataFrame:
+    """Make the mirror hold exactly the files under ``prefix`` of a folder of CSV files or of a Parquet archive.
 
-    Files are compared by size and SHA-256, so contents are shuffled only if they are to be copied.
-    Returns, per ``relative_path``, the ``sync_action`` and the sizes on both sides before the run.
+    Files are compared by size and SHA-256, so contents are shuffled only if they are to be copied. A day that
+    has lost a file is written anew, and its earlier folders are removed if this process made them, or else
+    logged for the storage's retention job. Returns, per ``relative_path``, the ``sync_action`` and the sizes
+    on both sides before the run.
     """
-    files = _fingerprinted(subfolder(spark.read.schema(FILE_ARCHIVE).parquet(source), prefix))
-    table = _table(spark, mirror)
-    listing = ["path", "bytes", "digest"]
-    differences = table_diff(table.read().select(listing), files.select(listing), ["path"], ["bytes", "digest"])
+    check_locations(spark, source, mirror)
+    if resolve_format(source, input_format) == "parquet":
+        archive = spark.read.schema(FILE_ARCHIVE).parquet(source)
+    else:
+        archive = TextFolder(spark, source).as_archive()
+    files, table = _fingerprinted(subfolder(archive, prefix)), _table(spark, mirror)
+    listed = list_mirror(spark, mirror)
+    differences = table_diff(listed, files.select(listed.columns), ["path"], ["bytes", "digest"])
     counts = Observation()
     counted = differences.observe(counts, *(F.count_if(F.col("change") == name).alias(name) for name in ACTIONS))
     plan = materialise(counted)
 
     copies = files.join(plan.where(F.col("change").isin("add", "update")), "path", "left_semi")
     deletions = plan.where(F.col("change") == "delete").select("path", F.lit(True).alias("deleted"))
-    table.append(union_all([copies, deletions]))
+    thinned_days = table.buckets_of(deletions)
+    staying = table.read(thinned_days).join(plan.where(F.col("change") == "keep"), "path", "left_semi")
+    table.append(union_all([copies, staying, deletions]))
+    if left_over := table.erase_history(thinned_days):
+        log.warning("these folders of earlier runs hold deleted files and can be removed: %s", ", ".join(left_over))
     log.info("synced %s: %s", mirror, counts.get)
     return plan.select(
         F.col("path").alias("relative_path"),
@@ -58,7 +84,7 @@ def sync_mirror(spark: SparkSession, source: str, mirror: str, prefix: str = "")
 
 
 def _table(spark: SparkSession, mirror: str) -> IncrementalTable:
-    return IncrementalTable(spark, mirror, _MIRRORED_FILE, keep_latest(["path"]))
+    return IncrementalTable(spark, mirror, _MIRRORED_FILE, keep_latest(["path"]), day_of_file())
 
 
 def _fingerprinted(files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.transactions import is_scorable
 from fraudlens.operators.heuristics import with_rule_marks
-from fraudlens.operators.models import SERVING_FOREST_SIZE, TrainingDataError, fit_serving_forest, score, score_valid
+from fraudlens.operators.models import SERVING_FOREST_SIZE, TrainingDataError, fit_serving_forest, score_valid
 from fraudlens.operators.requests import parse_transaction_requests
 from fraudlens.operators.versions import PRODUCTION
 from fraudlens.schemas import MONEY_COLUMNS
@@ -27,7 +27,7 @@ API_VERSION = "1.0.0"
 def score_with_version(transactions: DataFrame, registry: ModelRegistry, version: ModelVersion) -> DataFrame:
     """Load a version and score the batch or streaming rows whose numbers are finite. Adds ``model_version`` too."""
     log.info("scoring with version %d of %s", version.version, version.model_name)
-    scored = score(registry.load(version), transactions.where(is_scorable()))
+    scored = registry.scorer(version)(transactions.where(is_scorable()))
     return scored.withColumn("model_version", F.lit(version.version).cast("int"))
 
 

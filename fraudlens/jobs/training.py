@@ -11,14 +11,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.classification import COUNT_COLUMNS, Confusion
+from fraudlens.functions.classification import COUNT_COLUMNS, Confusion, count_confusion
 from fraudlens.functions.transactions import is_labelled, is_scorable
 from fraudlens.operators.evaluation import SCORE, score_summary
 from fraudlens.operators.models import FOREST_FEATURES, ForestSize, TrainingDataError, fit_forest, fit_forests, score
 from fraudlens.operators.splits import in_holdout
 from fraudlens.session import run_together
-from fraudlens.sources.tables import literal_rows, read_transactions
-from fraudlens.sources.workspace import cached, materialise
+from fraudlens.sources.tables import read_transactions
+from fraudlens.sources.workspace import cached, literal_rows, materialise
 from fraudlens.stores.registry import DEFAULT_MODEL, ModelRegistry, ModelVersion, StagePolicy, promote_if_better
 from fraudlens.stores.run_log import Run, run_id_for
 
@@ -85,11 +85,11 @@ def train_forest(
     version = registry.find(model_name, run_id=run_id) if run_key is not None else None
     if version is None:
         examples = read_examples(spark, source, last_step)
-        split = _holdout(materialise(examples.limit(row_cap)) if row_cap > 0 else examples)
+        split = holdout_of(materialise(examples.limit(row_cap)) if row_cap > 0 else examples)
         model = fit_forest(split.train, size, LABEL, split.rows_train)
         artifact, metrics = run_together(spark, [partial(registry.save, model), partial(measure, model, split.test)])
         log.info("measured the forest on %d held-out rows: %s", split.rows_test, metrics)
-        version = registry.register(Run(run_id, model_name, number, _params(size, split), metrics), artifact, policy)
+        version = registry.register(Run(run_id, model_name, number, forest_params(size, split), metrics), artifact, policy)
     registry.run_log.record([version])
     return version
 
@@ -98,11 +98,11 @@ def run_trials(
     spark: SparkSession, source: str, sizes: Sequence[ForestSize], model_name: str = DEFAULT_MODEL
 ) -> tuple[list[PipelineModel], list[Run]]:
     """Fit and measure a forest of each size, side by side and on the same split. Nothing is registered."""
-    split = _holdout(read_examples(spark, source))
+    split = holdout_of(read_examples(spark, source))
     models = fit_forests(split.train, sizes, LABEL, split.rows_train)
     measured = run_together(spark, [partial(measure, model, split.test) for model in models])
-    trials = zip(sizes, measured)
-    return models, [Run(run_id_for(None), model_name, None, _params(size, split), metrics) for size, metrics in trials]
+    trials = zip((forest_params(size, split) for size in sizes), measured)
+    return models, [Run(run_id_for(None), model_name, None, params, metrics) for params, metrics in trials]
 
 
 def search_forest_sizes(
@@ -122,18 +122,24 @@ def search_forest_sizes(
     def shortfall(run: Run) -> tuple[float, ...]:
         return -run.metrics["fraud_recall"], run.metrics["fp"], run.params["num_trees"], run.params["max_depth"]
 
-    best = min(runs, key=shortfall)
-    registry = ModelRegistry(spark, registry_path)
-    winner = registry.register(best, registry.save(models[runs.index(best)]))
-    registry.run_log.record([winner if run is best else run for run in runs])
     return literal_rows(
         spark,
-        [{**run.params, **run.metrics, "recall": run.metrics["fraud_recall"], "is_best": run is best} for run in runs],
+        record_contest(ModelRegistry(spark, registry_path), models, runs, min(runs, key=shortfall)),
         "num_trees int, max_depth int, rows_total bigint, rows_test bigint, frauds_test bigint, "
         "tp bigint, fp bigint, recall double, auc double, is_best boolean",
     )
 
 
+def record_contest(
+    registry: ModelRegistry, models: Sequence[PipelineModel], runs: Sequence[Run], best: Run
+) -> list[dict[str, Any]]:
+    """Log all runs and register the best as a challenger. Returns a report line for each, on the fraud class."""
+    winner = registry.register(best, registry.save(models[runs.index(best)]))
+    registry.run_log.record([winner if run is best else run for run in runs])
+    on_fraud = ({name: run.metrics[f"fraud_{name}"] for name in ("precision", "recall")} for run in runs)
+    return [{**run.params, **run.metrics, **own, "is_best": run is best} for run, own in zip(runs, on_fraud)]
+
+
 def backtest(
     spark: SparkSession, source: str, cuts: Sequence[int] = WEEKLY_CUTS, size: ForestSize = ForestSize()
 ) -> DataFrame:
@@ -160,26 +166,33 @@ def backtest(
     )
 
 
-def measure(model: PipelineModel, test: DataFrame) -> dict[str, float | None]:
-    """The metrics that training logs, and the confusion counts behind them.
+def measure(model: PipelineModel, test: DataFrame, label: str = LABEL, **cut_rule: Any) -> dict[str, float | None]:
+    """The metrics that training logs, and the confusion counts behind them. ``cut_rule`` goes to ``score``.
 
     ``precision``, ``recall`` and ``f1`` are weighted by class size, so that recall equals the accuracy.
-    ``fraud_recall`` is the share of frauds caught.
+    ``fraud_precision`` and ``fraud_recall`` are those of the fraud class.
     """
     counts = Confusion.from_columns()
     weighted = (getattr(counts, f"weighted_{name}").alias(name) for name in ("precision", "recall", "f1"))
-    metrics = ["auc", *counts.columns("accuracy"), *weighted, counts.recall.alias("fraud_recall"), *COUNT_COLUMNS]
-    with cached(score(model, test).select(LABEL, SCORE)) as scored:
-        return score_summary(scored, label=LABEL).select(metrics).first().asDict()
-
-
-def _holdout(examples: DataFrame) -> Split:
+    on_fraud = (getattr(counts, name).alias(f"fraud_{name}") for name in ("precision", "recall"))
+    metrics = ["auc", *counts.columns("accuracy", "false_positive_rate"), *weighted, *on_fraud, *COUNT_COLUMNS]
+    with cached(score(model, test, **cut_rule).select(label, SCORE, "prediction")) as scored:
+        summary = score_summary(scored, label=label)
+        if cut_rule:
+            at_cut = scored.agg(*count_confusion(label, "prediction"))
+            summary = at_cut.withColumn("auc", summary.select("auc").scalar())
+        return summary.select(metrics).first().asDict()
+
+
+def holdout_of(examples: DataFrame) -> Split:
+    """The 80/20 split that all jobs share. Too few examples are an error."""
     split = Split.of(examples, in_holdout())
     if split.sizes["rows_total"] < MIN_ROWS:
         raise TrainingDataError(f"training needs at least {MIN_ROWS} usable rows, but has {split.sizes['rows_total']}")
     return split
 
 
-def _params(size: ForestSize, split: Split) -> dict[str, Any]:
+def forest_params(size: ForestSize, split: Split) -> dict[str, Any]:
+    """What a run of the fraud forest logs as its parameters."""
     features = ",".join(name.lstrip("_") for name in FOREST_FEATURES)
     return {"algorithm": "random_forest", **asdict(size), **split.sizes, "features": features, "label": LABEL}

@@ -121,9 +121,9 @@ def _compare(
     resamples: int,
     alpha: float,
 ) -> Validation:
-    models = run_together(registry.spark, [partial(registry.load, version) for version in (champion, challenger)])
+    scorers = run_together(registry.spark, [partial(registry.scorer, version) for version in (champion, challenger)])
     pairs_path = f"{registry.path}/validations/{uuid.uuid4().hex}"
-    pairs = write_csv(comparison.pair_model_predictions(holdout, LABEL, *models), pairs_path, "errorifexists")
+    pairs = write_csv(comparison.pair_model_predictions(holdout, LABEL, *scorers), pairs_path, "errorifexists")
 
     both_sides = [
         getattr(Confusion.from_columns(f"{role}_"), measure).alias(f"{role}_{name}")

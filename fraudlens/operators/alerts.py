@@ -17,6 +17,7 @@ RESOURCE_REQUEST_METRIC = "kube_pod_container_resource_requests"
 REPLICAS_METRIC = "kube_deployment_status_replicas"
 CONTAINER_LABELS = ("cluster_name", "namespace", "pod", "container")
 POD_LABELS = ("cluster_name", "pod")
+BREACH_KEY = ("cluster_name", "rule", "pod")
 
 DIGEST_PERIOD = timedelta(minutes=5)
 
@@ -125,19 +126,28 @@ def rule_episodes(ticks: DataFrame, rules: Sequence[AlertRule], grid: Grid = Gri
     ``fired_at`` is null if the run ends before the rule's hold is over. ``pod`` is empty for rules on a
     whole cluster.
     """
+    return as_alerts(episodes(rule_breaches(ticks, rules), BREACH_KEY, F.col("utilisation"), grid), rules)
+
+
+def rule_breaches(ticks: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """From ``signals``: a row for each tick and each ``rule``, by its number, whose conditions all hold there."""
     if not all(rule.per_pod for rule in rules):
         ticks = _with_busiest_pod(ticks)
     breached = (
         F.when((F.col("pod").isNotNull() == rule.per_pod) & all_of(rule.conditions()), number)
         for number, rule in enumerate(rules)
     )
-    breaches = ticks.withColumn("rule", F.explode(F.array(*breached))).where(F.col("rule").isNotNull())
+    return ticks.withColumn("rule", F.explode(F.array(*breached))).where(F.col("rule").isNotNull())
+
+
+def as_alerts(runs: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Name maximal runs of ``rule_breaches`` after their rules, and tell when each fired."""
 
     def setting(name: str) -> Column:
         return F.get(F.array(*(F.lit(getattr(rule, name)) for rule in rules)), "rule")
 
     fired_at = F.col("started_at") + setting("hold")
-    return episodes(breaches, ["cluster_name", "rule", "pod"], F.col("utilisation"), grid).select(
+    return runs.select(
         "cluster_name",
         setting("name").alias("alert_name"),
         F.coalesce("pod", F.lit("")).alias("pod"),

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +16,11 @@ from fraudlens.functions.classification import Confusion, count_confusion, predi
 from fraudlens.functions.numeric import ratio_or_zero
 from fraudlens.functions.statistics import chi_square_tail, mcnemar_statistic
 from fraudlens.operators.evaluation import LABEL, SCORE, usable_predictions
-from fraudlens.operators.models import score
-from fraudlens.operators.partitioning import broadcast_if_small
+from fraudlens.operators.lookups import lookup
+from fraudlens.operators.models import Scorer
 from fraudlens.operators.splits import SEED
 from fraudlens.operators.versions import ARCHIVE, PROMOTE, SKIP, contenders, newest_per_stage
+from fraudlens.sources.workspace import materialise
 
 # Bootstrap resamples, and the significance level of McNemar's test.
 RESAMPLES = 1_000
@@ -37,8 +37,8 @@ def pair_stored_predictions(predictions: DataFrame, versions: DataFrame) -> Data
     One aggregation on model and example both drops repeated rows and pairs the two sides.
     """
     roles = newest_per_stage(versions).where(F.col("model_role").isNotNull())
-    runs = broadcast_if_small(roles.select("run_id", "model_name", "model_role"))
-    scored = usable_predictions(predictions).join(runs, "run_id")
+    runs = materialise(roles.select("run_id", "model_name", "model_role"))
+    scored = lookup(usable_predictions(predictions), "run_id", runs)
 
     def of(role: str, value: Column) -> Column:
         return F.max(F.when(F.col("model_role") == role, value))
@@ -51,12 +51,10 @@ def pair_stored_predictions(predictions: DataFrame, versions: DataFrame) -> Data
     return sides.dropna(subset=["champion_class", "challenger_class"])
 
 
-def pair_model_predictions(
-    rows: DataFrame, label: str, champion: PipelineModel, challenger: PipelineModel
-) -> DataFrame:
+def pair_model_predictions(rows: DataFrame, label: str, champion: Scorer, challenger: Scorer) -> DataFrame:
     """Let both models classify each row in one pass, which pairs them without an id or a join."""
-    first = score(champion, rows).withColumnRenamed("prediction", "champion_class").drop(SCORE)
-    both = score(challenger, first)
+    first = champion(rows).withColumnRenamed("prediction", "champion_class").drop(SCORE)
+    both = challenger(first)
     return both.select(F.col(label).alias("y_true"), "champion_class", F.col("prediction").alias("challenger_class"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import is_finite
+from fraudlens.operators.lookups import lookup
 from fraudlens.operators.ordering import with_rank
 from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.sources.workspace import materialise
@@ -28,11 +29,12 @@ class CategoryIndex:
     def learn(cls, rows: DataFrame, column: str) -> "CategoryIndex":
         counts = materialise(rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows")))
         ranked = with_rank(counts, "_rank", [-F.col("_rows"), column])
-        return cls(column, ranked.select(column, (F.col("_rank") - 1).cast("int").alias("_index")), counts.count())
+        table = materialise(ranked.select(column, (F.col("_rank") - 1).cast("int").alias("_index")))
+        return cls(column, table, counts.count())
 
     def encode(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the index as ``output``. Null and unseen values share the spare index ``size``."""
-        indexed = rows.join(broadcast_if_small(self.table), self.column, "left")
+        indexed = lookup(rows, self.column, self.table, "left")
         return indexed.select(*rows.columns, F.coalesce("_index", F.lit(self.size)).alias(output))
 
 
@@ -61,6 +63,11 @@ def with_scaled_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return usable.withColumns({f"{name}_scaled": F.col(name) / scale for name, scale in scales.items()})
 
 
+def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
+    """How many rows have the label 0, and how many 1."""
+    return tuple(rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
+
+
 def with_class_weights(rows: DataFrame, label: str, output: str = "weight") -> DataFrame:
     """Keep the labelled rows and weigh them so that every class counts the same and the mean weight is 1."""
     labelled = rows.where(F.col(label).isNotNull())

@@ -1,26 +1,31 @@
-"""Fit and apply the three classifiers.
+"""Fit and apply the classifiers.
 
 Each is a stock Spark ML pipeline that holds its own encoding, so a saved model scores raw columns in
 the JVM, in batch or on a stream.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.classification import DEFAULT_CUT, predicted_class
 from fraudlens.functions.transactions import TYPES
-from fraudlens.operators.encoding import feature_scales, fixed_index_sql
+from fraudlens.operators.encoding import class_sizes, feature_scales, fixed_index_sql
 from fraudlens.operators.partitioning import repeat_rows
 from fraudlens.operators.splits import SEED
 from fraudlens.schemas import MONEY_COLUMNS
@@ -39,7 +44,10 @@ LOGISTIC_ITERATIONS = 200
 LOGISTIC_TOLERANCE = 1e-7
 
 MIN_TRAINING_TASKS = 8
-TRAINING_ROWS_PER_TASK = 1_000_000
+TRAINING_ROWS_PER_TASK = 100_000
+# Every task sends its statistics for every node, so beyond this many tasks they grow instead, up to a limit.
+MANY_TRAINING_TASKS = 20_000
+MOST_ROWS_PER_TASK = 5_000_000
 
 _CLASSIFIER_COLUMNS = {
     "featuresCol": "_features",
@@ -51,6 +59,8 @@ _CLASSIFIER_COLUMNS = {
 # Declaring two classes saves Spark ML a pass, and keeps class 1 in a model fitted on rows without fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 class TrainingDataError(ValueError):
     """The rows are not fit to train on."""
@@ -65,19 +75,20 @@ class ForestSize:
 
 
 SERVING_FOREST_SIZE = ForestSize(num_trees=30)
+BOOSTED_SIZE = ForestSize(num_trees=20, max_depth=5)
+BOOSTING_STEP = 0.3
 
 
 def fit_forests(
     train: DataFrame, sizes: Sequence[ForestSize], label: str = "isfraud", row_count: int | None = None
 ) -> list[PipelineModel]:
-    """Fit an unweighted fraud forest of each size on the same rows. Giving their ``row_count`` saves a scan.
+    """Fit an unweighted fraud forest of each size on the same cleaned rows. Their ``row_count`` saves a scan.
 
     Types are indexed by falling frequency, with a spare index for null and unseen ones.
     """
-    with _laid_out(train, label, row_count) as rows:
-        encoder = StringIndexer(inputCol="type", outputCol=TYPE_INDEX, handleInvalid="keep").fit(rows)
-        fit = partial(_fit_forest, rows, encoder, FOREST_FEATURES, label)
-        return run_together(train.sparkSession, [partial(fit, size) for size in sizes])
+    with cached(laid_out(train, label, row_count)) as rows:
+        fit = partial(_fit_trees, rows, _type_index(rows), FOREST_FEATURES, label)
+        return run_together(train.sparkSession, [partial(fit, _forest(size)) for size in sizes])
 
 
 def fit_forest(
@@ -92,29 +103,44 @@ def fit_serving_forest(
 ) -> PipelineModel:
     """Fit the scoring service's compact forest. Types have fixed codes, and an unknown one counts as the first."""
     encoder = SQLTransformer(statement=f"SELECT *, {fixed_index_sql('type', TYPES)} AS {TYPE_INDEX} FROM __THIS__")
-    with _laid_out(train, label, row_count) as rows:
-        return _fit_forest(rows, encoder, SERVING_FEATURES, label, size)
+    with cached(laid_out(train, label, row_count, has_copies=True)) as rows:
+        return _fit_trees(rows, encoder, SERVING_FEATURES, label, _forest(size))
+
+
+def fit_boosted_trees(train: DataFrame, label: str, row_count: int | None = None) -> PipelineModel:
+    """Fit gradient-boosted trees on the inputs of the fraud forest."""
+    settings = {"maxIter": BOOSTED_SIZE.num_trees, "maxDepth": BOOSTED_SIZE.max_depth, "stepSize": BOOSTING_STEP}
+    boosting = GBTClassifier(featuresCol="_features", labelCol="_label", seed=SEED, **settings)
+    with cached(laid_out(train, label, row_count)) as rows:
+        return _fit_trees(rows, _type_index(rows), FOREST_FEATURES, label, boosting.setProbabilityCol("_probabilities"))
+
+
+def fit_transaction_logistic(train: DataFrame, label: str) -> PipelineModel:
+    """``fit_logistic`` on the inputs of the fraud forest, with one indicator per type in place of the index."""
+    indicators = {f"_is_{name.lower()}": f"int(type <=> '{name}')" for name in TYPES}
+    columns = ", ".join(f"{value} AS {name}" for name, value in indicators.items())
+    encoder = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    fitted = fit_logistic(encoder.transform(train), ["step", *MONEY_COLUMNS, *indicators], label)
+    return PipelineModel([encoder, *fitted.stages])
 
 
 def fit_logistic(
-    train: DataFrame, features: Sequence[str], label: str, tolerance: float = LOGISTIC_TOLERANCE
+    train: DataFrame, features: Sequence[str], label: str, tolerance: float = LOGISTIC_TOLERANCE, balanced: bool = True
 ) -> PipelineModel:
-    """Fit a logistic regression with balanced class weights on features scaled to unit spread.
+    """Fit a logistic regression on features scaled to unit spread, with ``balanced`` class weights or none.
 
     It minimises C times the weighted sum of log losses plus half the squared coefficients. Spark ML
     minimises the weighted mean instead, and the weights add up to n, hence a penalty of 1 / (C * n).
     """
     with cached(train.select(*features, label)) as rows:
-        zeros, ones = rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
-        if not (zeros and ones):
-            raise TrainingDataError(f"training needs both classes, but has {zeros} rows of 0 and {ones} of 1")
+        zeros, ones = require_both_classes(rows, label)
         total = zeros + ones
         factors = Vectors.dense([1 / scale for scale in feature_scales(rows, features).values()])
         encoders = [
             VectorAssembler(inputCols=list(features), outputCol="_unscaled"),
             ElementwiseProduct(scalingVec=factors, inputCol="_unscaled", outputCol="_features"),
         ]
-        weight = F.when(F.col(label) == 1, total / (2 * ones)).otherwise(total / (2 * zeros))
+        weight = total / (2 * F.when(F.col(label) == 1, float(ones)).otherwise(zeros)) if balanced else F.lit(1.0)
         weighted = PipelineModel(encoders).transform(rows).withColumns({"_label": F.col(label), "_weight": weight})
         regression = LogisticRegression(
             family="binomial",
@@ -128,6 +154,14 @@ def fit_logistic(
         return PipelineModel([*encoders, _for_scoring(regression.fit(weighted))])
 
 
+def require_both_classes(rows: DataFrame, label: str) -> tuple[int, int]:
+    """The sizes of the classes 0 and 1. It is an error if one is empty."""
+    zeros, ones = class_sizes(rows, label)
+    if not (zeros and ones):
+        raise TrainingDataError(f"training needs both classes, but has {zeros} rows of 0 and {ones} of 1")
+    return zeros, ones
+
+
 def logistic_features(model: PipelineModel) -> list[str]:
     """The columns that a model of ``fit_logistic`` reads, in order."""
     return model.stages[0].getInputCols()
@@ -161,39 +195,56 @@ def score_valid(model: PipelineModel, parsed: DataFrame, numbers: Sequence[str],
     return score(model, padded, inclusive=inclusive).withColumns({**results, "status": status}).drop(*numbers)
 
 
-@contextmanager
-def _laid_out(train: DataFrame, label: str, row_count: int | None) -> Iterator[DataFrame]:
-    """Cache the rows in partitions and an order that follow from their values alone.
+def training_tasks(row_count: int) -> int:
+    """The tasks of a fit. They follow from the number of rows alone, so that a fit repeats on any cluster."""
+    preferred = min(math.ceil(row_count / TRAINING_ROWS_PER_TASK), MANY_TRAINING_TASKS)
+    return max(MIN_TRAINING_TASKS, preferred, math.ceil(row_count / MOST_ROWS_PER_TASK))
+
+
+def laid_out(train: DataFrame, label: str, row_count: int | None = None, has_copies: bool = False) -> DataFrame:
+    """The inputs of a fit, in partitions and an order that follow from the rows' values alone.
 
     A forest draws its bootstrap samples by row position. With a fixed layout the same rows give the
-    same model, whatever the input files, the cluster or the executors lost on the way. Equal rows are
-    counted and then repeated, so that the copies of a very common one do not share a task.
+    same model, whatever the input files, the cluster or the executors lost on the way. Cleaned rows are
+    distinct, so one shuffle by all their columns spreads them. If the table ``has_copies``, equal rows are
+    counted and then repeated, so that those of a very common one do not share a task.
     """
-    rows = train.select("step", "type", *MONEY_COLUMNS, label)
-    tasks = max(MIN_TRAINING_TASKS, math.ceil((row_count or rows.count()) / TRAINING_ROWS_PER_TASK))
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    with cached(repeat_rows(counted, "_copies", tasks).sortWithinPartitions(*rows.columns)) as stable:
-        yield stable
+    inputs = ["step", "type", *MONEY_COLUMNS, label]
+    tasks = training_tasks(row_count or train.count())
+    if has_copies:
+        rows = repeat_rows(train.groupBy(*inputs).agg(F.count("*").alias("_copies")), "_copies", tasks)
+    else:
+        rows = train.select(*inputs, F.xxhash64(*train.columns).alias("_place")).repartition(tasks, "_place")
+    return rows.select(inputs).sortWithinPartitions(*inputs)
 
 
-def _fit_forest(
-    rows: DataFrame, encoder: Transformer, features: Sequence[str], label: str, size: ForestSize
+def _type_index(rows: DataFrame) -> Transformer:
+    return StringIndexer(inputCol="type", outputCol=TYPE_INDEX, handleInvalid="keep").fit(rows)
+
+
+def _forest(size: ForestSize) -> Estimator:
+    return RandomForestClassifier(
+        numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=True, **_CLASSIFIER_COLUMNS
+    )
+
+
+def _fit_trees(
+    rows: DataFrame, encoder: Transformer, features: Sequence[str], label: str, ensemble: Estimator
 ) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     examples = assembler.transform(encoder.transform(rows)).select(
         "_features", F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES)
     )
-    forest = RandomForestClassifier(
-        numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=True, **_CLASSIFIER_COLUMNS
-    )
-    return PipelineModel([encoder, assembler, _for_scoring(forest.fit(examples))])
+    return PipelineModel([encoder, assembler, _for_scoring(ensemble.fit(examples))])
 
 
 def _for_scoring(model: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:
     """Leave the model only its probabilities to compute, and drop its training summary.
 
     The summary would be shipped to every scoring task. It refers to the session, and Spark 4.1 cannot
-    serialise a session that has observed a metric.
+    serialise a session that has observed a metric. No public method drops it, which is why the package pins
+    PySpark's minor version.
     """
-    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    if isinstance(model, HasTrainingSummary):
+        model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
     return model.setRawPredictionCol("").setPredictionCol("")

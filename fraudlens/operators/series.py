@@ -118,17 +118,24 @@ def episodes(ticks: DataFrame, keys: Sequence[str], level: Column, grid: Grid =
     ``ticks`` has at most one row per key and ``tick``. Runs are found within each day, and only those
     pieces are then joined across midnight.
     """
+    daily = runs_within(ticks.withColumn("_day", F.col("tick").cast("date")), [*keys, "_day"], level, grid)
+    return join_runs(daily, keys, grid)
+
+
+def runs_within(ticks: DataFrame, keys: Sequence[str], level: Column, grid: Grid = Grid()) -> DataFrame:
+    """``episodes`` for keys that include a bounded period, in one step."""
     tick = F.col("tick")
-    pieces = ticks.select(
-        *keys, tick.cast("date").alias("_day"), tick.alias("started_at"), tick.alias("ended_at"), level.alias("peak")
-    )
-    return _join_adjacent(_join_adjacent(pieces, [*keys, "_day"], grid.step), keys, grid.step)
+    single = ticks.select(*keys, tick.alias("started_at"), tick.alias("ended_at"), level.alias("peak"))
+    return join_runs(single, keys, grid)
 
 
-def _join_adjacent(pieces: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
-    """A piece's end minus the time covered so far stays the same until there is a gap, so it names the run."""
+def join_runs(pieces: DataFrame, keys: Sequence[str], grid: Grid = Grid()) -> DataFrame:
+    """Join those of each key's runs that follow each other without a gap.
+
+    A piece's end minus the time covered so far stays the same until there is a gap, so it names the run.
+    """
     so_far = Window.partitionBy(*keys).orderBy("started_at").rowsBetween(Window.unboundedPreceding, 0)
-    covered = F.sum(F.col("ended_at") - F.col("started_at") + F.lit(step)).over(so_far)
+    covered = F.sum(F.col("ended_at") - F.col("started_at") + F.lit(grid.step)).over(so_far)
     runs = pieces.withColumn("_run", F.col("ended_at") - covered).groupBy(*keys, "_run")
     return runs.agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.max("peak").alias("peak")

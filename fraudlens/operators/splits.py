@@ -1,10 +1,11 @@
 """Train and test splits that depend on row values only, never on partitioning or row order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions.numeric import holds
 from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.schemas import TRANSACTION_COLUMNS
 
@@ -14,7 +15,9 @@ HOLDOUT_SHARE = 0.2
 STRATIFIED_SHARE = 0.25
 
 
-def in_holdout(columns: Sequence[str] = TRANSACTION_COLUMNS, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
+def in_holdout(
+    columns: Sequence[Column | str] = TRANSACTION_COLUMNS, share: float = HOLDOUT_SHARE, seed: int = SEED
+) -> Column:
     """True for a random ``share`` of the distinct rows, chosen by a seeded hash of their values.
 
     Copies share a side, and a later job finds the same holdout in a table that has grown since.
@@ -30,21 +33,29 @@ def with_holdout_split(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int
 def with_stratified_split(
     rows: DataFrame, label: str, key: str, share: float = STRATIFIED_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split`` to the labelled rows, so that exactly floor(share * n + 0.5) of each class of n are ``test``.
+    """Add ``split`` to the labelled rows, so that exactly floor(share * n + 0.5) of each class of n are ``test``."""
+    draw = F.xxhash64(F.lit(seed), key)
+    drawn = with_class_samples(rows, label, key, draw, lambda size: F.floor(size * share + 0.5), "split")
+    return drawn.withColumn("split", _side(F.col("split")))
+
 
-    Each row draws a hash of its unique ``key``, and a class's lowest draws are test. A histogram of the
-    draws shows which bucket holds the last test row; only that bucket is sorted, to find its draw. Both
+def with_class_samples(
+    rows: DataFrame, label: str, key: str, draw: Column, quota: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Add a flag ``name`` to the labelled rows that is true for exactly ``quota(n)`` of each class of n.
+
+    ``draw`` is a 64-bit hash of the unique ``key``, and a class's lowest draws are chosen. A histogram of the
+    draws shows which bucket holds the last of them; only that bucket is sorted, to find its draw. Both
     hold about the square root of the rows, so the table is scanned but never shuffled or sorted.
     """
     bucket_bits = max(1, rows.count().bit_length() // 2)
-    draw = F.xxhash64(F.lit(seed), key)
     drawn = rows.where(F.col(label).isNotNull()).withColumns(
         {"_draw": F.struct(draw.alias("hash"), key), "_bucket": F.shiftright(draw, 64 - bucket_bits)}
     )
 
     whole_class = Window.partitionBy(label)
     histogram = drawn.groupBy(label, "_bucket").agg(F.count("*").alias("_size"))
-    wanted = F.floor(F.sum("_size").over(whole_class) * share + 0.5)
+    wanted = quota(F.sum("_size").over(whole_class))
     in_earlier_buckets = F.sum("_size").over(whole_class.orderBy("_bucket")) - F.col("_size")
     boundaries = histogram.withColumn("_quota", wanted - in_earlier_buckets)
     boundaries = boundaries.where(F.col("_quota").between(1, F.col("_size")))
@@ -54,7 +65,7 @@ def with_stratified_split(
     last_draws = placed.where(F.col("_place") == F.col("_quota")).select(label, F.col("_draw").alias("_last_draw"))
 
     decided = drawn.join(broadcast_if_small(last_draws), label, "left")
-    return decided.select(*rows.columns, _side(F.col("_draw") <= F.col("_last_draw")).alias("split"))
+    return decided.select(*rows.columns, holds(F.col("_draw") <= F.col("_last_draw")).alias(name))
 
 
 def _side(is_test: Column) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.jobs.balancing import compare_strategies, oversample_table, undersample_table
 from fraudlens.jobs.baseline import NumericTable, evaluate_baseline, score_feature_requests, train_baseline
 from fraudlens.operators.models import TrainingDataError, fit_logistic, logistic_terms
 from fraudlens.operators.requests import FEATURES_ROUTE, requests_on
-from fraudlens.sources.tables import literal_rows, load_table, table_path
-from fraudlens.sources.workspace import new_workspace
+from fraudlens.sources.tables import load_table, table_path
+from fraudlens.sources.workspace import literal_rows, new_workspace
 
 # A tolerance at which the solver stops only when doubles allow no further progress.
 FULL_PRECISION = 1e-12
@@ -47,5 +48,21 @@ def score_feature_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each payment is in the balanced table of the rare class and a sample of the other."""
+    marked = undersample_table(spark, _payments(data_dir), f"{new_workspace(spark, 'balancing')}/balanced")
+    return marked.select("transaction_id", "is_fraud", "is_kept")
+
+
+def oversample_frauds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synthetic frauds that balance the payments, each between a real fraud and one of its five nearest."""
+    return oversample_table(spark, _payments(data_dir), f"{new_workspace(spark, 'balancing')}/balanced")
+
+
+def compare_balancing_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline without balancing, with class weights, undersampled and oversampled, on the same test rows."""
+    return compare_strategies(spark, _payments(data_dir), new_workspace(spark, "registry"))
+
+
 def _payments(data_dir: str) -> NumericTable:
     return NumericTable(table_path(data_dir, "labelled_payments"))

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.jobs.cleaning import clean_table, quarantine
+from fraudlens.jobs.cleaning import clean_table, pseudonymise_table, quarantine
 from fraudlens.operators import cleaning
 from fraudlens.sources.tables import load_table, table_path
 from fraudlens.sources.workspace import new_workspace
 
+# For trying the job out only. A real key comes from a file; see the command ``pseudonymise``.
+EXAMPLE_KEY = b"example-key"
+
 TRANSACTION_COLUMNS_SQL = """step, type, amount, nameorig, oldbalanceorg, newbalanceorig,
     namedest, oldbalancedest, newbalancedest, isfraud, isflaggedfraud"""
 KNOWN_TYPES_SQL = "('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN')"
@@ -46,6 +49,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_TRANSACTIONS_SQL = f"WITH raw AS (FROM transactions) {KEPT_ROWS_SQL}"
 
 
+def pseudonymise_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transactions with keyed tokens for account names, written and read back."""
+    target = f"{new_workspace(spark, 'cleaning')}/pseudonymised"
+    return pseudonymise_table(spark, table_path(data_dir, "transactions"), target, EXAMPLE_KEY)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw transactions each cleaning rule removes, and how many survive."""
     return cleaning.funnel(load_table(spark, data_dir, "transactions"))

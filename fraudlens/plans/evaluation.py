@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fraudlens.functions.classification import Confusion, predicted_class
 from fraudlens.operators import evaluation
 from fraudlens.operators.evaluation import SCORE, distinct_predictions
+from fraudlens.operators.lookups import lookup
 from fraudlens.operators.ordering import Ranges
-from fraudlens.operators.partitioning import broadcast_if_small
 from fraudlens.operators.versions import PRODUCTION, newest_per_stage
 from fraudlens.sources.tables import load_table
+from fraudlens.sources.workspace import materialise
 
 BY_RUN = ["run_id"]
 
@@ -145,7 +146,8 @@ def model_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Production model meets the targets for recall, false-positive rate and ROC AUC."""
     champions = newest_per_stage(load_table(spark, data_dir, "model_versions")).where(F.col("stage") == PRODUCTION)
     predictions = load_table(spark, data_dir, "model_predictions")
-    theirs = distinct_predictions(predictions.join(broadcast_if_small(champions.select(BY_RUN)), BY_RUN, "left_semi"))
+    champions = materialise(champions.select("run_id", "model_name", "version"))
+    theirs = distinct_predictions(lookup(predictions, "run_id", champions))
     summary = evaluation.score_summary(theirs, BY_RUN, ranges=_score_ranges(predictions))
     counts = Confusion.from_columns()
     return champions.join(summary, BY_RUN, "left").select(

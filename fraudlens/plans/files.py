@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from fraudlens.functions.timestamps import timestamp
 from fraudlens.functions.transactions import has_required_fields
 from fraudlens.jobs.cleaning import append_delivery, clean_table, read_deliveries
-from fraudlens.jobs.ingest import land_files, prepare_table
+from fraudlens.jobs.ingest import land_files, land_mirror, mirror_and_land, prepare_table, quarantine_lines, read_landed
 from fraudlens.jobs.mirror import copy_to_mirror, sync_mirror
 from fraudlens.plans.cleaning import KEPT_ROWS_SQL, TRANSACTION_COLUMNS_SQL
-from fraudlens.sources.archive import files_under, subfolder, unpack, unpacked_path
+from fraudlens.sources.archive import files_under, subfolder, unpack, with_archived_paths
 from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.raw_csv import file_date
 from fraudlens.sources.tables import load_table, table_path, write_csv
-from fraudlens.sources.workspace import new_workspace
+from fraudlens.sources.workspace import materialise, new_workspace
 from fraudlens.streaming.loaders import load_new_files
 from fraudlens.streaming.replay import replay_files
 
@@ -54,27 +55,87 @@ USING (relative_path)
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the source bucket's CSV files as a typed row, with its file and that file's date."""
     target = f"{new_workspace(spark, 'files')}/landed"
-    return land_files(spark, unpack_source_files(spark, data_dir), target, unpacked_path())
-
-
-LAND_RAW_FILES_SQL = r"""
-WITH lines AS (
+    landed = land_files(spark, unpack_source_files(spark, data_dir), target)
+    return with_archived_paths(landed, _source_files(spark, data_dir)).withColumn("file_date", file_date(F.col("path")))
+
+
+# Every data line of every file, with its fields as texts and as the numbers that they can be read as.
+SPLIT_LINES_SQL = r"""
+SELECT path, line,
+    [nullif(if(regexp_full_match(field, '"([^"]|"")*"?'),
+            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'), field), '')
+        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*[^,]*|[^,]*)', 1)] AS texts,
+    [try_cast(regexp_extract(t, '^[+-]?\d+$') AS INTEGER) FOR t IN texts] AS ints,
+    [try_cast(regexp_extract(t, '^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$') AS DOUBLE) FOR t IN texts] AS reals
+FROM (
     SELECT path, unnest([line FOR line IN regexp_split_to_array(content, '\r?\n') IF trim(line, ' ') <> ''][2:]) AS line
-    FROM raw_files WHERE starts_with(path, 'source/')
-), fields AS (
-    SELECT path,
-        [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS texts,
-        [try_cast(regexp_extract(t, '^[+-]?\d+$') AS INTEGER) FOR t IN texts] AS ints,
-        [try_cast(regexp_extract(t, '^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$') AS DOUBLE) FOR t IN texts] AS reals
-    FROM lines
+    FROM raw_files
 )
-SELECT path, try_cast(regexp_extract(path, '/(\d{4}-\d\d-\d\d)\.txt$', 1) AS DATE) AS file_date,
+"""
+LAND_RAW_FILES_SQL = rf"""
+SELECT path, try_cast(regexp_extract(path, '/(\d\d\d\d-\d\d-\d\d)\.txt$', 1) AS DATE) AS file_date,
     ints[1] AS step, texts[2] AS type, reals[3] AS amount,
     texts[4] AS nameorig, reals[5] AS oldbalanceorg, reals[6] AS newbalanceorig,
     texts[7] AS namedest, reals[8] AS oldbalancedest, reals[9] AS newbalancedest,
     ints[10] AS isfraud, ints[11] AS isflaggedfraud
-FROM fields
+FROM ({SPLIT_LINES_SQL}) WHERE starts_with(path, 'source/')
+"""
+
+
+def mirror_and_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the outdated mirror, then sync and land it again, and count each file's rows after both loads."""
+    home = new_workspace(spark, "files")
+    mirror, target = f"{home}/mirror", f"{home}/landed"
+
+    def counted(moment: str) -> DataFrame:
+        files = read_landed(spark, target).groupBy(F.col("path").alias("relative_path"))
+        frauds = F.count_if(F.col("isfraud") == 1)
+        return files.agg(F.count("*").alias(f"rows_{moment}"), frauds.alias(f"frauds_{moment}"))
+
+    copy_to_mirror(subfolder(load_table(spark, data_dir, "raw_files"), MIRROR_BUCKET), mirror)
+    land_mirror(spark, mirror, target)
+    before = materialise(counted("before"))
+    report = mirror_and_land(spark, table_path(data_dir, "raw_files"), mirror, target, SOURCE_BUCKET)
+    files = report.join(before, "relative_path", "left").join(counted("after"), "relative_path", "left").fillna(0)
+    return files.select("relative_path", "sync_action", "rows_before", "rows_after", "frauds_before", "frauds_after")
+
+
+MIRROR_AND_LAND_FILES_SQL = f"""
+SELECT relative_path, sync_action,
+    count(*) FILTER (side = 'mirror/') AS rows_before, count(*) FILTER (side = 'source/') AS rows_after,
+    count(*) FILTER (side = 'mirror/' AND isfraud = 1) AS frauds_before,
+    count(*) FILTER (side = 'source/' AND isfraud = 1) AS frauds_after
+FROM ({MIRROR_RAW_BUCKET_SQL})
+LEFT JOIN (SELECT path[:7] AS side, path[8:] AS relative_path, ints[10] AS isfraud FROM ({SPLIT_LINES_SQL}))
+USING (relative_path)
+GROUP BY ALL
+"""
+
+
+def quarantine_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source bucket's CSV lines that do not fit the schema, unchanged, with their file and their faults."""
+    target = f"{new_workspace(spark, 'files')}/corrupt"
+    lines = quarantine_lines(spark, unpack_source_files(spark, data_dir), target)
+    return with_archived_paths(lines, _source_files(spark, data_dir))
+
+
+QUARANTINE_CORRUPT_LINES_SQL = f"""
+SELECT path, line AS raw_line,
+    CASE WHEN len(texts) < 11 THEN 'too_few_fields' WHEN len(texts) > 11 THEN 'too_many_fields'
+        WHEN bad_columns <> '' THEN 'unparsable_field' END AS reason,
+    bad_columns
+FROM (
+    SELECT *, concat_ws(',',
+        if(ints[1] IS NULL AND texts[1] <> '', 'step', NULL), if(reals[3] IS NULL AND texts[3] <> '', 'amount', NULL),
+        if(reals[5] IS NULL AND texts[5] <> '', 'oldbalanceorg', NULL),
+        if(reals[6] IS NULL AND texts[6] <> '', 'newbalanceorig', NULL),
+        if(reals[8] IS NULL AND texts[8] <> '', 'oldbalancedest', NULL),
+        if(reals[9] IS NULL AND texts[9] <> '', 'newbalancedest', NULL),
+        if(ints[10] IS NULL AND texts[10] <> '', 'isfraud', NULL),
+        if(ints[11] IS NULL AND texts[11] <> '', 'isflaggedfraud', NULL)) AS bad_columns
+    FROM ({SPLIT_LINES_SQL}) WHERE starts_with(path, 'source/')
+)
+WHERE reason IS NOT NULL
 """
 
 
@@ -112,12 +173,13 @@ def stream_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the source files as they arrive, with restarts in between, and count each file's rows."""
     home = new_workspace(spark, "ingest")
     for inbox in replay_files(_source_files(spark, data_dir)):
-        landed = load_new_files(spark, inbox, f"{home}/landed", f"{home}/checkpoint", origin=unpacked_path())
-    return landed.groupBy("path").agg(
+        landed = load_new_files(spark, inbox, f"{home}/landed", f"{home}/checkpoint")
+    counts = landed.groupBy("path").agg(
         F.count("*").alias("row_count"),
         F.count_if(~has_required_fields()).alias("missing_key_count"),
         F.count_if(F.col("isfraud") == 1).alias("fraud_count"),
     )
+    return with_archived_paths(counts, _source_files(spark, data_dir))
 
 
 STREAM_INGEST_NEW_FILES_SQL = f"""

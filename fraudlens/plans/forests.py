@@ -3,15 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudlens.jobs import training, validation
+from fraudlens.functions.classification import COUNT_COLUMNS, Confusion
+from fraudlens.jobs import training, tuning, validation
 from fraudlens.jobs.scoring import score_table
 from fraudlens.operators.models import ForestSize, TrainingDataError
 from fraudlens.operators.versions import SKIP
 from fraudlens.plans.cleaning import write_cleaned_table
 from fraudlens.session import run_together
-from fraudlens.sources.tables import literal_rows, table_path
-from fraudlens.sources.workspace import new_workspace
+from fraudlens.sources.tables import table_path
+from fraudlens.sources.workspace import literal_rows, new_workspace
 from fraudlens.stores.registry import ModelRegistry, ModelVersion, await_validation, promote_always
 
 FIRST_CHAMPION = ForestSize(num_trees=10, max_depth=2)
@@ -96,6 +98,27 @@ def forest_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.search_forest_sizes(spark, write_cleaned_table(spark, data_dir), new_workspace(spark, "registry"))
 
 
+def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression, the forest and boosted trees on one holdout. The one with the best ROC AUC is saved."""
+    return tuning.compare_families(spark, write_cleaned_table(spark, data_dir), new_workspace(spark, "registry"))
+
+
+def score_at_tuned_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example, scored by a saved forest at the saved cut that catches 90% of the validation frauds."""
+    cleaned, registry = write_cleaned_table(spark, data_dir), ModelRegistry(spark, new_workspace(spark, "registry"))
+    trained = tuning.train_with_tuned_cut(spark, cleaned, registry.path, policy=promote_always)
+    version = registry.resolve(trained.model_name)
+    examples = training.read_examples(spark, cleaned).withColumn("split", tuning.three_way_split())
+    tested = Confusion(*(F.lit(version.metrics[name]) for name in COUNT_COLUMNS))
+    return registry.scorer(version)(examples).withColumns(
+        {
+            "threshold": F.lit(float(version.params["cut"])),
+            "test_recall": tested.true_positive_rate,
+            "test_false_positive_rate": tested.false_positive_rate,
+        }
+    )
+
+
 def batch_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw transaction with finite numbers, scored by the saved Production model and stored."""
     registry, _ = register_production_forest(spark, data_dir)

@@ -1,10 +1,13 @@
 """Profiles of the ``transactions`` table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.functions.transactions import is_labelled, is_scorable
 from fraudlens.operators import profiling
 from fraudlens.operators.cleaning import clean
+from fraudlens.operators.outliers import outlier_counts
+from fraudlens.operators.splits import in_holdout
 from fraudlens.plans.cleaning import BALANCE_GAP_SQL, CLEAN_TRANSACTIONS_SQL, KNOWN_TYPES_SQL, TRANSACTION_OUTCOMES_SQL
 from fraudlens.schemas import MONEY_COLUMNS
 from fraudlens.sources.tables import load_table
@@ -105,23 +108,34 @@ FROM (
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's numeric inputs go with each other and with the label, on the rows that it trains on."""
-    examples = clean(load_table(spark, data_dir, "transactions")).where(is_labelled() & is_scorable())
+    examples = clean(load_table(spark, data_dir, "transactions")).where(is_labelled() & is_scorable() & ~in_holdout())
     return profiling.correlations(examples, ["step", *MONEY_COLUMNS, "isfraud"])
 
 
-FEATURE_CORRELATIONS_SQL = f"""
-WITH examples AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS example FROM ({CLEAN_TRANSACTIONS_SQL})
-    WHERE isfraud IN (0, 1) AND isfinite(COLUMNS('amount|balance'))
-), cells AS (
-    SELECT example, unnest(range(7)) AS place,
-        unnest(['step', 'amount', 'oldbalanceorg', 'newbalanceorig', 'oldbalancedest', 'newbalancedest', 'isfraud'])
-            AS name,
-        unnest([step, amount, oldbalanceorg, newbalanceorig, oldbalancedest, newbalancedest, isfraud]) AS value
-    FROM examples
+def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartiles and outliers of each money column per type of cleaned transaction, and the fraud among them."""
+    cleaned = clean(load_table(spark, data_dir, "transactions"))
+    return outlier_counts(cleaned, "type", MONEY_COLUMNS, F.col("isfraud") == 1)
+
+
+OUTLIER_REPORT_SQL = f"""
+WITH cells AS MATERIALIZED (
+    SELECT type, feature, value, isfraud
+    FROM (UNPIVOT ({CLEAN_TRANSACTIONS_SQL}) ON COLUMNS('amount|balance') INTO NAME feature VALUE value)
+    WHERE isfinite(value)
+), fences AS (
+    SELECT type, feature, sorted[(len(sorted) + 3) // 4] AS lower_quartile,
+        sorted[(len(sorted) + 1) // 2] AS median_value,
+        sorted[(3 * len(sorted) + 3) // 4] AS upper_quartile,
+        lower_quartile - 1.5 * (upper_quartile - lower_quartile) AS lower_fence,
+        upper_quartile + 1.5 * (upper_quartile - lower_quartile) AS upper_fence
+    FROM (SELECT type, feature, list(value ORDER BY value) AS sorted FROM cells GROUP BY ALL)
 )
-SELECT x.name AS first_column, y.name AS second_column, nullif(corr(x.value, y.value), 'NaN') AS correlation
-FROM cells AS x JOIN cells AS y USING (example) WHERE x.place < y.place GROUP BY ALL
+SELECT type, feature, count(*) AS value_count, count(*) FILTER (isfraud = 1) AS fraud_count,
+    lower_quartile, median_value, upper_quartile, lower_fence, upper_fence,
+    count(*) FILTER (value < lower_fence) AS low_count, count(*) FILTER (value > upper_fence) AS high_count,
+    count(*) FILTER (isfraud = 1 AND value NOT BETWEEN lower_fence AND upper_fence) AS outlier_fraud_count
+FROM cells JOIN fences USING (type, feature) GROUP BY ALL
 """
 
 

@@ -20,9 +20,13 @@ from fraudlens.sources.workspace import new_workspace
 from fraudlens.streaming import loaders, monitors
 from fraudlens.streaming.alerts import monitor_alerts
 from fraudlens.streaming.replay import replay_rows, stream_parquet
+from fraudlens.streaming.running import Schedule
 
-# Takes a stream, a target and a checkpoint, and returns the target's table.
-StreamJob = Callable[[DataFrame, str, str], DataFrame]
+MIN_STATE_PARTITIONS = 4
+ROWS_PER_STATE_PARTITION = 250_000
+
+# Takes a stream, a target, a checkpoint and a schedule, and returns the target's table.
+StreamJob = Callable[[DataFrame, str, str, Schedule], DataFrame]
 
 
 def decode_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +114,9 @@ SELECT * EXCLUDE (alert_name, severity) FROM ({STREAM_ALERT_RULES_SQL}) WHERE al
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> DataFrame:
-    """Run a job once for each arrival, and return its final table."""
+    """Run a job once for each arrival, with its state sized for the whole table, and return its final table."""
     rows, home = load_table(spark, data_dir, table), new_workspace(spark, "stream")
+    schedule = Schedule(state_partitions=max(MIN_STATE_PARTITIONS, rows.count() // ROWS_PER_STATE_PARTITION))
     for inbox in replay_rows(rows):
-        result = job(stream_parquet(spark, inbox, rows.schema), f"{home}/output", f"{home}/checkpoint")
+        result = job(stream_parquet(spark, inbox, rows.schema), f"{home}/output", f"{home}/checkpoint", schedule)
     return result

@@ -1,6 +1,6 @@
 """Column layouts of the platform's tables and messages."""
 
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 # A transaction as CSV headers and JSON messages spell it, in file order. Tables use lower case.
 WIRE_TRANSACTION = StructType(
@@ -19,6 +19,7 @@ WIRE_TRANSACTION = StructType(
     ]
 )
 TRANSACTION = StructType([StructField(field.name.lower(), field.dataType) for field in WIRE_TRANSACTION])
+LANDED_TRANSACTION = StructType([StructField("path", StringType()), StructField("file_date", DateType()), *TRANSACTION])
 
 TRANSACTION_COLUMNS = tuple(TRANSACTION.fieldNames())
 TEXT_COLUMNS = ("type", "nameorig", "namedest")

@@ -31,16 +31,23 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the SQL settings that the session has not set itself."""
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """For the length of a block, apply the SQL settings that the session has not set itself, and any overrides."""
     missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
+    applied = {**missing, **(overrides or {})}
+    before = {name: spark.conf.get(name, None) for name in applied}
+    for name, value in applied.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:

@@ -1,14 +1,11 @@
 """File archives: Parquet tables with one row per small file (``path``, ``modified_at``, ``content``)."""
 
-import uuid
-from collections.abc import Iterable, Sequence
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.operators.partitioning import over_all_cores
-from fraudlens.sources.filesystem import Folder
+from fraudlens.operators.partitioning import broadcast_if_small, over_all_cores
 
 
 def files_under(archive: DataFrame, prefix: str) -> DataFrame:
@@ -22,49 +19,17 @@ def subfolder(archive: DataFrame, prefix: str) -> DataFrame:
 
 
 def unpack(archive: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
-    """Write each archived file out as a text file of its own into a new folder, from the executors.
+    """Write each archived file, followed by CRLF, as a text file of its own into a new folder.
 
-    A file lands at ``folder=<its folder>/name=<its name>``, below one level for each ``group_by`` column.
-    Both parts are escaped, so no archived path can leave the target or be taken for a hidden file.
-    ``unpacked_path`` gives a reader the original path back.
+    A file lands in ``file=<SHA-256 of its path>``, below one level for each ``group_by`` column. So no archived
+    path can leave the target, be too long or be taken for a hidden file.
     """
-    target = Folder(archive.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(f"{folder} exists already")
-    name = F.substring_index("path", "/", -1)
-    parent = F.left("path", F.length("path") - F.length(name))
-    levels = [*group_by, "folder", "name"]
-    escaped = over_all_cores(archive).withColumns({"folder": _escape(parent), "name": _escape(name)})
-    files = escaped.select(*levels, "content")
-    if target.is_mounted():
-        _write_to_mount(files, levels, target.create().absolute_path())
-    else:
-        files.write.partitionBy(levels).text(folder)
+    files = over_all_cores(archive).select(*group_by, F.sha2("path", 256).alias("file"), "content")
+    files.write.partitionBy(*group_by, "file").text(folder, lineSep="\r\n")
 
 
-def unpacked_path() -> Column:
-    """In a scan of unpacked files, the path that a row's file had in the archive."""
-    levels = F.substring_index(F.substring_index("_metadata.file_path", "/folder=@", -1), "/", 2)
-    return F.url_decode(F.translate(F.replace(levels, F.lit("/name=@")), "~", "%"))
-
-
-def _escape(text: Column) -> Column:
-    """URL encoding with ``~`` for ``%``, which URIs would escape again, behind a mark that keeps it non-empty."""
-    return F.concat(F.lit("@"), F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~"))
-
-
-def _write_to_mount(files: DataFrame, levels: Sequence[str], root: str) -> None:
-    """On a mounted folder, Hadoop starts several processes for every file, so tasks write the files themselves.
-
-    A file gets its name only when it is complete, and a retried task writes the same bytes again.
-    """
-
-    def write(rows: Iterable[Row]) -> None:
-        for row in rows:
-            path = Path(root, *(f"{level}={row[level]}" for level in levels))
-            path.parent.mkdir(parents=True, exist_ok=True)
-            pending = path.with_name(f"_pending-{uuid.uuid4().hex}")
-            pending.write_bytes(row.content.encode())
-            pending.replace(path)
-
-    files.foreachPartition(write)
+def with_archived_paths(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """In rows read from unpacked files, replace ``path`` by the one that the file has in the archive."""
+    paths = broadcast_if_small(archive.select(F.sha2("path", 256).alias("file"), "path"))
+    digested = rows.withColumn("file", F.regexp_extract("path", "file=([0-9a-f]+)/", 1)).drop("path")
+    return digested.join(paths, "file").select(rows.columns)

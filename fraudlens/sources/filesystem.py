@@ -1,10 +1,19 @@
 """Folder operations on whatever file system the cluster is configured for (local, HDFS, object stores)."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
+
+def as_pattern(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -32,14 +41,36 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_match(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
+    def matching(self, pattern: str) -> list[str]:
+        """Paths below the folder that match a glob pattern, hidden ones included."""
+        start = len(self.absolute_path().rstrip("/")) + 1
+        return [status.getPath().toUri().getPath()[start:] for status in self._glob(pattern)]
+
+    def _glob(self, pattern: str):
+        system, path = (Folder(self.spark, as_pattern(self.path)) / pattern)._resolve()
+        return system.globStatus(path) or ()
+
+    def files_at(self, name: str) -> Iterator[str]:
+        """Paths below the folder of one file in it, or of all files in one of its folders, hidden ones included."""
+        system, path = (self / name)._resolve()
+        if system.getFileStatus(path).isFile():
+            yield name
+        else:
+            for status in system.listStatus(path):
+                yield from self.files_at(f"{name}/{status.getPath().getName()}")
+
     def uri(self) -> str:
         """The location with scheme and host, and no final slash."""
         system, path = self._resolve()
         return system.makeQualified(path).toString().rstrip("/")
 
-    def is_mounted(self) -> bool:
-        """Whether the location is an ordinary path, such as a network mount, that needs no Hadoop connector."""
-        return self.uri().startswith("file:")
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -57,12 +88,38 @@ class Folder:
 
     def create_temporary(self) -> "Folder":
         """Make a new folder that is removed again when the application ends."""
+        system, path = self._create_new()
+        system.deleteOnExit(path)
+        return self
+
+    def create_own(self) -> "Folder":
+        """Make a new folder for this process to fill, and to remove again with ``remove_if_own``."""
+        self._create_new()
+        _made_in_this_run.add(self.uri())
+        return self
+
+    def _create_new(self):
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(f"{self.path} exists already")
         system.mkdirs(path)
-        system.deleteOnExit(path)
-        return self
+        return system, path
+
+    def remove_if_own(self) -> bool:
+        """Remove a folder that this process made with ``create_own``, or one that it wrote directly in there."""
+        uri = self.uri()
+        if _made_in_this_run.isdisjoint([uri, uri.rpartition("/")[0]]):
+            return False
+        _made_in_this_run.discard(uri)
+        system, path = self._resolve()
+        return system.delete(path, True)
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a file to a location that is not taken yet, keeping its modification time."""
+        (system, path), (target_system, target_path) = self._resolve(), target._resolve()
+        copy, settings = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy, self.spark._jsc.hadoopConfiguration()
+        copy(system, path, target_system, target_path, False, False, settings)
+        target_system.setTimes(target_path, system.getFileStatus(path).getModificationTime(), -1)
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is not taken yet."""

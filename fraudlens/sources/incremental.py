@@ -1,29 +1,42 @@
 """Parquet tables that grow by small batches of changes instead of being rewritten.
 
-Each batch is one Spark write into a numbered folder, and counts only once its ``_SUCCESS`` file is
-there. A reader scans the finished batches and folds them into current rows, so a job that stops midway
-leaves the table as it was. Every so often the folded rows start a new generation, which bounds what a
-reader scans. Earlier generations are left for the storage's retention policy. One writer at a time.
+Each batch is one Spark write into a numbered folder, a *segment*, and counts only once its ``_SUCCESS`` file
+is there. A reader scans the finished segments and folds them into current rows, so a job that stops midway
+leaves the table as it was. One writer at a time.
 
-    <table>/<generation>/<number>-<label>/part-*.parquet
+    <table>/<number>-<first number that it stands for>-<label>/part-*.parquet
+
+When segments pile up, the newest are merged. An older one joins them only once they outweigh it, so a row is
+rewritten a logarithmic number of times. Merged segments that this process wrote are removed after a grace period
+for readers. Those of earlier runs are never removed here; ``superseded`` lists them for a retention job.
 """
 
+import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fraudlens.sources.filesystem import Folder
-from fraudlens.sources.tables import literal_rows
+from fraudlens.sources.workspace import literal_rows
 
 BATCH_NUMBER = "_batch"
 DELETED = "deleted"
-BATCHES_PER_GENERATION = 24
+MAX_SEGMENTS = 24
+# A segment of a table without a fold gains nothing from being merged beyond this size.
+FULL_SEGMENT_BYTES = 1 << 30
+GRACE_SECONDS = 600.0
 
 Fold = Callable[[DataFrame], DataFrame]
 
+_BUCKET = "_bucket"
+# Per table, the folders that this process has superseded, each with the time of that.
+_retiring: defaultdict[str, deque[tuple[float, str]]] = defaultdict(deque)
+
 
 def keep_latest(keys: Sequence[str], order: Sequence[str] = ()) -> Fold:
     """Upsert: per key, the whole row that is last by ``order``, then by batch.
@@ -44,82 +57,133 @@ def add_up(keys: Sequence[str], counts: Sequence[str]) -> Fold:
     return lambda changes: changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
 
+@dataclass(frozen=True)
+class _Segment:
+    folder: Folder
+    first: int
+    label: str
+
+
 class IncrementalTable:
     """A table whose rows are ``fold`` of the batches written so far, or just their union without one.
 
     With a fold, a batch must hold each key at most once, so a table of one batch is read without a
     shuffle. If the schema has a boolean column ``DELETED``, a key whose row is true there is dropped.
+    ``bucket`` gives each key a plain name, such as its day, under which its rows can be read on their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, fold: Fold | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        fold: Fold | None = None,
+        bucket: Column | None = None,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Folder(spark, path)
-        self._fold = fold or (lambda changes: changes)
+        self._fold = fold
+        self._bucket = bucket
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        _, batches = self._generation()
-        changes = self._scan(batches)
-        return self._live(self._fold(changes) if len(batches) > 1 else changes)
+    def read(self, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now, or those of some buckets. Within the grace period, later writes do not change them."""
+        return self._present(self._folded(self._segments(), buckets))
+
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets that some rows fall into."""
+        return [name for (name,) in rows.select(self._bucket).distinct().collect()]
 
     def last_batch(self) -> DataFrame:
-        """The rows that the latest finished batch wrote. If it began a generation, those are all rows."""
-        return self._scan(self._generation()[1][-1:]).drop(BATCH_NUMBER)
+        """The rows of the latest finished segment. After an ``append``, those are its changes."""
+        return self._folded(self._segments()[-1:]).drop(BATCH_NUMBER)
 
     def last_label(self) -> str | None:
         """Label of the latest finished batch; None for a table that was never written."""
-        return _last_label(self._generation()[1])
+        segments = self._segments()
+        return segments[-1].label if segments else None
 
     def append(self, changes: DataFrame, label: str = "") -> bool:
         """Add a batch, and say whether it was new: one with the latest batch's non-empty label is a retry."""
-        generation, batches = self._generation()
-        if label and label == _last_label(batches):
+        segments = self._segments()
+        if label and segments and label == segments[-1].label:
             return False
-        if not batches:
-            self.replace(changes, label)
-        elif len(batches) < BATCHES_PER_GENERATION:
-            self._write(changes, generation, _next_number(generation), label)
-        else:
-            numbered = self._numbered(changes, _next_number(generation))
-            self.replace(self._live(self._fold(self._scan(batches).unionByName(numbered))), label)
+        if due := self._due_for_merging(segments):
+            rows = self._folded(due)
+            merged = self._present(rows) if len(due) == len(segments) else rows
+            self._write(merged.hint("rebalance"), due[-1].label, instead_of=due)
+        self._write(changes, label)
         return True
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole table. Readers see the old rows until the write has finished."""
-        self._write(rows, self._root / f"{_next_number(self._root):08d}", 0, label)
+        self._write(rows, label, instead_of=self._segments())
 
-    def _generation(self) -> tuple[Folder | None, list[Folder]]:
-        """The newest generation that has finished batches, and those batches."""
-        for name in reversed(self._root.names()):
-            generation = self._root / name
-            batches = [generation / batch for batch in generation.names() if (generation / batch / "_SUCCESS").exists()]
-            if batches:
-                return generation, batches
-        return None, []
+    def erase_history(self, buckets: Sequence[str]) -> list[str]:
+        """After a batch that had a row for every key of some buckets, remove their earlier rows at once.
 
-    def _scan(self, batches: Sequence[Folder]) -> DataFrame:
+        Returns the folders that had to stay because an earlier run wrote them. No reader needs those.
+        """
+        latest = self._segments()[-1].folder
+        earlier = [folder for name in self._root.names() if (folder := self._root / name) != latest]
+        return [folder.path for folder in _bucket_folders(earlier, buckets) if not folder.remove_if_own()]
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader who starts now needs. Call it while nothing is being written."""
+        live = [segment.folder for segment in self._segments()]
+        return [folder.path for name in self._root.names() if (folder := self._root / name) not in live]
+
+    def _segments(self) -> list[_Segment]:
+        """The finished segments that no later one stands for, oldest first."""
+        live: list[_Segment] = []
+        for name in reversed(self._root.names()):
+            number, first, label = name.split("-", 2)
+            if (not live or int(number) < live[-1].first) and (self._root / name / "_SUCCESS").exists():
+                live.append(_Segment(self._root / name, int(first), unquote(label)))
+        return live[::-1]
+
+    def _due_for_merging(self, segments: list[_Segment]) -> list[_Segment]:
+        if len(segments) < MAX_SEGMENTS:
+            return []
+        sizes = [segment.folder.size() for segment in segments[-MAX_SEGMENTS:]]
+        if self._fold is None and max(sizes) >= FULL_SEGMENT_BYTES:
+            return []
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        return segments[-count:]
+
+    def _folded(self, segments: Sequence[_Segment], buckets: Sequence[str] | None = None) -> DataFrame:
         stored = StructType([*self.schema, StructField(BATCH_NUMBER, IntegerType())])
-        if not batches:
+        folders = [segment.folder for segment in segments]
+        paths = [folder.path for folder in (folders if buckets is None else _bucket_folders(folders, buckets))]
+        if not paths:
             return literal_rows(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*(batch.path for batch in batches))
+        changes = self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
+        return self._fold(changes) if self._fold and len(segments) > 1 else changes
 
-    def _live(self, rows: DataFrame) -> DataFrame:
+    def _present(self, rows: DataFrame) -> DataFrame:
         columns = self.schema.fieldNames()
         return (rows.where(~F.col(DELETED)) if DELETED in columns else rows).select(columns)
 
-    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.select(*self.schema.fieldNames(), F.lit(number).alias(BATCH_NUMBER))
-
-    def _write(self, rows: DataFrame, generation: Folder, number: int, label: str) -> None:
-        writer = self._numbered(rows, number).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet((generation / f"{number:08d}-{quote(label, safe='')}").path, compression="snappy")
-
+    def _write(self, rows: DataFrame, label: str, instead_of: Sequence[_Segment] = ()) -> None:
+        # Writes that never finished keep their numbers.
+        number = max((int(name.partition("-")[0]) for name in self._root.names()), default=-1) + 1
+        first = instead_of[0].first if instead_of else number
+        folder = (self._root / f"{number:08d}-{first:08d}-{quote(label, safe='')}").create_own()
+        numbered = rows.select(*self.schema.fieldNames(), F.lit(number).alias(BATCH_NUMBER))
+        if self._bucket is None:
+            writer = numbered.write
+        else:
+            writer = numbered.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path, mode="append")
 
-def _next_number(folder: Folder) -> int:
-    """One more than any number used in the folder, also by writes that never finished."""
-    return max((int(name.partition("-")[0]) for name in folder.names()), default=-1) + 1
+        waiting, now = _retiring[self._root.path], time.monotonic()
+        waiting.extend((now, segment.folder.path) for segment in instead_of)
+        while waiting and now - waiting[0][0] >= GRACE_SECONDS:
+            Folder(self.spark, waiting.popleft()[1]).remove_if_own()
 
 
-def _last_label(batches: Sequence[Folder]) -> str | None:
-    return unquote(batches[-1].path.rpartition("/")[2].partition("-")[2]) if batches else None
+def _bucket_folders(segments: Sequence[Folder], buckets: Sequence[str]) -> list[Folder]:
+    folders = (segment / f"{_BUCKET}={bucket}" for segment in segments for bucket in buckets)
+    return [folder for folder in folders if folder.exists()]

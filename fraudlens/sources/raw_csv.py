@@ -1,20 +1,26 @@
-"""Header CSV files in nested folders, read under a fixed schema.
+"""Header CSV files, read under a fixed schema.
 
-Fields bind by position, whatever the header says. Missing, empty and unparsable fields become null and
-their row stays, so a bad line never fails a job. Text is not trimmed.
+Lines end with LF or CRLF. Lines of nothing but spaces are skipped, and so is each file's first other line,
+whatever it says. Fields bind by position. Missing, empty and unparsable ones become null, extra ones are ignored,
+and the row stays, so a bad line never fails a job. Text is not trimmed. An unclosed quote runs to its line's end.
+
+Spark's CSV reader ends lines at a lone CR, skips lines of tabs and fails on very wide ones, so lines and fields
+are split here with its string functions instead.
 """
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from fraudlens.functions.numeric import DECIMAL_NUMBER
 from fraudlens.session import default_settings
-from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.folders import TextFolder
+
+WHOLE_FILE_BYTES = 16 << 20
 
-_OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"', "recursiveFileLookup": True}
+_QUOTED = r'(?:[^"]++|"")*+'
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -32,34 +38,50 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, settings)
 
 
-def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, origin: Column | None = None) -> DataFrame:
-    """Read every file under the folder.
+def archived_lines(files: DataFrame) -> DataFrame:
+    """The ``path`` and ``line`` of every data line in an archive of CSV files."""
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    return files.select("path", F.posexplode(F.filter(lines, _is_filled)).alias("n", "line")).where("n > 0").drop("n")
+
 
-    With ``origin`` (such as ``relative_path``), rows start with their file's ``path`` and ``file_date``.
+def folder_lines(folder: TextFolder) -> DataFrame:
+    """The same for a folder of CSV files.
+
+    A small file is read in one piece. A large one is split among tasks, and only the lines of its first block
+    are shuffled, to find its header.
     """
-    return _typed(spark.read.schema(_as_text(schema)).options(**_OPTIONS).csv(folder), schema, origin)
+    is_small = F.col("size") <= WHOLE_FILE_BYTES
+    small = archived_lines(folder.scan(wholetext=True).where(is_small).withColumnRenamed("value", "content"))
+    large = folder.scan(lineSep="\n").where(~is_small).withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    large = large.where(_is_filled(F.col("line")))
+    opening = large.where("block_start = 0").withColumn("n", F.monotonically_increasing_id())
+    opening = opening.withColumn("n", F.row_number().over(Window.partitionBy("path").orderBy("n"))).where("n > 1")
+    return small.union(opening.select(small.columns)).union(large.where("block_start > 0").select(small.columns))
+
 
+def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line's ``path``, its file's ``file_date`` and its fields."""
+    values = (_parse(place, field).alias(field.name) for place, field in enumerate(schema))
+    return _with_fields(lines).select("path", file_date(F.col("path")).alias("file_date"), *values)
 
-def stream_typed_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    origin: Column | None = None,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Watch the folder and read each new file as ``read_typed_csv`` does."""
-    reader = spark.readStream.schema(_as_text(schema)).options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(folder), schema, origin)
 
+def corrupt_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The ``path`` and ``raw_line`` of each line that does not fit the schema, the ``reason`` and ``bad_columns``.
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """Path, below the scanned folder, of the file that a row came from."""
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
-    # URL decoding would read a plus as a space, but in a file URI it is a plus.
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(Folder(spark, folder).absolute_path().rstrip("/")) + 2))
+    The reason is the first of ``too_few_fields``, ``too_many_fields`` and ``unparsable_field`` that applies.
+    The bad columns are those whose field is not empty and cannot be parsed, whatever the reason.
+    """
+    unparsable = (
+        F.when(_text(place).isNotNull() & _parse(place, field).isNull(), field.name)
+        for place, field in enumerate(schema)
+    )
+    reason = (
+        F.when(F.size("fields") < len(schema), "too_few_fields")
+        .when(F.size("fields") > len(schema), "too_many_fields")
+        .when(F.col("bad_columns") != "", "unparsable_field")
+    )
+    judged = _with_fields(lines).withColumn("bad_columns", F.concat_ws(",", *unparsable)).withColumn("reason", reason)
+    return judged.dropna(subset="reason").select("path", F.col("line").alias("raw_line"), "reason", "bad_columns")
 
 
 def file_date(path: Column) -> Column:
@@ -67,24 +89,30 @@ def file_date(path: Column) -> Column:
     return F.regexp_extract(F.substring_index(path, "/", -1), r"^(\d{4}-\d\d-\d\d)\.txt\z", 1).try_cast("date")
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, StringType()) for field in schema])
+def _with_fields(lines: DataFrame) -> DataFrame:
+    def unquoted(field: Column) -> Column:
+        content = F.replace(F.regexp_extract(field, f'^"({_QUOTED})', 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf'^"{_QUOTED}"?\z'), content).otherwise(field)
 
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f',("{_QUOTED}[^,]*+|[^,]*+)'), 1)
+    fields = F.when(F.col("line").contains('"'), F.transform(quoted, unquoted)).otherwise(F.split("line", ","))
+    # Filters are not pushed through a generator. Through a projection, each would split the line again.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
-def _typed(lines: DataFrame, schema: StructType, origin: Column | None) -> DataFrame:
-    fields = [_parse(field).alias(field.name) for field in schema]
-    if origin is None:
-        return lines.select(*fields)
-    return lines.select(origin.alias("path"), *fields).select(
-        "path", file_date(F.col("path")).alias("file_date"), *schema.fieldNames()
-    )
 
+def _text(place: int) -> Column:
+    return F.nullif(F.get("fields", place), F.lit(""))
 
-def _parse(field: StructField) -> Column:
+
+def _parse(place: int, field: StructField) -> Column:
     """Accept plain numbers only; the JVM alone would also read ``12d``, ``0x1p4`` and ``Infinity``."""
-    text = F.col(field.name)
+    text = _text(place)
     if isinstance(field.dataType, IntegralType):
         text = F.when(text.rlike(r"^[+-]?\d+\z"), text)
     elif isinstance(field.dataType, FractionalType):
         text = F.when(text.rlike(rf"^(?:{DECIMAL_NUMBER}|NaN)\z"), text)
     return text.try_cast(field.dataType)
+
+
+def _is_filled(line: Column) -> Column:
+    return F.trim(line) != ""

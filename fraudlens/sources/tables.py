@@ -1,18 +1,15 @@
 """Plain Parquet and CSV tables."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fraudlens.schemas import TABLES, TRANSACTION
+from fraudlens.schemas import TABLES, TRANSACTION, TRANSACTION_COLUMNS
 from fraudlens.sources.filesystem import Folder
-from fraudlens.sources.raw_csv import read_typed_csv
+from fraudlens.sources.folders import TextFolder
+from fraudlens.sources.raw_csv import folder_lines, typed_rows
 
 INPUT_FORMATS = ("auto", "csv", "parquet")
 WRITE_MODES = ("overwrite", "append", "errorifexists")
@@ -54,7 +51,7 @@ def resolve_format(path: str, input_format: str = "auto") -> str:
 def read_transactions(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """Read transactions from header CSV, by position, or from Parquet, by name in any letter case."""
     if resolve_format(path, input_format) == "csv":
-        return read_typed_csv(spark, path, TRANSACTION)
+        return typed_rows(folder_lines(TextFolder(spark, path)), TRANSACTION).select(*TRANSACTION_COLUMNS)
     try:
         return spark.read.parquet(path).to(TRANSACTION)
     except AnalysisException as error:
@@ -101,10 +98,3 @@ def add_partition(rows: DataFrame, table: str, column: str, value: int) -> bool:
     rows.write.parquet(pending.path, compression="snappy")
     pending.rename_to(partition)
     return True
-
-
-def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
-    """A handful of Python records as a frame whose size the optimiser knows."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fraudlens.functions.timestamps import from_epoch_micros
 from fraudlens.schemas import MESSAGE_LOG
 from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.folders import watch_folder
 
 # Where a new subscriber may begin, and the most Kafka messages that a batch takes by default.
 START_POSITIONS = ("earliest", "latest")
@@ -141,8 +142,7 @@ def _new_files(
     spark: SparkSession, file_format: str, schema: str, folder: str, checkpoint: str, start: str, intake: int | None
 ) -> DataFrame:
     """``latest`` skips the files from before the first start, whose time is kept with the checkpoint."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
-    rows = (reader.option("maxFilesPerTrigger", intake) if intake else reader).load(folder)
+    rows = watch_folder(spark, folder, file_format, schema, intake)
     if _checked(start) == "earliest":
         return rows
     first_start = (Folder(spark, checkpoint) / "first-start").create().modified_at()

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fraudlens.sources.filesystem import Folder
 
@@ -17,10 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlens-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="fraudlens-")
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
@@ -45,3 +54,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
+    """A handful of Python records as a frame whose size the optimiser knows."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

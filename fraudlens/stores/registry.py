@@ -5,16 +5,18 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import all_of
+from fraudlens.operators.models import Scorer, score
 from fraudlens.operators.versions import ARCHIVED, CANDIDATE, PRODUCTION, stage_changes
 from fraudlens.schemas import MODEL_VERSION
 from fraudlens.sources.incremental import IncrementalTable, keep_latest
-from fraudlens.sources.tables import literal_rows
+from fraudlens.sources.workspace import literal_rows
 from fraudlens.stores.run_log import Run, RunLog
 
 log = logging.getLogger(__name__)
@@ -99,6 +101,11 @@ class ModelRegistry:
             raise LookupError(f"version {version.version} of {version.model_name} was imported without its model")
         return PipelineModel.load(f"{self.path}/models/{version.artifact}")
 
+    def scorer(self, version: ModelVersion) -> Scorer:
+        """``score`` with a version's model: from its tuned cut upward if it has one, else above 0.5."""
+        cut_rule = {"cut": float(version.params["cut"]), "inclusive": True} if "cut" in version.params else {}
+        return partial(score, self.load(version), **cut_rule)
+
     def save(self, model: PipelineModel) -> str:
         """Store a pipeline and return its artifact name. It has no effect until it is registered."""
         artifact = uuid.uuid4().hex

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.operators.versions import log_entries
 from fraudlens.schemas import MODEL_VERSION
 from fraudlens.sources.incremental import IncrementalTable
-from fraudlens.sources.tables import literal_rows
+from fraudlens.sources.workspace import literal_rows
 
 LOG_ENTRY = (
     "run_id bigint, kind string, name string, model_name string, version bigint, text_value string, number_value double"

@@ -2,39 +2,42 @@
 
 A late sample can lengthen, split or withdraw an episode, so nothing is final. The stream's state holds
 the distinct samples of each series and half-hour stretch. The stretches that a batch touches are evaluated
-again and upserted into a table of signals, and the alerts of just those clusters are brought up to date.
+again and upserted into a table of signals. From those days of that table alone, the batch then replaces the
+same stretches in the table of alerts. That holds each episode as one piece per stretch, which a reader joins,
+so a batch's work does not grow with the history, however long an episode lasts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions.timestamps import epoch_micros, floor_to, from_epoch_micros
 from fraudlens.operators.alerts import (
+    BREACH_KEY,
     POD_LABELS,
     RULES,
     SCORING_SERVICE,
     AlertRule,
     Service,
+    as_alerts,
     meets_a_condition,
-    rule_episodes,
+    rule_breaches,
     signals,
 )
-from fraudlens.operators.joins import table_diff
-from fraudlens.operators.partitioning import broadcast_if_small
-from fraudlens.operators.series import Grid, in_stretches
-from fraudlens.sources.incremental import DELETED, IncrementalTable, keep_latest
+from fraudlens.operators.series import Grid, in_stretches, join_runs, runs_within
+from fraudlens.sources.incremental import IncrementalTable, keep_latest
 from fraudlens.streaming.running import Schedule, store_updates
 
 _STRETCH_KEY = [*POD_LABELS, "stretch"]
-_ALERT_KEY = ["cluster_name", "alert_name", "pod", "started_at"]
+_CLUSTER_KEY = ["cluster_name", "stretch"]
 _SIGNALS = (
     "cluster_name string, pod string, stretch bigint, "
     "ticks array<struct<tick timestamp_ntz, utilisation double, replicas double>>"
 )
-_ALERT = (
-    "cluster_name string, alert_name string, pod string, severity string, started_at timestamp_ntz, "
-    f"fired_at timestamp_ntz, ended_at timestamp_ntz, peak_utilisation double, {DELETED} boolean"
+_PIECES = (
+    "cluster_name string, stretch bigint, "
+    "pieces array<struct<rule int, pod string, started_at timestamp_ntz, ended_at timestamp_ntz, peak double>>"
 )
 
 
@@ -49,15 +52,14 @@ def monitor_alerts(
 ) -> DataFrame:
     """Keep a table of the rules' fired episodes, open ones included, and return it as it stands."""
     spark = samples.sparkSession
-    stored_signals = IncrementalTable(spark, f"{target}/signals", _SIGNALS, keep_latest(_STRETCH_KEY))
-    alerts = IncrementalTable(spark, f"{target}/alerts", _ALERT, keep_latest(_ALERT_KEY))
-
-    def store(touched: DataFrame, batch_id: int) -> bool:
-        is_new = stored_signals.append(_evaluate(touched, rules, grid), str(batch_id))
-        clusters = broadcast_if_small(stored_signals.last_batch().select("cluster_name").distinct())
-        known, raised = (table.read().join(clusters, "cluster_name", "semi") for table in (stored_signals, alerts))
-        episodes = rule_episodes(known.select(*POD_LABELS, F.inline("ticks")), rules, grid)
-        alerts.append(_changes(raised, episodes.where(F.col("fired_at").isNotNull())), str(batch_id))
+    stored_signals = IncrementalTable(spark, f"{target}/signals", _SIGNALS, keep_latest(_STRETCH_KEY), _day())
+    stored_pieces = _pieces_table(spark, target)
+
+    def store(updated: DataFrame, batch_id: int) -> bool:
+        is_new = stored_signals.append(_evaluate(updated, rules, grid), str(batch_id))
+        touched = stored_signals.last_batch().select(_CLUSTER_KEY).distinct()
+        known = stored_signals.read(stored_signals.buckets_of(touched)).join(touched, _CLUSTER_KEY, "semi")
+        stored_pieces.append(touched.join(_pieces(known, rules, grid), _CLUSTER_KEY, "left"), str(batch_id))
         return is_new
 
     held = F.collect_set(F.struct("is_counter", "at", "value")).alias("samples")
@@ -65,7 +67,21 @@ def monitor_alerts(
     placed = in_stretches(service.select(samples, rules), grid).withColumn("ends_at", ends_at)
     stretches = schedule.with_watermark(placed, "ends_at").groupBy(*_STRETCH_KEY, "ends_at").agg(held)
     store_updates(stretches, store, checkpoint, schedule)
-    return alerts.read().drop(DELETED)
+    return read_alerts(spark, target, rules, grid)
+
+
+def read_alerts(spark: SparkSession, target: str, rules: Sequence[AlertRule] = RULES, grid: Grid = Grid()) -> DataFrame:
+    """The fired episodes in a table that ``monitor_alerts`` keeps with the same rules and grid."""
+    pieces = _pieces_table(spark, target).read().select("cluster_name", F.inline("pieces"))
+    return as_alerts(join_runs(pieces, BREACH_KEY, grid), rules).where(F.col("fired_at").isNotNull())
+
+
+def _pieces_table(spark: SparkSession, target: str) -> IncrementalTable:
+    return IncrementalTable(spark, f"{target}/alerts", _PIECES, keep_latest(_CLUSTER_KEY))
+
+
+def _day() -> Column:
+    return from_epoch_micros("stretch").cast("date").cast("string")
 
 
 def _evaluate(stretches: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
@@ -78,7 +94,10 @@ def _evaluate(stretches: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> D
     return signals(samples, grid).groupBy(_STRETCH_KEY).agg(ticks.alias("ticks"))
 
 
-def _changes(stored: DataFrame, current: DataFrame) -> DataFrame:
-    differences = table_diff(stored, current, _ALERT_KEY, ["ended_at", "peak_utilisation"])
-    changed = differences.where(F.col("change") != "keep")
-    return changed.select(*_ALERT_KEY, "new.*", F.col("new").isNull().alias(DELETED))
+def _pieces(stretches: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
+    """Per cluster and stretch that has any, the runs of ticks within it that breach a rule."""
+    breaches = rule_breaches(stretches.select(*POD_LABELS, F.inline("ticks")), rules)
+    placed = breaches.withColumn("stretch", floor_to(epoch_micros("tick"), grid.stretch_length))
+    runs = runs_within(placed.repartition(*_CLUSTER_KEY), [*BREACH_KEY, "stretch"], F.col("utilisation"), grid)
+    piece = F.struct("rule", "pod", "started_at", "ended_at", "peak")
+    return runs.groupBy(_CLUSTER_KEY).agg(F.collect_list(piece).alias("pieces"))

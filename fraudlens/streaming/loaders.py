@@ -1,17 +1,22 @@
 """Streams that load tables. Each stores every row once across restarts, and returns the table so far."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.cleaning import acceptable_rows
 from fraudlens.operators.features import FeatureView, newest_rows
 from fraudlens.operators.messages import decode_transactions
-from fraudlens.schemas import TRANSACTION, TRANSACTION_COLUMNS
+from fraudlens.schemas import LANDED_TRANSACTION, TRANSACTION, TRANSACTION_COLUMNS
 from fraudlens.sources.filesystem import Folder
-from fraudlens.sources.raw_csv import many_small_files, relative_path, stream_typed_csv
+from fraudlens.sources.folders import TextFolder, hidden_files, watch_folder
+from fraudlens.sources.incremental import IncrementalTable
+from fraudlens.sources.raw_csv import folder_lines, many_small_files, typed_rows
 from fraudlens.sources.tables import add_partition
 from fraudlens.stores.feature_store import current_rows_table
 from fraudlens.streaming.running import Schedule, first_arrivals, run_stream, store_updates
 
+FILES_PER_BATCH = 10_000
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def load_new_files(
     spark: SparkSession,
@@ -19,32 +24,50 @@ def load_new_files(
     target: str,
     checkpoint: str,
     schedule: Schedule = Schedule(),
-    origin: Column | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the CSV files that land anywhere under ``source`` to a table like that of ``jobs.ingest.land_files``."""
-    origin = relative_path(spark, source) if origin is None else origin
-    with many_small_files(spark):
-        rows = stream_typed_csv(spark, source, TRANSACTION, origin, files_per_batch)
-        return _append(rows, target, checkpoint, schedule)
+    """Append the CSV files that land anywhere under ``source`` to a table like that of ``jobs.ingest.land_files``.
+
+    The stream only names the new files, however old they are. Each batch reads them as that job does, and
+    becomes one partition. A stream cannot see names that start with ``_`` or ``.``, so if data files have
+    such names, the run loads the others and then fails, naming them.
+    """
+
+    def load(new_files: DataFrame, number: int) -> None:
+        locations = [location for (location,) in new_files.collect()]
+        if locations:
+            with many_small_files(new_files.sparkSession):
+                lines = folder_lines(TextFolder(new_files.sparkSession, source, only=locations))
+                add_partition(typed_rows(lines, TRANSACTION), target, "batch", number)
+
+    Folder(spark, target).create()
+    arrivals = watch_folder(spark, source, "binaryFile", _FILE_STATUS, files_per_batch or FILES_PER_BATCH)
+    run_stream(arrivals.select("path").writeStream.foreachBatch(load), checkpoint, schedule, many_small_files(spark))
+    if unseen := hidden_files(Folder(spark, source)):
+        raise ValueError(f"rename these files in {source} to have them loaded: {', '.join(unseen)}")
+    return spark.read.schema(LANDED_TRANSACTION).parquet(target).drop("batch")
 
 
 def load_decoded_messages(
     messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Append each message that has an amount to a table, as typed columns."""
-    return _append(decode_transactions(messages), target, checkpoint, schedule)
+    rows = decode_transactions(messages)
+    run_stream(rows.writeStream.format("parquet").option("path", target), checkpoint, schedule)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def load_cleaned_messages(
     messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Append the transactions that pass the cleaning rules to a table. A resent one is dropped, however late."""
-    spark = messages.sparkSession
-    Folder(spark, target).create()
+    """Append the transactions that pass the cleaning rules to a table. A resent one is dropped, however late.
+
+    The table is an ``IncrementalTable`` of ``TRANSACTION``, so its many small batches are merged as it grows.
+    """
+    table = IncrementalTable(messages.sparkSession, target, TRANSACTION)
     cleaned = first_arrivals(acceptable_rows(decode_transactions(messages, kept=())), TRANSACTION_COLUMNS, schedule)
-    store_updates(cleaned, lambda batch, number: add_partition(batch, target, "batch", number), checkpoint, schedule)
-    return spark.read.schema(TRANSACTION).parquet(target).select(*TRANSACTION_COLUMNS)
+    store_updates(cleaned, lambda batch, number: table.append(batch, str(number)), checkpoint, schedule)
+    return table.read()
 
 
 def load_current_features(
@@ -58,8 +81,3 @@ def load_current_features(
 
     store_updates(updates, upsert, checkpoint, schedule)
     return table.read()
-
-
-def _append(rows: DataFrame, target: str, checkpoint: str, schedule: Schedule) -> DataFrame:
-    run_stream(rows.writeStream.format("parquet").option("path", target), checkpoint, schedule)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target)

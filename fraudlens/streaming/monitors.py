@@ -18,27 +18,29 @@ from fraudlens.functions.transactions import type_group
 from fraudlens.operators.evaluation import LABEL, SCORE, confusion_counts, usable_predictions
 from fraudlens.operators.messages import decode_transactions, event_second
 from fraudlens.operators.throughput import OUTCOME_COUNTS, count_outcomes, ok_per_second
-from fraudlens.sources.incremental import IncrementalTable, add_up, keep_latest
+from fraudlens.sources.incremental import IncrementalTable, add_up
 from fraudlens.streaming.running import Schedule, first_arrivals, store_updates
 
 
 def monitor_hourly_fraud(
     messages: DataFrame, target: str, checkpoint: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Messages, labelled frauds and money per hour of sending and transaction type."""
+    """Messages, labelled frauds and money per hour of sending and transaction type.
+
+    Every message counts, so the stream needs no state and has nothing to forget.
+    """
     hour = period_start(event_second(), timedelta(hours=1)).alias("hour_start")
-    totals = (
-        decode_transactions(messages, ["arrived_at"])
-        .groupBy(hour, type_group().alias("type_group"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.col("isfraud") == 1).alias("fraud_count"),
-            F.sum(finite_or_zero("amount")).alias("total_amount"),
-        )
-    )
-    table = IncrementalTable(messages.sparkSession, target, totals.schema, keep_latest(["hour_start", "type_group"]))
-    store_updates(totals, lambda batch, number: table.append(batch, str(number)), checkpoint, schedule)
-    return table.read()
+    totals = {
+        "message_count": F.count("*"),
+        "fraud_count": F.count_if(F.col("isfraud") == 1),
+        "total_amount": F.sum(finite_or_zero("amount")),
+    }
+
+    def count(decoded: DataFrame) -> DataFrame:
+        hours = decoded.groupBy(hour, type_group().alias("type_group"))
+        return hours.agg(*(total.alias(name) for name, total in totals.items()))
+
+    return _keep_counts(decode_transactions(messages, ["arrived_at"]), count, [*totals], target, checkpoint, schedule)
 
 
 def monitor_model_quality(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fraudlens.operators.partitioning import over_all_cores
 from fraudlens.sources.archive import unpack
 from fraudlens.sources.filesystem import Folder
+from fraudlens.sources.folders import watch_folder
 from fraudlens.sources.workspace import new_workspace
 
 ARRIVALS = 3
@@ -35,7 +36,7 @@ def replay_files(archive: DataFrame, arrivals: int = ARRIVALS) -> Iterator[str]:
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return watch_folder(spark, folder, "parquet", schema)
 
 
 def _deliver(home: Folder, arrivals: int) -> Iterator[str]:

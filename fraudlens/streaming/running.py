@@ -2,7 +2,9 @@
 
 import logging
 import time
+from collections import deque
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Any
@@ -16,6 +18,7 @@ from fraudlens.session import default_settings
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5.0
+KEPT_BATCHES = 20_000
 # No row is too late to count, so state keeps growing and must not live on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,11 +36,15 @@ class Schedule:
     By default a stream remembers every distinct row, so its results are exact however late a row or its
     copy arrives. ``forget_after`` bounds that state, and the results stay exact for delays within it. It
     cannot be switched on or off for an existing checkpoint.
+
+    A new checkpoint divides the state into ``state_partitions`` for good, so choose them for the size that the
+    stream will reach. The default is the session's shuffle width, whatever executors are there at the start.
     """
 
     duration: timedelta | None = None
     trigger_interval: timedelta = timedelta(seconds=5)
     forget_after: timedelta | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", checkpoint)
@@ -81,24 +88,31 @@ class ProgressLog:
         return batches
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, schedule: Schedule = Schedule()) -> list[dict[str, Any]]:
-    """Run a query to the end of its schedule and return its batches' progress. A failure is raised here.
+def run_stream(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    schedule: Schedule = Schedule(),
+    settings: AbstractContextManager = nullcontext(),
+) -> list[dict[str, Any]]:
+    """Run a query to the end of its schedule and return the progress of its last ``KEPT_BATCHES`` batches.
 
+    A query takes a copy of its session, so ``settings`` are applied only while it starts. A failure is raised here.
     A batch under way at the end may finish. Otherwise one that outlasts the duration would never commit.
     """
-    query = schedule.start(writer, checkpoint)
+    with settings:
+        query = schedule.start(writer, checkpoint)
     deadline = time.monotonic() + (schedule.duration or timedelta.max).total_seconds()
-    progress, batches = ProgressLog(query), []
+    progress, batches = ProgressLog(query), deque(maxlen=KEPT_BATCHES)
     try:
         while (left := deadline - time.monotonic()) > 0.001 and not query.awaitTermination(min(left, POLL_SECONDS)):
             batches += progress.new_batches()
         batches += progress.new_batches()
-        finished = len(batches)
-        while len(batches) == finished and _is_busy(query) and not query.awaitTermination(0.1):
-            batches += progress.new_batches()
+        last = []
+        while not last and _is_busy(query) and not query.awaitTermination(0.1):
+            last = progress.new_batches()
     finally:
         query.stop()
-    return batches + progress.new_batches()
+    return [*batches, *last, *progress.new_batches()]
 
 
 def store_updates(
@@ -106,7 +120,7 @@ def store_updates(
 ) -> None:
     """Hand each batch's new and changed rows to ``store``, which returns false if it had that batch already.
 
-    Unless the session says otherwise, a new checkpoint gets one RocksDB state store per core.
+    Unless the session says otherwise, a new checkpoint keeps its state in RocksDB.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -114,10 +128,9 @@ def store_updates(
             # The batch must still run, because that is what commits the query's state.
             batch.write.format("noop").mode("append").save()
 
-    spark = updates.sparkSession
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, STATE_ON_DISK | one_per_core):
-        run_stream(updates.writeStream.outputMode("update").foreachBatch(handle), checkpoint, schedule)
+    width = {"spark.sql.shuffle.partitions": str(schedule.state_partitions)} if schedule.state_partitions else {}
+    settings = default_settings(updates.sparkSession, STATE_ON_DISK, overrides=width)
+    run_stream(updates.writeStream.outputMode("update").foreachBatch(handle), checkpoint, schedule, settings)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str], schedule: Schedule = Schedule()) -> DataFrame:

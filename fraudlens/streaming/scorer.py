@@ -10,8 +10,9 @@ from fraudlens.jobs.scoring import score_with_version
 from fraudlens.operators.messages import decode_transactions, encode_predictions, encode_transactions
 from fraudlens.operators.throughput import summarise_runs
 from fraudlens.schemas import TABLES
-from fraudlens.sources.tables import literal_rows, read_transactions, require_input
+from fraudlens.sources.tables import read_transactions, require_input
 from fraudlens.sources.topics import Sink, Source
+from fraudlens.sources.workspace import literal_rows
 from fraudlens.stores.registry import DEFAULT_MODEL, ModelRegistry
 from fraudlens.streaming.running import Schedule, run_stream
 

@@ -23,6 +23,8 @@ CSV_HEADER = ",".join(WIRE_TRANSACTION.fieldNames())
 
 def data_folder(name: str) -> str:
     """One of the folders of tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,7 @@ from fraudlens.operators import alerts
 from fraudlens.operators.alerts import AlertRule, Service, alert_episodes, pod_utilisation
 from fraudlens.operators.series import Selector, counter_rates
 from fraudlens.schemas import TABLES
+from fraudlens.sources.incremental import IncrementalTable
 from fraudlens.streaming.alerts import monitor_alerts
 from fraudlens.streaming.replay import stream_parquet
 from fraudlens.streaming.running import Schedule
@@ -93,3 +95,25 @@ def test_a_hold_survives_a_restart_and_a_late_sample_can_withdraw_the_alert(spar
         stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["metric_samples"])
         raised = monitor_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"), schedule)
         assert_same_rows(raised.select("started_at", "ended_at"), expected)
+
+
+def test_a_late_sample_joins_an_episode_across_midnight_and_reads_only_its_own_day(spark, tmp_path, monkeypatch):
+    def deliver(name: str, rows: list[tuple]):
+        write_table(tmp_path / "inbox" / name, "metric_samples", rows)
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["metric_samples"])
+        raised = monitor_alerts(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        return raised.select("started_at", "ended_at")
+
+    def noting_the_files(table, *buckets):
+        rows = read(table, *buckets)
+        days_read.update(Path(file).parent.name for file in rows.inputFiles() if "/signals/" in file)
+        return rows
+
+    last_week = busy(-20_000, -19_990)
+    interrupted = [row for row in busy(0, 14) if row != request(8, 1.0)] + [request(7.5, 2.0)]
+    assert_same_rows(deliver("first", last_week + interrupted), [(tick(-20_000), tick(-19_990))])
+
+    days_read, read = set(), IncrementalTable.read
+    monkeypatch.setattr(IncrementalTable, "read", noting_the_files)
+    assert_same_rows(deliver("late", [request(8, 1.0)]), [(tick(-20_000), tick(-19_990)), (tick(0), tick(14))])
+    assert days_read == {"_bucket=2024-03-31"}

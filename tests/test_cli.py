@@ -40,7 +40,7 @@ def test_file_commands(run, read, tmp_path):
     assert run("clean --input {tmp}/landed --format parquet --output {tmp}/cleaned") == 0
     assert run("quarantine --input {tmp}/raw --output {tmp}/rejected") == 0
     assert run("append-delivery --input {tmp}/raw --output {tmp}/deliveries --delivery 4") == 0
-    assert_same_rows(read("followed"), read("landed"))
+    assert_same_rows(read("followed").drop("batch"), read("landed"))
     assert_same_rows(read("cleaned"), [transaction()])
     assert_same_rows(read("rejected").select("step", "reason"), [(2, "missing_key")])
     assert_same_rows(read("deliveries"), [(*transaction(), 4)])
@@ -52,6 +52,19 @@ def test_mirror_command(spark, run, tmp_path):
     assert_same_rows(read_mirror(spark, str(tmp_path / "mirror")), [("a", datetime(2024, 3, 1), "x")])
 
 
+def test_the_ingest_chain_runs_from_a_folder_to_a_pseudonymised_table(run, read, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "2024-03-05.txt").write_text(f"{CSV_HEADER}\n1,PAYMENT,10,C1,100,90,M1,0,0,0,0\n2\n")
+    (tmp_path / "key").write_text("a key made up for the test\n")
+    assert run("ingest --input {tmp}/raw --mirror {tmp}/mirror --output {tmp}/landed") == 0
+    assert run("land-mirror --mirror {tmp}/mirror --output {tmp}/again") == 0
+    assert run("quarantine-lines --input {tmp}/raw --output {tmp}/corrupt") == 0
+    assert run("pseudonymise --input {tmp}/landed --format parquet --key-file {tmp}/key --output {tmp}/tokens") == 0
+    assert_same_rows(read("again"), read("landed"))
+    assert_same_rows(read("corrupt"), [("2024-03-05.txt", "2", "too_few_fields", "")])
+    assert [len(row.nameorig) for row in read("tokens").collect()] == [65]
+
+
 def test_feature_commands(run, read, tmp_path):
     write_table(tmp_path, "driver_lookups", [(1, datetime(2024, 3, 15))])
     wanted = "--data {odd} --input {tmp}/driver_lookups.parquet --features driver_efficiency:revenue_per_trip"
@@ -68,6 +81,7 @@ def test_forest_commands(spark, run, read, tmp_path):
     assert run(f"score {table} {registry} --output {{tmp}}/scored") == 1
     assert run(f"validate {table} {registry}") == 0
     assert run(f"score {table} {registry} --output {{tmp}}/scored") == 0
+    assert run(f"tune-cut {table} {registry} --trees 2 --depth 2 --target-recall 0.8") == 0
     assert run(f"publish {table} --sink {{tmp}}/in") == 0
     stream = "--source {tmp}/in --start earliest --duration 0"
     assert run(f"score-stream {stream} {registry} --sink {{tmp}}/out --checkpoint {{tmp}}/scorer") == 0
@@ -83,6 +97,9 @@ def test_baseline_commands(spark, run, read, tmp_path, capsys):
     assert "fraud_count" in capsys.readouterr().out
     requests = "--input {odd}/scoring_requests.parquet --output {tmp}/answers"
     assert run(f"score-feature-lists {requests} --registry {{tmp}}/registry") == 0
+    assert run("undersample --input {odd}/labelled_payments.parquet --output {tmp}/fewer") == 0
+    assert run("oversample --input {odd}/labelled_payments.parquet --output {tmp}/more") == 0
+    assert 0 < read("fewer").count() < read("more").count()
     assert {row.status for row in read("answers").collect()} == {"scored", "rejected"}
     assert ModelRegistry(spark, str(tmp_path / "registry")).versions().count() == 1
 

@@ -1,17 +1,47 @@
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from fraudlens.jobs.ingest import land_files, prepare_table
+from fraudlens.jobs import ingest
+from fraudlens.jobs.cleaning import clean_table
+from fraudlens.jobs.ingest import land_files, mirror_and_land, prepare_table, quarantine_lines, read_landed
 from fraudlens.jobs.mirror import copy_to_mirror, read_mirror, sync_mirror
-from fraudlens.sources.archive import unpack, unpacked_path
-from fraudlens.sources.filesystem import Folder
+from fraudlens.session import default_settings
+from fraudlens.sources import filesystem, folders, raw_csv
+from fraudlens.sources.archive import unpack, with_archived_paths
+from fraudlens.sources.folders import TextFolder
 from fraudlens.sources.tables import write_csv
+from fraudlens.streaming.loaders import load_new_files
 from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, frame, transaction, write_table
 
 EARLY, LATE = datetime(2024, 3, 1), datetime(2024, 3, 9)
 
 
+def line(**changes) -> str:
+    return ",".join(map(str, transaction(**changes)))
+
+
+def export(*steps: int) -> str:
+    return "\n".join([CSV_HEADER, *(line(step=step) for step in steps)])
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write files that were all modified at ``EARLY``, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+        os.utime(folder / name, (EARLY.replace(tzinfo=UTC).timestamp(),) * 2)
+    return str(folder)
+
+
+def stored_contents(mirror: Path) -> set[str]:
+    """Every file content that any Parquet file of a mirror still holds."""
+    return {text for file in mirror.rglob("part-*") for text in pq.ParquetFile(file).read()["content"].to_pylist()}
+
+
 def test_fields_bind_by_position_and_bad_ones_become_null(spark, tmp_path):
     # These lines are made up, and broken on purpose.
     lines = ["", "any,header", "1,PAYMENT,1e1,C1,100,90.,M1,0,.0,0,0,extra", "  ", '17.0," A,B",NaN,"",12d']
@@ -29,13 +59,108 @@ def test_fields_bind_by_position_and_bad_ones_become_null(spark, tmp_path):
         assert_same_rows(land_files(spark, str(tmp_path / "raw"), str(tmp_path / "landed")), expected)
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_unpacked_files_stay_in_the_target_and_keep_their_paths(spark, tmp_path, monkeypatch, is_mounted):
-    monkeypatch.setattr(Folder, "is_mounted", lambda folder: is_mounted)
-    paths = ["top.txt", "../../escape.txt", "/a//b", "a/_hidden", "a/.dot", "x:y/50% é*~+.txt", "folder=@/name=@"]
-    unpack(frame(spark, [(path, EARLY, path) for path in paths], "raw_files"), str(tmp_path / "files"))
-    lines = spark.read.text(str(tmp_path / "files"), recursiveFileLookup=True)
-    assert_same_rows(lines.select(unpacked_path(), "value"), zip(paths, paths))
+@pytest.mark.parametrize("whole_file_bytes", [raw_csv.WHOLE_FILE_BYTES, 0], ids=["read whole", "split among tasks"])
+def test_wide_lines_lone_returns_and_tabs_land_in_batch_and_stream(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(raw_csv, "WHOLE_FILE_BYTES", whole_file_bytes)
+    # These lines are made up, and broken on purpose.
+    lines = [line(step=1) + "," * 21_000, line(step=2, nameorig="C\r1"), "\t", f'3,"{"ab" * 20_000}""",1', '4,"A,1']
+    odd, tabbed = f"{'ж' * 100}/{{a,b}} [1].txt", "tabbed.txt"
+    raw = write_files(tmp_path / "raw", {odd: "\r\n".join([" ", CSV_HEADER, *lines]), tabbed: f"\t\n{line(step=5)}\n"})
+    expected = [
+        (odd, None, *transaction(step=1)),
+        (odd, None, *transaction(step=2, nameorig="C\r1")),
+        (odd, *[None] * 12),
+        (odd, None, 3, "ab" * 20_000 + '"', 1.0, *[None] * 8),
+        (odd, None, 4, "A,1", *[None] * 9),
+        (tabbed, None, *transaction(step=5)),
+    ]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert_same_rows(land_files(spark, raw, str(tmp_path / "landed")), expected)
+        assert_same_rows(load_new_files(spark, raw, str(tmp_path / "followed"), str(tmp_path / "state")), expected)
+
+
+def test_no_data_file_is_passed_over_for_its_name(spark, tmp_path, monkeypatch):
+    names = ["y.txt", "_x.txt", "_b/2024-03-20.txt", "a/b/.c/_d.txt"]
+    bookkeeping = dict.fromkeys(["_SUCCESS", "_temporary/0/part-0", "a/.DS_Store"], export(9))
+    raw = write_files(tmp_path / "raw", {name: export(step) for step, name in enumerate(names)} | bookkeeping)
+    assert_same_rows(land_files(spark, raw, str(tmp_path / "landed")).select("step", "path"), enumerate(names))
+    assert clean_table(spark, raw, str(tmp_path / "cleaned")).count() == len(names)
+    with pytest.raises(ValueError, match="loaded: _b/2024-03-20.txt, _x.txt, a/b/.c/_d.txt$"):
+        load_new_files(spark, raw, str(tmp_path / "followed"), str(tmp_path / "state"))
+    monkeypatch.setattr(folders, "MAX_HIDDEN_FILES", 2)
+    with pytest.raises(ValueError, match="over 2 hidden files, such as _b/2024-03-20.txt"):
+        land_files(spark, raw, str(tmp_path / "landed"))
+
+
+def test_corrupt_lines_are_kept_as_they_were_with_their_first_fault(spark, tmp_path):
+    faults = {
+        "1.5,PAYMENT": ("too_few_fields", "step"),
+        line(type='"open'): ("too_few_fields", ""),
+        line() + ",": ("too_many_fields", ""),
+        line(amount="ten", isfraud=" 1"): ("unparsable_field", "amount,isfraud"),
+    }
+    sound = [line(amount='""', step=""), line(amount=-1, type='"A,B"'), "  "]
+    raw = write_files(tmp_path / "raw", {"a.txt": "\r\n".join(["header", *faults, *sound])})
+    expected = [("a.txt", text, *fault) for text, fault in faults.items()]
+    assert_same_rows(quarantine_lines(spark, raw, str(tmp_path / "corrupt")), expected)
+
+
+def test_unpacked_files_stay_in_the_target_and_keep_their_paths(spark, tmp_path):
+    paths = ["top.txt", "../../escape.txt", "/a//b", "a/_hidden", "a/.dot", "x:y/50% é*~+.txt", "file=0/", "ж" * 5000]
+    archive = frame(spark, [(path, EARLY, path) for path in paths], "raw_files")
+    unpack(archive, str(tmp_path / "files"))
+    lines = TextFolder(spark, str(tmp_path / "files")).scan().select("path", "value")
+    assert_same_rows(with_archived_paths(lines, archive), zip(paths, paths))
+
+
+def test_a_folder_is_mirrored_and_only_its_changed_days_are_landed_again(spark, tmp_path):
+    same, changed, thinned, emptied = (f"a/2024-03-0{day}.txt" for day in range(1, 5))
+    first = {same: export(1), changed: export(2), thinned: export(3), "b/2024-03-03.txt": export(4), emptied: export(5)}
+    second = {same: export(1), changed: export(6), "b/2024-03-03.txt": export(4), "_new": export(7, 7)}
+    second |= {"empty 1%.txt": "", ".empty": ""}
+    mirror, target = tmp_path / "mirror", tmp_path / "landed"
+
+    def untouched() -> set[Path]:
+        return {*mirror.glob("*/*=2024-03-01/part-*"), *target.glob("day=2024-03-01/part-*")}
+
+    mirror_and_land(spark, write_files(tmp_path / "first", first), str(mirror), str(target))
+    before = untouched()
+    for _ in range(2):
+        report = mirror_and_land(spark, write_files(tmp_path / "second", second), str(mirror), str(target))
+        assert_same_rows(read_mirror(spark, str(mirror)), [(path, EARLY, text) for path, text in second.items()])
+        assert_same_rows(read_landed(spark, str(target)).select("step"), [(1,), (6,), (4,), (7,), (7,)])
+    assert {row.sync_action for row in report.collect()} == {"keep"}
+    assert untouched() == before and len(before) == 2
+    assert stored_contents(mirror).isdisjoint([first[thinned], first[emptied]])
+    assert clean_table(spark, str(target), str(tmp_path / "cleaned"), "parquet").count() == 4
+
+
+def test_a_mirror_s_folders_from_an_earlier_run_are_named_but_not_removed(spark, tmp_path, monkeypatch, job_log):
+    mirror = tmp_path / "mirror"
+    sync_mirror(spark, write_files(tmp_path / "first", {"old": "x"}), str(mirror))
+    monkeypatch.setattr(filesystem, "_made_in_this_run", set())
+    sync_mirror(spark, write_files(tmp_path / "second", {"new": "y"}), str(mirror))
+    assert_same_rows(read_mirror(spark, str(mirror)), [("new", EARLY, "y")])
+    assert "x" in stored_contents(mirror) and "00000000-00000000-/_bucket=undated" in job_log.text
+
+
+def test_a_failed_sync_stops_the_load_and_a_rerun_finishes_a_stopped_load(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    def run(source: str):
+        return mirror_and_land(spark, source, str(tmp_path / "mirror"), str(tmp_path / "landed"))
+
+    with pytest.raises(FileNotFoundError):
+        run(str(tmp_path / "absent"))
+    assert not (tmp_path / "landed").exists()
+    run(write_files(tmp_path / "first", {"2024-03-01.txt": export(1)}))
+    second = write_files(tmp_path / "second", {"2024-03-02.txt": export(2)})
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ingest, "write_parquet", stop)
+        run(second)
+    run(second)
+    assert_same_rows(read_landed(spark, str(tmp_path / "landed")).select("step"), [(2,)])
 
 
 def test_a_synced_mirror_equals_its_source(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.session import default_settings
-from fraudlens.sources import incremental
+from fraudlens.sources import filesystem, incremental
 from fraudlens.sources.incremental import IncrementalTable, add_up, keep_latest
 from fraudlens.sources.workspace import materialise, shared_folder
 from tests.support import assert_same_rows, frame
@@ -25,7 +25,7 @@ def test_later_batches_replace_and_delete_whole_rows(spark, tmp_path):
 
 
 def test_a_retried_batch_counts_once_also_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "BATCHES_PER_GENERATION", 2)
+    monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
     table = IncrementalTable(spark, str(tmp_path), COUNTER, add_up(["key"], ["value"]))
     for label in ("1", "2", "3", "a/b 4"):
         assert table.append(frame(spark, [("a", 1)], COUNTER), label)
@@ -34,6 +34,36 @@ def test_a_retried_batch_counts_once_also_across_compaction(spark, tmp_path, mon
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_many_small_batches_leave_a_large_base_unwritten_and_storage_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_SEGMENTS", 4)
+    monkeypatch.setattr(incremental, "GRACE_SECONDS", 0)
+    table = IncrementalTable(spark, str(tmp_path), ITEM, keep_latest(["key"]))
+    table.append(spark.range(50_000).selectExpr("string(id) AS key", "xxhash64(id) AS value", "false AS deleted"))
+    base = set(tmp_path.rglob("part-*"))
+    for number in range(12):
+        table.append(frame(spark, [(str(number), None, True), ("new", number, False)], ITEM))
+        files = set(tmp_path.rglob("part-*"))
+        assert base < files and len(list(tmp_path.iterdir())) <= 4
+        assert sum(file.stat().st_size for file in files) < 1.1 * sum(file.stat().st_size for file in base)
+    assert table.read().count() == 50_000 - 12 + 1
+    assert_same_rows(table.read().where("key IN ('0', 'new')"), [("new", 11, False)])
+
+
+def test_merged_segments_outlive_their_readers_and_those_of_earlier_runs_stay(spark, tmp_path, monkeypatch):
+    table = IncrementalTable(spark, str(tmp_path), COUNTER)
+    table.append(frame(spark, [("earlier run", 1)], COUNTER))
+    monkeypatch.setattr(filesystem, "_made_in_this_run", set())
+    table.append(frame(spark, [("this run", 2)], COUNTER))
+    reader = table.read()
+    table.replace(frame(spark, [("a", 3)], COUNTER))
+    assert reader.count() == len(table.superseded()) == 2
+
+    monkeypatch.setattr(incremental, "GRACE_SECONDS", 0)
+    table.append(frame(spark, [("b", 4)], COUNTER))
+    assert_same_rows(spark.read.parquet(*table.superseded()).select("key"), [("earlier run",)])
+    assert_same_rows(table.read(), [("a", 3), ("b", 4)])
+
+
 @pytest.mark.parametrize("write", [IncrementalTable.append, IncrementalTable.replace])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     table = IncrementalTable(spark, str(tmp_path), COUNTER, keep_latest(["key"]))

@@ -1,5 +1,6 @@
 """A stream that dies around a write must resume without losing or doubling anything."""
 
+import os
 import time
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from fraudlens.operators.taxi_features import HOURLY_STATS
 from fraudlens.schemas import TABLES
 from fraudlens.sources.incremental import IncrementalTable
+from fraudlens.sources.topics import FolderTopic
 from fraudlens.streaming import loaders, monitors
 from fraudlens.streaming.replay import stream_parquet
 from fraudlens.streaming.running import Schedule, run_stream
-from tests.support import as_json, assert_same_rows, transaction, write_table
+from tests.support import CSV_HEADER, as_json, assert_same_rows, transaction, write_table
 
 NOW, LONG_AGO = datetime(2024, 3, 30, 12), datetime(1970, 1, 1)
 
@@ -49,6 +51,13 @@ CASES = {
         [request(1, NOW, "ok"), request(2, NOW, None), request(3, LONG_AGO, "dropped")],
         [(NOW, 1, 1, 0, 0.2), (LONG_AGO, 0, 0, 1, 0.0)],
     ),
+    "model quality": (
+        monitors.monitor_model_quality,
+        "model_predictions",
+        [(1, 7, NOW, 1, 0.9)],
+        [(1, 7, NOW, 1, 0.9), (2, 7, NOW, 1, 0.5), (3, 7, LONG_AGO, 0, 0.9)],
+        [(7, NOW.date(), 1, 0, 1, 0, 0.5, None), (7, LONG_AGO.date(), 0, 1, 0, 0, None, 1.0)],
+    ),
     "features": (
         partial(loaders.load_current_features, view=HOURLY_STATS),
         HOURLY_STATS.name,
@@ -79,11 +88,67 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch, job, table,
     write_table(tmp_path / "inbox" / "second", table, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
         patch.setattr(IncrementalTable, "append", dying(IncrementalTable.append))
-        patch.setattr(loaders, "add_partition", dying(loaders.add_partition))
         run()
     assert_same_rows(run(), expected)
 
 
+def load_csv_file(spark, home, step, modified_at):
+    (home / "inbox" / str(step)).write_text(f"{CSV_HEADER}\n{step}")
+    os.utime(home / "inbox" / str(step), (modified_at, modified_at))
+    return loaders.load_new_files(spark, str(home / "inbox"), str(home / "output"), str(home / "checkpoint"))
+
+
+def decode_topic_file(spark, home, step, modified_at):
+    (home / "inbox" / str(step)).write_text(as_json(transaction(step=step)))
+    os.utime(home / "inbox" / str(step), (modified_at, modified_at))
+    messages = FolderTopic(str(home / "inbox")).subscribe(spark, str(home / "checkpoint"), "earliest")
+    return loaders.load_decoded_messages(messages, str(home / "output"), str(home / "checkpoint"))
+
+
+def decode_parquet_file(spark, home, step, modified_at):
+    file = write_table(home / "inbox" / str(step), "txn_messages", [message(step, transaction(step=step))])
+    os.utime(file, (modified_at, modified_at))
+    messages = stream_parquet(spark, str(home / "inbox"), TABLES["txn_messages"])
+    return loaders.load_decoded_messages(messages, str(home / "output"), str(home / "checkpoint"))
+
+
+each_reader = pytest.mark.parametrize("deliver", [load_csv_file, decode_topic_file, decode_parquet_file])
+
+
+@each_reader
+def test_a_month_old_file_is_loaded_once_after_a_restart(spark, tmp_path, deliver):
+    (tmp_path / "inbox").mkdir()
+    for step, days_old in enumerate([0, 30, 0]):
+        loaded = deliver(spark, tmp_path, step, time.time() - timedelta(days=days_old).total_seconds())
+    assert_same_rows(loaded.select("step"), [(0,), (1,), (2,)])
+
+
+@each_reader
+def test_a_loader_that_dies_between_its_write_and_its_commit_doubles_nothing(spark, tmp_path, deliver):
+    (tmp_path / "inbox").mkdir()
+    for step in range(3):
+        loaded = deliver(spark, tmp_path, step, time.time())
+        for record in (str(step), f".{step}.crc"):
+            (tmp_path / "checkpoint" / "commits" / record).unlink()
+    assert_same_rows(loaded.select("step"), [(0,), (1,), (2,)])
+
+
+def test_the_width_of_the_state_is_a_setting_that_the_session_does_not_inherit(spark, tmp_path, monkeypatch):
+    widths, append = [], IncrementalTable.append
+
+    def noting_the_width(*arguments):
+        widths.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return append(*arguments)
+
+    monkeypatch.setattr(IncrementalTable, "append", noting_the_width)
+    write_table(tmp_path / "inbox", "scoring_requests", [request(1, NOW, "ok")])
+    stream = stream_parquet(spark, str(tmp_path / "inbox"), TABLES["scoring_requests"])
+    locations = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    monitors.monitor_request_outcomes(stream, *locations, Schedule(state_partitions=3))
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+    assert widths == ["4"]
+
+
 @pytest.mark.parametrize(("forget_after", "counted"), [(timedelta(hours=1), 1), (timedelta(milliseconds=1), 2)])
 def test_a_stream_that_forgets_loses_no_row_but_may_count_an_old_copy(spark, tmp_path, forget_after, counted):
     arrivals = [request(1, NOW, "ok"), request(2, LONG_AGO, "ok"), request(1, NOW, "ok")]

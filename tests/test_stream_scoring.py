@@ -14,7 +14,7 @@ from fraudlens.plans import stream_scoring
 from fraudlens.plans.messages import publish_transactions
 from fraudlens.sources.tables import load_table
 from fraudlens.sources.topics import FolderTopic, kafka_messages, topic_at
-from fraudlens.streaming import benchmark
+from fraudlens.streaming import scorer
 from fraudlens.streaming.running import Schedule
 from fraudlens.streaming.scorer import publish_table, score_stream
 from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, pairwise_auc, transaction, write_table
@@ -114,25 +114,13 @@ def test_a_failed_stage_stops_the_later_ones_and_retries_double_nothing(spark, t
     assert sink.read(spark).count() == 1
 
 
-def test_the_benchmark_sends_every_row_at_about_the_offered_loads(spark, data_dir):
-    runs = stream_scoring.stream_benchmark_run(spark, data_dir).toPandas()
-    assert runs.total_rows.sum() == load_table(spark, data_dir, "transactions").count()
-    loads = runs.dropna(subset="offered_rps")
-    assert len(runs) == len(loads) + 1
-    scheduled = loads.total_rows / stream_scoring.SECONDS_PER_LOAD
-    assert list(scheduled) == pytest.approx([50, 100, 200, 400], rel=0.2)
-    assert all(loads.avg_input_rps <= scheduled), "a busy machine may delay the publisher, but nothing may hurry it"
-    assert list(loads[loads.is_ceiling].offered_rps) == list(loads[~loads.has_backlog].offered_rps)[-1:]
-
-
-def test_the_benchmark_finds_the_backlog_of_a_slow_scorer(spark, tmp_path, monkeypatch):
-    def score_slowly(batch, batch_id):
-        time.sleep(batch.count() / 8)
-
-    monkeypatch.setattr(benchmark, "scoring_writer", lambda stream, *_: stream.writeStream.foreachBatch(score_slowly))
-    source = write_table(tmp_path, "transactions", [transaction(step=step) for step in range(50)])
-    (load,) = benchmark.run_benchmark(spark, source, "no registry", loads=[50]).collect()
-    assert (load.total_rows, load.has_backlog, load.is_ceiling) == (50, True, False)
+@pytest.mark.parametrize(("input_rps", "warns"), [(105.0, False), (106.0, True)])
+def test_the_scorer_warns_of_a_growing_backlog(spark, trained, tmp_path, monkeypatch, job_log, input_rps, warns):
+    batch = {"polled_at": datetime(2024, 3, 30), "batch_id": 0, "processed_rps": 100.0, "num_input": 500}
+    monkeypatch.setattr(scorer, "run_stream", lambda *arguments: [batch | {"input_rps": input_rps}])
+    source, sink = FolderTopic(str(tmp_path)), FolderTopic(str(tmp_path / "out"))
+    score_stream(spark, source, sink, trained, str(tmp_path / "state"), start="earliest")
+    assert ("a backlog is growing" in job_log.text) == warns
 
 
 def test_a_kafka_location_becomes_connector_options():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.jobs import validation
 from fraudlens.jobs.training import backtest, read_examples, search_forest_sizes, train_forest
-from fraudlens.operators.models import ForestSize, TrainingDataError, fit_forest, score
+from fraudlens.operators.models import ForestSize, TrainingDataError, fit_forest, laid_out, score, training_tasks
 from fraudlens.operators.splits import in_holdout
 from fraudlens.plans import forests
 from fraudlens.plans.cleaning import CLEAN_TRANSACTIONS_SQL
@@ -18,6 +18,7 @@ from tests.support import (
     duck_tables,
     frame,
     pairwise_auc,
+    physical_plan,
     transaction,
     write_table,
 )
@@ -62,6 +63,12 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark, cleaned):
     assert_same_rows(score(first, rows), score(second, rows))
 
 
+def test_cleaned_rows_reach_a_fit_in_one_shuffle_over_many_tasks(spark, cleaned):
+    plan = physical_plan(laid_out(read_examples(spark, cleaned), "isfraud", row_count=10_000_000))
+    assert plan.count("Exchange") == 1 and ", 100), REPARTITION_BY_NUM" in plan
+    assert [training_tasks(10**power) for power in (3, 9, 10, 12)] == [8, 10_000, 20_000, 200_000]
+
+
 def test_a_forest_that_saw_no_fraud_scores_unseen_types(spark):
     model = fit_forest(frame(spark, [transaction(step=step) for step in range(9)], "transactions"), SMALL)
     unseen = frame(spark, [transaction(type="WIRE"), transaction(type=None)], "transactions")
