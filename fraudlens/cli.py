@@ -13,7 +13,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.jobs import balancing, baseline, cleaning, end_to_end, ingest, mirror, scoring, training, tuning, validation
+from fraudlens.jobs import (
+    balancing,
+    baseline,
+    cleaning,
+    end_to_end,
+    ingest,
+    mirror,
+    scoring,
+    training,
+    tuning,
+    validation,
+)
 from fraudlens.operators.comparison import ALPHA, RESAMPLES
 from fraudlens.operators.evaluation import Targets
 from fraudlens.operators.features import FeatureRequest, all_features

@@ -89,7 +89,8 @@ def train_forest(
         model = fit_forest(split.train, size, LABEL, split.rows_train)
         artifact, metrics = run_together(spark, [partial(registry.save, model), partial(measure, model, split.test)])
         log.info("measured the forest on %d held-out rows: %s", split.rows_test, metrics)
-        version = registry.register(Run(run_id, model_name, number, forest_params(size, split), metrics), artifact, policy)
+        run = Run(run_id, model_name, number, forest_params(size, split), metrics)
+        version = registry.register(run, artifact, policy)
     registry.run_log.record([version])
     return version
 

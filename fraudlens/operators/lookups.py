@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudlens.functions.numeric import as_column
-from fraudlens.operators.partitioning import shuffle_width
+from fraudlens.operators.partitioning import rows_and_bytes, shuffle_width
 
 BROADCAST_TABLE_BYTES = 32 << 20
 HOT_KEYS = 4096
@@ -36,19 +36,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored table on the executors, before any of it is collected."""
-    size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0]
-    return (size or 0) <= BROADCAST_TABLE_BYTES
-
-
-def _bytes_of(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
-    content = F.lit(0).cast("bigint")
-    if isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
-    elif isinstance(kind, (T.StringType, T.BinaryType)):
-        content = content + F.octet_length(value)
-    return 8 + F.coalesce(content, F.lit(0))
+    return rows_and_bytes(stored)[1] <= BROADCAST_TABLE_BYTES
 
 
 def lookup(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fraudlens.functions.numeric import as_column, flag
-from fraudlens.operators.partitioning import shuffle_width
+from fraudlens.operators.partitioning import rows_and_bytes, shuffle_width
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
@@ -23,6 +23,7 @@ MIN_ROWS_PER_RANGE = 2_000
 RANGES_PER_TASK = 8
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
+SAMPLE_BYTES = 32 << 20
 
 Position = Sequence[Column | str]
 
@@ -41,14 +42,18 @@ class Ranges:
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, position: Position) -> "Ranges":
-        """Choose cuts from about ``SAMPLES_PER_RANGE`` positions per range, after counting the rows."""
-        total = rows.count()
+        """Choose cuts from about ``SAMPLES_PER_RANGE`` positions per range, after measuring the positions.
+
+        Long keys get fewer ranges, so that the sample stays near ``SAMPLE_BYTES``.
+        """
+        positions = rows.select(*_parts(position))
+        total, size = rows_and_bytes(positions)
         wanted = max(total / ROWS_PER_RANGE, RANGES_PER_TASK * shuffle_width(rows.sparkSession))
-        count = min(wanted, total // MIN_ROWS_PER_RANGE, MAX_RANGES)
+        affordable = SAMPLE_BYTES * total / max(size * SAMPLES_PER_RANGE, 1)
+        count = min(wanted, affordable, total // MIN_ROWS_PER_RANGE, MAX_RANGES)
         if count < 2:
             return cls(F.struct(*_parts(position)), [])
         depth = math.ceil(math.log2(count))
-        positions = rows.select(*_parts(position))
         sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / total), seed=0)
         drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()
         ordered = drawn.sort_by([(name, "ascending") for name in positions.columns], null_placement="at_start")

@@ -1,7 +1,10 @@
 """Keep work evenly shared among tasks, whether a table is small, hot in a few keys or full of copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fraudlens.sources.workspace import cached
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 << 20
@@ -13,16 +16,23 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_and_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how much memory they would take if they were collected."""
+    count, size = rows.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), rows.schema))).first()
+    return count, size or 0
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A broadcast copy of narrow rows that prove to be few; otherwise the rows as they are.
 
     Spark takes an aggregate of a large table to be large, and would shuffle the other side of the join
     on a handful of keys. Beyond the bounds that shuffle does happen, and adaptive execution splits it.
     """
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    with cached(rows.limit(BROADCAST_ROWS + 1)) as head:
+        count, size = rows_and_bytes(head)
+        if count > BROADCAST_ROWS or size > BROADCAST_BYTES:
+            return rows
+        return F.broadcast(rows.sparkSession.createDataFrame(head.toArrow(), rows.schema))
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
@@ -46,3 +56,14 @@ def repeat_rows(counted: DataFrame, times: str, tasks: int | None = None) -> Dat
     shares = counted.where(F.col(times) > 0).withColumn("_start", starts).repartition(tasks, *columns, "_start")
     share = F.sequence("_start", F.least(F.col("_start") + COPIES_PER_SHARE - 1, F.col(times)))
     return shares.withColumn("_copy", F.explode(share)).select(*columns)
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        content = content + F.octet_length(value)
+    return 8 + F.coalesce(content, F.lit(0))
