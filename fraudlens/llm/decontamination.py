@@ -5,7 +5,6 @@ by their rarity, is looked up among those of the benchmark. Each hit aligns an i
 the item's length, and the exact similarity of their weighted shingles decides.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import find_sorted, mix, run_bounds, spread
-from fraudlens.llm.frames import broadcast_model
+from fraudlens.llm.frames import broadcast_model, digest
 from fraudlens.llm.simhash import CANDIDATES_AT_ONCE, HammingIndex, SlidingSimHash
 from fraudlens.llm.text import Sequences, WordReader, per_text, shingles, text_groups, utf8
+from fraudlens.operators.joins import union_all
 from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.sources.workspace import materialise
 
@@ -136,7 +136,8 @@ def find_benchmark_items(
     """Add ``contaminated`` and ``matches``: the similarity, ``item_id`` and first word of each item held, best first.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Documents are searched whole and where they lie,
-    without a shuffle. A large benchmark is taken in shares of about ``BENCHMARK_BYTES_PER_PASS``, one pass each.
+    without a shuffle. A large benchmark is taken in shares of about ``BENCHMARK_BYTES_PER_PASS``, one scan each,
+    and their hits are then joined to the documents.
 
     Case and punctuation do not count. An item with fewer words than a shingle, a null one too, matches nothing,
     and neither does a null or empty document. Items of equal text count once, under their smallest id. Repeated
@@ -156,16 +157,22 @@ def drop_contaminated(
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, search: Search, text: str, name: str) -> DataFrame:
-    items = _weighted_items(benchmark, search)
-    passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BENCHMARK_BYTES_PER_PASS)
-    docs = docs.withColumn(name, F.array().cast(f"array<{_MATCH}>"))
-    for number in range(passes):
+    items, none = _weighted_items(benchmark, search), F.array().cast(f"array<{_MATCH}>")
+    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BENCHMARK_BYTES_PER_PASS
+
+    def in_pass(number: int) -> Column:
         share = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).toArrow()
-        if len(share):
-            # Storing the last pass keeps an executor from holding the indexes of all passes at once.
-            docs = materialise(docs) if number else docs
-            docs = docs.withColumn(name, F.concat(name, _matches(docs, BenchmarkIndex(share, search), text)))
-    return docs
+        return _matches(docs, BenchmarkIndex(share, search), text) if len(share) else none
+
+    def stored_hits(number: int) -> DataFrame:
+        found = docs.select(digest(utf8(text)).alias("digest"), in_pass(number).alias(name))
+        return materialise(found.where(F.size(name) > 0).distinct())
+
+    if passes == 1:
+        return docs.withColumn(name, in_pass(0))
+    hits = union_all([stored_hits(number) for number in range(passes)])
+    gathered = materialise(hits.groupBy("digest").agg(F.flatten(F.collect_list(name)).alias(name)))
+    return lookup(docs, digest(utf8(text)), gathered, "left").withColumn(name, F.coalesce(name, none))
 
 
 def _matches(docs: DataFrame, index: BenchmarkIndex, text: str) -> Column:
