@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stag
 last return the columns that they were given. ``fraudlens.llm.queries`` describes the tables of the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.llm.decontamination import drop_contaminated
@@ -11,7 +13,8 @@ from fraudlens.llm.mixing import mix_sources, prose_quality, word_count
 from fraudlens.llm.near_duplicates import drop_near_duplicates
 from fraudlens.llm.quality import drop_low_quality
 from fraudlens.llm.queries import SHARDS, quality_model, read_table, training_mixture
-from fraudlens.llm.sharding import assign_shards
+from fraudlens.llm.sharding import assign_shards, write_shards
+from fraudlens.session import build_session
 from fraudlens.sources.workspace import materialise
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("data", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
