@@ -27,6 +27,7 @@ from fraudlens.sources.workspace import materialise
 
 BLOCK_BYTES = 1 << 17
 HOME_BYTES = 1 << 20
+HOME_SPANS = 500
 TASK_BYTES = 16 << 20
 # The length of the anchors in each pass, as a share of the window. The last is used for as long as needed.
 ANCHOR_SHARES = (0.4, 0.8, 1.0)
@@ -81,23 +82,25 @@ def _search(pieces: DataFrame, anchoring: Anchoring) -> DataFrame:
     pieces = pieces.withColumn("piece", F.xxhash64("doc", "tie", "start", F.length("bytes")))
     spans = materialise(spans_to_compare(pieces, anchoring))
     total = spans.agg(F.sum("length")).first()[0] or 0
-    homes = spans.groupBy("home").agg(F.ceil(F.sum("length") / HOME_BYTES).alias("parts"))
-    spans = lookup(spans, "home", materialise(homes.where("parts > 1")), "left")
-    part = F.pmod(F.xxhash64("piece", "first"), "parts")
-    block = F.coalesce(part, F.pmod(F.xxhash64("home"), F.lit(total // BLOCK_BYTES + 1)))
-    split_home = F.when(F.col("parts").isNotNull(), F.col("home"))
-    spans = materialise(spans.select("piece", "first", "length", split_home.alias("split_home"), block.alias("block")))
-
-    cut = lookup(pieces, "piece", spans, skewed=False).select(
-        "split_home",
+    parts = F.ceil(F.greatest(F.sum("length") / HOME_BYTES, F.count("*") / HOME_SPANS)).alias("parts")
+    spans = lookup(spans, "home", materialise(spans.groupBy("home").agg(parts).where("parts > 1")), "left")
+    # Whole homes share blocks. Each part of a split home has one to itself, marked by a negative number.
+    shared = F.pmod(F.xxhash64("home"), F.lit(total // BLOCK_BYTES + 1))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("piece", "first"), "parts")).bitwiseOR(-_NEVER - 1)
+    span = F.struct("first", "length", F.when(F.col("parts").isNull(), shared).otherwise(own).alias("block"))
+    fields = ["first", "length", "block"]
+    wanted = materialise(spans.groupBy("piece").agg(*(F.collect_list(span)[name].alias(name) for name in fields)))
+
+    found = lookup(pieces, "piece", wanted, skewed=False).select(*pieces.columns, F.inline(F.arrays_zip(*fields)))
+    cut = found.select(
         "block",
         "doc",
         "tie",
         (F.col("start").cast("bigint") + F.col("first")).alias("start"),
         F.substring("bytes", F.col("first") + 1, F.col("length")).alias("bytes"),
     )
-    tasks = max(shuffle_width(pieces.sparkSession), min(total // TASK_BYTES, 100 * shuffle_width(pieces.sparkSession)))
-    blocks = cut.repartition(tasks, "split_home", "block").groupBy("split_home", "block")
+    width = shuffle_width(pieces.sparkSession)
+    blocks = cut.repartition(min(max(width, total // TASK_BYTES), 100 * width), "block").groupBy("block")
     return materialise(blocks.applyInArrow(lambda block: _search_block(block, anchoring.window), _FINDINGS))
 
 
@@ -120,7 +123,7 @@ def _search_block(spans: pa.Table, window: int) -> pa.Table:
     is_later = (ages > oldest)[places]
 
     runs = run_bounds(owners, is_later)
-    reported = is_later[runs[:-1]] | spans["split_home"][0].is_valid
+    reported = is_later[runs[:-1]] | (spans["block"][0].as_py() < 0)
     firsts, lasts = runs[:-1][reported], runs[1:][reported] - 1
     owner, begins, ends = owners[firsts], places[firsts], places[lasts] + window
     unsettled = [None if later else content[begin:end] for later, begin, end in zip(is_later[firsts], begins, ends)]

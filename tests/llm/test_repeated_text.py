@@ -82,7 +82,8 @@ def test_hot_passages_and_long_texts_are_split_without_loss(spark, monkeypatch,
 
 def test_null_and_repeated_keys(spark):
     text = prose("a", 40)
-    rows = frame(spark, [(None, text), (5, text), (5, text), (6, f"{text}é"), (7, f"{text}è")], "doc_id int, text string")
+    keyed = [(None, text), (5, text), (5, text), (6, f"{text}é"), (7, f"{text}è")]
+    rows = frame(spark, keyed, "doc_id int, text string")
     expected = [(None, ""), (5, text), (5, text), (6, "é"), (7, "\ufffd")]
     assert_same_rows(remove_repeats(rows).select("doc_id", "kept_text"), expected)
 
