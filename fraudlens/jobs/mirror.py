@@ -73,7 +73,7 @@ def sync_mirror(
     staying = table.read(thinned_days).join(plan.where(F.col("change") == "keep"), "path", "left_semi")
     table.append(union_all([copies, staying, deletions]))
     if left_over := table.erase_history(thinned_days):
-        log.warning("these folders of earlier runs hold deleted files and can be removed: %s", ", ".join(left_over))
+        log.warning("these folders still hold deleted files and can be removed, in order: %s", ", ".join(left_over))
     log.info("synced %s: %s", mirror, counts.get)
     return plan.select(
         F.col("path").alias("relative_path"),

@@ -15,6 +15,7 @@ import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,11 +123,13 @@ class IncrementalTable:
     def erase_history(self, buckets: Sequence[str]) -> list[str]:
         """After a batch that had a row for every key of some buckets, remove their earlier rows at once.
 
-        Returns the folders that had to stay because an earlier run wrote them. No reader needs those.
+        A folder of an earlier run has to stay, and so do the later ones of its bucket, whose deletion marks may
+        hide its rows. Returns those folders, oldest first. Removing them in that order changes nothing for readers.
         """
         latest = self._segments()[-1].folder
         earlier = [folder for name in self._root.names() if (folder := self._root / name) != latest]
-        return [folder.path for folder in _bucket_folders(earlier, buckets) if not folder.remove_if_own()]
+        staying = (dropwhile(Folder.remove_if_own, _bucket_folders(earlier, [bucket])) for bucket in buckets)
+        return [folder.path for folders in staying for folder in folders]
 
     def superseded(self) -> list[str]:
         """The folders that no reader who starts now needs. Call it while nothing is being written."""

@@ -139,8 +139,9 @@ def test_a_mirror_s_folders_from_an_earlier_run_are_named_but_not_removed(spark,
     mirror = tmp_path / "mirror"
     sync_mirror(spark, write_files(tmp_path / "first", {"old": "x"}), str(mirror))
     monkeypatch.setattr(filesystem, "_made_in_this_run", set())
-    sync_mirror(spark, write_files(tmp_path / "second", {"new": "y"}), str(mirror))
-    assert_same_rows(read_mirror(spark, str(mirror)), [("new", EARLY, "y")])
+    for name in ("new", "newer"):
+        sync_mirror(spark, write_files(tmp_path / name, {name: "y"}), str(mirror))
+        assert_same_rows(read_mirror(spark, str(mirror)), [(name, EARLY, "y")])
     assert "x" in stored_contents(mirror) and "00000000-00000000-/_bucket=undated" in job_log.text
 
 
