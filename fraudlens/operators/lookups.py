@@ -1,6 +1,7 @@
 """Joins that stay bounded and balanced, on tables whose other columns may have any name and type."""
 
 import itertools
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from fraudlens.functions.numeric import as_column
 from fraudlens.operators.partitioning import rows_and_bytes, shuffle_width
 
-BROADCAST_TABLE_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 HOT_KEYS = 4096
 ROWS_PER_SALT = 1000
 
@@ -35,8 +36,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored table on the executors, before any of it is collected."""
-    return rows_and_bytes(stored)[1] <= BROADCAST_TABLE_BYTES
+    """Whether a stored table, measured on the executors, is within the session's bound for broadcast joins.
+
+    Spark itself would go by the size of the compressed files.
+    """
+    bound = stored.sparkSession.conf.get(BROADCAST_SETTING).lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", bound).groups()
+    return rows_and_bytes(stored)[1] <= int(number) * 1024 ** " kmgt".index(unit or " ")
 
 
 def lookup(

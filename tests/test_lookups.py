@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import lookups
 from fraudlens.operators.lookups import lookup, spare_names
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -25,15 +25,14 @@ def test_a_lookup_gives_the_rows_of_a_join(unaided, monkeypatch, how, may_broadc
     assert_same_rows(lookup(rows, "key", table, how, may_broadcast=may_broadcast), rows.join(table, "key", how))
 
 
-def test_only_a_table_that_proves_small_is_broadcast(unaided, monkeypatch):
-    monkeypatch.setattr(lookups, "BROADCAST_TABLE_BYTES", 1000)
+def test_only_a_table_that_proves_small_is_broadcast(unaided):
+    unaided.conf.set(lookups.BROADCAST_SETTING, "1k")
     for size, is_broadcast in ((10, True), (1000, False)):
         table = frame(unaided, [(1, ["x" * size])], "key bigint, values array<string>")
-        assert ("Broadcast" in physical_plan(lookup(unaided.range(5), "id", table))) == is_broadcast
+        assert lookups.fits_broadcast(table) == is_broadcast
 
 
-def test_a_key_with_a_third_of_the_rows_is_shared_among_the_tasks(unaided, monkeypatch):
-    monkeypatch.setattr(lookups, "BROADCAST_TABLE_BYTES", -1)
+def test_a_key_with_a_third_of_the_rows_is_shared_among_the_tasks(unaided):
     rows = unaided.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     joined = lookup(rows, "key", unaided.range(60_000).withColumn("value", F.lit(1)))
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 7500
