@@ -159,7 +159,8 @@ def _parcels(runs: np.ndarray, keys: np.ndarray, slices: int) -> pa.RecordBatch:
     order = np.argsort(targets, kind="stable")
     runs, targets = runs[order], targets[order]
     cuts = run_bounds(targets)
-    packed = pa.array([runs[start:end].tobytes() for start, end in zip(cuts, cuts[1:])], pa.binary())
+    buffers = [None, pa.py_buffer((cuts * _RUN.itemsize).astype(np.int32)), pa.py_buffer(runs.view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
     return pa.record_batch({"slice": targets[cuts[:-1]].astype(np.int64), "runs": packed})
 
 

@@ -1,10 +1,13 @@
 """Decide about rows on a few narrow columns, and move their texts at most once, even if rows have no key."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.llm.frames import digest
+from fraudlens.llm.frames import digest, sparse_lookup
+from fraudlens.llm.text import utf8
 from fraudlens.operators.lookups import column_of, lookup, spare_names
 from fraudlens.operators.partitioning import COPIES_PER_SHARE, shuffle_width
 from fraudlens.sources.workspace import materialise
@@ -13,6 +16,40 @@ _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType, T.UserDefinedTyp
 _EXACT_JSON = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]")
 
 
+@dataclass(frozen=True, eq=False)
+class Corpus:
+    """A table of texts, with a ``document`` struct that names and orders them even if keys are null or repeat.
+
+    Documents go by integer key (``id``), null last, and then by a hash of the text (``tie``). Rows of equal key
+    and text are one document. Where keys are unique the hash is left at 0, so naming a row does not read its text.
+    """
+
+    rows: DataFrame
+    document: Column
+    content: Column
+    has_repeats: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, text: str) -> "Corpus":
+        number = F.col(key).cast("bigint").alias("id")
+        has_repeats = not rows.select(number).groupBy("id").count().where("count > 1").isEmpty()
+        tie = F.xxhash64(utf8(text)) if has_repeats else F.lit(0).cast("bigint")
+        return cls(rows, F.struct(number.isNull().alias("unnamed"), number, tie.alias("tie")), utf8(text), has_repeats)
+
+    def texts(self) -> DataFrame:
+        """Each row's ``document`` and the bytes of its ``text``."""
+        return self.rows.select(self.document.alias("document"), self.content.alias("text"))
+
+    def texts_of(self, stored: DataFrame) -> DataFrame:
+        """Add the ``text`` to a stored table whose first column names some documents once each."""
+        found = sparse_lookup(self.texts(), F.col("document"), stored, "inner", skewed=self.has_repeats)
+        return found.dropDuplicates(["document"]) if self.has_repeats else found
+
+    def annotated(self, stored: DataFrame) -> DataFrame:
+        """All rows, with the other columns of such a table; null for the documents that it does not name."""
+        return sparse_lookup(self.rows, self.document, stored, "left", skewed=self.has_repeats)
+
+
 def row_digest(rows: DataFrame) -> Column:
     """A digest that two rows share only if they are equal in every column."""
     values = [
@@ -22,11 +59,6 @@ def row_digest(rows: DataFrame) -> Column:
     return digest(*values, *(value.isNull() for value in values))
 
 
-def has_repeats(rows: DataFrame, key: str) -> bool:
-    """Whether any value of a column, null included, occurs twice."""
-    return not rows.select(F.col(key).alias("key")).groupBy("key").count().where("count > 1").isEmpty()
-
-
 def one_row_per(rows: DataFrame, key: Column) -> DataFrame:
     """Columns ``key`` and ``row``: for each key one whole row, chosen by its values alone."""
     packed = rows.select(key.alias("key"), F.struct("*").alias("row"), row_digest(rows).alias("digest"))

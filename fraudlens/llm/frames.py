@@ -1,14 +1,20 @@
-"""Digests that stand for rows in a shuffle, and models that reach every task."""
+"""Ways to leave texts where they lie: digests that stand for them, broadcast models, and filtered joins."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.bloom import BloomFilter
+from fraudlens.operators.lookups import lookup, spare_names
+
 BROADCAST_MODEL_BYTES = 256 << 20
+MAX_FILTER_BLOCKS = 1 << 23
 
 Model = TypeVar("Model")
 
@@ -25,3 +31,26 @@ def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
         raise ValueError(f"a model of {len(payload):,} bytes is too large to broadcast")
     variable = spark.sparkContext.broadcast(payload)
     return lambda: pickle.loads(variable.value)
+
+
+def sparse_lookup(rows: DataFrame, key: Column, stored: DataFrame, how: str, *, skewed: bool) -> DataFrame:
+    """``lookup`` for wide rows of which few have a match: only those that pass a Bloom filter are shuffled.
+
+    The filter takes 64 MB at most. Beyond some hundred million keys it passes most rows, and this is a plain join.
+    """
+    bloom = BloomFilter(stored, MAX_FILTER_BLOCKS)
+    filled, blocks = bloom.filled.toArrow(), np.zeros(bloom.size, np.int64)
+    blocks[filled["number"].to_numpy()] = filled["bits"].to_numpy()
+    shared = broadcast_model(rows.sparkSession, blocks)
+
+    @F.arrow_udf("bigint")
+    def read_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bits = pa.array(shared())
+        return map(bits.take, batches)
+
+    (passes,) = spare_names(rows, 1)
+    probed = rows.withColumn(passes, bloom.might_hold(key, read_block))
+    joined = lookup(probed.where(F.col(passes)), key, stored, how, skewed=skewed, may_broadcast=False)
+    if how == "left":
+        joined = joined.union(probed.where(~F.col(passes)).withColumns(dict.fromkeys(stored.columns[1:], F.lit(None))))
+    return joined.drop(passes)

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
-from fraudlens.llm.copies import has_repeats, one_row_per
-from fraudlens.llm.frames import digest
+from fraudlens.llm.copies import Corpus, one_row_per
+from fraudlens.llm.frames import digest, sparse_lookup
 from fraudlens.llm.order_minhash import OrderMinHash
-from fraudlens.llm.text import WordReader, per_text, shingles, text_groups, utf8
+from fraudlens.llm.text import WordReader, per_text, shingles, text_groups
 from fraudlens.operators.lookups import lookup, spare_names, with_fields
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
@@ -43,58 +43,51 @@ def near_duplicate_classes(
     only if the whole class has none. Of different texts under the smallest key one is kept. Repeated rows get
     the same answer.
     """
-    (first,) = spare_names(docs, 1)
-    marked = _with_first_of_class(docs, method, key, text, first)
-    kept = F.col(first).eqNullSafe(_identity(F.col(key), digest(utf8(text))))
-    return marked.withColumns({"class_id": F.col(first)["id"], "kept": kept}).drop(first)
+    corpus, (first,) = Corpus.of(docs, key, text), spare_names(docs, 1)
+    marked = corpus.annotated(_firsts_of_classes(corpus, method).withColumnRenamed("first", first))
+    leader = F.coalesce(first, corpus.document)
+    return marked.withColumns({"class_id": leader["id"], "kept": leader == corpus.document}).drop(first)
 
 
 def drop_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, unchanged, even if rows repeat."""
-    (first,) = spare_names(docs, 1)
-    marked = _with_first_of_class(docs, method, key, text, first)
-    kept = marked.where(F.col(first).eqNullSafe(_identity(F.col(key), digest(utf8(text))))).drop(first)
-    return one_row_per(kept, digest(utf8(text))).select("row.*") if has_repeats(docs, key) else kept
+    corpus, (first,) = Corpus.of(docs, key, text), spare_names(docs, 1)
+    later = _firsts_of_classes(corpus, method).where("document != first").withColumnRenamed("first", first)
+    kept = corpus.annotated(later).where(F.col(first).isNull()).drop(first)
+    return one_row_per(kept, corpus.document).select("row.*") if corpus.has_repeats else kept
 
 
-def _identity(key: Column, text_digest: Column) -> Column:
-    return F.struct(key.isNull().alias("unnamed"), key.cast("bigint").alias("id"), text_digest.alias("digest"))
-
-
-def _with_first_of_class(docs: DataFrame, method: OrderMinHash, key: str, text: str, name: str) -> DataFrame:
-    """Add the identity of the first document of each row's class."""
-    corpus = docs.select(F.col(key).cast("bigint").alias("id"), utf8(text).alias("text"))
-    nodes = _sketched_nodes(corpus, method)
-    classed = _with_class(nodes.drop("sketches"), _components(corpus, nodes, method))
-    classed = materialise(classed.where(F.col("component").isNotNull() | (F.col("copies") > 1)))
-    firsts = materialise(classed.groupBy("class").agg(F.min(_identity(F.col("id"), F.col("digest"))).alias(name)))
-    duplicated = materialise(lookup(classed, "class", firsts).select("digest", name))
-    marked = lookup(docs, digest(utf8(text)), duplicated, "left")
-    return marked.withColumn(name, F.coalesce(name, _identity(F.col(key), digest(utf8(text)))))
-
-
-def _sketched_nodes(corpus: DataFrame, method: OrderMinHash) -> DataFrame:
-    """One stored row per distinct text. Node numbers are arbitrary, but fixed once they are written."""
+def _firsts_of_classes(corpus: Corpus, method: OrderMinHash) -> DataFrame:
+    """A stored table of each ``document`` that is not alone in its class, and the ``first`` of that class."""
 
     def sketch(groups: Iterator[list[str]]):
         reader = WordReader()
         return ([method.sketch(reader.words(group))] for group in groups)
 
-    sketched = with_fields(corpus, per_text("text", "sketches array<bigint>", sketch))
-    distinct = sketched.groupBy(digest("text").alias("digest")).agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("sketches").alias("sketches")
+    sketched = with_fields(corpus.texts(), per_text("text", "sketches array<bigint>", sketch))
+    sketched = materialise(sketched.select("document", digest("text").alias("digest"), "sketches"))
+    distinct = sketched.groupBy("digest").agg(
+        F.min("document").alias("document"), F.count("*").alias("copies"), F.any_value("sketches").alias("sketches")
     )
-    return materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # Node numbers are arbitrary, but fixed once they are written.
+    nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    classed = _with_class(nodes.drop("sketches"), _components(corpus, nodes, method))
+    classed = materialise(classed.where(F.col("component").isNotNull() | (F.col("copies") > 1)))
+    firsts = materialise(classed.groupBy("class").agg(F.min("document").alias("first")))
+    by_text = materialise(lookup(classed, "class", firsts).select("digest", "first"))
+    return materialise(lookup(sketched, "digest", by_text).select("document", "first").distinct())
 
 
-def _components(corpus: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    entries = nodes.select("node", "id", F.explode("sketches").alias("bucket"))
+def _components(corpus: Corpus, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    entries = nodes.select("node", "document.id", F.explode("sketches").alias("bucket"))
     leader = F.min_by("node", F.coalesce("id", F.lit(_LAST_ID)))
     buckets = entries.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("members"))
     members = materialise(lookup(entries.drop("id"), "bucket", materialise(buckets.where("members > 1"))))
-    texts = _texts_of(corpus, nodes.join(members.select("node").distinct(), "node"))
+    wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node", "sketches")
+    texts = materialise(corpus.texts_of(materialise(wanted)).select("node", "text", "sketches"))
 
     followers = members.where("node != leader")
     links = _aligned(followers.select(F.col("node").alias("a"), F.col("leader").alias("b")), texts, method)
@@ -113,13 +106,6 @@ def _components(corpus: DataFrame, nodes: DataFrame, method: OrderMinHash) -> Da
     return components
 
 
-def _texts_of(corpus: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The stored text and sketches of some nodes, each taken from its first document."""
-    wanted = materialise(nodes.select(_identity(F.col("id"), F.col("digest")).alias("identity"), "node", "sketches"))
-    found = lookup(corpus, _identity(F.col("id"), digest("text")), wanted)
-    return materialise(found.select("node", "text", "sketches").dropDuplicates(["node"]))
-
-
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, "node", components, "left", skewed=False).withColumn("class", F.coalesce("component", "node"))
 
@@ -194,7 +180,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
     pairs = materialise(pairs.distinct())
     involved = materialise(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count())
-    needed = lookup(texts, "node", involved, skewed=False).drop("count")
+    needed = sparse_lookup(texts, F.col("node"), involved, "inner", skewed=False).drop("count")
     for side in "ab":
         pairs = lookup(pairs, side, needed.toDF("node", f"text_{side}", f"sketches_{side}"), may_broadcast=False)
     candidates = pairs.where(F.arrays_overlap("sketches_a", "sketches_b")).select("a", "b", "text_a", "text_b")

@@ -8,7 +8,6 @@ repeats and hands its first occurrences on to a further pass with longer anchors
 
 import itertools
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from fraudlens.llm.anchors import PIECE_WINDOWS, Anchoring, spans_to_compare
 from fraudlens.llm.arrays import bounds_of, run_bounds, spread
 from fraudlens.llm.burrows_wheeler import equal_substrings
-from fraudlens.llm.copies import has_repeats
-from fraudlens.llm.text import utf8
+from fraudlens.llm.copies import Corpus
+from fraudlens.llm.frames import sparse_lookup
+from fraudlens.operators.joins import union_all
 from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
@@ -33,7 +33,6 @@ TASK_BYTES = 16 << 20
 ANCHOR_SHARES = (0.4, 0.8, 1.0)
 
 _NEVER = np.iinfo(np.int64).max
-_FINDINGS = "doc bigint, tie bigint, start bigint, end bigint, unsettled binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -48,25 +47,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, key: str = "doc_id"
     """
     if not 0 < min_bytes <= HOME_BYTES // 8:
         raise ValueError(f"min_bytes must be from 1 to {HOME_BYTES // 8}")
-    content, rank = utf8(text), F.coalesce(F.col(key).cast("bigint"), F.lit(_NEVER))
-    document = F.struct(rank.alias("doc"), F.xxhash64(content).alias("tie"))
-    corpus = docs.select(document.alias("document"), content.alias("bytes")).select("document.*", "bytes")
-    if has_repeats(docs, key):
-        corpus = materialise(corpus.dropDuplicates(["doc", "tie"]))
-
-    (name,) = spare_names(docs, 1)
-    runs = materialise(_maximal_runs(_later_occurrences(corpus, min_bytes)).toDF("document", name))
+    corpus, (name,) = Corpus.of(docs, key, text), spare_names(docs, 1)
+    texts = materialise(corpus.texts().dropDuplicates(["document"])) if corpus.has_repeats else corpus.texts()
+    runs = materialise(_maximal_runs(_later_occurrences(texts, min_bytes)).toDF("document", name))
     removed = F.coalesce(name, F.array().cast(runs.schema[name].dataType))
-    kept = _without(content, removed)
+    kept = _without(corpus.content, removed)
     results = {"removed": removed, "kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))}
-    return lookup(docs, document, runs, "left").withColumns(results).drop(name)
+    return corpus.annotated(runs).withColumns(results).drop(name)
 
 
-def _later_occurrences(corpus: DataFrame, window: int) -> DataFrame:
+def _later_occurrences(texts: DataFrame, window: int) -> DataFrame:
     """Byte ranges, which may overlap, that together cover every window that also starts earlier."""
-    offsets = F.sequence(F.lit(0), F.length("bytes") - window, F.lit(PIECE_WINDOWS))
-    pieces = corpus.where(F.length("bytes") >= window).withColumn("start", F.explode(offsets))
-    pieces = pieces.withColumn("bytes", F.substring("bytes", F.col("start") + 1, PIECE_WINDOWS + window - 1))
+    offsets = F.sequence(F.lit(0), F.length("text") - window, F.lit(PIECE_WINDOWS))
+    piece = F.substring("text", F.col("start") + 1, PIECE_WINDOWS + window - 1)
+    pieces = texts.where(F.length("text") >= window).withColumn("start", F.explode(offsets))
+    pieces = pieces.select("document", "start", piece.alias("bytes"))
     passes = []
     for number in itertools.count():
         share = ANCHOR_SHARES[min(number, len(ANCHOR_SHARES) - 1)]
@@ -74,12 +69,12 @@ def _later_occurrences(corpus: DataFrame, window: int) -> DataFrame:
         passes.append(findings.where(F.col("unsettled").isNull()))
         pieces = findings.dropna(subset="unsettled").withColumnRenamed("unsettled", "bytes")
         if pieces.isEmpty():
-            return reduce(lambda rows, more: rows.union(more), passes).drop("unsettled")
+            return union_all(passes).drop("unsettled")
 
 
 def _search(pieces: DataFrame, anchoring: Anchoring) -> DataFrame:
     """Store one pass's findings: repeated ranges, and with their bytes those that a split home left unsettled."""
-    pieces = pieces.withColumn("piece", F.xxhash64("doc", "tie", "start", F.length("bytes")))
+    pieces = pieces.withColumn("piece", F.xxhash64("document", "start", F.length("bytes")))
     spans = materialise(spans_to_compare(pieces, anchoring))
     total = spans.agg(F.sum("length")).first()[0] or 0
     parts = F.ceil(F.greatest(F.sum("length") / HOME_BYTES, F.count("*") / HOME_SPANS)).alias("parts")
@@ -91,27 +86,26 @@ def _search(pieces: DataFrame, anchoring: Anchoring) -> DataFrame:
     fields = ["first", "length", "block"]
     wanted = materialise(spans.groupBy("piece").agg(*(F.collect_list(span)[name].alias(name) for name in fields)))
 
-    found = lookup(pieces, "piece", wanted, skewed=False).select(*pieces.columns, F.inline(F.arrays_zip(*fields)))
-    cut = found.select(
+    found = sparse_lookup(pieces, F.col("piece"), wanted, "inner", skewed=False)
+    cut = found.select(*pieces.columns, F.inline(F.arrays_zip(*fields))).select(
         "block",
-        "doc",
-        "tie",
+        "document",
         (F.col("start").cast("bigint") + F.col("first")).alias("start"),
         F.substring("bytes", F.col("first") + 1, F.col("length")).alias("bytes"),
     )
     width = shuffle_width(pieces.sparkSession)
     blocks = cut.repartition(min(max(width, total // TASK_BYTES), 100 * width), "block").groupBy("block")
-    return materialise(blocks.applyInArrow(lambda block: _search_block(block, anchoring.window), _FINDINGS))
+    findings = cut.select("document", "start", F.col("start").alias("end")).schema.add("unsettled", "binary")
+    return materialise(blocks.applyInArrow(lambda block: _search_block(block, anchoring.window), findings))
 
 
 def _search_block(spans: pa.Table, window: int) -> pa.Table:
-    spans = spans.sort_by([("doc", "ascending"), ("tie", "ascending")])
-    docs, ties, starts = (spans[name].to_numpy() for name in ("doc", "tie", "start"))
-    content = b"".join(spans["bytes"].to_pylist())
+    spans = spans.take(np.lexsort(_document_keys(spans)[::-1]))
+    content, starts = b"".join(spans["bytes"].to_pylist()), spans["start"].to_numpy()
     bounds = bounds_of(pc.binary_length(spans["bytes"]).to_numpy())
 
     # A window's age orders it in the corpus. Two spans may hold the same occurrence, which then has one age.
-    documents = run_bounds(docs, ties)
+    documents = run_bounds(*_document_keys(spans))
     first_ages = np.repeat(np.arange(len(documents) - 1), np.diff(documents)) << 32 | starts
     places, owners = spread(bounds[:-1], np.diff(bounds) - window + 1)
     ages = np.full(len(content), _NEVER)
@@ -128,19 +122,22 @@ def _search_block(spans: pa.Table, window: int) -> pa.Table:
     owner, begins, ends = owners[firsts], places[firsts], places[lasts] + window
     unsettled = [None if later else content[begin:end] for later, begin, end in zip(is_later[firsts], begins, ends)]
     shift = starts[owner] - bounds[owner]
-    columns = [docs[owner], ties[owner], begins + shift, ends + shift, pa.array(unsettled, pa.binary())]
-    return pa.table(columns, names=["doc", "tie", "start", "end", "unsettled"])
+    columns = [spans["document"].take(owner), begins + shift, ends + shift, pa.array(unsettled, pa.binary())]
+    return pa.table(columns, names=["document", "start", "end", "unsettled"])
+
+
+def _document_keys(spans: pa.Table) -> list[np.ndarray]:
+    return [part.cast("int64").fill_null(0).to_numpy() for part in spans["document"].flatten()]
 
 
 def _maximal_runs(ranges: DataFrame) -> DataFrame:
     """Merge each document's ranges where they touch, and list them in order."""
-    in_order = Window.partitionBy("doc", "tie").orderBy("start")
+    in_order = Window.partitionBy("document").orderBy("start")
     reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opened = ranges.withColumn("opens", F.when(reached >= F.col("start"), None).otherwise(F.col("start")))
-    runs = opened.withColumn("start", F.max("opens").over(in_order)).groupBy("doc", "tie", "start")
-    runs = runs.agg(F.max("end").alias("end")).groupBy("doc", "tie")
-    listed = runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
-    return listed.select(F.struct("doc", "tie"), "runs")
+    runs = opened.withColumn("start", F.max("opens").over(in_order)).groupBy("document", "start")
+    runs = runs.agg(F.max("end").alias("end")).groupBy("document")
+    return runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
 
 
 def _without(content: Column, removed: Column) -> Column:

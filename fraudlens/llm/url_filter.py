@@ -4,17 +4,15 @@ Everything here is built from Spark's own functions, so no Python runs on the ex
 """
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.bloom import BloomFilter
 from fraudlens.operators.lookups import fits_broadcast, lookup, spare_names
 from fraudlens.sources.workspace import materialise
 
 ALLOW, BLOCK = "allow", "block"
-BITS_PER_ENTRY = 16
-PROBES = 5
 MAX_BLOCKS = 1 << 19
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -101,24 +99,11 @@ def _spellings(listed: DataFrame) -> Column:
 
 
 def _bloom_filter(listed: DataFrame) -> Callable[[Column], Column]:
-    """A test that every listed entry passes. All of an entry's bits lie in one 64-bit block, read in one access.
-
-    The filter has at most ``MAX_BLOCKS``. A list too long for that lets more false hits through to the join.
-    """
-    count = min(MAX_BLOCKS, listed.count() * BITS_PER_ENTRY // 64 + 1)
-
-    def block(entry: Column) -> Column:
-        return F.pmod(F.hash(entry), F.lit(count))
-
-    def bits(entry: Column) -> Column:
-        # A shift uses only the low six bits of its distance, so each probe takes its own six bits of the hash.
-        distances = (F.shiftright(F.hash(F.lit(1), entry), 6 * probe) for probe in range(PROBES))
-        probes = (F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances)
-        return reduce(lambda mask, bit: mask.bitwiseOR(bit), probes)
-
-    filled = dict(listed.groupBy(block(F.col("entry"))).agg(F.bit_or(bits(F.col("entry")))).collect())
-    blocks = _numbers([filled.get(number, 0) for number in range(count)], "bigint")
-    return lambda entry: bits(entry).bitwiseAND(F.bitwise_not(F.get(blocks, block(entry)))) == 0
+    """A test that every listed entry passes. The filter's blocks, ``MAX_BLOCKS`` at most, are a constant in it."""
+    bloom = BloomFilter(listed, MAX_BLOCKS)
+    filled = dict(bloom.filled.collect())
+    blocks = _numbers([filled.get(number, 0) for number in range(bloom.size)], "bigint")
+    return lambda entry: bloom.might_hold(entry, lambda number: F.get(blocks, number))
 
 
 def _numbers(values: list[int], kind: str) -> Column:

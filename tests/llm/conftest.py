@@ -2,16 +2,18 @@ import pytest
 
 from fraudlens.llm import components, copies
 from fraudlens.operators import lookups, ordering
+from fraudlens.session import default_settings
 
 
 @pytest.fixture
-def at_scale(monkeypatch):
+def at_scale(spark, monkeypatch):
     """Make a few rows take the plans of a large table: no broadcast joins, salted keys and many ranges."""
-    monkeypatch.setattr(lookups, "BROADCAST_TABLE_BYTES", -1)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(copies, "COPIES_PER_SHARE", 2)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
+    with default_settings(spark, {}, overrides={lookups.BROADCAST_SETTING: "-1"}):
+        yield
 
 
 @pytest.fixture(params=["small table", "large table"])

@@ -58,7 +58,7 @@ def test_false_hits_never_reach_the_result(spark, monkeypatch, blocks):
 
 
 def test_the_filter_passes_every_entry_and_few_others(spark):
-    entries = spark.range(20_000).select("id", F.struct(F.col("id").cast("string"), F.lit("/")).alias("entry"))
+    entries = spark.range(20_000).select(F.struct(F.col("id").cast("string"), F.lit("/")).alias("entry"), "id")
     passed = entries.where(url_filter._bloom_filter(entries.where("id < 2000"))(F.col("entry")))
     assert passed.where("id < 2000").count() == 2000
     assert passed.where("id >= 2000").count() < 180
