@@ -52,12 +52,14 @@ def lookup(
     how: str = "inner",
     *,
     skewed: bool = True,
+    rows_per_key: str | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows by ``key`` to the first column of a stored table, and add its other columns.
 
     A table that proves small is broadcast. Otherwise both sides are shuffled, and the rows of the hottest
-    keys are salted over many tasks. ``skewed=False`` saves the search for those where keys do not repeat.
+    keys are salted over many tasks. Finding those costs a pass over the rows, unless they are known not to be
+    ``skewed`` or the table has counted them already in its column ``rows_per_key``.
     """
     key_name, found, salt = spare_names(rows, 3)
     rows = rows.withColumn(key_name, as_column(key))
@@ -65,15 +67,16 @@ def lookup(
     if may_broadcast and fits_broadcast(stored):
         joined = rows.join(F.broadcast(table), key_name, how)
     elif skewed:
-        joined = _salted_join(rows, table, key_name, salt, how)
+        counted = stored.select(stored.columns[0], rows_per_key) if rows_per_key else rows.groupBy(key_name).count()
+        joined = _salted_join(rows, table, counted.toDF("key", "count"), key_name, salt, how)
     else:
         joined = rows.join(table, key_name, how)
     return with_fields(joined, F.col(found)).drop(key_name, found, salt)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, salt: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, counted: DataFrame, key: str, salt: str, how: str) -> DataFrame:
     spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    counts = counted.where(F.col("count") > ROWS_PER_SALT).select(F.xxhash64("key").alias("hash"), "count")
     hottest = counts.orderBy(F.desc("count"), "hash").limit(HOT_KEYS).collect()
     if not hottest:
         return rows.join(table, key, how)

@@ -55,9 +55,8 @@ class Ranges:
             return cls(F.struct(*_parts(position)), [])
         depth = math.ceil(math.log2(count))
         sample = positions.sample(fraction=min(1.0, (SAMPLES_PER_RANGE << depth) / total), seed=0)
-        drawn = sample.withColumn("json", F.to_json(F.struct("*"))).toArrow()
-        ordered = drawn.sort_by([(name, "ascending") for name in positions.columns], null_placement="at_start")
-        texts = ordered["json"].to_pylist() or ["null"]
+        ordered = F.sort_array(F.collect_list(F.struct("*")))
+        texts = sample.agg(F.transform(ordered, lambda drawn: F.to_json(drawn))).first()[0] or ["null"]
 
         def level(cuts: int) -> Column:
             chosen = (texts[len(texts) * (2 * n + 1) // (2 * cuts)] for n in range(cuts))
