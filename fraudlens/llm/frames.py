@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.bloom import BloomFilter
-from fraudlens.operators.lookups import lookup, spare_names
+from fraudlens.operators.lookups import lookup
 
 BROADCAST_MODEL_BYTES = 256 << 20
 MAX_FILTER_BLOCKS = 1 << 23
@@ -33,24 +33,28 @@ def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: pickle.loads(variable.value)
 
 
-def sparse_lookup(rows: DataFrame, key: Column, stored: DataFrame, how: str, *, skewed: bool) -> DataFrame:
-    """``lookup`` for wide rows of which few have a match: only those that pass a Bloom filter are shuffled.
+def might_be_in(key: Column, stored: DataFrame) -> Column:
+    """True for the keys in the first column of a stored table and few others, by a broadcast Bloom filter.
 
-    The filter takes 64 MB at most. Beyond some hundred million keys it passes most rows, and this is a plain join.
+    The filter takes 64 MB at most. Beyond some hundred million keys it is true for most others too.
     """
     bloom = BloomFilter(stored, MAX_FILTER_BLOCKS)
     filled, blocks = bloom.filled.toArrow(), np.zeros(bloom.size, np.int64)
     blocks[filled["number"].to_numpy()] = filled["bits"].to_numpy()
-    shared = broadcast_model(rows.sparkSession, blocks)
+    shared = broadcast_model(stored.sparkSession, blocks)
 
     @F.arrow_udf("bigint")
     def read_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bits = pa.array(shared())
-        return map(bits.take, batches)
-
-    (passes,) = spare_names(rows, 1)
-    probed = rows.withColumn(passes, bloom.might_hold(key, read_block))
-    joined = lookup(probed.where(F.col(passes)), key, stored, how, skewed=skewed, may_broadcast=False)
-    if how == "left":
-        joined = joined.union(probed.where(~F.col(passes)).withColumns(dict.fromkeys(stored.columns[1:], F.lit(None))))
-    return joined.drop(passes)
+        return map(pa.array(shared()).take, batches)
+
+    # Otherwise the optimiser would copy the test to the other side of every join on the key.
+    return bloom.might_hold(key, read_block.asNondeterministic())
+
+
+def sparse_lookup(rows: DataFrame, key: Column, stored: DataFrame, how: str, *, skewed: bool) -> DataFrame:
+    """``lookup`` for wide rows of which few have a match: only those that might have one are shuffled."""
+    passes = might_be_in(key, stored)
+    joined = lookup(rows.where(passes), key, stored, how, skewed=skewed, may_broadcast=False)
+    if how == "inner":
+        return joined
+    return joined.union(rows.where(~passes).withColumns(dict.fromkeys(stored.columns[1:], F.lit(None))))

@@ -8,12 +8,12 @@ into its pairs or gathered in one task:
 2. Each node is aligned with the first member of each of its buckets. That settles groups of near copies.
 3. A bucket whose other members still lie in several classes, as one made by boilerplate does, stays open. Its
    pairs are thinned without loss by prefix filtering (Xiao, Wang, Lin and Yu, 2008): similar texts must share
-   one of their rarest k-mers. The most typical text of each such k-mer is tried first, and then whichever pairs
-   still lie across two classes.
+   one of their rarest k-mers. The texts of such a k-mer take turns at being compared with those of other
+   classes: the most typical first, then ever more of the rest, until one class is left or all have had their turn.
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.copies import Corpus, one_row_per
-from fraudlens.llm.frames import digest, sparse_lookup
+from fraudlens.llm.frames import digest, might_be_in
 from fraudlens.llm.order_minhash import OrderMinHash
 from fraudlens.llm.text import WordReader, per_text, shingles, text_groups
 from fraudlens.operators.lookups import lookup, spare_names, with_fields
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
 
+FIRST_OUTSIDERS = 64
+PARITY_WORDS = 8
+
 _LAST_ID = (1 << 63) - 1
 _ROUNDING = 1e-6
 
@@ -76,33 +79,40 @@ def _firsts_of_classes(corpus: Corpus, method: OrderMinHash) -> DataFrame:
 
     classed = _with_class(nodes.drop("sketches"), _components(corpus, nodes, method))
     classed = materialise(classed.where(F.col("component").isNotNull() | (F.col("copies") > 1)))
-    firsts = materialise(classed.groupBy("class").agg(F.min("document").alias("first")))
-    by_text = materialise(lookup(classed, "class", firsts).select("digest", "first"))
-    return materialise(lookup(sketched, "digest", by_text).select("document", "first").distinct())
+    firsts = materialise(classed.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("texts")))
+    by_text = materialise(lookup(classed, "class", firsts, rows_per_key="texts").select("digest", "first", "copies"))
+    by_row = lookup(sketched, "digest", by_text, rows_per_key="copies").select("document", "first")
+    return materialise(by_row.distinct() if corpus.has_repeats else by_row)
 
 
 def _components(corpus: Corpus, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     entries = nodes.select("node", "document.id", F.explode("sketches").alias("bucket"))
     leader = F.min_by("node", F.coalesce("id", F.lit(_LAST_ID)))
     buckets = entries.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("members"))
-    members = materialise(lookup(entries.drop("id"), "bucket", materialise(buckets.where("members > 1"))))
+    buckets = materialise(buckets.where("members > 1"))
+    members = materialise(lookup(entries.drop("id"), "bucket", buckets, rows_per_key="members"))
     wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node", "sketches")
     texts = materialise(corpus.texts_of(materialise(wanted)).select("node", "text", "sketches"))
 
     followers = members.where("node != leader")
     links = _aligned(followers.select(F.col("node").alias("a"), F.col("leader").alias("b")), texts, method)
     components = connected_components(links)
-    unsettled = _in_mixed_groups(followers.where("members > 2"), "bucket", components)
+    unsettled = _in_open_buckets(followers.where("members > 2"), components)
     if unsettled.isEmpty():
         return components
 
-    rare = _rare_kmers(texts.join(unsettled.select("node", "class").distinct(), "node"), method)
-    for partners in (_most_typical, _outside_largest_class):
-        rare = _in_mixed_groups(rare, "kmer", components)
+    rare = _rare_kmers(texts.join(unsettled, "node"), method)
+    for turn in _turns():
+        rare = materialise(_in_mixed_kmers(rare, components).withColumns(turn))
+        if rare.isEmpty():
+            break
+        found = _aligned(_possible_pairs(rare, method), texts, method)
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
+        rare = rare.where("is_needed_later")
         if rare.isEmpty():
             break
-        links = links.union(_aligned(_possible_pairs(rare, partners(rare)), texts, method))
-        components = connected_components(links)
     return components
 
 
@@ -110,22 +120,43 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, "node", components, "left", skewed=False).withColumn("class", F.coalesce("component", "node"))
 
 
-def _is_mixed() -> Column:
-    return (F.min("class") != F.max("class")).alias("mixed")
+def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Store the ``node`` and ``class`` of the members of the buckets that hold more than one class."""
+    classed = _with_class(members, components)
+    buckets = classed.groupBy("bucket", "members").agg((F.min("class") != F.max("class")).alias("is_open"))
+    still_open = lookup(classed, "bucket", materialise(buckets.where("is_open")), rows_per_key="members")
+    return materialise(still_open.select("node", "class").distinct())
 
 
-def _in_mixed_groups(rows: DataFrame, group: str, components: DataFrame) -> DataFrame:
-    """The rows, with their nodes' present ``class``, of the groups that hold more than one class."""
-    classed = _with_class(rows, components).drop("component")
-    mixed = classed.groupBy(group).agg(_is_mixed()).where("mixed")
-    return materialise(lookup(classed, group, materialise(mixed)).drop("mixed"))
+def _in_mixed_kmers(rare: DataFrame, components: DataFrame) -> DataFrame:
+    """Of ``_rare_kmers``, with their present classes, those that could still link two classes.
+
+    Each gets its k-mer's ``largest`` class, the number of texts ``outside`` that, and its most typical, ``best``.
+    """
+    classed = materialise(_with_class(rare, components).drop("component"))
+    classes = classed.groupBy("kmer", "class").agg(
+        F.count("*").alias("texts"),
+        F.min("size").alias("smallest"),
+        F.max("typicality").alias("typicality"),
+        F.max_by("node", "typicality").alias("best"),
+    )
+    kmers = classes.groupBy("kmer").agg(
+        F.sum("texts").alias("entries"),
+        F.min("smallest").alias("smallest"),
+        F.max_by("class", "texts").alias("largest"),
+        (F.sum("texts") - F.max("texts")).alias("outside"),
+        F.max_by("best", "typicality").alias("best"),
+    )
+    mixed = lookup(classed, "kmer", materialise(kmers.where("outside > 0")), rows_per_key="entries")
+    return mixed.where("reach >= smallest")
 
 
 def _rare_kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """For each text, the k-mers that could be the rarest it shares with a similar text of another class.
 
-    ``size`` counts the text's k-mers. ``reach`` is the largest size of a text to which this k-mer and all
-    commoner ones could make it similar.
+    ``size`` counts the text's k-mers, and ``shared`` those that another class has too, each of which flips one
+    bit of the ``parities``. ``reach`` is the largest size of a text to which this k-mer and all commoner ones
+    could make it similar.
     """
 
     def label(groups: Iterator[list[str]]):
@@ -136,36 +167,58 @@ def _rare_kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     labelled = materialise(with_fields(dealt, per_text("text", "kmers array<bigint>", label)).drop("text", "sketches"))
     entries = labelled.select("node", "class", F.size("kmers").alias("size"), "kmers")
     entries = entries.withColumn("kmer", F.explode("kmers")).drop("kmers")
-    counted = entries.groupBy("kmer").agg(F.count("*").alias("texts"), _is_mixed())
-    shared = lookup(entries, "kmer", materialise(counted.where("mixed").drop("mixed")))
+    is_mixed = F.min("class") != F.max("class")
+    counted = entries.groupBy("kmer").agg(F.count("*").alias("texts"), is_mixed.alias("mixed"))
+    shared = lookup(entries, "kmer", materialise(counted.where("mixed").drop("mixed")), rows_per_key="texts")
 
     of_text = Window.partitionBy("node")
     overlap = F.row_number().over(of_text.orderBy(F.desc("texts"), "kmer"))
     reach = overlap * (1 + 1 / method.threshold) - F.col("size") + _ROUNDING
-    ranked = shared.withColumns({"reach": reach, "typicality": F.sum("texts").over(of_text) / F.col("size")})
-    rare = materialise(ranked.where(F.col("reach") >= method.threshold * F.col("size")).drop("texts"))
-    smallest = materialise(rare.groupBy("kmer").agg(F.min("size").alias("smallest")))
-    return lookup(rare, "kmer", smallest).where("reach >= smallest").drop("smallest")
+    bit = F.expr("shiftleft(1L, int(kmer & 63))")
+    flips = (F.when(F.pmod(F.hash("kmer"), F.lit(PARITY_WORDS)) == n, bit).otherwise(0) for n in range(PARITY_WORDS))
+    ranked = shared.withColumns(
+        {
+            "reach": reach,
+            "typicality": F.sum("texts").over(of_text) / F.col("size"),
+            "shared": F.count("*").over(of_text),
+            "parities": F.array(*(F.bit_xor(flip).over(of_text) for flip in flips)),
+        }
+    )
+    return ranked.where(F.col("reach") >= method.threshold * F.col("size")).drop("texts")
 
 
-def _most_typical(rare: DataFrame) -> DataFrame:
-    return rare.groupBy("kmer").agg(F.max_by(F.struct("*"), "typicality").alias("entry")).select("entry.*")
+def _turns() -> Iterator[dict[str, Column]]:
+    """For one pass after the other: which texts of a k-mer have their turn, and which are needed after it.
 
+    The text with the commonest k-mers comes first, since it is likely what the others copied. Then come ever
+    larger samples of the texts outside the largest class. Once a sample is all of those, the k-mer is done.
+    """
+    yield {"has_turn": F.col("node") == F.col("best"), "is_needed_later": F.col("node") != F.col("best")}
+    for quota in (FIRST_OUTSIDERS * 8**n for n in count()):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(quota), "node"), 11) / 2.0**53
+        has_turn = (F.col("class") != F.col("largest")) & (draw * F.col("outside") <= quota)
+        yield {"has_turn": has_turn, "is_needed_later": ~has_turn & (F.col("outside") > quota)}
 
-def _outside_largest_class(rare: DataFrame) -> DataFrame:
-    """Entries among which every pair across two classes has a member."""
-    largest = rare.groupBy("kmer", "class").count().groupBy("kmer").agg(F.max_by("class", "count").alias("largest"))
-    return lookup(rare, "kmer", materialise(largest)).where("class != largest")
 
+def _possible_pairs(rare: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Pair the texts that have a k-mer's turn with those of other classes there that no bound rules out.
 
-def _possible_pairs(rare: DataFrame, partners: DataFrame) -> DataFrame:
-    others = materialise(partners.select("kmer", F.struct("node", "class", "size", "reach").alias("other")))
-    met = lookup(rare, "kmer", others).where("class != other.class AND size <= other.reach AND other.size <= reach")
-    return met.select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+    Each bit in which two texts' parities differ stands for a k-mer that only one of them has.
+    """
+    partner = F.struct("node", "class", "size", "reach", "shared", "parities").alias("other")
+    met = lookup(rare, "kmer", rare.where("has_turn").select("kmer", partner))
+    apart = sum(F.expr(f"bit_count(parities[{n}] ^ other.parities[{n}])") for n in range(PARITY_WORDS))
+    overlap = (F.expr("shared + other.shared") - apart) / 2
+    may_align = overlap * (1 + 1 / method.threshold) + _ROUNDING >= F.expr("size + other.size")
+    possible = met.where("class != other.class AND size <= other.reach AND other.size <= reach").where(may_align)
+    return possible.select(F.col("node").alias("a"), F.col("other.node").alias("b"))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Store those of the pairs ``(a, b)`` that share a sketch and whose alignment reaches the threshold."""
+    """Store those of the pairs ``(a, b)`` that share a sketch and whose alignment reaches the threshold.
+
+    It is ``b`` that may have very many partners.
+    """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
@@ -179,9 +232,11 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     pairs = materialise(pairs.distinct())
-    involved = materialise(pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count())
-    needed = sparse_lookup(texts, F.col("node"), involved, "inner", skewed=False).drop("count")
+    if pairs.isEmpty():
+        return pairs
+    needed = texts.where(might_be_in(F.col("node"), pairs.select(F.explode(F.array("a", "b")))))
     for side in "ab":
-        pairs = lookup(pairs, side, needed.toDF("node", f"text_{side}", f"sketches_{side}"), may_broadcast=False)
+        table = needed.toDF("node", f"text_{side}", f"sketches_{side}")
+        pairs = lookup(pairs, side, table, skewed=side == "b", may_broadcast=False)
     candidates = pairs.where(F.arrays_overlap("sketches_a", "sketches_b")).select("a", "b", "text_a", "text_b")
     return materialise(candidates.mapInArrow(align, "a bigint, b bigint"))

@@ -72,14 +72,31 @@ def test_no_link_is_lost_behind_the_first_member_of_a_crowded_bucket(spark, eith
     assert classes(spark, texts, method) == smallest_reachable(range(len(texts)), links)
 
 
-def test_hot_groups_take_few_alignments_per_document(spark, monkeypatch):
-    aligned, align = [], near_duplicates._aligned
+@pytest.fixture
+def aligned(monkeypatch):
+    """The number of pairs aligned in each pass."""
+    counts, align = [], near_duplicates._aligned
 
     def counting(pairs, *rest):
-        aligned.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return align(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_aligned", counting)
+    return counts
+
+
+def test_siblings_around_the_threshold_get_their_exact_classes_from_few_alignments(spark, monkeypatch, aligned):
+    monkeypatch.setattr(near_duplicates, "FIRST_OUTSIDERS", 16)
+    texts = [edited(prose("absent original", 200), n, 3) for n in range(500)]
+    kmers = [set(word_shingles(text)) for text in texts]
+    pairs = list(combinations(range(len(texts)), 2))
+    links = [(a, b) for a, b in pairs if 5 * len(kmers[a] & kmers[b]) >= 4 * len(kmers[a] | kmers[b])]
+    assert 0.01 < len(links) / len(pairs) < 0.2
+    assert classes(spark, texts) == smallest_reachable(range(len(texts)), links)
+    assert sum(aligned) < 15 * len(texts)
+
+
+def test_hot_groups_take_few_alignments_per_document(spark, aligned):
     base = prose("base", 200)
     texts = [edited(base, n, 2) for n in range(600)] + [base] * 600
     texts += [f"{prose('footer', 100)} {prose(n, 25)}" for n in range(600)]
