@@ -90,9 +90,12 @@ def _components(corpus: Corpus, nodes: DataFrame, method: OrderMinHash) -> DataF
     leader = F.min_by("node", F.coalesce("id", F.lit(_LAST_ID)))
     buckets = entries.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("members"))
     buckets = materialise(buckets.where("members > 1"))
-    members = materialise(lookup(entries.drop("id"), "bucket", buckets, rows_per_key="members"))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("document", "node", "sketches")
-    texts = materialise(corpus.texts_of(materialise(wanted)).select("node", "text", "sketches"))
+    entries = entries.drop("id").where(might_be_in(F.col("bucket"), buckets))
+    members = materialise(lookup(entries, "bucket", buckets, rows_per_key="members"))
+    involved = members.select("node")
+    wanted = nodes.where(might_be_in(F.col("node"), involved)).join(involved, "node", "semi")
+    texts = materialise(corpus.texts_of(materialise(wanted.select("document", "node", "sketches"))))
+    texts = texts.select("node", "text", "sketches")
 
     followers = members.where("node != leader")
     links = _aligned(followers.select(F.col("node").alias("a"), F.col("leader").alias("b")), texts, method)
