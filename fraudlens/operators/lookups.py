@@ -17,10 +17,10 @@ ROWS_PER_SALT = 1000
 _serials = itertools.count()
 
 
-def spare_names(rows: DataFrame, count: int) -> list[str]:
+def spare_names(rows: DataFrame, count: int, stem: str = "work") -> list[str]:
     """Names for working columns that were not handed out before and that the rows do not use in any case."""
     taken = {name.lower() for name in rows.columns}
-    return list(itertools.islice((name for n in _serials if (name := f"_work{n}") not in taken), count))
+    return list(itertools.islice((name for n in _serials if (name := f"_{stem}{n}") not in taken), count))
 
 
 def column_of(field: T.StructField) -> Column:
@@ -61,7 +61,8 @@ def lookup(
     keys are salted over many tasks. Finding those costs a pass over the rows, unless they are known not to be
     ``skewed`` or the table has counted them already in its column ``rows_per_key``.
     """
-    key_name, found, salt = spare_names(rows, 3)
+    (key_name,) = spare_names(rows, 1, re.sub(r"\W", "", stored.columns[0], flags=re.ASCII).lower())
+    found, salt = spare_names(rows, 2)
     rows = rows.withColumn(key_name, as_column(key))
     table = stored.select(F.col(stored.columns[0]).alias(key_name), F.struct(*stored.columns[1:]).alias(found))
     if may_broadcast and fits_broadcast(stored):
