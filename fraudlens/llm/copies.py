@@ -81,11 +81,8 @@ def seeded_draw(seed: str) -> Column:
 
 
 def with_decisions(rows: DataFrame, decided: DataFrame, *names: str) -> DataFrame:
-    """Give each row the named columns of its stand-in."""
-    decided = materialise(decided.select("row", "copy", *names))
-    if decided.where("copy > 0").isEmpty():
-        return lookup(rows, row_digest(rows), decided.drop("copy"), skewed=False)
+    """Give each row the named columns of its stand-in. Equal rows are merged before their one shuffle."""
     (decision,) = spare_names(rows, 1)
-    distinct = materialise(one_row_per(rows, row_digest(rows)))
-    copies = lookup(decided.select("row", F.struct(*names).alias(decision)), "row", distinct)
+    decided = materialise(decided.select("row", F.struct(*names).alias(decision)))
+    copies = lookup(decided, "row", one_row_per(rows, row_digest(rows)), may_broadcast=False)
     return copies.select("row.*", decision).withColumns({name: F.col(decision)[name] for name in names}).drop(decision)

@@ -21,7 +21,9 @@ Model = TypeVar("Model")
 
 def digest(*values: Column | str) -> Column:
     """A 128-bit hash, wide enough to stand for its values among trillions of rows."""
-    return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
+    halves = F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+    # This is the type of a stored digest. Joining with any other would cost a second shuffle.
+    return halves.cast("struct<high: bigint, low: bigint>")
 
 
 def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:

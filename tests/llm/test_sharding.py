@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fraudlens.llm.sharding import assign_shards, write_shards
-from tests.support import as_tuples, assert_same_rows, frame
+from tests.support import as_tuples, assert_same_rows, frame, physical_plan
 
 ROW = "doc_id bigint, source string"
 SIZES = {"hot": 400, "middle": 101, None: 57, "rare": 9, "single": 1}
@@ -46,6 +46,10 @@ def test_repeats_of_a_row_are_spread_over_the_shards(spark, either_scale):
     assert all(10 < count < 30 for count in Counter(row[2] for row in sharded if row[0] is None).values())
 
 
+def test_the_rows_and_their_places_are_each_shuffled_once_to_meet(spark, at_scale):
+    assert physical_plan(assign_shards(frame(spark, ROWS, ROW), 4)).count("Exchange") == 2
+
+
 def test_fewer_rows_than_shards(spark):
     sharded = in_order(assign_shards(frame(spark, ROWS[:3], ROW), 16))
     assert [row[2:] for row in sharded] == [(0, 0), (5, 0), (10, 0)]
