@@ -65,6 +65,8 @@ def lookup(
     found, salt = spare_names(rows, 2)
     rows = rows.withColumn(key_name, as_column(key))
     table = stored.select(F.col(stored.columns[0]).alias(key_name), F.struct(*stored.columns[1:]).alias(found))
+    if not may_broadcast:
+        table = table.hint("merge")
     if may_broadcast and fits_broadcast(stored):
         joined = rows.join(F.broadcast(table), key_name, how)
     elif skewed:
