@@ -3,15 +3,15 @@
 On the unit sphere a cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Each vector resides
 in the cell of its nearest pivot, and visits each other cell that the triangle inequality cannot prove to be
 farther away than ``r``. Cells then join independently. A crowded cell is cut into tiles of bounded size, and a
-tile returns link counts and a spanning forest instead of its pairs.
+tile returns link counts and a spanning forest instead of its pairs. Vectors within ``r / 2`` of a pivot are all
+within ``r`` of each other, so a large group of near copies is counted without being compared.
 
 The result is exact for any data, but the saving is not: vectors that fill a high-dimensional sphere evenly lie
 near every boundary, and then the work grows with the square of their number.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,43 +25,56 @@ from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.operators.partitioning import shuffle_width
 from fraudlens.sources.workspace import materialise
 
-TILE_RESIDENTS = 4096
-TILE_VISITORS = 8192
+TILE_RESIDENTS = 16_384
+TILE_VISITORS = 32_768
 TILE_COMPONENTS = 1 << 22
+MIN_PIVOTS = 8
 MAX_PIVOTS = 2048
 PIVOT_COMPONENTS = 1 << 22
 SLAB = 512
+COSINES_AT_ONCE = 1 << 21
+COPIES_AT_ONCE = 4096
 # Bounds are widened by this much, so that rounding can only add a visit.
 _SLACK = 1e-6
+_MET = "node bigint, links bigint, root bigint"
 
 
-@dataclass(frozen=True)
 class Cells:
-    """Unit pivots of one length. Vectors of any other length share one more cell, the last."""
+    """Two cells for each unit pivot: its *core*, within half the radius, and its *rim*.
 
-    pivots: np.ndarray
-    pivot_distances: np.ndarray
-    radius: float
+    Rims are numbered first and cores next. Vectors of another length than the pivots share one last cell.
+    """
+
+    def __init__(self, candidates: np.ndarray, radius: float):
+        distances, chosen = _distance(candidates @ candidates.T), []
+        # A second pivot in a tight group would only cut its core in two.
+        for number in range(len(candidates)):
+            if (distances[number, chosen] > radius / 2).all():
+                chosen.append(number)
+        self._pivots, self._apart, self._radius = candidates[chosen], distances[np.ix_(chosen, chosen)], radius
+        self.is_core = np.repeat([False, True, False], [len(chosen), len(chosen), 1])
 
     def __len__(self) -> int:
-        return len(self.pivots) + 1
+        return len(self.is_core)
 
     def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's home cell, and a mask of vectors by cells that it visits, its home included."""
-        visits = np.zeros((len(vectors), len(self)), bool)
-        homes = np.full(len(vectors), len(self.pivots))
-        if len(self.pivots) and vectors.shape[1] == self.pivots.shape[1]:
+        """Each vector's home cell, and a mask of the cells that it visits. Those include its home unless a core."""
+        count, visits = len(self._pivots), np.zeros((len(vectors), len(self)), bool)
+        homes = np.full(len(vectors), len(self) - 1)
+        if count and vectors.shape[1] == self._pivots.shape[1]:
             # Unlike a matrix product, this sums in one fixed order, so a vector's place is the same on every pass.
-            distances = _distance(np.einsum("vd,pd->vp", _unit(vectors), self.pivots))
-            homes = distances.argmin(axis=1)
-            nearest = distances.min(axis=1, keepdims=True)
-            reach = 2 * (self.radius + _SLACK)
-            by_triangle = distances - nearest <= reach
-            by_bisector = distances**2 - nearest**2 <= reach * self.pivot_distances[homes] + _SLACK
-            # Of two cells only one visits the other. Going by parity shares that out evenly.
-            offsets = np.arange(len(self.pivots)) - homes[:, None]
-            visits[:, :-1] = by_triangle & by_bisector & ((offsets > 0) == (offsets % 2 == 0))
-        visits[np.arange(len(vectors)), homes] = True
+            distances = _distance(np.einsum("vd,pd->vp", _unit(vectors), self._pivots))
+            own, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
+            reach, in_core = self._radius + _SLACK, nearest <= self._radius / 2 - _SLACK
+            by_triangle = distances - nearest <= 2 * reach
+            is_near = by_triangle & (distances**2 - nearest**2 <= 2 * reach * self._apart[own] + _SLACK)
+            # Rims visit cores. Of two cells of a kind only one visits the other, and parity shares that out evenly.
+            offsets = np.arange(count) - own[:, None]
+            is_turn = (offsets != 0) & ((offsets > 0) == (offsets % 2 == 0))
+            visits[:, :count] = is_near & ~in_core & is_turn
+            visits[:, count:-1] = is_near & (distances <= 1.5 * reach) & (~in_core | is_turn)
+            homes = own + count * in_core[:, 0]
+        visits[np.arange(len(vectors)), homes] = ~self.is_core[homes]
         return homes, visits
 
 
@@ -87,7 +100,7 @@ def link_embeddings(
     )
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    met = materialise(_range_join(nodes.select("node", "copies", "vector"), threshold))
+    met = _range_join(nodes.select("node", "copies", "vector"), threshold)
     forest = met.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     linked = nodes.drop("vector").join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     linked = linked.join(connected_components(forest), "node", "left").withColumns(
@@ -113,38 +126,53 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _range_join(nodes: DataFrame, threshold: float) -> DataFrame:
-    """For each tile and each node linked in it: the rows that it links to there, and its tree's ``root``."""
+    """For each tile or core and each node linked in it: the rows that it links to there, and its tree's ``root``."""
     spark = nodes.sparkSession
     commonest = nodes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     length, count = commonest or (1, 0)
     per_tile = [max(1, min(limit, TILE_COMPONENTS // length)) for limit in (TILE_RESIDENTS, TILE_VISITORS)]
 
-    wanted = min(math.ceil(1.5 * count / per_tile[0]), MAX_PIVOTS, PIVOT_COMPONENTS // length)
+    wanted = min(MIN_PIVOTS + count // per_tile[0], MAX_PIVOTS, PIVOT_COMPONENTS // length)
     drawn = nodes.where(F.size("vector") == length).orderBy(F.xxhash64("vector")).limit(wanted).select("vector")
     pivots = _unit(_scaled(drawn.toArrow()["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)))
-    cells = Cells(pivots, _distance(pivots @ pivots.T), float(_distance(threshold)))
-    shared = broadcast_model(spark, cells)
+    cells = Cells(pivots, float(_distance(threshold)))
+    shared, dealt = broadcast_model(spark, cells), nodes.repartition(shuffle_width(spark), "node")
+    residents, visitors, rows, roots = _census(dealt, shared, len(cells))
+    grid = np.ceil(np.column_stack([residents, visitors]) / per_tile).astype(np.int64)
 
-    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = shared()
-        residents, visitors = np.zeros((2, len(layout)), np.int64)
-        for _, homes, visits in _placed(batches, layout):
-            residents += np.bincount(homes, minlength=len(layout))
-            visitors += visits.sum(axis=0)
-        yield pa.record_batch({"cell": np.arange(len(layout)), "residents": residents, "visitors": visitors})
-
-    dealt = nodes.repartition(shuffle_width(spark), "node")
-    crowds = dealt.mapInArrow(census, "cell bigint, residents bigint, visitors bigint")
-    grid = np.ones((len(cells), 2), np.int64)
-    for cell, *crowd in crowds.groupBy("cell").sum("residents", "visitors").collect():
-        grid[cell] = np.maximum(1, np.ceil(np.divide(crowd, per_tile)))
+        for members, homes, _ in _placed(batches, layout):
+            found = {"node": members["node"], "links": rows[homes] - members["copies"].to_numpy(), "root": roots[homes]}
+            yield pa.record_batch(found).filter(layout.is_core[homes])
 
     schema = f"node bigint, copies bigint, vector {nodes.schema['vector'].dataType.simpleString()}"
     tiled = dealt.mapInArrow(
         lambda batches: _to_tiles(batches, shared(), grid), f"{schema}, tile bigint, visiting boolean, at_home boolean"
     )
     tiles = tiled.repartition(shuffle_width(spark), "tile").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), "node bigint, links bigint, root bigint")
+    in_tiles = materialise(tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _MET))
+    return in_tiles.union(materialise(dealt.mapInArrow(in_cores, _MET)))
+
+
+def _census(nodes: DataFrame, shared: Callable[[], Cells], cells: int) -> np.ndarray:
+    """Four arrays over the cells: their residents, their visitors, the rows that reside there, and one resident."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        residents, visitors, rows, roots = counts = np.zeros((4, cells), np.int64)
+        for members, homes, visits in _placed(batches, shared()):
+            visitors += visits.sum(axis=0)
+            np.add.at(residents, homes, 1)
+            np.add.at(rows, homes, members["copies"].to_numpy())
+            np.maximum.at(roots, homes, members["node"].to_numpy())
+        yield pa.record_batch([np.arange(cells), *counts], ["cell", "residents", "visitors", "rows", "root"])
+
+    per_task = nodes.mapInArrow(count, "cell bigint, residents bigint, visitors bigint, rows bigint, root bigint")
+    totals = np.zeros((cells, 4), np.int64)
+    sums = [*map(F.sum, ["residents", "visitors", "rows"]), F.max("root")]
+    for cell, *counts in per_task.groupBy("cell").agg(*sums).collect():
+        totals[cell] = counts
+    return totals.T
 
 
 def _placed(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -169,8 +197,8 @@ def _to_tiles(batches: Iterator[pa.RecordBatch], cells: Cells, grid: np.ndarray)
                 "visiting": np.full(len(member), bool(visiting)),
                 "at_home": homes[member] == cell,
             }
-            for start in range(0, len(member), TILE_RESIDENTS):
-                part = slice(start, start + TILE_RESIDENTS)
+            for start in range(0, len(member), COPIES_AT_ONCE):
+                part = slice(start, start + COPIES_AT_ONCE)
                 taken = dict(zip(rows.column_names, rows.take(member[part]).columns))
                 yield pa.record_batch(taken | {name: values[part] for name, values in marks.items()})
 
@@ -196,8 +224,9 @@ def _close_pairs(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, thres
     """Single precision settles the pairs that are clear beyond its worst error, and double precision the rest."""
     rough = _unit(vectors).astype(np.float32)
     error, others = (vectors.shape[1] + 4) * 2.0**-23, rough[right].T
-    for start in range(0, len(left) if len(right) else 0, SLAB):
-        cosines = (rough[left[start : start + SLAB]] @ others).ravel()
+    step = COSINES_AT_ONCE // max(len(right), SLAB)
+    for start in range(0, len(left) if len(right) else 0, step):
+        cosines = (rough[left[start : start + step]] @ others).ravel()
         cells = np.flatnonzero(cosines >= threshold - error)
         a, b = left[start + cells // len(right)], right[cells % len(right)]
         close = cosines[cells] >= threshold + error

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.llm import embedding_duplicates
 from fraudlens.llm.embedding_duplicates import Cells, link_embeddings
@@ -22,9 +23,10 @@ def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch, length, th
     monkeypatch.setattr(embedding_duplicates, "TILE_RESIDENTS", 25)
     monkeypatch.setattr(embedding_duplicates, "TILE_VISITORS", 40)
     monkeypatch.setattr(embedding_duplicates, "SLAB", 16)
+    monkeypatch.setattr(embedding_duplicates, "COSINES_AT_ONCE", 400)
     chance = np.random.default_rng(length)
     spread = chance.normal(size=(300, length))
-    crowd = spread[0] + 0.2 * chance.normal(size=(150, length))
+    crowd = spread[0] + np.linspace(0.01, 0.4, 150)[:, None] * chance.normal(size=(150, length))
     vectors = np.vstack([spread, crowd, spread[:20], spread[:5], 3 * spread[30:40]]).astype(np.float32)
     close = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= threshold
     first = smallest_reachable(range(len(vectors)), zip(*np.nonzero(np.triu(close, 1))))
@@ -33,12 +35,20 @@ def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch, length, th
     assert_same_rows(linked(spark, rows, threshold, "vec_id bigint, embedding array<float>"), expected)
 
 
-def test_clustered_vectors_visit_no_other_cell():
-    pivots = np.eye(8)
-    vectors = np.repeat(pivots, 10, axis=0) + 0.01 * np.random.default_rng(0).normal(size=(80, 8))
-    homes, visits = Cells(pivots, np.sqrt(2 - 2 * pivots), np.sqrt(0.2)).place(vectors)
-    assert list(homes) == list(np.repeat(range(8), 10))
-    assert visits.sum() == len(vectors)
+@pytest.mark.parametrize(("noise", "is_core", "visits_each"), [(0.01, True, 0), (0.09, False, 2)])
+def test_clustered_vectors_visit_only_their_own_rim_and_core_and_tight_ones_nothing(noise, is_core, visits_each):
+    centres = np.repeat(np.eye(8), 10, axis=0)
+    cells = Cells(centres, np.sqrt(0.2))
+    homes, visits = cells.place(centres + noise * np.random.default_rng(0).choice([-1, 1], (80, 8)) * (centres == 0))
+    assert list(homes % 8) == list(np.repeat(range(8), 10))
+    assert set(cells.is_core[homes]) == {is_core}
+    assert visits.sum() == visits_each * len(centres)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_it(spark):
+    noise = [F.lit(1.0), *(F.xxhash64("id", F.lit(n)) / 2.0**70 for n in range(7))]
+    rows = spark.range(200_000).select(F.col("id").alias("vec_id"), F.array(*noise).alias("embedding"))
+    assert_same_rows(link_embeddings(rows).groupBy("n_links", "component_id").count(), [(199_999, 0, 200_000)])
 
 
 def test_unusable_vectors_and_other_lengths_link_with_nothing(spark, either_scale):
