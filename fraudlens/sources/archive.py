@@ -1,11 +1,16 @@
 """File archives: Parquet tables with one row per small file (``path``, ``modified_at``, ``content``)."""
 
-from collections.abc import Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudlens.operators.partitioning import broadcast_if_small, over_all_cores
+from fraudlens.sources.filesystem import Folder
 
 
 def files_under(archive: DataFrame, prefix: str) -> DataFrame:
@@ -21,15 +26,42 @@ def subfolder(archive: DataFrame, prefix: str) -> DataFrame:
 def unpack(archive: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
     """Write each archived file, followed by CRLF, as a text file of its own into a new folder.
 
-    A file lands in ``file=<SHA-256 of its path>``, below one level for each ``group_by`` column. So no archived
-    path can leave the target, be too long or be taken for a hidden file.
+    A file's location starts with ``file=<SHA-256 of its path>``, below one level for each of the integer columns
+    ``group_by``. So no archived path can leave the target, be too long or be taken for a hidden file.
+
+    Spark's writer can name only folders, so it makes one per file, and the driver commits them one by one. On a
+    mounted file system it may also start three ``chmod`` processes per file. There the tasks write plain files.
     """
-    files = over_all_cores(archive).select(*group_by, F.sha2("path", 256).alias("file"), "content")
-    files.write.partitionBy(*group_by, "file").text(folder, lineSep="\r\n")
+    target = Folder(archive.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already")
+    groups = (F.col(name).cast("bigint") for name in group_by)
+    files = over_all_cores(archive).select(*groups, F.sha2("path", 256).alias("file"), "content")
+    if target.uri().startswith("file:"):
+        _write_mounted(files, target.create().absolute_path(), [*group_by, "file"])
+    else:
+        files.write.partitionBy(*group_by, "file").text(folder, lineSep="\r\n")
 
 
 def with_archived_paths(rows: DataFrame, archive: DataFrame) -> DataFrame:
     """In rows read from unpacked files, replace ``path`` by the one that the file has in the archive."""
     paths = broadcast_if_small(archive.select(F.sha2("path", 256).alias("file"), "path"))
-    digested = rows.withColumn("file", F.regexp_extract("path", "file=([0-9a-f]+)/", 1)).drop("path")
+    digested = rows.withColumn("file", F.regexp_extract("path", "file=([0-9a-f]{64})", 1)).drop("path")
     return digested.join(paths, "file").select(rows.columns)
+
+
+def _write_mounted(files: DataFrame, folder: str, levels: Sequence[str]) -> None:
+    """Each file appears whole, and under a name that a retried task gives it again. Repeated paths are numbered."""
+
+    def write(rows: Iterator[Row]) -> None:
+        task, written = TaskContext.get().partitionId(), Counter()
+        for name, content in rows:
+            file = Path(folder, f"{name}-{task}-{written[name]}")
+            file.parent.mkdir(parents=True, exist_ok=True)
+            pending = file.with_name(f"_pending-{uuid.uuid4().hex}")
+            pending.write_bytes((content or b"") + b"\r\n")
+            pending.replace(file)
+            written[name] += 1
+
+    name = F.format_string("/".join(f"{level}=%s" for level in levels), *levels)
+    files.select(name, F.col("content").cast("binary")).foreachPartition(write)

@@ -113,6 +113,25 @@ def test_unpacked_files_stay_in_the_target_and_keep_their_paths(spark, tmp_path)
     assert_same_rows(with_archived_paths(lines, archive), zip(paths, paths))
 
 
+def test_a_mounted_folder_gets_plain_files_and_keeps_those_of_a_repeated_path(spark, tmp_path):
+    files = [("a", "é\n", 1), ("a", "again", 1), ("b", None, 1), ("c", "", 2)]
+    archive, target = frame(spark, files * 5, "path string, content string, delivery int"), tmp_path / "a b"
+    unpack(archive, str(target), ["delivery"])
+    assert sorted(entry.name for entry in target.rglob("*") if entry.is_dir()) == ["delivery=1", "delivery=2"]
+    written = [(file.parent.name, file.read_bytes().decode()) for file in target.glob("*/*")]
+    assert_same_rows(written, [(f"delivery={number}", f"{content or ''}\r\n") for _, content, number in files * 5])
+    with pytest.raises(FileExistsError):
+        unpack(archive, str(target))
+
+
+def test_files_are_unpacked_into_a_store_that_only_spark_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.unpacking.link./store", tmp_path.as_uri())
+    archive = frame(spark, [(path, EARLY, path) for path in "ab"], "raw_files")
+    unpack(archive, "viewfs://unpacking/store/files")
+    lines = TextFolder(spark, "viewfs://unpacking/store/files").scan().select("path", "value")
+    assert_same_rows(with_archived_paths(lines, archive), zip("ab", "ab"))
+
+
 def test_a_folder_is_mirrored_and_only_its_changed_days_are_landed_again(spark, tmp_path):
     same, changed, thinned, emptied = (f"a/2024-03-0{day}.txt" for day in range(1, 5))
     first = {same: export(1), changed: export(2), thinned: export(3), "b/2024-03-03.txt": export(4), emptied: export(5)}
