@@ -44,14 +44,17 @@ def archived_lines(files: DataFrame) -> DataFrame:
     return files.select("path", F.posexplode(F.filter(lines, _is_filled)).alias("n", "line")).where("n > 0").drop("n")
 
 
-def folder_lines(folder: TextFolder) -> DataFrame:
+def folder_lines(folder: TextFolder, largest_file: int | None = None) -> DataFrame:
     """The same for a folder of CSV files.
 
     A small file is read in one piece. A large one is split among tasks, and only the lines of its first block
-    are shuffled, to find its header.
+    are shuffled, to find its header. Each of the two scans lists the files, so pass the bytes of the
+    ``largest_file`` if they are known: the second scan is left out when it has nothing to read.
     """
     is_small = F.col("size") <= WHOLE_FILE_BYTES
     small = archived_lines(folder.scan(wholetext=True).where(is_small).withColumnRenamed("value", "content"))
+    if largest_file is not None and largest_file <= WHOLE_FILE_BYTES:
+        return small
     large = folder.scan(lineSep="\n").where(~is_small).withColumn("line", F.regexp_replace("value", r"\r\z", ""))
     large = large.where(_is_filled(F.col("line")))
     opening = large.where("block_start = 0").withColumn("n", F.monotonically_increasing_id())

@@ -34,15 +34,15 @@ def load_new_files(
     """
 
     def load(new_files: DataFrame, number: int) -> None:
-        locations = [location for (location,) in new_files.collect()]
-        if locations:
-            with many_small_files(new_files.sparkSession):
-                lines = folder_lines(TextFolder(new_files.sparkSession, source, only=locations))
-                add_partition(typed_rows(lines, TRANSACTION), target, "batch", number)
+        if sizes := dict(new_files.collect()):
+            files = TextFolder(new_files.sparkSession, source, only=list(sizes))
+            add_partition(typed_rows(folder_lines(files, max(sizes.values())), TRANSACTION), target, "batch", number)
 
     Folder(spark, target).create()
-    arrivals = watch_folder(spark, source, "binaryFile", _FILE_STATUS, files_per_batch or FILES_PER_BATCH)
-    run_stream(arrivals.select("path").writeStream.foreachBatch(load), checkpoint, schedule, many_small_files(spark))
+    # A file stream lists under the session that defined it, not under the query's copy, so the settings must last.
+    with many_small_files(spark):
+        arrivals = watch_folder(spark, source, "binaryFile", _FILE_STATUS, files_per_batch or FILES_PER_BATCH)
+        run_stream(arrivals.select("path", "length").writeStream.foreachBatch(load), checkpoint, schedule)
     if unseen := hidden_files(Folder(spark, source)):
         raise ValueError(f"rename these files in {source} to have them loaded: {', '.join(unseen)}")
     return spark.read.schema(LANDED_TRANSACTION).parquet(target).drop("batch")

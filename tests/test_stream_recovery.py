@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from fraudlens.operators.taxi_features import HOURLY_STATS
@@ -166,3 +167,18 @@ def test_a_batch_that_outlasts_the_duration_still_commits(spark, tmp_path):
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: time.sleep(5 * batch.count()))
     batches = run_stream(writer, str(tmp_path / "checkpoint"), Schedule(duration=timedelta(seconds=3)))
     assert [batch["num_input"] for batch in batches] == [1]
+
+
+def test_following_many_folders_takes_no_task_per_folder_or_file(spark, tmp_path):
+    def next_stage() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first_stage = next_stage()
+    for arrival in (range(60), range(60, 120)):
+        for step in arrival:
+            (tmp_path / "inbox" / str(step)).mkdir(parents=True)
+            (tmp_path / "inbox" / str(step) / "a.txt").write_text(f"{CSV_HEADER}\n{step}")
+        loaded = loaders.load_new_files(spark, *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint")))
+    assert_same_rows(loaded.select("step"), zip(range(120)))
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, range(first_stage, next_stage()))
+    assert max(stage.numTasks for stage in stages if stage) < 30
