@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import is_finite, sum_where
+from fraudlens.functions.numeric import is_finite
 from fraudlens.operators.lookups import lookup
-from fraudlens.operators.ordering import Ranges, sum_so_far, with_running
+from fraudlens.operators.ordering import RANGE, Ranges
 from fraudlens.sources.workspace import materialise
 
 FENCE_SPREADS = 1.5
@@ -17,28 +17,50 @@ QUARTILES = ("lower_quartile", "median_value", "upper_quartile")
 def outlier_counts(rows: DataFrame, group: str, features: Sequence[str], is_fraud: Column) -> DataFrame:
     """Per group and ``feature``: the quartiles of its finite values, the fences, and what lies beyond them.
 
-    A quartile is the value at position ceil(k * n / 4), without interpolation. Equal values are counted
-    before the shuffle, and the positions come from running sums over ranges of equal size.
+    A quartile is the value at position ceil(k * n / 4), without interpolation. The values are counted per range
+    of about equal size. Only those in a range that holds a quartile are shuffled and sorted, equal ones as one.
     """
     by, value = [group, "feature"], F.col("value")
-    cells = rows.withColumn("_is_fraud", is_fraud).unpivot([group, "_is_fraud"], list(features), "feature", "value")
-    distinct = cells.where(is_finite(value)).groupBy(*by, value)
-    counted = materialise(distinct.agg(F.count("*").alias("rows"), F.count_if("_is_fraud").alias("frauds")))
-
-    ranged = Ranges.sampled_from(counted, [*by, value]).assign(counted)
-    reached = (F.when(4 * sum_so_far("rows") >= k * F.col("rows_overall"), value) for k in (1, 2, 3))
-    quartiles = with_running(ranged, F.sum, ["rows"], by=by, order=[value]).groupBy(F.struct(*by).alias("key"))
-    quartiles = quartiles.agg(*(F.min(candidate).alias(name) for candidate, name in zip(reached, QUARTILES)))
+    stored = materialise(rows.select(group, is_fraud.alias("_is_fraud"), *features))
+    cells = stored.unpivot([group, "_is_fraud"], list(features), "feature", "value").where(is_finite(value))
+
+    quartiles = _quartiles(cells, by, materialise(_quartile_ranges(cells, by)))
     margin = FENCE_SPREADS * (F.col("upper_quartile") - F.col("lower_quartile"))
     fences = {"lower_fence": F.col("lower_quartile") - margin, "upper_fence": F.col("upper_quartile") + margin}
 
     is_low, is_high = value < F.col("lower_fence"), value > F.col("upper_fence")
-    fenced = lookup(counted, F.struct(*by), materialise(quartiles.withColumns(fences)))
+    fenced = lookup(cells, F.struct(*by), materialise(quartiles.withColumns(fences)))
     return fenced.groupBy(*by).agg(
-        F.sum("rows").alias("value_count"),
-        F.sum("frauds").alias("fraud_count"),
+        F.count("*").alias("value_count"),
+        F.count_if("_is_fraud").alias("fraud_count"),
         *(F.max(name).alias(name) for name in (*QUARTILES, *fences)),
-        sum_where(is_low, "rows").alias("low_count"),
-        sum_where(is_high, "rows").alias("high_count"),
-        sum_where(is_low | is_high, "frauds").alias("outlier_fraud_count"),
+        F.count_if(is_low).alias("low_count"),
+        F.count_if(is_high).alias("high_count"),
+        F.count_if((is_low | is_high) & F.col("_is_fraud")).alias("outlier_fraud_count"),
+    )
+
+
+def _quartile_ranges(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group ``key``, its ``ranges``: for each ``quartile``, the ends of its range and its ``place`` in there."""
+    ranged = Ranges.sampled_from(cells, [*by, "value"]).assign(cells)
+    histogram = ranged.groupBy(*by, RANGE).agg(
+        F.count("*").alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
     )
+    whole_group = Window.partitionBy(*by)
+    before = F.sum("rows").over(whole_group.orderBy(RANGE)) - F.col("rows")
+    summed = histogram.withColumns({"before": before, "overall": F.sum("rows").over(whole_group)})
+    sought = summed.withColumn("quartile", F.explode(F.sequence(F.lit(1), F.lit(len(QUARTILES)))))
+    placed = sought.withColumn("place", F.expr("(quartile * overall + 3) div 4") - F.col("before"))
+    holding = placed.where(F.col("place").between(1, F.col("rows"))).groupBy(F.struct(*by).alias("key"))
+    return holding.agg(F.collect_list(F.struct("quartile", "least", "greatest", "place")).alias("ranges"))
+
+
+def _quartiles(cells: DataFrame, by: Sequence[str], ranges: DataFrame) -> DataFrame:
+    """Per group ``key``, the values at the places that ``_quartile_ranges`` found."""
+    paired = lookup(cells, F.struct(*by), ranges).select(*by, "value", F.inline("ranges"))
+    inside = paired.where(F.col("value").between(F.col("least"), F.col("greatest")))
+    counted = inside.groupBy(*by, "quartile", "place", "value").agg(F.count("*").alias("rows"))
+    so_far = F.sum("rows").over(Window.partitionBy(*by, "quartile").orderBy("value"))
+    reached = counted.withColumn("so_far", so_far).where(F.col("so_far") >= F.col("place"))
+    firsts = (F.min(F.when(F.col("quartile") == k, F.col("value"))).alias(name) for k, name in enumerate(QUARTILES, 1))
+    return reached.groupBy(F.struct(*by).alias("key")).agg(*firsts)
