@@ -98,7 +98,7 @@ def train_forest(
 def run_trials(
     spark: SparkSession, source: str, sizes: Sequence[ForestSize], model_name: str = DEFAULT_MODEL
 ) -> tuple[list[PipelineModel], list[Run]]:
-    """Fit and measure a forest of each size, side by side and on the same split. Nothing is registered."""
+    """Fit and measure a forest of each size on the same split. Nothing is registered."""
     split = holdout_of(read_examples(spark, source))
     models = fit_forests(split.train, sizes, LABEL, split.rows_train)
     measured = run_together(spark, [partial(measure, model, split.test) for model in models])

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -48,6 +49,8 @@ TRAINING_ROWS_PER_TASK = 100_000
 # Every task sends its statistics for every node, so beyond this many tasks they grow instead, up to a limit.
 MANY_TRAINING_TASKS = 20_000
 MOST_ROWS_PER_TASK = 5_000_000
+# With more training rows than this per core, one fit keeps the cluster busy.
+BUSY_ROWS_PER_CORE = 2 * TRAINING_ROWS_PER_TASK
 
 _CLASSIFIER_COLUMNS = {
     "featuresCol": "_features",
@@ -86,9 +89,10 @@ def fit_forests(
 
     Types are indexed by falling frequency, with a spare index for null and unseen ones.
     """
+    row_count = row_count or train.count()
     with cached(laid_out(train, label, row_count)) as rows:
         fit = partial(_fit_trees, rows, _type_index(rows), FOREST_FEATURES, label)
-        return run_together(train.sparkSession, [partial(fit, _forest(size)) for size in sizes])
+        return run_fits(train.sparkSession, [partial(fit, _forest(size)) for size in sizes], row_count)
 
 
 def fit_forest(
@@ -195,6 +199,17 @@ def score_valid(model: PipelineModel, parsed: DataFrame, numbers: Sequence[str],
     return score(model, padded, inclusive=inclusive).withColumns({**results, "status": status}).drop(*numbers)
 
 
+def run_fits(spark: SparkSession, fits: Sequence[Callable[[], Any]], row_count: int) -> list[Any]:
+    """Run independent fits on up to ``row_count`` rows each: small ones side by side, large ones in turn.
+
+    A tree fit caches its own copy of the rows, with several numbers per row and tree. Large fits have no idle
+    cores to share, and side by side they would only push each other's copies out to disk.
+    """
+    if row_count > BUSY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return [fit() for fit in fits]
+    return run_together(spark, fits)
+
+
 def training_tasks(row_count: int) -> int:
     """The tasks of a fit. They follow from the number of rows alone, so that a fit repeats on any cluster."""
     preferred = min(math.ceil(row_count / TRAINING_ROWS_PER_TASK), MANY_TRAINING_TASKS)
