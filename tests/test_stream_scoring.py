@@ -17,7 +17,7 @@ from fraudlens.sources.topics import FolderTopic, kafka_messages, topic_at
 from fraudlens.streaming import scorer
 from fraudlens.streaming.running import Schedule
 from fraudlens.streaming.scorer import publish_table, score_stream
-from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, pairwise_auc, transaction, write_table
+from tests.support import CSV_HEADER, NAN, as_json, as_tuples, assert_same_rows, pairwise_auc, transaction, write_table
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,23 @@ def test_a_model_trained_on_the_raw_files_finds_fraud_in_the_stream(spark, data_
     assert auc_of(predictions) >= 0.8
 
 
+def test_the_whole_platform_takes_all_its_raw_files_from_one_flat_folder(spark, tmp_path, monkeypatch):
+    entries = []
+
+    def watched(session, raw_folder, *arguments, **options):
+        entries.extend(Path(raw_folder).iterdir())
+        return clean_train_and_score(session, raw_folder, *arguments, **options)
+
+    monkeypatch.setattr(stream_scoring, "clean_train_and_score", watched)
+    now, lines = datetime(2024, 3, 30), (",".join(map(str, transaction(step=step))) for step in range(100))
+    files = [(f"source/{n}/a.txt", now, f"{CSV_HEADER}\n{line}") for n, line in enumerate(lines)]
+    write_table(tmp_path, "raw_files", files)
+    write_table(tmp_path, "txn_messages", [(7, 0, now, as_json(transaction()))])
+    predictions = stream_scoring.raw_files_to_predictions(spark, str(tmp_path))
+    assert_same_rows(predictions.select("message_id", "rows_total"), [(7, 100)])
+    assert [entry.is_file() for entry in entries] == [True] * 100
+
+
 def test_a_failed_stage_stops_the_later_ones_and_retries_double_nothing(spark, tmp_path, topics):
     source, sink = topics
     raw = tmp_path / "raw.txt"
