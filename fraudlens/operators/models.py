@@ -30,7 +30,7 @@ from fraudlens.operators.encoding import class_sizes, feature_scales, fixed_inde
 from fraudlens.operators.partitioning import repeat_rows
 from fraudlens.operators.splits import SEED
 from fraudlens.schemas import MONEY_COLUMNS
-from fraudlens.session import run_together
+from fraudlens.session import cache_memory, run_together
 from fraudlens.sources.workspace import cached
 
 TYPE_INDEX = "_type_idx"
@@ -51,6 +51,9 @@ MANY_TRAINING_TASKS = 20_000
 MOST_ROWS_PER_TASK = 5_000_000
 # With more training rows than this per core, one fit keeps the cluster busy.
 BUSY_ROWS_PER_CORE = 2 * TRAINING_ROWS_PER_TASK
+# What a forest fit must hold of each row if it caches node ids: the binned features, and per tree a draw and a node.
+FIT_BYTES_PER_ROW = 150
+FIT_BYTES_PER_ROW_AND_TREE = 8
 
 _CLASSIFIER_COLUMNS = {
     "featuresCol": "_features",
@@ -92,7 +95,8 @@ def fit_forests(
     row_count = row_count or train.count()
     with cached(laid_out(train, label, row_count)) as rows:
         fit = partial(_fit_trees, rows, _type_index(rows), FOREST_FEATURES, label)
-        return run_fits(train.sparkSession, [partial(fit, _forest(size)) for size in sizes], row_count)
+        forests = (_forest(train.sparkSession, size, row_count) for size in sizes)
+        return run_fits(train.sparkSession, [partial(fit, forest) for forest in forests], row_count)
 
 
 def fit_forest(
@@ -107,8 +111,9 @@ def fit_serving_forest(
 ) -> PipelineModel:
     """Fit the scoring service's compact forest. Types have fixed codes, and an unknown one counts as the first."""
     encoder = SQLTransformer(statement=f"SELECT *, {fixed_index_sql('type', TYPES)} AS {TYPE_INDEX} FROM __THIS__")
+    row_count = row_count or train.count()
     with cached(laid_out(train, label, row_count, has_copies=True)) as rows:
-        return _fit_trees(rows, encoder, SERVING_FEATURES, label, _forest(size))
+        return _fit_trees(rows, encoder, SERVING_FEATURES, label, _forest(train.sparkSession, size, row_count))
 
 
 def fit_boosted_trees(train: DataFrame, label: str, row_count: int | None = None) -> PipelineModel:
@@ -237,9 +242,15 @@ def _type_index(rows: DataFrame) -> Transformer:
     return StringIndexer(inputCol="type", outputCol=TYPE_INDEX, handleInvalid="keep").fit(rows)
 
 
-def _forest(size: ForestSize) -> Estimator:
+def _forest(spark: SparkSession, size: ForestSize, row_count: int) -> Estimator:
+    """Cache the node that each row has reached in each tree, unless memory is short. The model is the same.
+
+    That cache saves walking down the trees at every level, but every level writes it anew. On disk, its last
+    few versions take more room than the rows, and writing and reading them costs as much as the walks.
+    """
+    has_room = row_count * (FIT_BYTES_PER_ROW + FIT_BYTES_PER_ROW_AND_TREE * size.num_trees) <= cache_memory(spark)
     return RandomForestClassifier(
-        numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=True, **_CLASSIFIER_COLUMNS
+        numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=has_room, **_CLASSIFIER_COLUMNS
     )
 
 

@@ -50,6 +50,12 @@ def default_settings(
                 spark.conf.set(name, value)
 
 
+def cache_memory(spark: SparkSession) -> int:
+    """The bytes of cached rows that the session's processes can hold in memory together."""
+    processes = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(process.totalOnHeapStorageMemory() for process in processes)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark work side by side, so that it shares the executors, and return the results."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_ACTIONS) as pool:

@@ -1,14 +1,20 @@
-"""Fits that each fill the cluster must not hold their cached rows at the same time."""
+"""Fits that each fill the cluster must not hold their cached rows at the same time, nor more of them than they need."""
 
 import pytest
 
 from fraudlens.jobs import training, tuning
 from fraudlens.operators import models
 from fraudlens.operators.models import ForestSize
+from tests.support import as_tuples, frame, transaction
 
 SIZES = [ForestSize(2, 2), ForestSize(3, 3)]
 
 
+def payments() -> list[tuple]:
+    """Made up for the tests: one payment per step, with a fraud at every third."""
+    return [transaction(step=step, oldbalancedest=step % 6 / 2, isfraud=int(step % 3 == 0)) for step in range(1, 401)]
+
+
 @pytest.fixture
 def fits_at_once(monkeypatch):
     """Treat any fit as large, and note how many tree fits are under way whenever one starts."""
@@ -30,3 +36,12 @@ def test_large_forests_of_a_search_are_fitted_in_turn(spark, cleaned, tmp_path,
     trials = training.search_forest_sizes(spark, cleaned, str(tmp_path), SIZES).collect()
     assert [trial[:2] for trial in trials] == [(2, 2), (3, 3)]
     assert fits_at_once == [1, 1]
+
+
+def test_a_forest_short_of_memory_caches_no_node_ids_and_scores_the_same(spark, monkeypatch):
+    rows = frame(spark, payments(), "transactions")
+    roomy = models.fit_forest(rows, SIZES[1])
+    monkeypatch.setattr(models, "cache_memory", lambda session: 10_000, raising=False)
+    tight = models.fit_forest(rows, SIZES[1])
+    assert [model.stages[-1].getCacheNodeIds() for model in (roomy, tight)] == [True, False]
+    assert sorted(as_tuples(models.score(tight, rows))) == sorted(as_tuples(models.score(roomy, rows)))
