@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from fraudlens.functions.json_objects import is_quoted, parse_object
+from fraudlens.functions.numeric import any_of
 from fraudlens.functions.timestamps import epoch_micros, from_epoch_micros
 from fraudlens.operators.profiling import QUANTILE_ACCURACY
 from fraudlens.schemas import WIRE_TRANSACTION
@@ -96,8 +97,11 @@ def _encode(rows: DataFrame, message: StructType) -> DataFrame:
     members = (F.col(_column_name(member)).cast(member.dataType).alias(member.name) for member in message)
     text = F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
     # Spark writes an infinity as a string, which is no number to a reader. A number beyond all doubles is one.
-    doubles = "|".join(member.name for member in message if isinstance(member.dataType, DoubleType))
-    return rows.select(F.regexp_replace(text, f'"({doubles})":"(-?)Infinity"', r'"$1":$2\1e999').alias("value"))
+    doubles = [member for member in message if isinstance(member.dataType, DoubleType)]
+    names = "|".join(member.name for member in doubles)
+    has_infinity = any_of(F.abs(F.col(_column_name(member)).cast("double")) == math.inf for member in doubles)
+    as_numbers = F.regexp_replace(text, f'"({names})":"(-?)Infinity"', r'"$1":$2\1e999')
+    return rows.select(F.when(has_infinity, as_numbers).otherwise(text).alias("value"))
 
 
 def _decode(messages: DataFrame, message: StructType, kept: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,13 +39,19 @@ class TextFolder:
 
         ``block_start`` is where in the file the task began that read the value.
         """
-        spark = self._folder.spark
-        reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
+        return self._scan(self._folder.spark.read.format("text").options(**options), F.col("value"))
+
+    def scan_as_stored(self) -> DataFrame:
+        """Like ``scan(wholetext=True)``, but nothing is decompressed, and a file costs far less to open."""
+        return self._scan(self._folder.spark.read.format("binaryFile"), F.col("content").cast("string"))
+
+    def _scan(self, reader: DataFrameReader, value: Column) -> DataFrame:
+        spark, reader = self._folder.spark, reader.option("recursiveFileLookup", True)
         details = [
             from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            "value",
+            value.alias("value"),
         ]
         visible = reader.load(self._locations).select(self._below("_metadata.file_path"), *details)
         if not self._hidden:

@@ -21,6 +21,8 @@ from fraudlens.sources.folders import TextFolder
 WHOLE_FILE_BYTES = 16 << 20
 
 _QUOTED = r'(?:[^"]++|"")*+'
+# Spark chooses a codec by the ending of a file's name, and has none for these.
+_UNCOMPRESSED = r"(?i)(?:\.csv|\.txt|(?:^|/)[^./]*+)\z"
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -49,9 +51,14 @@ def folder_lines(folder: TextFolder, largest_file: int | None = None) -> DataFra
 
     A small file is read in one piece. A large one is split among tasks, and only the lines of its first block
     are shuffled, to find its header. Each of the two scans lists the files, so pass the bytes of the
-    ``largest_file`` if they are known: the second scan is left out when it has nothing to read.
+    ``largest_file`` if they are known: the second scan is left out when it has nothing to read. Otherwise, one
+    scan does it all if its listing shows only small, uncompressed files.
     """
     is_small = F.col("size") <= WHOLE_FILE_BYTES
+    if largest_file is None:
+        stored = folder.scan_as_stored()
+        if stored.where(~(is_small & F.col("path").rlike(_UNCOMPRESSED))).isEmpty():
+            return archived_lines(stored.withColumnRenamed("value", "content"))
     small = archived_lines(folder.scan(wholetext=True).where(is_small).withColumnRenamed("value", "content"))
     if largest_file is not None and largest_file <= WHOLE_FILE_BYTES:
         return small

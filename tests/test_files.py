@@ -1,3 +1,4 @@
+import gzip
 import os
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -15,7 +16,7 @@ from fraudlens.sources.archive import unpack, with_archived_paths
 from fraudlens.sources.folders import TextFolder
 from fraudlens.sources.tables import write_csv
 from fraudlens.streaming.loaders import load_new_files
-from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, frame, transaction, write_table
+from tests.support import CSV_HEADER, NAN, as_tuples, assert_same_rows, frame, physical_plan, transaction, write_table
 
 EARLY, LATE = datetime(2024, 3, 1), datetime(2024, 3, 9)
 
@@ -79,6 +80,17 @@ def test_wide_lines_lone_returns_and_tabs_land_in_batch_and_stream(spark, tmp_pa
         assert_same_rows(load_new_files(spark, raw, str(tmp_path / "followed"), str(tmp_path / "state")), expected)
 
 
+def test_small_plain_files_take_one_scan_and_give_the_same_lines_beside_a_compressed_one(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"a.txt": export(1), "b/c.CSV": export(2), "d.e/f": export(3), "g.txt": ""})
+    expected = [("a.txt", line(step=1)), ("b/c.CSV", line(step=2)), ("d.e/f", line(step=3))]
+    lines = raw_csv.folder_lines(TextFolder(spark, raw))
+    assert physical_plan(lines).count("FileScan") == 1
+    assert_same_rows(lines, expected)
+
+    Path(raw, "h.txt.gz").write_bytes(gzip.compress(export(4).encode()))
+    assert_same_rows(raw_csv.folder_lines(TextFolder(spark, raw)), [*expected, ("h.txt.gz", line(step=4))])
+
+
 def test_no_data_file_is_passed_over_for_its_name(spark, tmp_path, monkeypatch):
     names = ["y.txt", "_x.txt", "_b/2024-03-20.txt", "a/b/.c/_d.txt"]
     bookkeeping = dict.fromkeys(["_SUCCESS", "_temporary/0/part-0", "a/.DS_Store"], export(9))
