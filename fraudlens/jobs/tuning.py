@@ -13,12 +13,16 @@ from fraudlens.jobs.training import LABEL, forest_params, holdout_of, measure, r
 from fraudlens.operators.evaluation import SCORE, Targets, cut_for_recall
 from fraudlens.operators.models import (
     BOOSTED_SIZE,
+    BOOSTING_BYTES_PER_ROW,
     BOOSTING_STEP,
+    LOGISTIC_BYTES_PER_ROW,
     LOGISTIC_C,
     ForestSize,
     fit_boosted_trees,
     fit_forest,
     fit_transaction_logistic,
+    forest_bytes,
+    run_within_memory,
     score,
 )
 from fraudlens.operators.splits import in_holdout
@@ -99,7 +103,9 @@ def compare_families(
         model, params = fit(split.train, label=LABEL), {"model_family": family, **settings, **split.sizes}
         return model, Run(run_id_for(None), model_name, None, params, measure(model, split.test))
 
-    models, runs = zip(*run_together(spark, [partial(attempt, family) for family in families]))
+    beside_forest = split.rows_train * (BOOSTING_BYTES_PER_ROW + LOGISTIC_BYTES_PER_ROW)
+    cached_bytes = forest_bytes(ForestSize(), split.rows_train) + beside_forest
+    models, runs = zip(*run_within_memory(spark, [partial(attempt, family) for family in families], cached_bytes))
     best = max(runs, key=lambda run: run.metrics["auc"] or 0.0)
     return literal_rows(
         spark,

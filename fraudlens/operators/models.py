@@ -54,6 +54,9 @@ BUSY_ROWS_PER_CORE = 2 * TRAINING_ROWS_PER_TASK
 # What a forest fit must hold of each row if it caches node ids: the binned features, and per tree a draw and a node.
 FIT_BYTES_PER_ROW = 150
 FIT_BYTES_PER_ROW_AND_TREE = 8
+# Boosting holds the binned features and its last few residuals; a logistic fit holds its inputs, raw and scaled.
+BOOSTING_BYTES_PER_ROW = 300
+LOGISTIC_BYTES_PER_ROW = 150
 
 _CLASSIFIER_COLUMNS = {
     "featuresCol": "_features",
@@ -215,6 +218,21 @@ def run_fits(spark: SparkSession, fits: Sequence[Callable[[], Any]], row_count:
     return run_together(spark, fits)
 
 
+def run_within_memory(spark: SparkSession, fits: Sequence[Callable[[], Any]], cached_bytes: int) -> list[Any]:
+    """Run independent fits side by side if the ``cached_bytes`` of them all fit in memory, and else in turn.
+
+    A fit passes over its cached rows many times, and each pass reads back whatever another fit pushed out to disk.
+    """
+    if cached_bytes > cache_memory(spark):
+        return [fit() for fit in fits]
+    return run_together(spark, fits)
+
+
+def forest_bytes(size: ForestSize, row_count: int) -> int:
+    """About how much memory it takes to fit a forest with its node ids cached."""
+    return row_count * (FIT_BYTES_PER_ROW + FIT_BYTES_PER_ROW_AND_TREE * size.num_trees)
+
+
 def training_tasks(row_count: int) -> int:
     """The tasks of a fit. They follow from the number of rows alone, so that a fit repeats on any cluster."""
     preferred = min(math.ceil(row_count / TRAINING_ROWS_PER_TASK), MANY_TRAINING_TASKS)
@@ -248,7 +266,7 @@ def _forest(spark: SparkSession, size: ForestSize, row_count: int) -> Estimator:
     That cache saves walking down the trees at every level, but every level writes it anew. On disk, its last
     few versions take more room than the rows, and writing and reading them costs as much as the walks.
     """
-    has_room = row_count * (FIT_BYTES_PER_ROW + FIT_BYTES_PER_ROW_AND_TREE * size.num_trees) <= cache_memory(spark)
+    has_room = forest_bytes(size, row_count) <= cache_memory(spark)
     return RandomForestClassifier(
         numTrees=size.num_trees, maxDepth=size.max_depth, seed=SEED, cacheNodeIds=has_room, **_CLASSIFIER_COLUMNS
     )

@@ -5,7 +5,7 @@ import pytest
 from fraudlens.jobs import training, tuning
 from fraudlens.operators import models
 from fraudlens.operators.models import ForestSize
-from tests.support import as_tuples, frame, transaction
+from tests.support import as_tuples, frame, transaction, write_table
 
 SIZES = [ForestSize(2, 2), ForestSize(3, 3)]
 
@@ -45,3 +45,13 @@ def test_a_forest_short_of_memory_caches_no_node_ids_and_scores_the_same(spark,
     tight = models.fit_forest(rows, SIZES[1])
     assert [model.stages[-1].getCacheNodeIds() for model in (roomy, tight)] == [True, False]
     assert sorted(as_tuples(models.score(tight, rows))) == sorted(as_tuples(models.score(roomy, rows)))
+
+
+def test_families_that_overflow_memory_together_are_fitted_in_turn(spark, tmp_path, monkeypatch, fits_at_once):
+    source = write_table(tmp_path, "transactions", payments())
+    roomy = tuning.compare_families(spark, source, str(tmp_path / "roomy")).collect()
+    fits_at_once.clear()
+    # Room for any one family, but not for all three.
+    monkeypatch.setattr(models, "cache_memory", lambda session: 250_000)
+    assert tuning.compare_families(spark, source, str(tmp_path / "tight")).collect() == roomy
+    assert fits_at_once == [1, 1]
