@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from fraudlens.functions.classification import COUNT_COLUMNS, Confusion, count_confusion
 from fraudlens.functions.transactions import is_labelled, is_scorable
 from fraudlens.operators.evaluation import SCORE, score_summary
-from fraudlens.operators.models import FOREST_FEATURES, ForestSize, TrainingDataError, fit_forest, fit_forests, score
+from fraudlens.operators.models import (
+    FOREST_FEATURES,
+    ForestSize,
+    TrainingDataError,
+    fit_forest,
+    fit_forests,
+    forest_bytes,
+    run_within_memory,
+    score,
+)
 from fraudlens.operators.splits import in_holdout
 from fraudlens.session import run_together
 from fraudlens.sources.tables import read_transactions
@@ -43,8 +52,17 @@ class Split:
 
     @classmethod
     def of(cls, examples: DataFrame, is_test: Column) -> "Split":
-        counts = examples.agg(F.count_if(~is_test), F.count_if(is_test), F.count_if(is_test & (F.col(LABEL) == 1)))
-        return cls(examples.where(~is_test), examples.where(is_test), *counts.first())
+        return cls.several(examples, [(~is_test, is_test)])[0]
+
+    @classmethod
+    def several(cls, examples: DataFrame, sides: Sequence[tuple[Column, Column]]) -> list["Split"]:
+        """A split for each pair of conditions, one for train rows and one for test rows. One scan counts them all."""
+        sizes = (
+            F.array(F.count_if(is_train), F.count_if(is_test), F.count_if(is_test & (F.col(LABEL) == 1)))
+            for is_train, is_test in sides
+        )
+        counted = zip(sides, examples.agg(F.array(*sizes)).first()[0])
+        return [cls(*map(examples.where, conditions), *counts) for conditions, counts in counted]
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -148,20 +166,23 @@ def backtest(
 
     Returns one row per cut. Its measures are null if there were too few rows to train on.
     """
-    examples = read_examples(spark, source)
-
-    def replay(cut: int, next_cut: int | None) -> dict[str, Any]:
-        known = examples if next_cut is None else examples.where(F.col("step") <= next_cut)
-        split = Split.of(known, F.col("step") > cut)
+    in_order, step = sorted(cuts), F.col("step")
+    sides = [
+        (step <= cut, step > cut if next_cut is None else (step > cut) & (step <= next_cut))
+        for cut, next_cut in zip_longest(in_order, in_order[1:])
+    ]
+    splits = Split.several(read_examples(spark, source), sides)
+
+    def replay(cut: int, split: Split) -> dict[str, Any]:
         metrics = {}
         if split.rows_train >= MIN_ROWS:
             metrics = measure(fit_forest(split.train, size, LABEL, split.rows_train), split.test)
         return {"cut_step": cut, **split.sizes, **metrics, "recall": metrics.get("fraud_recall")}
 
-    in_order = sorted(cuts)
+    cached_bytes = sum(forest_bytes(size, split.rows_train) for split in splits)
     return literal_rows(
         spark,
-        run_together(spark, [partial(replay, *period) for period in zip_longest(in_order, in_order[1:])]),
+        run_within_memory(spark, [partial(replay, *period) for period in zip(in_order, splits)], cached_bytes),
         "cut_step int, rows_train bigint, rows_test bigint, frauds_test bigint, "
         "tp bigint, fp bigint, fn bigint, tn bigint, recall double, auc double",
     )

@@ -55,3 +55,21 @@ def test_families_that_overflow_memory_together_are_fitted_in_turn(spark, tmp_pa
     monkeypatch.setattr(models, "cache_memory", lambda session: 250_000)
     assert tuning.compare_families(spark, source, str(tmp_path / "tight")).collect() == roomy
     assert fits_at_once == [1, 1]
+
+
+def test_weeks_that_overflow_memory_together_are_fitted_in_turn(spark, tmp_path, monkeypatch, fits_at_once):
+    source = write_table(tmp_path, "transactions", payments())
+    roomy = training.backtest(spark, source, [300, 200], SIZES[1]).collect()
+    assert [week[:4] for week in roomy] == [(200, 200, 100, 34), (300, 300, 100, 33)]
+    fits_at_once.clear()
+    # Room for either forest, but not for both.
+    monkeypatch.setattr(models, "cache_memory", lambda session: 60_000)
+    assert training.backtest(spark, source, [300, 200], SIZES[1]).collect() == roomy
+    assert fits_at_once == [1, 1]
+
+
+def test_a_backtest_counts_repeated_cuts_and_accepts_none(spark, tmp_path):
+    source = write_table(tmp_path, "transactions", [*payments(), transaction(step=None)])
+    weeks = training.backtest(spark, source, [9, 0, 9]).collect()
+    assert [week[:4] for week in weeks] == [(0, 0, 9, 3), (9, 9, 0, 0), (9, 9, 391, 130)]
+    assert training.backtest(spark, source, []).collect() == []
