alert_digest: shuffle the metric samples once instead of twice

Symptom: alert_digest wrote and read 51 MB of shuffle for 1.03 million samples, about 0.01 GB of input.
Evidence: the same 927,000 rows crossed two exchanges in a row, 19 MB to merge repeated samples and 22 MB to bring each series' half hour together.
Fix: shuffle once by series and half hour, at the session's shuffle width, and drop repeats in the sort that the rates need anyway; all copies of one sample now pass through one task's sort.
Effect: at 1 GB of input CPU 233 -> 237 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 394 -> 139 MB; at 6 GB of input CPU 792 -> 586 s, shuffle 4.15 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 906 -> 241 MB; with hot keys, at 1 GB of input CPU 241 -> 236 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 394 -> 139 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import all_of, is_finite
 from fraudlens.functions.timestamps import ceil_to, epoch_micros, floor_to, from_epoch_micros, micros
+from fraudlens.operators.partitioning import shuffle_width
 
 TICKS_PER_STRETCH = 60
 
@@ -78,10 +79,14 @@ def readings(stretches: DataFrame, labels: Sequence[str], grid: Grid = Grid()) -
     value. Reading both kinds in one pass spares a join between them.
     """
     at, value, is_counter, stretch = map(F.col, ("at", "value", "is_counter", "stretch"))
-    points = stretches.groupBy(*labels, stretch, is_counter, at).agg(F.max(value).alias("value"))
+    # All steps share this shuffle. Its width is fixed, because adaptive execution would size the tasks by the
+    # samples' few compressed bytes and not by the ticks that they turn into.
+    placed = stretches.repartition(shuffle_width(stretches.sparkSession), *labels, stretch)
+    greatest_first = Window.partitionBy(*labels, stretch, is_counter, at).orderBy(value.desc())
+    points = placed.withColumn("place", F.row_number().over(greatest_first)).where(F.col("place") == 1)
     in_order = Window.partitionBy(*labels, stretch, is_counter).orderBy(at)
     earlier = F.lag(value).over(in_order)
-    steps = points.repartition(*labels, stretch).withColumns(
+    steps = points.withColumns(
         {
             "growth": F.when(value < earlier, value).otherwise(value - earlier),
             "previous_at": F.lag(at).over(in_order),

@@ -11,7 +11,7 @@ from fraudlens.sources.incremental import IncrementalTable
 from fraudlens.streaming.alerts import monitor_alerts
 from fraudlens.streaming.replay import stream_parquet
 from fraudlens.streaming.running import Schedule
-from tests.support import assert_same_rows, frame, physical_plan, write_table
+from tests.support import NAN, assert_same_rows, frame, physical_plan, write_table
 
 
 def tick(number: float) -> datetime:
@@ -81,6 +81,32 @@ def test_all_rules_share_one_scan_and_need_no_join(spark, tmp_path):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_samples_are_shuffled_and_sorted_once(spark, tmp_path):
+    plan = physical_plan(pod_utilisation(spark.read.parquet(write_table(tmp_path, "metric_samples", busy(0, 1)))))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_samples_of_one_time_count_once_with_the_greatest_value(spark):
+    counters = [usage(0, 100.0), usage(0, 70.0), usage(1, 5.0), usage(1, 130.0), usage(1, 110.0)]
+    gauges = [request(0, 1.0), request(0, 2.0), request(3, 4.0), request(3, 0.5)]
+    samples = frame(spark, 3 * (counters + gauges), "metric_samples")
+    rates = counter_rates(samples, Selector(alerts.CPU_USAGE_METRIC), ["pod"]).drop("pod")
+    assert_same_rows(rates, [(tick(number), 2, 30.0, 1.0) for number in (1, 2, 3)])
+    shares = pod_utilisation(samples).select("tick", "utilisation")
+    assert_same_rows(shares, [(tick(1), 0.5), (tick(2), 0.5), (tick(3), 0.25)])
+
+
+def test_the_digest_skips_incomplete_samples_and_counts_an_unnamed_cluster(spark):
+    def digest_of(rows: list[tuple]):
+        return alerts.digest(alert_episodes(frame(spark, rows, "metric_samples")))
+
+    unnamed = [(metric, None, *rest) for metric, _, *rest in busy(0, 10)]
+    incomplete = [usage(4, None), request(4, NAN), (*request(4, 9.0)[:-2], None, 9.0), *busy(0, 10, None), (None,) * 9]
+    expected = [(tick(6), "pod_high_cpu", "warning", 2, tick(10), ["east"])]
+    assert_same_rows(digest_of(2 * (busy(0, 10) + unnamed + incomplete)), expected)
+    assert digest_of([]).isEmpty()
+
+
 @pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
 def test_a_hold_survives_a_restart_and_a_late_sample_can_withdraw_the_alert(spark, tmp_path, forget_after):
     schedule = Schedule(forget_after=forget_after)
