decontamination: spend less CPU on each window of the SimHash search

Symptom: finding benchmark items in documents took 184 CPU seconds per GB, 168 of them in Python.
Evidence: the stage that searches the documents took 94 task seconds, with 7 of JVM CPU; its profile showed index buckets read for windows far from every item, and vote sums added one number at a time in arrays larger than the cache.
Fix: read no bucket when a window's per-block distances already exceed the radius, read the rest in batches of bounded size, and sum votes by whole rows in cache-sized stretches; fingerprints and matches are unchanged.
Effect: at 0.6 GB of input CPU 256 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1552 -> 858 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 142 -> 125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import find_sorted, mix, run_bounds, spread
 from fraudlens.llm.frames import broadcast_model, digest
-from fraudlens.llm.simhash import CANDIDATES_AT_ONCE, HammingIndex, SlidingSimHash
+from fraudlens.llm.simhash import HammingIndex, SlidingSimHash
 from fraudlens.llm.text import Sequences, WordReader, per_text, shingles, text_groups, utf8
 from fraudlens.operators.joins import union_all
 from fraudlens.operators.lookups import lookup, spare_names
 from fraudlens.sources.workspace import materialise
 
 BENCHMARK_BYTES_PER_PASS = 2 << 20
+CANDIDATES_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 15
+# The running sums of this many words take 1 MB, and stay within 16 bits even if all words are rare.
+WORDS_SUMMED_AT_ONCE = 8_000
 SIZES_PER_ITEM = 2
 RARE_WORD_WEIGHT = 4
 _WORD_BITS = 18
@@ -103,14 +106,25 @@ class BenchmarkIndex:
     def _sliding(self, words: np.ndarray, longest: int) -> SlidingSimHash:
         return SlidingSimHash(words, self._word_weights[_word_buckets(words)], longest)
 
+    def _fingerprints(self, words: np.ndarray, longest: int) -> dict[int, np.ndarray]:
+        """Every window's fingerprint, by size, worked out a cache-sized stretch of words at a time."""
+        # Stretches overlap by the longest window, which should remain a small part of them.
+        step = max(WORDS_SUMMED_AT_ONCE, 8 * longest)
+        parts: dict[int, list[np.ndarray]] = {size: [] for size in self._windows}
+        for first in range(0, len(words), step):
+            sliding = self._sliding(words[first : first + step + longest - 1], longest)
+            for size, found in parts.items():
+                found.append(sliding.fingerprints(size)[:step])
+        return {size: np.concatenate(parts.pop(size)) for size in self._windows}
+
     def _candidates(self, words: Sequences) -> Iterator[np.ndarray]:
         """Distinct rows of a text, an item and the word at which the item would start."""
         longest = max(self._windows)
         for first in range(0, len(words.values), WINDOWS_AT_ONCE):
-            sliding = self._sliding(words.values[first : first + WINDOWS_AT_ONCE + longest - 1], longest)
+            fingerprints = self._fingerprints(words.values[first : first + WINDOWS_AT_ONCE + longest - 1], longest)
             found = []
             for size, (index, offsets, items) in self._windows.items():
-                for windows, entries in index.near(sliding.fingerprints(size)[:WINDOWS_AT_ONCE]):
+                for windows, entries in index.near(fingerprints.pop(size)[:WINDOWS_AT_ONCE]):
                     starts = first + windows
                     texts = np.searchsorted(words.bounds, starts, side="right") - 1
                     rows = np.column_stack([texts, items[entries], starts - offsets[entries]])

@@ -1,14 +1,19 @@
 """SimHash fingerprints of sliding windows (Charikar, 2002), and their search by multi-index hashing."""
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
-from fraudlens.llm.arrays import bounds_of, spread
+from fraudlens.llm.arrays import bounds_of, run_bounds, spread
 
 BLOCKS = 4
-CANDIDATES_AT_ONCE = 1 << 20
-_BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
+ENTRIES_AT_ONCE = 1 << 14
+_BLOCK_BITS = 16
+_BLOCK_VALUES = np.arange(1 << _BLOCK_BITS, dtype=np.uint16)
+# The buckets of all blocks lie end to end in one table.
+_FIRST_BUCKETS = np.arange(BLOCKS)[:, None] * len(_BLOCK_VALUES)
 
 
 class SlidingSimHash:
@@ -16,50 +21,82 @@ class SlidingSimHash:
 
     def __init__(self, words: np.ndarray, weights: np.ndarray, longest: int):
         # Sums may wrap around, since the difference over a window is right as long as that fits the type.
-        kind = np.min_scalar_type(-longest * int(weights.max(initial=1)) - 1)
-        self._sums = np.zeros((len(words) + 1, 64), kind)
-        votes = self._sums[1:]
-        votes[:] = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
+        heaviest = int(weights.max(initial=1))
+        kind = np.min_scalar_type(-longest * heaviest - 1)
+        self._may_wrap = len(words) * heaviest > np.iinfo(kind).max
+        votes = np.unpackbits(words.view(np.uint8)).view(np.int8).reshape(-1, 64)
         votes += votes
         votes -= 1
         votes *= weights[:, None]
-        np.cumsum(votes, axis=0, dtype=kind, out=votes)
+        self._sums = _running_sums(votes, kind)
 
     def fingerprints(self, size: int) -> np.ndarray:
         """The fingerprint of every window of ``size`` words."""
-        return np.packbits(self._sums[size:] - self._sums[:-size] > 0).view(np.uint64)
+        after, before = self._sums[size:], self._sums[:-size]
+        return np.packbits(after - before > 0 if self._may_wrap else after > before).view(np.uint64)
 
 
 class HammingIndex:
     """Finds every indexed fingerprint within ``radius`` bits of a query (Norouzi, Punjani and Fleet, 2012).
 
     Two such fingerprints differ by at most ``radius // BLOCKS`` bits in one of their 16-bit blocks. So each is
-    filed, for every block, under all values that near its own, and a query reads one bucket per block.
+    filed, for every block, under all values that near its own, and a query reads one bucket per block. It reads
+    none if its blocks' distances to the nearest indexed ones already add up to more than the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
+        self._fingerprints, self._radius = fingerprints, radius
+        self._least_distances = [_least_distances(block) for block in _blocks(fingerprints)]
         flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // BLOCKS]
+        sizes, members = [], []
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=len(_BLOCK_VALUES))
-            members = np.argsort(keys, kind="stable") // len(flips)
-            self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), members.astype(np.int32)))
+            sizes.append(np.bincount(keys, minlength=len(_BLOCK_VALUES)))
+            members.append((np.argsort(keys, kind="stable") // len(flips)).astype(np.int32))
+        self._bounds, self._members = bounds_of(np.concatenate(sizes)).astype(np.int32), np.concatenate(members)
 
     def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Arrays of query numbers and of the entries near them. A pair comes once for each block that finds it."""
-        for block, (is_filled, bounds, members) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(is_filled.take(block))
-            keys = block[hits].astype(np.intp)
-            starts = bounds[keys]
-            sizes = bounds[keys + 1] - starts
-            step = max(1, CANDIDATES_AT_ONCE // sizes.max(initial=1))
-            for first in range(0, len(hits), step):
-                places, owners = spread(starts[first : first + step], sizes[first : first + step])
-                asked, entries = hits[first + owners], members[places]
-                close = np.bitwise_count(queries[asked] ^ self._fingerprints[entries]) <= self._radius
-                if close.any():
-                    yield asked[close], entries[close]
+        least = sum(distances.take(block) for distances, block in zip(self._least_distances, _blocks(queries)))
+        in_reach = np.flatnonzero(least <= self._radius)
+        buckets = (_blocks(queries[in_reach]) + _FIRST_BUCKETS).ravel()
+        readers = np.tile(in_reach, BLOCKS)
+        starts = self._bounds.take(buckets)
+        sizes = self._bounds.take(buckets + 1) - starts
+        for first, end in pairwise(run_bounds(np.cumsum(sizes) // ENTRIES_AT_ONCE)):
+            places, owners = spread(starts[first:end], sizes[first:end])
+            asked, entries = readers.take(first + owners), self._members.take(places)
+            close = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(entries)) <= self._radius
+            if close.any():
+                yield asked[close], entries[close]
+
+
+def _running_sums(rows: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """The sums of the first 0, 1, 2, ... rows.
+
+    ``np.cumsum`` adds one number at a time. Cutting the rows into runs and summing all runs side by side
+    lets numpy add whole rows at once. Each run then gets the total of those before it.
+    """
+    count, width = rows.shape
+    side = math.isqrt(count) + 1
+    sums = np.zeros((side * side, width), kind)
+    sums[1 : count + 1] = rows
+    runs = sums.reshape(side, side, width)
+    totals = np.zeros((side, width), kind)
+    for place in range(side):
+        totals += runs[:, place]
+        runs[:, place] = totals
+    runs[1:] += np.cumsum(totals[:-1, None], axis=0, dtype=kind)
+    return sums[: count + 1]
+
+
+def _least_distances(block: np.ndarray) -> np.ndarray:
+    """For every value that a block can have, the fewest bits in which it differs from one of the given values."""
+    distances = np.full(len(_BLOCK_VALUES), _BLOCK_BITS, np.uint8)
+    distances[block] = 0
+    for bit in range(_BLOCK_BITS):
+        distances = np.minimum(distances, distances.take(_BLOCK_VALUES ^ (1 << bit)) + 1)
+    return distances
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

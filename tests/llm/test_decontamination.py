@@ -1,15 +1,17 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
-from fraudlens.llm import decontamination
+from fraudlens.llm import arrays, decontamination, simhash
 from fraudlens.llm.decontamination import Search, drop_contaminated, find_benchmark_items
 from fraudlens.llm.queries import contaminated_documents, read_table
 from fraudlens.llm.simhash import HammingIndex, SlidingSimHash
+from fraudlens.llm.text import WordReader
 from tests.llm.corpus import documents, edited, prose, word_shingles
-from tests.support import as_tuples, frame
+from tests.support import as_tuples, assert_same_rows, frame
 
 ITEM = "item_id bigint, text string"
 # Made-up test questions.
@@ -46,6 +48,13 @@ def test_sliding_fingerprints_equal_those_computed_one_by_one(size):
     assert list(SlidingSimHash(words, weights, size).fingerprints(size)) == plain
 
 
+def test_any_number_of_words_has_the_first_fingerprints_of_a_longer_text():
+    words, weights = np.random.default_rng(0).integers(0, 2**64, 70, np.uint64), np.full(70, 4, np.int8)
+    whole = list(SlidingSimHash(words, weights, 5).fingerprints(5))
+    for count in range(len(words)):
+        assert list(SlidingSimHash(words[:count], weights[:count], 5).fingerprints(5)) == whole[: max(0, count - 4)]
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 10])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     chance = np.random.default_rng(radius)
@@ -55,6 +64,42 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)))
 
 
+def test_a_fingerprint_at_the_radius_is_found_however_its_blocks_share_the_distance():
+    shares = [bits for bits in product(range(9), repeat=4) if sum(bits) in (7, 8)]
+    queries = (2 ** np.array(shares) - 1).astype(np.uint16).view(np.uint64).ravel()
+    found = {number for asked, _ in HammingIndex(np.zeros(1, np.uint64), 7).near(queries) for number in asked}
+    assert found == {number for number, bits in enumerate(shares) if sum(bits) == 7}
+
+
+def test_unrelated_fingerprints_are_seldom_compared_with_an_entry(monkeypatch):
+    def counting(starts, sizes):
+        compared.append(sizes.sum())
+        return arrays.spread(starts, sizes)
+
+    compared, chance = [], np.random.default_rng(0)
+    monkeypatch.setattr(simhash, "spread", counting)
+    index, queries = HammingIndex(chance.integers(0, 2**64, 100, np.uint64), 7), arrays.mix(np.arange(20_000))
+    assert not list(index.near(queries))
+    assert sum(compared) < len(queries) / 100
+
+
+def test_crowded_buckets_are_read_whole_in_small_batches():
+    fingerprints = np.repeat(arrays.mix(np.arange(2)), [40_000, 1])
+    batches = [asked for asked, _ in HammingIndex(fingerprints, 7).near(fingerprints[-10:])]
+    assert list(np.bincount(np.concatenate(batches)) // simhash.BLOCKS) == [40_000] * 9 + [1]
+    assert max(map(len, batches)) < 60_000
+
+
+def test_an_item_is_found_across_the_border_of_two_stretches(spark, monkeypatch):
+    items = decontamination._weighted_items(frame(spark, [(0, ITEMS[0])], ITEM), Search()).toArrow()
+    index, reader = decontamination.BenchmarkIndex(items, Search()), WordReader()
+    monkeypatch.setattr(decontamination, "WORDS_SUMMED_AT_ONCE", 50)
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 120)
+    for before in range(250):
+        found = index.matches(reader.words(["ka " * before + ITEMS[0]]))
+        assert found == [[{"similarity": 1.0, "item_id": 0, "word": before}]]
+
+
 def test_an_unchanged_item_is_found_wherever_it_stands(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 50)
     around = [("", ""), (prose(1, 70), ""), ("", prose(2, 70)), (prose(3, 45), prose(4, 9))]
@@ -86,6 +131,12 @@ def test_short_null_and_repeated_items(spark):
     assert matches(spark, ["ka lo"], []) == [{}]
 
 
+def test_rows_with_null_or_repeated_ids_are_each_judged_by_their_own_text(spark):
+    judged = [(1, ITEMS[3], True), (1, ITEMS[3], True), (1, "?!", False), (None, ITEMS[3], True), (None, None, False)]
+    docs = frame(spark, [row[:2] for row in judged], "doc_id bigint, text string")
+    assert_same_rows(find_benchmark_items(docs, frame(spark, [(0, ITEMS[3])], ITEM)).drop("matches"), judged)
+
+
 def test_a_large_benchmark_is_searched_in_several_passes(spark, monkeypatch, at_scale):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 1500)
     assert matches(spark, [" ".join(ITEMS), prose(1, 50)]) == [dict.fromkeys(range(len(ITEMS)), 1.0), {}]
